@@ -1,0 +1,2 @@
+SELECT branch_code, raw.branch_phone, cleansed.branch_phone AS new_branch_phone
+FROM bank_branches AS raw JOIN {{curate_branches}} AS cleansed USING (branch_code)

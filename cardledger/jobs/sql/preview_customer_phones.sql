@@ -1,0 +1,2 @@
+SELECT ssn, cust_phone, branch_phone, new_cust_phone
+FROM {{preview_customers}}
