@@ -16,6 +16,8 @@ from cardledger.schemas import TRANSACTION_COLUMNS, TRANSACTION_TYPES
 
 # The habits of everyone weigh as much as this many of the customer's own transactions.
 _PRIOR_WEIGHT = 3.0
+# Likewise, all types together weigh as much as this many transactions of one type.
+_KIND_PRIOR_WEIGHT = 30.0
 # The least variance of log amounts, so that a cent more than a fixed fee is no alarm.
 _MIN_VARIANCE = 0.01
 # Student's t with this many degrees of freedom allows for the odd large purchase.
@@ -24,6 +26,7 @@ _DEGREES_OF_FREEDOM = 30
 _WEIGHTS = {"value": 1.0, "type": 0.25, "branch": 0.25}
 
 _CELL = ["who", "kind", "place"]
+_MOMENTS = ("n", "n_amounts", "total", "squares")
 
 
 def _classified(transactions: DataFrame, branches: DataFrame) -> DataFrame:
@@ -59,11 +62,20 @@ def _cells(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 def _with_common_habits(cells: DataFrame) -> DataFrame:
     """Add everyone's amounts and share for the type, and the neighbours' share for the branch."""
-    mean = F.try_divide(F.sum("total"), F.sum("n_amounts"))
-    variance = F.try_divide(F.sum("squares"), F.sum("n_amounts")) - mean**2
-    kinds = cells.groupBy("kind").agg(
-        (F.sum("n") / cells.agg(F.sum("n")).scalar()).alias("kind_share"),
-        mean.alias("kind_mean"),
+    kinds = cells.groupBy("kind").agg(*(F.sum(name).alias(name) for name in _MOMENTS))
+
+    def of_all_kinds(moment: str) -> Column:
+        return F.sum(moment).over(Window.partitionBy())
+
+    def average(moment: str) -> Column:
+        prior = _KIND_PRIOR_WEIGHT * F.try_divide(of_all_kinds(moment), of_all_kinds("n_amounts"))
+        return (F.coalesce(moment, F.lit(0.0)) + prior) / (F.col("n_amounts") + _KIND_PRIOR_WEIGHT)
+
+    variance = average("squares") - average("total") ** 2
+    kinds = kinds.select(
+        "kind",
+        (F.col("n") / of_all_kinds("n")).alias("kind_share"),
+        average("total").alias("kind_mean"),
         F.greatest(variance, F.lit(_MIN_VARIANCE)).alias("kind_variance"),
     )
     visits = cells.groupBy("home", "place").agg(F.sum("n").alias("n"))

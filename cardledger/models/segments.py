@@ -25,7 +25,7 @@ def purchase_mix(transactions: DataFrame) -> DataFrame:
 def assign(transactions: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Each customer's purchase mix with its k-means ``segment``, from 0 to ``k`` - 1."""
     mixes = materialize(purchase_mix(transactions))
-    if mixes.isEmpty():
+    if mixes.select(*SHARE_COLUMNS).distinct().limit(2).count() < 2:
         return mixes.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(SHARE_COLUMNS), outputCol="features").transform(mixes)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)

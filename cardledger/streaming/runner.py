@@ -88,3 +88,7 @@ def run(warehouse: Warehouse, flows: Sequence[Flow], every: str | None = None) -
     finally:
         for query in queries:
             query.stop()
+    for flow in flows:
+        if not warehouse.folder.names(f"checkpoints/{flow.name}/commits"):
+            # No file has come yet. An empty batch creates the tables for those who read them.
+            flow.store(warehouse.spark.createDataFrame([], flow.rows.schema), Batch(flow.name, 0))
