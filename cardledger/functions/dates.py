@@ -6,22 +6,23 @@ from pyspark.sql import functions as F
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
-def date_from_parts(year: Column, month: Column, day: Column) -> Column:
-    """The date with these parts, or null unless it is real and has a four-digit year.
+def date_from_parts(year: str, month: str, day: str) -> Column:
+    """The date in the named columns, or null unless it is real and has a four-digit year.
 
-    ``make_date`` raises on an impossible date in ANSI mode, so the parts are tested first.
+    ``make_date`` raises on an impossible date in ANSI mode, so it is reached only with valid parts.
     """
-    is_leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
-    last_day = (
-        F.when(month == 2, 28 + is_leap.cast("int")).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
-    )
-    is_real = year.between(1000, 9999) & month.between(1, 12) & day.between(1, last_day)
-    return F.when(is_real, F.make_date(year.cast("int"), month.cast("int"), day.cast("int")))
+    return F.expr(f"""
+        CASE WHEN {year} BETWEEN 1000 AND 9999 AND {month} BETWEEN 1 AND 12 AND {day} >= 1 THEN
+            CASE WHEN {day} <= 28 OR {day} <= day(last_day(make_date(int({year}), int({month}), 1)))
+                 THEN make_date(int({year}), int({month}), int({day}))
+            END
+        END
+    """)
 
 
 def transaction_date() -> Column:
     """The date of a raw transaction row."""
-    return date_from_parts(F.col("txn_year"), F.col("txn_month"), F.col("txn_day"))
+    return date_from_parts("txn_year", "txn_month", "txn_day")
 
 
 def in_month(year: int, month: int) -> Column:

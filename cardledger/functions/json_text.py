@@ -1,6 +1,6 @@
 """Strict parsing of JSON held in a text column."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An object whose keys are not known in advance; its values keep their JSON types.
@@ -9,48 +9,45 @@ ANY_OBJECT = "map<string, variant>"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
+    "columnNameOfCorruptRecord": "_unparsed",
+}
+
+_KINDS = {
+    "BIGINT": "bigint",
+    "DECIMAL": "double",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+    "STRING": "string",
+    "OBJECT": "struct",
+    "ARRAY": "array",
 }
 
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only white space."""
-    return text.rlike(r"\A\s*\z")
+    # The first test spares nearly all lines the regular expression.
+    return ~text.startswith("{") & text.rlike(r"\A\s*\z")
 
 
-def parse_exactly(text: Column, sql_type: str) -> Column:
-    """The value of the text if all of it is one JSON value of ``sql_type``, otherwise null.
+def with_parsed(rows: DataFrame, name: str, text: Column, sql_type: str) -> DataFrame:
+    """Add the value of the text if all of it is one JSON value of ``sql_type``, otherwise null.
 
     On its own, ``from_json`` stops at the end of the first value and ignores what follows, so two
     records glued together would load as one. Inside an envelope, the parser must get through the
     whole text to reach the closing flag.
-
-    The result is a generator, so it needs a ``select`` or ``withColumn`` of its own. That also
-    keeps Catalyst from copying the parse into every filter and field that uses its result.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = f"values array<{sql_type}>, closed boolean, unparsed string"
-    sound = F.filter(
-        F.array(F.from_json(envelope, schema, _STANDARD_JSON)),
-        lambda read: read["closed"] & read["unparsed"].isNull() & (F.size(read["values"]) == 1),
-    )
-    return F.explode_outer(F.flatten(sound["values"]))
-
-
-def json_kind(value: Column) -> Column:
-    """``bigint``, ``double``, ``boolean``, ``string``, ``struct`` or ``array``; null for null."""
-    family = F.regexp_extract(F.schema_of_variant(value), r"\A[A-Z]+", 0)
-    kinds = {
-        "BIGINT": "bigint",
-        "DECIMAL": "double",
-        "DOUBLE": "double",
-        "BOOLEAN": "boolean",
-        "STRING": "string",
-        "OBJECT": "struct",
-        "ARRAY": "array",
-    }
-    lookup = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    return F.try_element_at(lookup, family)
+    envelope = F.concat(F.lit('{"_values":['), text, F.lit('],"_closed":true}'))
+    schema = f"_values array<{sql_type}>, _closed boolean, _unparsed string"
+    # Catalyst would copy a plain expression into every filter on it, but runs a generator once.
+    read = rows.select("*", F.inline_outer(F.array(F.from_json(envelope, schema, _STANDARD_JSON))))
+    is_sound = F.col("_closed") & F.isnull("_unparsed") & (F.size("_values") == 1)
+    return read.select(*rows.columns, F.when(is_sound, F.get("_values", 0)).alias(name))
+
+
+def json_kind(variant_type: Column) -> Column:
+    """The kind of JSON value behind a result of ``schema_of_variant``; null for a JSON null."""
+    family = F.regexp_extract(variant_type, r"\A[A-Z]+", 0)
+    return F.coalesce(*(F.when(family == name, kind) for name, kind in _KINDS.items()))
 
 
 def value_if(value: Column, sql_type: str) -> Column:

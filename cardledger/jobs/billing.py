@@ -1,10 +1,10 @@
 """Bills, statements and the checks around billing."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardledger import parameters, tables
 from cardledger.bank import Bank
+from cardledger.operators.concurrency import concurrently
 from cardledger.plans import billing, curate
 
 
@@ -34,11 +34,15 @@ def monthly_statements(
 ) -> DataFrame:
     """Rebuild all statements, one folder per month, and store the transactions that reach none."""
     bank = Bank(spark, data_dir, warehouse)
-    transactions = bank.transactions()
-    bank.warehouse.replace(tables.UNBILLED_TRANSACTION, billing.unbilled(transactions, bank.ssns()))
-    statements = billing.statements(transactions, bank.customers())
-    by_month = statements.hint("rebalance", F.col("bill_month"))
-    return bank.warehouse.replace(tables.STATEMENT, by_month, ["bill_month"])
+    store, transactions = bank.warehouse, bank.transactions()
+    by_month = billing.statements(transactions, bank.customers()).hint("rebalance", "bill_month")
+    unbilled = billing.unbilled(transactions, bank.ssns())
+    statements, _ = concurrently(
+        spark,
+        lambda: store.replace(tables.STATEMENT, by_month, ["bill_month"]),
+        lambda: store.replace(tables.UNBILLED_TRANSACTION, unbilled),
+    )
+    return statements
 
 
 def restated_bills(spark: SparkSession, data_dir: str) -> DataFrame:

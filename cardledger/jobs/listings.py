@@ -62,13 +62,12 @@ def txns_between(
     first, last = parameters.date(start), parameters.date(end)
     is_wanted = F.lit(True) if ssn is None else F.col("cust_ssn") == parameters.ssn(ssn)
     transactions = Bank(spark, data_dir, warehouse).transactions().where(is_wanted)
-    return listings.between_dates(transactions, first, last).orderBy(*listings.newest_first())
+    return listings.journal(listings.between_dates(transactions, first, last))
 
 
 def txn_journal(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """List every transaction, newest first, with the undated ones at the end."""
-    transactions = Bank(spark, data_dir, warehouse).transactions()
-    return transactions.select(*TRANSACTION_COLUMNS).orderBy(*listings.newest_first())
+    return listings.journal(Bank(spark, data_dir, warehouse).transactions())
 
 
 def customer_txns_between(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardledger import tables
 from cardledger.bank import Bank
+from cardledger.operators.concurrency import concurrently
 from cardledger.operators.rejections import accepted, plus_rejections
 from cardledger.operators.windows import row_number, sliced_window
 from cardledger.plans import curate, loan_pages
@@ -62,10 +63,13 @@ def load_warehouse(
     responses = spark.read.schema(ddl(RAW_TABLES["loan_responses"])).parquet(loan_responses)
 
     customers = curate.cleanse_customers(accepted(records), accepted(branches))
-    store.replace(tables.CUSTOMER, plus_rejections(customers, records))
-    store.replace(tables.BRANCH, curate.cleanse_branches(branches))
-    _store_transactions(store, curate.cleanse_transactions(credit, REJECTION))
-    store.replace(tables.LOAN_APPLICATION, loan_pages.loan_applications(responses))
+    concurrently(
+        spark,
+        lambda: _store_transactions(store, curate.cleanse_transactions(credit, REJECTION)),
+        lambda: store.replace(tables.CUSTOMER, plus_rejections(customers, records)),
+        lambda: store.replace(tables.BRANCH, curate.cleanse_branches(branches)),
+        lambda: store.replace(tables.LOAN_APPLICATION, loan_pages.loan_applications(responses)),
+    )
     return _load_summary(store)
 
 

@@ -1,19 +1,16 @@
 """Checking the data: format rules, audits, profiles, duplicates and dangling ids."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardledger import tables
 from cardledger.bank import Bank
-from cardledger.operators.rejections import rejection
 from cardledger.plans import deliveries, edits, quality, validation
 from cardledger.schemas import REJECTION
 
 
 def _store_checked(bank: Bank, table: str, checked: DataFrame, failures: str) -> DataFrame:
     """Store the valid rows and quarantine the others in one pass, then read both back."""
-    reason = F.when(~F.col("is_valid"), F.col(failures))
-    bank.warehouse.replace(table, checked.select("*", rejection(reason)))
+    bank.warehouse.replace(table, validation.with_rejection(checked, failures))
     return bank.warehouse.with_quarantine(table).drop(REJECTION)
 
 

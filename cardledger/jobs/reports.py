@@ -151,13 +151,13 @@ def approx_frequent_cards(
 def answer_report_requests(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Give every valid request in the queue its count and total, and store the refused ones."""
+    """Give every valid request in the queue its count and total, and quarantine the others."""
     bank = Bank(spark, data_dir, warehouse)
-    queue = bank.raw("report_requests")
-    refused = validation.check_requests(queue).where(~F.col("is_valid")).drop("is_valid")
-    bank.warehouse.replace(tables.REFUSED_REQUEST, refused)
+    checked = validation.check_requests(bank.raw("report_requests"))
+    marked = validation.with_rejection(checked, "failed_fields")
+    valid = bank.warehouse.replace(tables.VALID_REQUEST, marked)
     return requests.answer_requests(
-        queue, bank.transactions(), bank.current_customers(), bank.branches()
+        valid, bank.transactions(), bank.current_customers(), bank.branches()
     )
 
 

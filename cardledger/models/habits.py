@@ -25,44 +25,33 @@ _DEGREES_OF_FREEDOM = 30
 # Trying a new type or branch is common, so these count for less than an odd value.
 _WEIGHTS = {"value": 1.0, "type": 0.25, "branch": 0.25}
 
-_CELL = ["who", "kind", "place"]
-_MOMENTS = ("n", "n_amounts", "total", "squares")
+# Stands for a missing SSN, and for every branch that is not on file.
+_UNKNOWN = -1
 
 
 def _classified(transactions: DataFrame, branches: DataFrame) -> DataFrame:
-    """Add the cell and the log ``amount``. Unknown types and branches are each pooled.
-
-    The pooling limits a customer's cells to the number of types times the number of branches.
-    """
-    on_file = branches.select("branch_code", F.col("branch_code").cast("string").alias("place"))
-    kind, size = F.initcap(F.trim("transaction_type")), F.abs("transaction_value")
+    """Add ``who``, ``place``, the log ``amount``, and ``kind``: the type's number, 0 if unknown."""
+    on_file = branches.select("branch_code", F.col("branch_code").alias("place"))
+    kind = F.find_in_set(F.initcap(F.trim("transaction_type")), F.lit(",".join(TRANSACTION_TYPES)))
+    size = F.abs("transaction_value")
     return lookup_join(transactions, on_file, ["branch_code"], "left").select(
         *TRANSACTION_COLUMNS,
-        F.coalesce("cust_ssn", F.lit(-1)).alias("who"),
-        F.when(kind.isin(*TRANSACTION_TYPES), kind).otherwise("other").alias("kind"),
-        F.coalesce("place", F.lit("other")).alias("place"),
+        F.coalesce("cust_ssn", F.lit(_UNKNOWN)).alias("who"),
+        F.coalesce("place", F.lit(_UNKNOWN)).alias("place"),
+        F.coalesce(kind, F.lit(0)).alias("kind"),
         F.when(size < float("inf"), F.log1p(size)).alias("amount"),
     )
 
 
-def _cells(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Counts and moments per customer, type and branch, with the customer's ``home`` state."""
-    state = F.upper("cust_state")
-    homes = customers.where(state.rlike(r"\A[A-Z]{2}\z")).select(
-        F.col("ssn").alias("who"), state.alias("home")
-    )
-    moments = rows.groupBy(*_CELL).agg(
+def _kind_habits(rows: DataFrame) -> DataFrame:
+    """Per kind, so eight rows at most: its share, and the mean and variance of its amounts."""
+    amount = F.col("amount")
+    kinds = rows.groupBy("kind").agg(
         F.count("*").alias("n"),
-        F.count("amount").alias("n_amounts"),
-        F.sum("amount").alias("total"),
-        F.sum(F.col("amount") ** 2).alias("squares"),
+        F.count(amount).alias("n_amounts"),
+        F.sum(amount).alias("total"),
+        F.sum(amount * amount).alias("squares"),
     )
-    return moments.join(homes, "who", "left").fillna({"home": ""})
-
-
-def _with_common_habits(cells: DataFrame) -> DataFrame:
-    """Add everyone's amounts and share for the type, and the neighbours' share for the branch."""
-    kinds = cells.groupBy("kind").agg(*(F.sum(name).alias(name) for name in _MOMENTS))
 
     def of_all_kinds(moment: str) -> Column:
         return F.sum(moment).over(Window.partitionBy())
@@ -71,61 +60,75 @@ def _with_common_habits(cells: DataFrame) -> DataFrame:
         prior = _KIND_PRIOR_WEIGHT * F.try_divide(of_all_kinds(moment), of_all_kinds("n_amounts"))
         return (F.coalesce(moment, F.lit(0.0)) + prior) / (F.col("n_amounts") + _KIND_PRIOR_WEIGHT)
 
-    variance = average("squares") - average("total") ** 2
-    kinds = kinds.select(
+    mean = average("total")
+    return kinds.select(
         "kind",
         (F.col("n") / of_all_kinds("n")).alias("kind_share"),
-        average("total").alias("kind_mean"),
-        F.greatest(variance, F.lit(_MIN_VARIANCE)).alias("kind_variance"),
+        mean.alias("kind_mean"),
+        F.greatest(average("squares") - mean * mean, F.lit(_MIN_VARIANCE)).alias("kind_variance"),
     )
-    visits = cells.groupBy("home", "place").agg(F.sum("n").alias("n"))
-    place_share = F.col("n") / F.sum("n").over(Window.partitionBy("home"))
-    places = visits.select("home", "place", place_share.alias("place_share"))
-    return lookup_join(lookup_join(cells, kinds, ["kind"]), places, ["home", "place"])
-
 
-def _surprise(n_alike: Column, n_all: Column, common_share: str) -> Column:
-    """The surprise of a choice that the customer made ``n_alike`` times in ``n_all``."""
-    return F.log((n_all - 1 + _PRIOR_WEIGHT) / (n_alike - 1 + _PRIOR_WEIGHT * F.col(common_share)))
 
+def _customer_habits(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer: the ``home`` state, counts by kind and by branch, and moments of ``excess``.
 
-def _habits(cells: DataFrame) -> DataFrame:
-    """Per cell: the surprise of its type and branch, and the moments that judge its amounts.
-
-    A customer's amounts are measured as an ``excess`` over everyone's mean for the type.
+    The counts by branch have at most one entry for each branch on file, and one for all others.
     """
+    excess = F.col("excess")
+    kinds = [f"n_kind_{number}" for number in range(len(TRANSACTION_TYPES) + 1)]
+    per_place = rows.groupBy("who", "place").agg(
+        F.count("*").alias("n"),
+        F.count(excess).alias("n_amounts"),
+        F.sum(excess).alias("excess_total"),
+        F.sum(excess * excess).alias("excess_squares"),
+        *(F.count_if(F.col("kind") == number).alias(name) for number, name in enumerate(kinds)),
+    )
+    habits = per_place.groupBy("who").agg(
+        *(F.sum(name).alias(name) for name in ("n", "n_amounts", "excess_total", "excess_squares")),
+        F.array(*map(F.sum, kinds)).alias("n_by_kind"),
+        F.map_from_entries(F.collect_list(F.struct("place", "n"))).alias("n_by_place"),
+    )
+    state = F.upper("cust_state")
+    homes = customers.where(state.rlike(r"\A[A-Z]{2}\z")).select(
+        F.col("ssn").alias("who"), state.alias("home")
+    )
+    return habits.join(homes, "who", "left").fillna({"home": "", "excess_total": 0.0})
+
 
-    def over_customer(value: Column | str, *within: str) -> Column:
-        return F.sum(value).over(Window.partitionBy("who", *within))
-
-    mean, count, total = F.col("kind_mean"), F.col("n_amounts"), F.col("total")
-    n_all = over_customer("n")
-    return _with_common_habits(cells).select(
-        *_CELL,
-        "kind_mean",
-        "kind_variance",
-        over_customer(count).alias("n_amounts"),
-        over_customer(total - count * mean).alias("excess"),
-        over_customer(F.col("squares") - 2 * mean * total + count * mean**2).alias("excess_squares"),
-        _surprise(over_customer("n", "kind"), n_all, "kind_share").alias("type_surprise"),
-        _surprise(over_customer("n", "place"), n_all, "place_share").alias("branch_surprise"),
+def _place_habits(customer_habits: DataFrame) -> DataFrame:
+    """Each branch's share of the transactions of each state's customers."""
+    visits = (
+        customer_habits.select("home", F.explode("n_by_place").alias("place", "n"))
+        .groupBy("home", "place")
+        .agg(F.sum("n").alias("n"))
     )
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("home"))
+    return visits.select("home", "place", share.alias("place_share"))
+
 
+def _choice_surprise(choice: str) -> Column:
+    """The surprise of the transaction's ``kind`` or ``place``."""
+    others_alike = F.col(f"n_by_{choice}")[F.col(choice)] - 1
+    expected = others_alike + _PRIOR_WEIGHT * F.col(f"{choice}_share")
+    return F.log((F.col("n") - 1 + _PRIOR_WEIGHT) / expected)
 
-def _value_departure() -> dict[str, Column]:
-    """``usual_value`` and ``value_surprise``, from the customer's other amounts."""
-    own = F.col("amount") - F.col("kind_mean")
+
+def _departures() -> dict[str, Column]:
+    """The value that was to be expected, and the three surprises."""
+    own = F.col("excess")
     left_out = F.coalesce(own, F.lit(0.0))
     others = F.col("n_amounts") - own.isNotNull().cast("int")
-    excess = F.coalesce("excess", F.lit(0.0)) - left_out
-    level = excess / (others + 1)
-    scatter = F.greatest(F.col("excess_squares") - left_out**2 - excess * level, F.lit(0.0))
+    others_total = F.col("excess_total") - left_out
+    level = others_total / (others + 1)
+    scatter = F.col("excess_squares") - left_out * left_out - others_total * level
     variance = (scatter + _PRIOR_WEIGHT * F.col("kind_variance")) / (others + _PRIOR_WEIGHT)
-    z_squared = (own - level) ** 2 / F.greatest(variance, F.lit(_MIN_VARIANCE))
+    z_squared = (own - level) * (own - level) / F.greatest(variance, F.lit(_MIN_VARIANCE))
     surprise = (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(z_squared / _DEGREES_OF_FREEDOM)
     return {
         "usual_value": F.rint(F.expm1(F.col("kind_mean") + level) * 100) / 100,
         "value_surprise": F.coalesce(surprise, F.lit(0.0)),
+        "type_surprise": _choice_surprise("kind"),
+        "branch_surprise": _choice_surprise("place"),
     }
 
 
@@ -138,15 +141,19 @@ def score_departures(
     Transactions without an SSN are judged together, as if they were one customer's.
     """
     rows = _classified(transactions, branches)
-    habits = _habits(materialize(_cells(rows, customers)))
-    judged = lookup_join(rows, habits, _CELL).withColumns(_value_departure())
+    rows = rows.join(F.broadcast(materialize(_kind_habits(rows))), "kind")
+    rows = rows.withColumn("excess", F.col("amount") - F.col("kind_mean"))
+    habits = materialize(_customer_habits(rows, customers))
+    places = materialize(_place_habits(habits))
+    departures = _departures()
+    judged = lookup_join(lookup_join(rows, habits, ["who"]), places, ["home", "place"])
+
     parts = {name: F.col(f"{name}_surprise") * weight for name, weight in _WEIGHTS.items()}
     score, largest = sum(parts.values()), F.greatest(*parts.values())
     reason = F.coalesce(*(F.when(part == largest, name) for name, part in parts.items()))
-    return judged.select(
+    return judged.withColumns(departures).select(
         *TRANSACTION_COLUMNS,
-        "usual_value",
-        *(f"{name}_surprise" for name in parts),
+        *departures,
         score.alias("unusual_score"),
         reason.alias("main_reason"),
         (score >= threshold).alias("is_unusual"),

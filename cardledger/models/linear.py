@@ -30,9 +30,14 @@ class LinearModel:
 
     @classmethod
     def fit(cls, estimator: Estimator, examples: DataFrame, features: Mapping[str, str]) -> Self:
-        """Learn the weights from rows with a ``label`` and the columns that the features use."""
-        vector = array_to_vector(F.array(*map(F.expr, features.values())))
-        fitted = estimator.fit(examples.select("label", vector.alias("features")))
+        """Learn the weights from rows with a ``label`` and the columns that the features use.
+
+        Equal examples are first merged into one weighted example, which leaves the fit unchanged.
+        """
+        prepared = (F.expr(expression).alias(name) for name, expression in features.items())
+        merged = examples.groupBy("label", *prepared).agg(F.count("*").alias("weight"))
+        vectors = merged.withColumn("features", array_to_vector(F.array(*features)))
+        fitted = estimator.fit(vectors, {estimator.weightCol: "weight"})
         weighted = map(Term, features, features.values(), fitted.coefficients.toArray().tolist())
         return cls(tuple(sorted([Term("intercept", "1D", fitted.intercept), *weighted])))
 

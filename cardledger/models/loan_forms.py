@@ -37,7 +37,8 @@ _IS_CREDIBLE = f"income > 0 AND {_BURDEN} BETWEEN 0.2 AND 50"
 
 BURDEN_FEATURES = {
     "has_burden": _flag(_IS_CREDIBLE),
-    "log_burden": f"IF({_IS_CREDIBLE}, ln({_BURDEN}), 0D)",
+    # In steps of 2%, so that any number of forms merges into some ten thousand different examples.
+    "log_burden": f"IF({_IS_CREDIBLE}, rint(ln({_BURDEN}) * 50) / 50, 0D)",
 }
 
 # Each band of income gets a slope of its own. Incomes typed in cents land in the top bands, and so

@@ -11,7 +11,9 @@ def smallest_first(columns: Iterable[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in columns]
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column]
+) -> DataFrame:
     """The first row of each key in ``order``.
 
     Spark applies the limit in every input task before it shuffles (``WindowGroupLimit``), so a hot

@@ -74,6 +74,17 @@ def lookup_join(
     return facts.join(lookup, [*keys, _SALT], how).drop(_SALT)
 
 
+def narrowed_to(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the facts whose keys are not wanted, if that can be done without a shuffle.
+
+    This only saves work ahead of a join on those keys; a large ``wanted`` leaves all facts in.
+    """
+    wanted = wanted.select(*keys)
+    if fits_broadcast(wanted):
+        return facts.join(F.broadcast(wanted), list(keys), "left_semi")
+    return facts
+
+
 def join_keeping_idle(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """``dimension LEFT JOIN facts``, as an inner join plus the dimension rows without facts.
 

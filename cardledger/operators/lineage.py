@@ -1,10 +1,10 @@
 """Saving intermediate results where they survive the loss of an executor."""
 
+import atexit
 import functools
 import re
 import tempfile
 import uuid
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +12,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 @functools.cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    """One temporary folder for the process, removed when the process ends."""
-    return tempfile.TemporaryDirectory(prefix="cardledger-", ignore_cleanup_errors=True)
+def _local_folder() -> str:
+    """A temporary folder that is removed when the process ends."""
+    folder = tempfile.TemporaryDirectory(prefix="cardledger-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return f"file:{folder.name}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return Path(_local_folder().name).as_uri()
+    return _local_folder()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,4 +1,4 @@
-"""Top lists and rankings."""
+"""Sorting, top lists and rankings."""
 
 from collections.abc import Sequence
 
@@ -13,6 +13,16 @@ def highest_first(measure: str, key: str) -> list[Column]:
     return [F.desc_nulls_last(measure), F.asc(key)]
 
 
+def in_order(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``orderBy`` for the result of a selective scan or join.
+
+    Sorting by the input partition last lets a run of equal rows span tasks. Rebalancing first lets
+    the sort sample that shuffle, where it would otherwise compute the rows a second time.
+    """
+    marked = rows.withColumn("_source", F.spark_partition_id()).hint("rebalance")
+    return marked.orderBy(*order, "_source").drop("_source")
+
+
 def leader(measure: str, key: str) -> Column:
     """An aggregate: the smallest ``key`` among those with the highest non-null ``measure``."""
     value = F.col(measure)

@@ -10,6 +10,7 @@ from cardledger.operators.joins import lookup_join
 from cardledger.operators.tallies import in_dollars, tally
 from cardledger.operators.windows import group_sum, row_number, sliced_window
 from cardledger.plans.listings import transaction_columns_except
+from cardledger.plans.spending import by_cust_ssn
 
 # The customer's columns that are printed on a statement.
 ADDRESS_COLUMNS = ("first_name", "last_name", "full_street_address", "cust_zip", "cust_phone")
@@ -97,8 +98,7 @@ def statements(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     this_year = Window.partitionBy("cust_ssn", "credit_card_no", F.year("bill_month"))
     so_far = F.sum(F.round("cents")).over(this_year.orderBy("bill_month"))
     totals = in_dollars(monthly.withColumn("year_to_date", to_dollars(so_far)))
-    addresses = customers.select(F.col("ssn").alias("cust_ssn"), *ADDRESS_COLUMNS)
-    return lookup_join(totals, addresses, ["cust_ssn"]).select(
+    return lookup_join(totals, by_cust_ssn(customers, *ADDRESS_COLUMNS), ["cust_ssn"]).select(
         "cust_ssn",
         "credit_card_no",
         "bill_month",

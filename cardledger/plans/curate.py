@@ -83,7 +83,7 @@ def arranged_by_month(transactions: DataFrame) -> DataFrame:
 
     Rebalancing makes few, full files, and splits a large month over many tasks.
     """
-    return with_storage_month(transactions).hint("rebalance", *map(F.col, MONTH_COLUMNS))
+    return with_storage_month(transactions).hint("rebalance", *MONTH_COLUMNS)
 
 
 def respell(rows: DataFrame, column: str, old: str, new: str) -> DataFrame:

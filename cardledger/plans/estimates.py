@@ -14,7 +14,7 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def distinct_sketch(column: str) -> Column:
     """An aggregate: a mergeable sketch of a column's distinct non-null values, of any type."""
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _SKETCH_BITS)
+    return F.expr(f"hll_sketch_agg(nvl2(`{column}`, xxhash64(`{column}`), NULL), {_SKETCH_BITS})")
 
 
 def branch_reach(transactions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardledger.functions.dates import in_month
 from cardledger.operators.dedupe import smallest_first
 from cardledger.operators.joins import join_keeping_idle, lookup_join
-from cardledger.operators.ranking import top_k
+from cardledger.operators.ranking import in_order, top_k
 from cardledger.schemas import CUSTOMER_DETAILS, TRANSACTION_COLUMNS
 
 
@@ -35,7 +35,7 @@ def by_zip_and_month(
     )
     of_month = transactions.where(in_month(year, month)).select(*columns)
     joined = lookup_join(of_month, residents, ["cust_ssn"])
-    return joined.select(*CUSTOMER_DETAILS, *columns).orderBy(*newest_first())
+    return in_order(joined.select(*CUSTOMER_DETAILS, *columns), newest_first())
 
 
 def first_of_type(transactions: DataFrame, transaction_type: str, n: int) -> DataFrame:
@@ -45,13 +45,18 @@ def first_of_type(transactions: DataFrame, transaction_type: str, n: int) -> Dat
     return first.select("row_no", *TRANSACTION_COLUMNS)
 
 
+def journal(transactions: DataFrame) -> DataFrame:
+    """The transactions, newest first and with the undated ones at the end."""
+    return in_order(transactions.select(*TRANSACTION_COLUMNS), newest_first())
+
+
 def between_dates(transactions: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """The transactions dated from ``first`` to ``last``. Other months' folders are not read."""
     year, month = F.col("txn_year"), F.col("txn_month")
     from_first_month = (year > first.year) | ((year == first.year) & (month >= first.month))
     to_last_month = (year < last.year) | ((year == last.year) & (month <= last.month))
     in_range = from_first_month & to_last_month & F.col("timeid").between(first, last)
-    return transactions.where(in_range).select(*TRANSACTION_COLUMNS)
+    return transactions.where(in_range)
 
 
 def customers_with_state_branches(records: DataFrame, branches: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.functions.json_text import ANY_OBJECT, parse_exactly, value_if
+from cardledger.functions.json_text import ANY_OBJECT, value_if, with_parsed
 from cardledger.operators.dedupe import first_per_key
 from cardledger.operators.rejections import rejection
 from cardledger.schemas import LOAN_RECORD, REJECTION
@@ -41,9 +41,7 @@ def page_records(responses: DataFrame) -> DataFrame:
     is_sound = page.isNotNull() & F.forall(page, F.isnotnull)
     reason = F.when(~succeeded, "no_success").when(~is_sound, "malformed")
     return (
-        responses.withColumn(
-            "_page", parse_exactly(F.when(succeeded, F.col("body")), f"array<{ANY_OBJECT}>")
-        )
+        with_parsed(responses, "_page", F.when(succeeded, F.col("body")), f"array<{ANY_OBJECT}>")
         .select(
             "response_id",
             F.when(is_sound, page).alias("_page"),

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.functions.json_text import ANY_OBJECT, json_kind, parse_exactly
+from cardledger.functions.json_text import ANY_OBJECT, json_kind, with_parsed
 from cardledger.functions.money import to_cents, to_dollars
 from cardledger.operators.dedupe import count_copies
 from cardledger.operators.tallies import in_dollars, tally
@@ -65,43 +65,52 @@ def summarise_table(
     )
 
 
+def _ids_by_kind(rows: DataFrame, kept: list[str], **columns: str) -> DataFrame:
+    """One row for each row and id column: ``kept``, the ``kind`` of id and the ``id`` as text."""
+    as_text = [F.col(column).cast("string").alias(kind) for kind, column in columns.items()]
+    return rows.unpivot(kept, as_text, "kind", "id")
+
+
 def broken_links(transactions: DataFrame, records: DataFrame, branches: DataFrame) -> DataFrame:
     """The customers, branches and cards that transactions name but that are not on file."""
-    links = {
-        "customer": ("cust_ssn", records.select("ssn")),
-        "branch": ("branch_code", branches.select("branch_code")),
-        "card": ("credit_card_no", records.select("credit_card_no")),
-    }
-    missing = (
-        tally(transactions, column)
-        .join(on_file.toDF(column).distinct(), column, "left_anti")
-        .select(
-            F.lit(kind).alias("kind"),
-            F.col(column).cast("string").alias("missing_value"),
-            "n_transactions",
-            "cents",
-        )
-        for kind, (column, on_file) in links.items()
+    named = _ids_by_kind(
+        transactions,
+        ["transaction_value"],
+        customer="cust_ssn",
+        branch="branch_code",
+        card="credit_card_no",
     )
-    return in_dollars(reduce(DataFrame.unionByName, missing))
+    on_file = (
+        _ids_by_kind(records, [], customer="ssn", card="credit_card_no")
+        .unionByName(_ids_by_kind(branches, [], branch="branch_code"))
+        .distinct()
+        .withColumn("is_on_file", F.lit(True))
+    )
+    # Catalyst may move an anti join ahead of the tally, where it would meet the hot keys.
+    checked = tally(named, "kind", "id").join(on_file, ["kind", "id"], "left")
+    missing = checked.where(F.isnull("is_on_file")).drop("is_on_file")
+    return in_dollars(missing.withColumnRenamed("id", "missing_value"))
 
 
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column, in one pass over each table."""
     profiles = []
     for table, rows in tables.items():
-        per_column = [
-            F.struct(
-                F.lit(table).alias("table_name"),
-                F.lit(name).alias("column_name"),
-                F.count("*").alias("n_rows"),
-                F.count_if(F.isnull(name)).alias("n_null"),
-                F.hll_sketch_estimate(distinct_sketch(name)).alias("n_distinct"),
-            )
-            for name in rows.columns
-        ]
-        profiles.append(rows.agg(F.array(*per_column).alias("columns")).select(F.inline("columns")))
-    return reduce(DataFrame.unionByName, profiles)
+        measured = rows.agg(
+            F.count("*").alias("n_rows"),
+            F.array(*map(F.count, rows.columns)).alias("n_filled"),
+            F.array(*map(distinct_sketch, rows.columns)).alias("sketch"),
+            F.lit(rows.columns).alias("column_name"),
+        )
+        per_column = F.inline(F.arrays_zip("column_name", "n_filled", "sketch"))
+        profiles.append(measured.select(F.lit(table).alias("table_name"), "n_rows", per_column))
+    return reduce(DataFrame.unionByName, profiles).select(
+        "table_name",
+        "column_name",
+        "n_rows",
+        (F.col("n_rows") - F.col("n_filled")).alias("n_null"),
+        F.hll_sketch_estimate("sketch").alias("n_distinct"),
+    )
 
 
 def infer_fields(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -110,14 +119,15 @@ def infer_fields(feeds: Mapping[str, DataFrame]) -> DataFrame:
         DataFrame.unionByName,
         (rows.select(F.lit(feed).alias("feed"), "json_text") for feed, rows in feeds.items()),
     )
-    values = lines.select("feed", parse_exactly(F.col("json_text"), ANY_OBJECT).alias("record"))
     kinds = (
-        values.select("feed", F.explode("record").alias("field_name", "value"))
-        .groupBy("feed", "field_name", json_kind(F.col("value")).alias("kind"))
+        with_parsed(lines, "record", F.col("json_text"), ANY_OBJECT)
+        .select("feed", F.explode("record").alias("field_name", "value"))
+        .groupBy("feed", "field_name", F.schema_of_variant("value").alias("variant_type"))
         .count()
+        .withColumn("kind", json_kind(F.col("variant_type")))
     )
     inferred = (
-        F.when(F.count("kind") == 1, F.max("kind"))
+        F.when(F.min("kind") == F.max("kind"), F.max("kind"))
         .when(F.every(F.col("kind").isin("bigint", "double")), "double")
         .otherwise("string")
     )

@@ -27,7 +27,8 @@ def with_branch_state(rows: DataFrame, branches: DataFrame, how: str = "inner")
     return lookup_join(rows, branches.select("branch_code", "branch_state"), ["branch_code"], how)
 
 
-def _by_cust_ssn(customers: DataFrame, *columns: str) -> DataFrame:
+def by_cust_ssn(customers: DataFrame, *columns: str) -> DataFrame:
+    """Some customer columns, keyed as transactions name their customer."""
     return customers.select(F.col("ssn").alias("cust_ssn"), *columns)
 
 
@@ -81,7 +82,7 @@ def state_and_type_rollup(transactions: DataFrame, branches: DataFrame) -> DataF
 
 def by_zip_and_month(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers, transactions and value for each customer ZIP code and month."""
-    homes = _by_cust_ssn(customers, "cust_zip").where(F.isnotnull("cust_zip"))
+    homes = by_cust_ssn(customers, "cust_zip").where(F.isnotnull("cust_zip"))
     monthly = tally(dated(transactions), "cust_ssn", month_start("timeid").alias("month_start"))
     return in_dollars(
         monthly.join(homes, "cust_ssn")
@@ -95,7 +96,7 @@ def between_states(transactions: DataFrame, customers: DataFrame, branches: Data
     located = with_branch_state(transactions, branches, "left")
     return in_dollars(
         tally(located, "cust_ssn", "branch_state")
-        .join(_by_cust_ssn(customers, "cust_state"), "cust_ssn", "left")
+        .join(by_cust_ssn(customers, "cust_state"), "cust_ssn", "left")
         .groupBy("cust_state", "branch_state")
         .agg(F.count("cust_ssn").alias("n_customers"), *added_up())
     )

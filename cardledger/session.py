@@ -11,11 +11,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Noting the Python line behind every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Deduplicating a stream keeps more state than fits on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

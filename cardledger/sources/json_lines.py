@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.functions.json_text import is_blank, parse_exactly
+from cardledger.functions.json_text import is_blank, with_parsed
 from cardledger.operators.rejections import rejection
 from cardledger.schemas import ddl
 from cardledger.sources.inputs import FILES_PER_BATCH
@@ -56,14 +56,10 @@ def parse_lines(
     reason = F.when(parsed.isNull(), "malformed")
     if required:
         reason = reason.when(parsed[json_key(required)].isNull(), f"no_{required}")
-    return (
-        lines.where(~is_blank(text))
-        .withColumn("_record", parse_exactly(text, f"struct<{declared}>"))
-        .select(
-            *(name for name in lines.columns if name != "json_text"),
-            *(parsed[json_key(name)].alias(name) for name in record),
-            rejection(reason, "file_name", text),
-        )
+    return with_parsed(lines.where(~is_blank(text)), "_record", text, f"struct<{declared}>").select(
+        *(name for name in lines.columns if name != "json_text"),
+        *(parsed[json_key(name)].alias(name) for name in record),
+        rejection(reason, "file_name", text),
     )
 
 

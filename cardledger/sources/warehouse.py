@@ -156,12 +156,16 @@ class Warehouse:
         if self.has_taken(table, batch):
             return
         version = self._current(table)
+        if len(version.upserts) >= MAX_PENDING_UPSERTS:
+            version.rows, version.upserts = [], []
+            self._publish(table, self.read(table), version, version.rows)
         version.key = list(key)
-        folders = version.upserts if version.rows else version.rows
-        self._publish(table, rows, version, folders, batch)
-        if len(version.upserts) > MAX_PENDING_UPSERTS:
-            folded = dataclasses.replace(version, rows=[], upserts=[])
-            self._publish(table, self.read(table), folded, folded.rows)
+        self._publish(table, rows, version, version.upserts if version.rows else version.rows, batch)
+
+    def last_upsert(self, table: str) -> DataFrame:
+        """The rows that the table's latest upsert wrote."""
+        version = self._existing(table)
+        return self._scan(table, version, (version.rows + version.upserts)[-1:]).select(*version.fields)
 
     def unused_folders(self, table: str) -> list[str]:
         """Folders of earlier runs, superseded or never finished, that the table does not need."""

@@ -1,10 +1,11 @@
 """Monthly bills that follow new transactions, resends and corrections.
 
-Two tables hold the state: the delivery that stands for each transaction id, and the bills. A batch
-finds the deliveries that change, takes the replaced ones off their bills and puts the new ones on.
+A batch takes two steps. First it stores the deliveries that now stand for their transaction id,
+each with the one it replaced. Then it reads those back, takes the replaced ones off their bills and
+puts the new ones on. After a stop between the steps, only the second is repeated.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger import tables
@@ -12,65 +13,73 @@ from cardledger.functions.dates import transaction_date
 from cardledger.functions.money import to_dollars, value_cents
 from cardledger.operators.dedupe import first_per_key, smallest_first
 from cardledger.plans.billing import bill_month, is_billable
-from cardledger.schemas import TRANSACTION_RECORD
+from cardledger.schemas import TRANSACTION_RECORD, ddl
 from cardledger.sources.warehouse import Batch, Warehouse
 from cardledger.streaming.runner import Flow
 
+_ID = ["transaction_id"]
 _BILL = ["credit_card_no", "bill_month"]
-_AMOUNTS = ["n_transactions", "n_values", "cents"]
 
 
-def _latest(deliveries: DataFrame) -> DataFrame:
+def _changes(arrived: DataFrame, standing: DataFrame | None) -> DataFrame:
+    """The arrivals that outrank what stood for their id, each with the row it ``replaced``."""
     order = [F.desc("received_at"), *smallest_first(TRANSACTION_RECORD)]
-    return first_per_key(deliveries, ["transaction_id"], order)
+    offered = first_per_key(arrived, _ID, order)
+    if standing is None:
+        return offered.withColumn("replaced", F.lit(None).cast(f"struct<{ddl(TRANSACTION_RECORD)}>"))
+    rivals = standing.select(*arrived.columns).join(offered, _ID, "left_semi")
+    pairs = offered.withColumn("is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
+    best_first = Window.partitionBy(*_ID).orderBy(*order, F.asc_nulls_first("is_new"))
+    ranked = pairs.withColumns(
+        {
+            "wins": F.row_number().over(best_first) == 1,
+            "replaced": F.lead(F.struct(*TRANSACTION_RECORD)).over(best_first),
+        }
+    )
+    return ranked.where(F.col("is_new") & F.col("wins")).select(*arrived.columns, "replaced")
+
 
+def _summed(postings: DataFrame) -> DataFrame:
+    amounts = ("n_transactions", "n_values", "cents")
+    return postings.groupBy(*_BILL).agg(*(F.sum(name).alias(name) for name in amounts))
 
-def _postings(deliveries: DataFrame, sign: int) -> DataFrame:
-    """What each delivery adds to its bill, or with a ``sign`` of -1, takes off it."""
+
+def _changed_bills(changes: DataFrame, bills: DataFrame | None) -> DataFrame:
+    """The new state of every bill that gains or loses a row."""
+    both = F.posexplode(F.array(F.col("replaced"), F.struct(*TRANSACTION_RECORD)))
+    sign = F.col("is_added") * 2 - 1
     # As a decimal, even a huge amount can be taken off again without leaving a remainder.
-    cents = value_cents().try_cast("decimal(36, 4)")
-    return (
-        deliveries.withColumn("timeid", transaction_date())
+    cents = (sign * value_cents()).try_cast("decimal(36, 4)")
+    differences = _summed(
+        changes.select(both.alias("is_added", "row"))
+        .select("is_added", "row.*")
+        .withColumn("timeid", transaction_date())
         .where(is_billable())
         .select(
             "credit_card_no",
             bill_month(),
-            F.lit(sign).alias("n_transactions"),
+            sign.alias("n_transactions"),
             F.when(cents.isNotNull(), sign).otherwise(0).alias("n_values"),
-            (cents if sign > 0 else -cents).alias("cents"),
+            cents.alias("cents"),
         )
     )
-
-
-def _stored_matches(warehouse: Warehouse, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
-    """The stored rows that share a key with ``rows``; none if the table is yet to be made."""
-    if not warehouse.has(table):
-        return rows.limit(0)
-    return warehouse.read(table).join(rows.select(*key).distinct(), key, "left_semi")
+    if bills is None:
+        return differences
+    return _summed(differences.unionByName(bills.join(differences, _BILL, "left_semi")))
 
 
 def running_bills(warehouse: Warehouse, raw: DataFrame) -> list[Flow]:
     """Keep every card's monthly bills in step with the latest delivery of each transaction."""
 
+    def stored(table: str) -> DataFrame | None:
+        return warehouse.read(table) if warehouse.has(table) else None
+
     def store(arrived: DataFrame, batch: Batch) -> None:
-        if warehouse.has_taken(tables.STANDING_TRANSACTION, batch):
-            return
-        before = _stored_matches(warehouse, tables.STANDING_TRANSACTION, arrived, ["transaction_id"])
-        before = before.persist()
-        after = _latest(arrived.unionByName(before)).persist()
-        try:
-            postings = _postings(after, 1).unionByName(_postings(before, -1))
-            bills = (
-                postings.unionByName(_stored_matches(warehouse, tables.RUNNING_BILL, postings, _BILL))
-                .groupBy(*_BILL)
-                .agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
-            )
-            # The bills go first: they are worked out from the deliveries that stood before.
-            warehouse.upsert(tables.RUNNING_BILL, bills, batch, _BILL)
-            warehouse.upsert(tables.STANDING_TRANSACTION, after, batch, ["transaction_id"])
-        finally:
-            after.unpersist()
-            before.unpersist()
+        changes = _changes(arrived, stored(tables.STANDING_TRANSACTION))
+        warehouse.upsert(tables.STANDING_TRANSACTION, changes, batch, _ID)
+        changes = warehouse.last_upsert(tables.STANDING_TRANSACTION)
+        bills = _changed_bills(changes, stored(tables.RUNNING_BILL))
+        warehouse.upsert(tables.RUNNING_BILL, bills, batch, _BILL)
 
     return [Flow(tables.RUNNING_BILL, raw, store)]
 

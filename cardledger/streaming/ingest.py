@@ -1,16 +1,19 @@
 """Streams that pass transactions on into tables."""
 
+import dataclasses
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger import tables
 from cardledger.functions.json_text import is_blank
-from cardledger.functions.money import to_dollars, value_cents
+from cardledger.functions.money import value_cents
+from cardledger.operators.tallies import in_dollars
 from cardledger.plans.curate import arranged_by_month, cleanse_transactions
 from cardledger.schemas import MONTH_COLUMNS, REJECTION, TRANSACTION_RECORD
 from cardledger.sources.json_lines import parse_lines
 from cardledger.sources.warehouse import Batch, Warehouse
-from cardledger.streaming.runner import Flow, appending
+from cardledger.streaming.runner import LARGE_STATE, Flow, appending
 
 
 def credit_lines(warehouse: Warehouse, lines: DataFrame) -> list[Flow]:
@@ -39,10 +42,10 @@ def file_accounts(warehouse: Warehouse) -> DataFrame:
         warehouse.read(tables.BLANK_CREDIT_LINES), allowMissingColumns=True
     )
     counts = ["n_loaded", "n_quarantined", "n_blank"]
-    return (
+    return in_dollars(
         lines.where(F.isnotnull("file_name"))
         .groupBy("file_name")
-        .agg(*(F.sum(name).alias(name) for name in counts), to_dollars(F.sum("cents")).alias("total_value"))
+        .agg(*(F.sum(name).alias(name) for name in [*counts, "cents"]))
         .fillna(0, counts)
     )
 
@@ -51,9 +54,14 @@ def distinct_transactions(warehouse: Warehouse, raw: DataFrame) -> list[Flow]:
     """Append each distinct transaction once.
 
     A copy may come at any time, so there is no watermark and the state keeps every distinct row.
-    Run this with the RocksDB state store, as ``build_session`` does.
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them first,
+    and a row is new if the first batch that brought it is also the last.
     """
     # The state store compares bytes. Adding zero turns -0.0 into the 0.0 that it equals.
-    rows = raw.withColumn("transaction_value", F.col("transaction_value") + 0.0)
-    distinct = rows.select(*TRANSACTION_RECORD).dropDuplicates()
-    return [appending(warehouse, tables.DISTINCT_TRANSACTION, distinct)]
+    value = F.col("transaction_value") + 0.0
+    # In a stream, this is the time of the batch, and stays the same when the batch is replayed.
+    rows = raw.withColumns({"transaction_value": value, "batch_time": F.current_timestamp()})
+    is_new = F.min("batch_time") == F.max("batch_time")
+    seen = rows.groupBy(*TRANSACTION_RECORD).agg(is_new.alias("is_new"))
+    flow = appending(warehouse, tables.DISTINCT_TRANSACTION, seen.where("is_new").drop("is_new"))
+    return [dataclasses.replace(flow, output_mode="update", settings=LARGE_STATE)]

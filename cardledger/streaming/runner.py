@@ -4,14 +4,26 @@ Spark replays the last batch after a stop. Every write therefore carries its ``B
 that has taken a batch ignores it the second time.
 """
 
-from collections.abc import Callable, Sequence
+import contextlib
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardledger.sources.warehouse import Batch, Warehouse
 
+# Every state partition writes a file in every batch, so a state of few groups gets few of them.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# A state that grows with the data is kept off the heap.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Flow:
@@ -21,6 +33,7 @@ class Flow:
     rows: DataFrame
     store: Callable[[DataFrame, Batch], None]
     output_mode: str = "append"
+    settings: Mapping[str, str] | None = None
 
 
 def _once(
@@ -45,13 +58,35 @@ def appending(warehouse: Warehouse, table: str, rows: DataFrame) -> Flow:
     return Flow(table, rows, _once(warehouse, table, write))
 
 
-def upserting(warehouse: Warehouse, table: str, totals: DataFrame, key: Sequence[str]) -> Flow:
+def upserting(
+    warehouse: Warehouse,
+    table: str,
+    totals: DataFrame,
+    key: Sequence[str],
+    settings: Mapping[str, str] | None = SMALL_STATE,
+) -> Flow:
     """A flow that keeps a table equal to a streaming aggregation, writing only changed groups."""
 
     def write(changed: DataFrame, batch: Batch) -> None:
         warehouse.upsert(table, changed, batch, key)
 
-    return Flow(table, totals, _once(warehouse, table, write), output_mode="update")
+    return Flow(table, totals, _once(warehouse, table, write), "update", settings)
+
+
+@contextlib.contextmanager
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need to hold only that long."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def start(warehouse: Warehouse, flow: Flow, every: str | None = None) -> StreamingQuery:
@@ -63,13 +98,14 @@ def start(warehouse: Warehouse, flow: Flow, every: str | None = None) -> Streami
         flow.store(rows, Batch(f"{flow.name}/{query_id}", batch_id))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         flow.rows.writeStream.foreachBatch(handle)
         .outputMode(flow.output_mode)
         .option("checkpointLocation", warehouse.folder.path(f"checkpoints/{flow.name}"))
         .trigger(**trigger)
-        .start()
     )
+    with _overridden(warehouse.spark, flow.settings or {}):
+        return writer.start()
 
 
 def run(warehouse: Warehouse, flows: Sequence[Flow], every: str | None = None) -> None:

@@ -10,7 +10,7 @@ from cardledger.operators.joins import fits_broadcast
 from cardledger.operators.tallies import count_and_cents, in_dollars
 from cardledger.plans.loans import MARRIED_MEN, SELF_EMPLOYED, has_outcome
 from cardledger.sources.warehouse import Warehouse
-from cardledger.streaming.runner import Flow, appending, upserting
+from cardledger.streaming.runner import SMALL_STATE, Flow, appending, upserting
 
 
 def daily_type_totals(warehouse: Warehouse, raw: DataFrame, allowed_days: int) -> list[Flow]:
@@ -42,15 +42,16 @@ def daily_type_totals(warehouse: Warehouse, raw: DataFrame, allowed_days: int) -
 def state_type_totals(warehouse: Warehouse, raw: DataFrame, branches: DataFrame) -> list[Flow]:
     """Keep totals per branch state and type. An unknown branch counts under a null state."""
     states = branches.select("branch_code", "branch_state")
+    settings = None
     if fits_broadcast(states):
-        states = F.broadcast(states)
+        states, settings = F.broadcast(states), SMALL_STATE
     key = ["branch_state", "transaction_type"]
     totals = (
         raw.join(states, "branch_code", "left")
         .groupBy(*key)
         .agg(*count_and_cents(), F.max("received_at").alias("last_received_at"))
     )
-    return [upserting(warehouse, tables.STATE_TYPE_TOTAL, in_dollars(totals), key)]
+    return [upserting(warehouse, tables.STATE_TYPE_TOTAL, in_dollars(totals), key, settings)]
 
 
 def cohort_rates(warehouse: Warehouse, applications: DataFrame) -> list[Flow]:

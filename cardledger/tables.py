@@ -18,7 +18,6 @@ VALID_CUSTOMER = "valid_customer"
 VALID_BRANCH = "valid_branch"
 VALID_TRANSACTION = "valid_transaction"
 VALID_REQUEST = "valid_request"
-REFUSED_REQUEST = "refused_request"
 CUSTOMER_EDIT = "customer_edit"
 MERGED_CREDIT_FEED = "merged_credit_feed"
 MERGED_CUSTOMER_FEED = "merged_customer_feed"

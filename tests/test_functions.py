@@ -60,8 +60,9 @@ def test_dates_follow_the_calendar(spark, ansi):
     years = [999, 1000, 1900, 2000, 2023, 2024, 9999, 10000, 2**32 + 2024, None]
     parts = list(itertools.product(years, [*range(14), None], [-1, 0, 1, 28, 29, 30, 31, 32, None]))
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        built = evaluate(spark, dates.date_from_parts, "y long, m long, d long", parts)
-    assert built == [real_date(*part) for part in parts]
+        frame = spark.createDataFrame(parts, "y long, m long, d long")
+        built = tuples(frame, dates.date_from_parts("y", "m", "d"))
+    assert built == [(real_date(*part),) for part in parts]
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])

@@ -101,11 +101,10 @@ def test_every_transaction_is_on_one_statement_or_set_aside(spark, odd_bank, sto
 
 def test_refused_requests_are_stored_with_their_failed_fields(spark, odd_bank, store, location):
     reports.answer_report_requests(spark, odd_bank, location)
-    checked = quality.validate_report_requests(spark, odd_bank, location)
+    checked = quality.validate_report_requests(spark, odd_bank)
     columns = ("request_id", "failed_fields")
     refused = bag(checked.where("NOT is_valid"), *columns)
-    assert bag(store.read(tables.REFUSED_REQUEST), *columns) == refused != Counter()
-    assert bag(store.quarantine(tables.VALID_REQUEST), *columns) == refused
+    assert bag(store.quarantine(tables.VALID_REQUEST), *columns) == refused != Counter()
     assert set(tuples(store.read(tables.VALID_REQUEST), "is_valid")) == {(True,)}
 
 
