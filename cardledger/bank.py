@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardledger import tables
 from cardledger.plans import curate
+from cardledger.schemas import CUSTOMER_RECORD
 from cardledger.sources.inputs import read_input, stream_input
 from cardledger.sources.warehouse import Warehouse
 
@@ -38,23 +39,29 @@ class Bank:
     def _is_stored(self, table: str) -> bool:
         return self._location is not None and self.warehouse.has(table)
 
+    def customer_records(self) -> DataFrame:
+        """The uncleansed customer records: those merged from deliveries, or else the raw input."""
+        if self._is_stored(tables.CUSTOMER_CURRENT_RECORD):
+            return self.warehouse.read(tables.CUSTOMER_CURRENT_RECORD).select(*CUSTOMER_RECORD)
+        return self.raw("card_customers")
+
     def customers(self) -> DataFrame:
         """The cleansed customers."""
         if self._is_stored(tables.CUSTOMER):
             return self.warehouse.read(tables.CUSTOMER)
-        return curate.cleanse_customers(self.raw("card_customers"), self.raw("bank_branches"))
+        return curate.cleanse_customers(self.customer_records(), self.raw("bank_branches"))
 
     def current_customers(self) -> DataFrame:
         """One row per customer, for jobs that need no cleansed name, address or phone."""
         if self._is_stored(tables.CUSTOMER):
             return self.warehouse.read(tables.CUSTOMER)
-        return curate.current_records(self.raw("card_customers"))
+        return curate.current_records(self.customer_records())
 
     def ssns(self) -> DataFrame:
         """The SSNs on file, once each."""
         if self._is_stored(tables.CUSTOMER):
             return self.warehouse.read(tables.CUSTOMER).select("ssn")
-        return self.raw("card_customers").select("ssn").distinct()
+        return self.customer_records().select("ssn").distinct()
 
     def branches(self) -> DataFrame:
         """The cleansed branches."""

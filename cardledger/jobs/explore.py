@@ -70,7 +70,7 @@ def matching_rows(
     for condition in conditions:
         column, sign, value = condition.partition("=")
         if not sign or column not in rows.columns:
-            raise parameters.ParameterError(f"a condition must start with a column of {table} and =")
+            raise parameters.ParameterError(f"write column=value, with a column of {table}")
         rows = rows.where(F.col(column) == F.lit(value).try_cast(rows.schema[column].dataType))
     return rows
 

@@ -76,7 +76,7 @@ def load_warehouse(
 def curate_customers(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the customer table: one cleansed row per SSN, from its latest record."""
     bank = Bank(spark, data_dir, warehouse)
-    cleansed = curate.cleanse_customers(bank.raw("card_customers"), bank.raw("bank_branches"))
+    cleansed = curate.cleanse_customers(bank.customer_records(), bank.raw("bank_branches"))
     return bank.warehouse.replace(tables.CUSTOMER, cleansed)
 
 

@@ -7,6 +7,8 @@ from cardledger.bank import Bank
 from cardledger.plans import deliveries, edits, quality, validation
 from cardledger.schemas import REJECTION
 
+_CARD_INPUTS = ("card_customers", "bank_branches", "card_transactions")
+
 
 def _store_checked(bank: Bank, table: str, checked: DataFrame, failures: str) -> DataFrame:
     """Store the valid rows and quarantine the others in one pass, then read both back."""
@@ -61,20 +63,18 @@ def customer_edit_outcomes(
 
 def audit_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows and distinct rows, and list the column types, at each stage of a load."""
-    raw = Bank(spark, data_dir).raw
-    return quality.audit_stages(raw("card_customers"), raw("bank_branches"), raw("card_transactions"))
+    return quality.audit_stages(*map(Bank(spark, data_dir).raw, _CARD_INPUTS))
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customers, branches and cards that transactions name but that are not on file."""
-    raw = Bank(spark, data_dir).raw
-    return quality.broken_links(raw("card_transactions"), raw("card_customers"), raw("bank_branches"))
+    return quality.broken_links(*map(Bank(spark, data_dir).raw, _CARD_INPUTS))
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows and nulls, and estimate the distinct values, of each raw input column."""
     bank = Bank(spark, data_dir)
-    names = ("card_customers", "bank_branches", "card_transactions", "loan_applications")
+    names = (*_CARD_INPUTS, "loan_applications")
     return quality.column_profiles({name: bank.raw(name) for name in names})
 
 

@@ -6,7 +6,8 @@ WITH checked AS (
                if(credit_card_no SIMILAR TO '[0-9]{16}', NULL, 'card'),
                if(year(timeid) BETWEEN 1900 AND 2099, NULL, 'date'),
                if(transaction_type SIMILAR TO '[A-Za-z]+' AND lower(transaction_type)
-                  SIMILAR TO 'education|entertainment|healthcare|grocery|test|gas|bills', NULL, 'type')
+                  SIMILAR TO 'education|entertainment|healthcare|grocery|test|gas|bills',
+                  NULL, 'type')
            ) AS failed_rules
     FROM {{transactions}}
 )

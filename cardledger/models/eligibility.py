@@ -45,7 +45,8 @@ def train(applications: DataFrame) -> LinearModel:
 def decision(model: LinearModel) -> dict[str, Column]:
     """``approval_probability`` and ``predicted_status``, for rows that have the form fields."""
     probability = 1 / (1 + F.exp(-model.output()))
-    status = F.when(probability >= 0.5, STATUS_CODES["approved"]).otherwise(STATUS_CODES["rejected"])
+    approved, rejected = STATUS_CODES["approved"], STATUS_CODES["rejected"]
+    status = F.when(probability >= 0.5, approved).otherwise(rejected)
     return {"approval_probability": probability, "predicted_status": status}
 
 

@@ -50,7 +50,8 @@ def _history(days: DataFrame, month: dt.date) -> DataFrame:
     Months with next to no rows are taken as missing from the data, not as months without trade.
     """
     age = F.months_between(F.lit(month), month_start("timeid")).cast("int")
-    median = F.percentile_approx("n_actual", 0.5).over(Window.partitionBy("transaction_type", "age"))
+    type_and_month = Window.partitionBy("transaction_type", "age")
+    median = F.percentile_approx("n_actual", 0.5).over(type_and_month)
     return (
         days.withColumn("age", age)
         .where(F.col("age") > 0)
@@ -66,15 +67,14 @@ def forecast_month(transactions: DataFrame, month: dt.date) -> DataFrame:
     days = materialize(daily_counts(transactions, month)).withColumn("weekday", F.weekday("timeid"))
     history = _history(days, month)
     age, n = F.col("age"), F.col("n")
-    rates = history.where(age <= _RECENT_MONTHS).groupBy("transaction_type").agg(F.avg(n).alias("rate"))
+    recent = history.where(age <= _RECENT_MONTHS)
+    rates = recent.groupBy("transaction_type").agg(F.avg(n).alias("rate"))
     weekdays = history.groupBy("weekday").agg((F.sum(n) / F.sum("month_rate")).alias("of_weekday"))
     season = history.agg(
         F.try_divide(F.avg(F.when(age == 12, n)), F.avg(F.when(age > 12, n)))
     ).scalar()
-    neutral = F.lit(1.0)
-    forecast = (
-        F.coalesce("rate", F.lit(0.0)) * F.coalesce(season, neutral) * F.coalesce("of_weekday", neutral)
-    )
+    factor = F.coalesce(season, F.lit(1.0)) * F.coalesce("of_weekday", F.lit(1.0))
+    forecast = F.coalesce("rate", F.lit(0.0)) * factor
     return (
         days.where(F.col("timeid") >= month)
         .join(rates, "transaction_type", "left")

@@ -1,15 +1,21 @@
 """Customer segments by the kinds of things that customers buy."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.operators.concurrency import concurrently
 from cardledger.operators.lineage import materialize
 from cardledger.schemas import TRANSACTION_TYPES
 
 SHARE_COLUMNS = {f"{name.lower()}_share": name for name in TRANSACTION_TYPES}
 
+# k-means can settle on a poor split, so the best of several starts is kept.
+_STARTS = 3
+
 
 def purchase_mix(transactions: DataFrame) -> DataFrame:
     """Each customer's transactions of each known type, as a fraction of all those types."""
@@ -22,14 +28,16 @@ def purchase_mix(transactions: DataFrame) -> DataFrame:
     return known.groupBy("cust_ssn").agg(*shares)
 
 
-def assign(transactions: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def assign(transactions: DataFrame, k: int) -> DataFrame:
     """Each customer's purchase mix with its k-means ``segment``, from 0 to ``k`` - 1."""
     mixes = materialize(purchase_mix(transactions))
     if mixes.select(*SHARE_COLUMNS).distinct().limit(2).count() < 2:
         return mixes.withColumn("segment", F.lit(0))
-    points = VectorAssembler(inputCols=list(SHARE_COLUMNS), outputCol="features").transform(mixes)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    points = mixes.withColumn("features", array_to_vector(F.array(*SHARE_COLUMNS)))
+    starts = (KMeans(k=k, seed=seed, maxIter=100, tol=1e-3) for seed in range(_STARTS))
+    fits = concurrently(mixes.sparkSession, *(partial(start.fit, points) for start in starts))
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return best.transform(points).drop("features").withColumnRenamed("prediction", "segment")
 
 
 def centres(assigned: DataFrame) -> DataFrame:

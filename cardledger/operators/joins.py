@@ -40,7 +40,9 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     ).where(F.col("_n_salts") > 1)
 
 
-def _salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     """Spread the facts of each hot key over several salts, and copy its lookup rows to each.
 
     The salt comes from the input partition. Unlike a hash of the row, that also separates exact

@@ -1,13 +1,17 @@
 """Saving intermediate results where they survive the loss of an executor."""
 
 import atexit
+import contextlib
 import functools
 import re
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from cardledger.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,12 +42,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@functools.cache
+def _stage_folder(spark: SparkSession, shared: str) -> str:
+    """This run's own folder inside the shared one, removed when the process ends."""
+    folder = Folder(spark, shared)
+    name = folder.reserve("stages")
+
+    @atexit.register
+    def remove() -> None:
+        with contextlib.suppress(Py4JError, OSError):
+            folder.remove_if_own(name)
+
+    return folder.path(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, and read them from there.
 
     A Parquet table is used rather than ``checkpoint()`` because Spark then knows the true size of
     the result and can read single columns of it.
     """
-    path = new_folder(rows.sparkSession, "stage")
+    spark = rows.sparkSession
+    path = f"{_stage_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -10,6 +10,17 @@ _SKETCH_BITS = 14
 # A quantile's rank is off by at most one in this many values.
 _QUANTILE_ACCURACY = 4000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# A cluster that grows on demand may have next to no cores while a job is being planned.
+_FEWEST_CORES = 250
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Read the rows in at most four tasks per core.
+
+    Each task makes a sketch of its own, and one task merges them. This ties their number to the
+    size of the cluster and not to that of the data.
+    """
+    return rows.coalesce(4 * max(rows.sparkSession.sparkContext.defaultParallelism, _FEWEST_CORES))
 
 
 def distinct_sketch(column: str) -> Column:
@@ -35,7 +46,7 @@ def value_quantiles(transactions: DataFrame) -> DataFrame:
     kind, value = "transaction_type", "transaction_value"
     quantiles = F.percentile_approx(value, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        transactions.where(F.isnotnull(kind) & F.isnotnull(value))
+        in_few_tasks(transactions.where(F.isnotnull(kind) & F.isnotnull(value)))
         .groupBy(kind)
         .agg(
             F.count("*").alias("n_values"),
@@ -53,9 +64,8 @@ def frequent_cards(transactions: DataFrame, share: float) -> DataFrame:
     if not 0.0002 <= share <= 1:
         raise ValueError("the share must be from 0.0002 to 1")
     cards = transactions.select("credit_card_no").where(F.isnotnull("credit_card_no"))
-    candidates = cards.freqItems(["credit_card_no"], share / 2).select(
-        F.explode("credit_card_no_freqItems").alias("candidate")
-    )
+    summary = in_few_tasks(cards).freqItems(["credit_card_no"], share / 2)
+    candidates = summary.select(F.explode("credit_card_no_freqItems").alias("candidate"))
     counts = (
         cards.join(F.broadcast(candidates), F.col("credit_card_no") == F.col("candidate"), "left")
         .groupBy(F.col("candidate").alias("credit_card_no"))

@@ -72,13 +72,14 @@ def _match_fields(records: DataFrame) -> DataFrame:
     street = F.trim(F.lower("street_name"))
     parts = _words("last_name")
     main_parts = F.filter(parts, lambda part: F.length(part) >= _SHORTEST_WITH_SLIP)
+    surnames = F.when(F.size(main_parts) > 0, main_parts).otherwise(parts)
     return records.select(
         "ssn",
         F.get(_words("first_name"), 0).alias("given_name"),
         F.when(F.length(middle) > 1, middle).alias("middle_name"),
         # An accented initial is typed in too many ways to tell two people apart.
         F.nullif(F.regexp_extract(middle, r"\A[a-z]", 0), F.lit("")).alias("initial"),
-        F.explode_outer(F.when(F.size(main_parts) > 0, main_parts).otherwise(parts)).alias("surname"),
+        F.explode_outer(surnames).alias("surname"),
         F.when(~phone.rlike(r"\A(\d)\1*\z"), phone).alias("phone"),
         _link_key("home", street, F.trim("cust_zip")).alias("home"),
         _email().alias("email"),
@@ -108,7 +109,7 @@ def _shared_by_several(rows: DataFrame, keys: list[str], *extras: Column) -> Dat
 
 
 def _match_keys(records: DataFrame) -> DataFrame:
-    """``(ssn, rule, block, slip, initial)``: SSNs that agree in the other columns are one person."""
+    """``(ssn, rule, block, slip, initial)``: SSNs that share the last three are one person."""
     attempts = (
         F.struct(
             F.lit(rule).alias("rule"),

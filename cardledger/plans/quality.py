@@ -11,7 +11,7 @@ from cardledger.functions.money import to_cents, to_dollars
 from cardledger.operators.dedupe import count_copies
 from cardledger.operators.tallies import in_dollars, tally
 from cardledger.plans.curate import cleanse_customers, cleanse_transactions
-from cardledger.plans.estimates import distinct_sketch
+from cardledger.plans.estimates import distinct_sketch, in_few_tasks
 from cardledger.plans.listings import customers_with_state_branches
 from cardledger.schemas import TRANSACTION_COLUMNS
 
@@ -71,7 +71,7 @@ def _ids_by_kind(rows: DataFrame, kept: list[str], **columns: str) -> DataFrame:
     return rows.unpivot(kept, as_text, "kind", "id")
 
 
-def broken_links(transactions: DataFrame, records: DataFrame, branches: DataFrame) -> DataFrame:
+def broken_links(records: DataFrame, branches: DataFrame, transactions: DataFrame) -> DataFrame:
     """The customers, branches and cards that transactions name but that are not on file."""
     named = _ids_by_kind(
         transactions,
@@ -96,7 +96,7 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column, in one pass over each table."""
     profiles = []
     for table, rows in tables.items():
-        measured = rows.agg(
+        measured = in_few_tasks(rows).agg(
             F.count("*").alias("n_rows"),
             F.array(*map(F.count, rows.columns)).alias("n_filled"),
             F.array(*map(distinct_sketch, rows.columns)).alias("sketch"),

@@ -160,12 +160,14 @@ class Warehouse:
             version.rows, version.upserts = [], []
             self._publish(table, self.read(table), version, version.rows)
         version.key = list(key)
-        self._publish(table, rows, version, version.upserts if version.rows else version.rows, batch)
+        folders = version.upserts if version.rows else version.rows
+        self._publish(table, rows, version, folders, batch)
 
     def last_upsert(self, table: str) -> DataFrame:
         """The rows that the table's latest upsert wrote."""
         version = self._existing(table)
-        return self._scan(table, version, (version.rows + version.upserts)[-1:]).select(*version.fields)
+        newest = (version.rows + version.upserts)[-1]
+        return self._scan(table, version, [newest]).select(*version.fields)
 
     def unused_folders(self, table: str) -> list[str]:
         """Folders of earlier runs, superseded or never finished, that the table does not need."""

@@ -26,7 +26,8 @@ def _changes(arrived: DataFrame, standing: DataFrame | None) -> DataFrame:
     order = [F.desc("received_at"), *smallest_first(TRANSACTION_RECORD)]
     offered = first_per_key(arrived, _ID, order)
     if standing is None:
-        return offered.withColumn("replaced", F.lit(None).cast(f"struct<{ddl(TRANSACTION_RECORD)}>"))
+        nothing = F.lit(None).cast(f"struct<{ddl(TRANSACTION_RECORD)}>")
+        return offered.withColumn("replaced", nothing)
     rivals = standing.select(*arrived.columns).join(offered, _ID, "left_semi")
     pairs = offered.withColumn("is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
     best_first = Window.partitionBy(*_ID).orderBy(*order, F.asc_nulls_first("is_new"))

@@ -1,6 +1,6 @@
 """Running totals. Their state is one row per group, so they need no watermark and drop nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger import tables
@@ -8,7 +8,7 @@ from cardledger.functions.dates import month_start, transaction_date
 from cardledger.functions.money import percentage, to_dollars, value_cents
 from cardledger.operators.joins import fits_broadcast
 from cardledger.operators.tallies import count_and_cents, in_dollars
-from cardledger.plans.loans import MARRIED_MEN, SELF_EMPLOYED, has_outcome
+from cardledger.plans.loans import MARRIED_MEN, SELF_EMPLOYED, Cohort, has_outcome
 from cardledger.sources.warehouse import Warehouse
 from cardledger.streaming.runner import SMALL_STATE, Flow, appending, upserting
 
@@ -56,15 +56,13 @@ def state_type_totals(warehouse: Warehouse, raw: DataFrame, branches: DataFrame)
 
 def cohort_rates(warehouse: Warehouse, applications: DataFrame) -> list[Flow]:
     """Keep each month's approval rate of the self-employed and rejection rate of married men."""
-    memberships = (
-        F.when(
-            cohort.includes(),
-            F.struct(F.lit(cohort.name).alias("cohort"), has_outcome(cohort.outcome).alias("match")),
-        )
-        for cohort in (SELF_EMPLOYED, MARRIED_MEN)
-    )
+
+    def membership(cohort: Cohort) -> Column:
+        name, match = F.lit(cohort.name), has_outcome(cohort.outcome)
+        return F.when(cohort.includes(), F.struct(name.alias("cohort"), match.alias("match")))
+
     members = applications.select(
-        F.inline(F.array_compact(F.array(*memberships))),
+        F.inline(F.array_compact(F.array(membership(SELF_EMPLOYED), membership(MARRIED_MEN)))),
         month_start(F.col("submitted_at").cast("date")).alias("month_start"),
     )
     key = ["cohort", "month_start"]

@@ -104,7 +104,8 @@ REQUEST = {
     "end_text": DATES * 2 + BAD_DATES,
 }
 
-NOT_OBJECTS = ["", "  ", "\t", "-- cut --", "null", "7", '"text"', "[]", "[{}]", "{}{}", "{},{}", "{"]
+BLANKS = ["", "  ", "\t"]
+NOT_OBJECTS = ["-- cut --", "null", "7", '"text"', "[]", "[{}]", "{}{}", "{},{}", "{"]
 
 
 def _draw(rng, choices, count):
@@ -118,7 +119,8 @@ def _numbered(name, rows):
 def _as_json(rng, row, keys, numeric_key):
     """A record with keys missing, shuffled or added, and sometimes with a word for a number."""
     items = [(keys(name), value) for name, value in row.items() if rng.random() > 0.05]
-    items += rng.choice([[], [], [("Note", 'é"\\')], [("zone", {numeric_key: "x"}), ("TAGS", [1])]])
+    nested = [("zone", {numeric_key: "x"}), ("TAGS", [1])]
+    items += rng.choice([[], [], [("Note", 'é"\\')], nested])
     rng.shuffle(items)
     wrong = {numeric_key: rng.choice(["word", "12", 1.5, True])} if rng.random() < 0.1 else {}
     return dict(items) | wrong
@@ -129,7 +131,8 @@ def _feed(rng, choices, numeric_key):
         json.dumps(_as_json(rng, row, json_key, numeric_key), ensure_ascii=rng.random() < 0.5)
         for row in _draw(rng, choices, 90)
     ]
-    lines += [*NOT_OBJECTS, "{}", lines[0], lines[1][:-1], f"{lines[2]} tail", f" {lines[3]}\t"]
+    lines += [*BLANKS, *NOT_OBJECTS]
+    lines += ["{}", lines[0], lines[1][:-1], f"{lines[2]} tail", f" {lines[3]}\t"]
     rng.shuffle(lines)
     return feed(lines[:50], file_name="day/1.json") + feed(lines[50:], 51, "day/2.json")
 
@@ -171,7 +174,9 @@ def odd_tables(seed=1):
         "card_customers": customers + customers[:5],
         "bank_branches": _numbered("branch_code", _draw(rng, BRANCH, 14)),
         "card_transactions": transactions + resent + charged_twice + transactions[:30],
-        "credit_feed": _feed(rng, TRANSACTION | {"transaction_id": [*range(220, 330), None]}, "DAY"),
+        "credit_feed": _feed(
+            rng, TRANSACTION | {"transaction_id": [*range(220, 330), None]}, "DAY"
+        ),
         "customer_feed": _feed(
             rng, CUSTOMER | {"ssn": [*SSNS[5:], None], "cust_zip": [420, "00420"]}, "CUST_PHONE"
         ),

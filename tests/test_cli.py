@@ -28,7 +28,7 @@ def test_a_result_is_stored(spark, small_bank, tmp_path):
 
 def test_a_database_is_named_by_its_url(spark, small_bank, capsys):
     url = f"jdbc:derby:memory:cli_{uuid.uuid4().hex};create=true"
-    cli.main(["export_customer_records", "--data-dir", small_bank, "--database", url, "--show", "1"])
+    cli.main(["export_customer_records", "--data-dir", small_bank, "--database", url])
     assert "first_name" in capsys.readouterr().out
 
 

@@ -90,7 +90,7 @@ def test_instants_need_an_offset_and_ignore_the_session_zone(spark, zone):
 def test_money_sums_equal_decimal_sums_in_any_order(spark):
     rng = random.Random(0)
     amounts = [Decimal(rng.randrange(-(10**9), 10**11)) / 100 for _ in range(5000)]
-    frame = spark.createDataFrame([(float(amount),) for amount in amounts], "transaction_value double")
+    frame = spark.createDataFrame([(float(amount),) for amount in amounts], ["transaction_value"])
     for partitions in (1, 7):
         (cents,) = frame.repartition(partitions).agg(F.sum(money.value_cents())).first()
         assert cents == sum(amounts) * 100

@@ -50,7 +50,11 @@ def test_the_loan_table_is_loaded_from_a_list_of_urls(spark, store, location, tm
     url_list = tmp_path / "urls.txt"
     url_list.write_text("200\n\n500\nslow\n")
     statuses = load_loans_from_endpoint(spark, str(url_list), location, 7.0, endpoint())
-    assert sorted(tuples(statuses)) == [("200", 200, True), ("500", 500, False), ("slow", None, False)]
+    assert sorted(tuples(statuses)) == [
+        ("200", 200, True),
+        ("500", 500, False),
+        ("slow", None, False),
+    ]
     assert tuples(store.read(tables.LOAN_APPLICATION), "income") == [(7,)]
     assert store.quarantine(tables.LOAN_APPLICATION).count() == 2
 

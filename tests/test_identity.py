@@ -62,7 +62,8 @@ def test_accuracy_on_families_with_planted_duplicates(spark, tmp_path):
             records.append(person(ssn, f"{first}/{middle}/{last}", phone, street_name=street))
             if rng.random() < 0.2:
                 name = f"{with_slip(first)}/{middle[0]}/{last}"
-                records.append(person(ssn + 1000, name, phone, street_name=rng.choice([street, word()])))
+                lives_on = rng.choice([street, word()])
+                records.append(person(ssn + 1000, name, phone, street_name=lives_on))
                 expected |= {ssn: ssn, ssn + 1000: ssn}
     found = people_found(spark, tmp_path, records)
     assert {ssn: row.person_id for ssn, row in found.items()} == expected
@@ -80,7 +81,8 @@ def test_households_follow_chains_but_not_placeholders(spark, tmp_path):
         customer(2, cust_email="Two@example.com"),
         customer(3, cust_email="two@EXAMPLE.com", credit_card_no="42"),
         customer(4, credit_card_no="42"),
-        customer(5, cust_email="NONE@example.com", apt_no="1E", street_name="lm Row", cust_zip="00420"),
+        customer(5, cust_email="NONE@example.com"),
+        customer(5, apt_no="1E", street_name="lm Row", cust_zip="00420"),
         customer(6, cust_email="none@example.com", credit_card_no=""),
         customer(7, cust_email="42", credit_card_no=""),
     ]

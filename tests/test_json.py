@@ -80,7 +80,9 @@ def test_one_deviating_value_changes_the_inferred_type(spark):
     ]
 
 
-def test_loan_pages_keep_unknown_fields_and_bad_urls_are_quarantined(spark, store, location, tmp_path):
+def test_loan_pages_keep_unknown_fields_and_bad_urls_are_quarantined(
+    spark, store, location, tmp_path
+):
     answers = [
         ("good", 200, '[{"Application_ID": 1, "Income": "none", "Zone": {"a": 1}, "Broker": "B"}]'),
         ("good", 503, '[{"Application_ID": 2}]'),
@@ -97,5 +99,6 @@ def test_loan_pages_keep_unknown_fields_and_bad_urls_are_quarantined(spark, stor
     (row,) = store.read(tables.LOAN_APPLICATION).collect()
     assert (row.application_id, row.income, row.extra_keys) == (1, None, "Broker,Zone")
     assert json.loads(row.extra_fields) == {"Zone": {"a": 1}, "Broker": "B"}
-    kept_out = tuples(store.quarantine(tables.LOAN_APPLICATION), "rejection.url", "rejection.reason")
+    quarantine = store.quarantine(tables.LOAN_APPLICATION)
+    kept_out = tuples(quarantine, "rejection.url", "rejection.reason")
     assert sorted(kept_out) == [("down", "no_success"), ("spoilt", "malformed")]

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from cardledger import tables
 from cardledger.bank import Bank
 from cardledger.jobs import listings, loading, reports
-from cardledger.schemas import BRANCH_RECORD, CUSTOMER_RECORD, TRANSACTION_COLUMNS, TRANSACTION_RECORD
+from cardledger.schemas import (
+    BRANCH_RECORD,
+    CUSTOMER_RECORD,
+    TRANSACTION_COLUMNS,
+    TRANSACTION_RECORD,
+)
 from cardledger.sources.json_lines import json_key
 from tests.support import (
     SSN,
@@ -36,7 +41,9 @@ def delivered(spark, odd_bank, tmp_path_factory):
     return [*(str(root / table) for table in records), f"{odd_bank}/loan_responses.parquet"]
 
 
-def test_a_stopped_load_is_completed_by_running_it_again(spark, odd_bank, delivered, store, location):
+def test_a_stopped_load_is_completed_by_running_it_again(
+    spark, odd_bank, delivered, store, location
+):
     with stopped_before_publishing(tables.CREDIT_CARD):
         loading.load_warehouse(spark, *delivered, location)
     assert not store.has(tables.CREDIT_CARD)
@@ -54,14 +61,14 @@ def test_a_stopped_load_is_completed_by_running_it_again(spark, odd_bank, delive
     for table in (tables.CUSTOMER, tables.BRANCH, tables.CREDIT_CARD):
         assert tuples(store.quarantine(table), "rejection.json_text") == [("-- cut --",)]
 
-    for report in (reports.totals_by_branch_state, listings.txns_by_zip_month, listings.txns_between):
-        assert_matches_sql(report(spark, "/no/raw/inputs", location), report, odd_bank)
+    for job in (reports.totals_by_branch_state, listings.txns_by_zip_month, listings.txns_between):
+        assert_matches_sql(job(spark, "/no/raw/inputs", location), job, odd_bank)
 
 
 def test_one_month_is_read_from_its_own_folder(spark, small_bank, location):
     loading.curate_transactions(spark, small_bank, location)
     february = listings.txns_in_month(spark, small_bank, location, "2024", "02")
-    partition_filters = final_plan(february).split("PartitionFilters: ")[1].split("PushedFilters")[0]
+    partition_filters = final_plan(february).split("PartitionFilters: ")[1].split("]")[0]
     assert "= 2024)" in partition_filters and "= 2)" in partition_filters
     assert set(tuples(february, F.trunc("timeid", "month"))) == {(dt.date(2024, 2, 1),)}
 

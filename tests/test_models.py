@@ -42,7 +42,9 @@ def by_id(result, column):
     return result.toPandas().sort_values("application_id")[column].to_numpy()
 
 
-def test_eligibility_beats_credit_history_on_later_applications(spark, medium_bank, store, location):
+def test_eligibility_beats_credit_history_on_later_applications(
+    spark, medium_bank, store, location
+):
     scores = learning.loan_eligibility_model(spark, medium_bank, location).toPandas()
     scored = scores.merge(frame_of(medium_bank, "loan_applications"), validate="one_to_one")
     test = scored[scored.data_role == "test"]
@@ -70,7 +72,8 @@ def test_amounts_beat_the_median_on_later_applications(spark, medium_bank, store
     error = (test.estimated_amount - test.loan_amount).abs().mean()
     assert error <= 0.8 * (train.loan_amount.median() - test.loan_amount).abs().mean()
     assert (rows.loan_amount.isna() == (rows.data_role == "missing")).all()
-    assert store.read(tables.LOAN_AMOUNT_QUALITY).first().mean_absolute_error == pytest.approx(error)
+    quality = store.read(tables.LOAN_AMOUNT_QUALITY).first()
+    assert quality.mean_absolute_error == pytest.approx(error)
 
 
 @pytest.mark.parametrize(
@@ -110,7 +113,8 @@ def test_odds_ratios_maximise_the_penalised_likelihood(spark, medium_bank, odd_b
         design = pd.DataFrame(terms).to_numpy(float)
         fit = learning.loan_approval_odds(spark, bank).toPandas().set_index("term").loc[list(terms)]
         weights = np.log(fit.odds_ratio.to_numpy())
-        errors = (rows.application_status == "Y").to_numpy(float) - 1 / (1 + np.exp(-design @ weights))
+        chances = 1 / (1 + np.exp(-design @ weights))
+        errors = (rows.application_status == "Y").to_numpy(float) - chances
         assert design.T @ errors == pytest.approx([0, *weights[1:]], abs=1e-7)
         assert fit.n_applications.tolist() == design.sum(axis=0).tolist()
 
@@ -118,10 +122,13 @@ def test_odds_ratios_maximise_the_penalised_likelihood(spark, medium_bank, odd_b
 def test_odds_need_both_outcomes(spark, tmp_path, empty_bank):
     only_approved = write_bank(tmp_path, loan_applications=[{"application_status": "Y"}])
     for bank in (only_approved, empty_bank):
-        assert [row.odds_ratio for row in learning.loan_approval_odds(spark, bank).collect()] == [None] * 7
+        terms = learning.loan_approval_odds(spark, bank).collect()
+        assert [term.odds_ratio for term in terms] == [None] * 7
 
 
-def test_segments_are_compact_and_customers_are_in_the_nearest(spark, small_bank, medium_bank, store, location):
+def test_segments_are_compact_and_customers_are_in_the_nearest(
+    spark, small_bank, medium_bank, store, location
+):
     for bank in (small_bank, medium_bank):
         rows = learning.customer_segments(spark, bank, location).toPandas()
         points = rows[list(SHARE_COLUMNS)].to_numpy()
@@ -149,7 +156,8 @@ def test_the_forecast_beats_repeating_the_last_month(spark, large_bank):
     )
     naive = rows.transaction_type.map(november.transaction_type.value_counts() / 30)
     assert len(rows) == 7 * 31
-    assert (rows.n_forecast - rows.n_actual).abs().mean() <= 0.75 * (naive - rows.n_actual).abs().mean()
+    error = (rows.n_forecast - rows.n_actual).abs().mean()
+    assert error <= 0.75 * (naive - rows.n_actual).abs().mean()
 
 
 def test_the_forecast_ignores_its_own_month_stray_dates_and_spikes(spark, tmp_path, empty_bank):
@@ -160,12 +168,15 @@ def test_the_forecast_ignores_its_own_month_stray_dates_and_spikes(spark, tmp_pa
     is_gas = rows.transaction_type == "Gas"
     assert rows.n_forecast[is_gas].between(19, 23).all() and (rows.n_forecast[~is_gas] == 0).all()
     assert rows.n_actual.sum() == 500
-    assert learning.forecast_daily_volume(spark, empty_bank).toPandas().n_forecast.tolist() == [0] * 217
+    without_history = learning.forecast_daily_volume(spark, empty_bank).toPandas()
+    assert without_history.n_forecast.tolist() == [0] * 217
 
 
 def test_planted_departures_score_highest_within_each_customer(spark, tmp_path):
     rng = random.Random(6)
-    usual = {ssn: (rng.choice(["Gas", "Bills"]), ssn % 5, 10 ** rng.uniform(1, 3)) for ssn in range(40)}
+    usual = {
+        ssn: (rng.choice(["Gas", "Bills"]), ssn % 5, 10 ** rng.uniform(1, 3)) for ssn in range(40)
+    }
 
     def spend(transaction_id, ssn, factor=1.0, **departure):
         kind, code, amount = usual[ssn]

@@ -8,18 +8,18 @@ from cardledger.jobs import billing, customers, listings, loans, quality, report
 from tests.support import NO_BROADCAST, final_plan, settings
 
 
-def scans_of(plan, table):
-    return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+def transaction_scans(plan):
+    return re.findall(r"FileScan .*/card_transactions\.parquet.*", plan)
 
 
 def test_a_type_total_reads_two_columns_and_filters_in_the_scan(spark, small_bank):
-    (scan,) = scans_of(final_plan(reports.totals_for_type(spark, small_bank)), "card_transactions")
+    (scan,) = transaction_scans(final_plan(reports.totals_for_type(spark, small_bank)))
     assert "EqualTo(transaction_type,Bills)" in scan
     assert "ReadSchema: struct<transaction_type:string,transaction_value:double>" in scan
 
 
 def test_a_month_filter_reaches_the_raw_scan(spark, small_bank):
-    (scan,) = scans_of(final_plan(listings.txns_by_zip_month(spark, small_bank)), "card_transactions")
+    (scan,) = transaction_scans(final_plan(listings.txns_by_zip_month(spark, small_bank)))
     assert "EqualTo(txn_year,2024)" in scan and "EqualTo(txn_month,3)" in scan
 
 
@@ -38,7 +38,7 @@ def test_a_month_filter_reaches_the_raw_scan(spark, small_bank):
 )
 def test_transactions_are_read_once_and_aggregated_before_any_shuffle(spark, small_bank, job):
     plan = final_plan(job(spark, small_bank))
-    (scan,) = scans_of(plan, "card_transactions")
+    (scan,) = transaction_scans(plan)
     below_first_shuffle = plan[: plan.index(scan)].rsplit("Exchange hashpartitioning", 1)[1]
     assert "HashAggregate" in below_first_shuffle
 

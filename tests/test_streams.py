@@ -69,12 +69,16 @@ def run_with_stops(spark, job, streamed, last_table, folder, location):
 
 
 @pytest.mark.parametrize(("job", "streamed", "last_table"), STREAMS)
-def test_stops_and_batches_do_not_matter(spark, odd_bank, tmp_path, location, job, streamed, last_table):
+def test_stops_and_batches_do_not_matter(
+    spark, odd_bank, tmp_path, location, job, streamed, last_table
+):
     result = run_with_stops(spark, job, streamed, last_table, tmp_path, location)
     assert_matches_sql(result, job, odd_bank)
 
 
-def test_every_application_is_decided_once_by_the_saved_model(spark, odd_bank, tmp_path, store, location):
+def test_every_application_is_decided_once_by_the_saved_model(
+    spark, odd_bank, tmp_path, store, location
+):
     job = streams.stream_loan_decisions
     decisions = run_with_stops(spark, job, "loan_responses", tables.LOAN_DECISION, tmp_path, location)
     key = ("response_id", "record_no", "application_id")

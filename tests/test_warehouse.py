@@ -41,7 +41,9 @@ def test_a_failed_write_leaves_the_old_table_and_no_files(spark, store):
     assert store.unused_folders("t") == []
 
 
-def test_a_rerun_completes_a_stopped_write_and_removes_nothing_of_other_runs(spark, store, location):
+def test_a_rerun_completes_a_stopped_write_and_removes_nothing_of_other_runs(
+    spark, store, location
+):
     first = store.replace("t", spark.range(3))
     with stopped_before_publishing("t"):
         Warehouse(spark, location).replace("t", spark.range(5))
