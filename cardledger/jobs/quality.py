@@ -58,7 +58,8 @@ def customer_edit_outcomes(
 ) -> DataFrame:
     """Tell whether each customer edit would take effect, and if not, why. Nothing is changed."""
     bank = Bank(spark, data_dir, warehouse)
-    return edits.judge_edits(bank.raw("customer_edits"), bank.ssns()).select("edit_id", "outcome")
+    decided = edits.with_outcomes(bank.raw("customer_edits"), bank.ssns())
+    return decided.select("edit_id", "outcome")
 
 
 def audit_load(spark: SparkSession, data_dir: str) -> DataFrame:

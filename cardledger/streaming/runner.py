@@ -5,6 +5,7 @@ that has taken a batch ignores it the second time.
 """
 
 import contextlib
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_ONE_START_AT_A_TIME = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Flow:
@@ -104,7 +107,7 @@ def start(warehouse: Warehouse, flow: Flow, every: str | None = None) -> Streami
         .option("checkpointLocation", warehouse.folder.path(f"checkpoints/{flow.name}"))
         .trigger(**trigger)
     )
-    with _overridden(warehouse.spark, flow.settings or {}):
+    with _ONE_START_AT_A_TIME, _overridden(warehouse.spark, flow.settings or {}):
         return writer.start()
 
 

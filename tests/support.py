@@ -109,9 +109,13 @@ def bag(frame, *columns):
 
 def assert_matches_sql(result, job, data_dir):
     """The result has the columns, types and rows of the job's SQL statement."""
+    assert_table_matches_sql(result.toArrow(), job, data_dir)
+
+
+def assert_table_matches_sql(table, job, data_dir):
     connection = duck(data_dir)
     connection.execute(f"CREATE TABLE expected AS {sql_for(job)}")
-    connection.register("actual", result.toArrow())
+    connection.register("actual", table)
     actual, expected = connection.table("actual"), connection.table("expected")
     assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
     missing = connection.sql("FROM expected EXCEPT ALL FROM actual ORDER BY ALL LIMIT 3").fetchall()

@@ -80,7 +80,9 @@ def test_every_application_is_decided_once_by_the_saved_model(
     spark, odd_bank, tmp_path, store, location
 ):
     job = streams.stream_loan_decisions
-    decisions = run_with_stops(spark, job, "loan_responses", tables.LOAN_DECISION, tmp_path, location)
+    decisions = run_with_stops(
+        spark, job, "loan_responses", tables.LOAN_DECISION, tmp_path, location
+    )
     key = ("response_id", "record_no", "application_id")
     assert bag(decisions, *key) == bag(loans.applications_ever_sent(spark, odd_bank), *key)
     outcome = (*key, F.round("approval_probability", 6), "predicted_status")
