@@ -52,10 +52,11 @@ class Bank:
         return curate.cleanse_customers(self.customer_records(), self.raw("bank_branches"))
 
     def current_customers(self) -> DataFrame:
-        """One row per customer, for jobs that need no cleansed name, address or phone."""
+        """One row per customer, for jobs that need only the name, state or ZIP code."""
         if self._is_stored(tables.CUSTOMER):
             return self.warehouse.read(tables.CUSTOMER)
-        return curate.current_records(self.customer_records())
+        # These two come after the others in the tie-break, so they need not be read or shuffled.
+        return curate.current_records(self.customer_records().drop("cust_phone", "cust_email"))
 
     def ssns(self) -> DataFrame:
         """The SSNs on file, once each."""

@@ -35,14 +35,15 @@ def monthly_statements(
     """Rebuild all statements, one folder per month, and store the transactions that reach none."""
     bank = Bank(spark, data_dir, warehouse)
     store, transactions = bank.warehouse, bank.transactions()
-    by_month = billing.statements(transactions, bank.customers()).hint("rebalance", "bill_month")
-    unbilled = billing.unbilled(transactions, bank.ssns())
-    statements, _ = concurrently(
-        spark,
-        lambda: store.replace(tables.STATEMENT, by_month, ["bill_month"]),
-        lambda: store.replace(tables.UNBILLED_TRANSACTION, unbilled),
-    )
-    return statements
+
+    def store_statements() -> DataFrame:
+        rows = billing.statements(transactions, bank.customers())
+        return store.replace(tables.STATEMENT, rows.hint("rebalance", "bill_month"), ["bill_month"])
+
+    def store_unbilled() -> None:
+        store.replace(tables.UNBILLED_TRANSACTION, billing.unbilled(transactions, bank.ssns()))
+
+    return concurrently(spark, store_statements, store_unbilled)[0]
 
 
 def restated_bills(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardledger import parameters, tables
 from cardledger.bank import Bank
 from cardledger.models import approval_odds, eligibility, forecast, habits, loan_amount, segments
+from cardledger.operators.concurrency import concurrently
 
 
 def _held_out(rows: DataFrame) -> DataFrame:
@@ -24,9 +25,12 @@ def loan_eligibility_model(
     bank = Bank(spark, data_dir, warehouse)
     applications = eligibility.with_data_role(bank.raw("loan_applications"), first_test_day)
     model = eligibility.train(applications.where(F.col("data_role") == "train"))
-    bank.warehouse.replace(tables.ELIGIBILITY_MODEL, model.to_table(spark))
-    scored = applications.withColumns(eligibility.decision(model))
-    bank.warehouse.replace(tables.ELIGIBILITY_QUALITY, eligibility.quality(_held_out(scored)))
+    store, scored = bank.warehouse, eligibility.with_decisions(applications, model)
+    concurrently(
+        spark,
+        lambda: store.replace(tables.ELIGIBILITY_MODEL, model.to_table(spark)),
+        lambda: store.replace(tables.ELIGIBILITY_QUALITY, eligibility.quality(_held_out(scored))),
+    )
     return scored.select("application_id", "data_role", "approval_probability", "predicted_status")
 
 

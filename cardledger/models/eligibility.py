@@ -42,12 +42,12 @@ def train(applications: DataFrame) -> LinearModel:
     )
 
 
-def decision(model: LinearModel) -> dict[str, Column]:
-    """``approval_probability`` and ``predicted_status``, for rows that have the form fields."""
-    probability = 1 / (1 + F.exp(-model.output()))
-    approved, rejected = STATUS_CODES["approved"], STATUS_CODES["rejected"]
-    status = F.when(probability >= 0.5, approved).otherwise(rejected)
-    return {"approval_probability": probability, "predicted_status": status}
+def with_decisions(forms: DataFrame, model: LinearModel) -> DataFrame:
+    """Add ``approval_probability`` and ``predicted_status`` to rows that have the form fields."""
+    scored = forms.withColumn("approval_probability", 1 / (1 + F.exp(-model.output())))
+    is_likely = F.col("approval_probability") >= 0.5
+    status = F.when(is_likely, STATUS_CODES["approved"]).otherwise(STATUS_CODES["rejected"])
+    return scored.withColumn("predicted_status", status)
 
 
 def quality(scored: DataFrame) -> DataFrame:

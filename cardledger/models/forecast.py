@@ -52,13 +52,14 @@ def _history(days: DataFrame, month: dt.date) -> DataFrame:
     age = F.months_between(F.lit(month), month_start("timeid")).cast("int")
     type_and_month = Window.partitionBy("transaction_type", "age")
     median = F.percentile_approx("n_actual", 0.5).over(type_and_month)
+    usual_rate = F.percentile_approx(F.when(age <= _RECENT_MONTHS, F.col("month_rate")), 0.5)
     return (
         days.withColumn("age", age)
         .where(F.col("age") > 0)
         .withColumn("n", F.least("n_actual", median * _SPIKE_FACTOR + _SPIKE_ALLOWANCE))
         .withColumn("month_rate", F.avg("n").over(Window.partitionBy("age")))
-        .withColumn("top_rate", F.max("month_rate").over(Window.partitionBy("transaction_type")))
-        .where(F.col("month_rate") > F.col("top_rate") / 10)
+        .withColumn("usual_rate", usual_rate.over(Window.partitionBy("transaction_type")))
+        .where(F.col("month_rate") > F.col("usual_rate") / 10)
     )
 
 

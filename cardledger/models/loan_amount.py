@@ -14,8 +14,8 @@ def estimate(applications: DataFrame, cutoff: dt.date) -> DataFrame:
     """Every application with its ``data_role``, ``estimated_amount`` and ``median_amount``.
 
     Only amounts submitted before the cutoff are learned from. The regression is on logarithms, so
-    that a few huge amounts weigh little, and is solved in one pass over the data. Estimates stay
-    within the range seen in training, and are 0 if there is nothing to learn from.
+    that a few huge amounts weigh little. Estimates stay within the range seen in training, and are
+    0 if there is nothing to learn from.
     """
     role = (
         F.when(F.isnull("loan_amount"), "missing")

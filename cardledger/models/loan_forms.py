@@ -14,9 +14,14 @@ def _answered(field: str, *answers: str) -> str:
     return _flag(f"lower(trim({field})) IN ({', '.join(map(repr, answers))})")
 
 
+def _log(value: str) -> str:
+    """The logarithm in steps of 2%, so that any number of forms makes few different examples."""
+    return f"rint(ln({value}) * 50) / 50"
+
+
 def _log_between(value: str, low: float, high: float) -> str:
     """How far the value has come from ``low`` towards ``high``, on a log scale; 0 if null."""
-    return f"ln(least(greatest(double({value}), {low}D), {high}D) / {low}D)"
+    return _log(f"least(greatest(double({value}), {low}D), {high}D) / {low}D")
 
 
 APPLICANT_FEATURES = {
@@ -37,8 +42,7 @@ _IS_CREDIBLE = f"income > 0 AND {_BURDEN} BETWEEN 0.2 AND 50"
 
 BURDEN_FEATURES = {
     "has_burden": _flag(_IS_CREDIBLE),
-    # In steps of 2%, so that any number of forms merges into some ten thousand different examples.
-    "log_burden": f"IF({_IS_CREDIBLE}, rint(ln({_BURDEN}) * 50) / 50, 0D)",
+    "log_burden": f"IF({_IS_CREDIBLE}, {_log(_BURDEN)}, 0D)",
 }
 
 # Each band of income gets a slope of its own. Incomes typed in cents land in the top bands, and so

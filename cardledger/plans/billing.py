@@ -7,10 +7,12 @@ from cardledger.functions.dates import in_month, month_start
 from cardledger.functions.money import dollars_or_zero, to_dollars, value_cents
 from cardledger.operators.dedupe import smallest_first
 from cardledger.operators.joins import lookup_join
+from cardledger.operators.lineage import materialize
 from cardledger.operators.tallies import in_dollars, tally
 from cardledger.operators.windows import group_sum, row_number, sliced_window
 from cardledger.plans.listings import transaction_columns_except
 from cardledger.plans.spending import by_cust_ssn
+from cardledger.schemas import TRANSACTION_COLUMNS
 
 # The customer's columns that are printed on a statement.
 ADDRESS_COLUMNS = ("first_name", "last_name", "full_street_address", "cust_zip", "cust_phone")
@@ -110,17 +112,21 @@ def statements(transactions: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def unbilled(transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """The transactions that reach no statement, with the first ``reason`` that applies."""
-    on_file = customers.select(F.col("ssn").alias("cust_ssn"), F.lit(True).alias("on_file"))
+    """The transactions that reach no statement, with the first ``reason`` that applies.
+
+    The SSNs that are not on file are listed first. They are far fewer than the customers, and
+    usually few enough to be looked up without shuffling the transactions.
+    """
+    named = transactions.select("cust_ssn").distinct()
+    checked = named.join(customers.select("ssn"), F.col("cust_ssn") == F.col("ssn"), "left")
+    strangers = checked.where(F.isnull("ssn")).select("cust_ssn", F.lit(True).alias("is_stranger"))
     reason = (
         F.when(F.isnull("timeid"), "undated")
         .when(F.isnull("credit_card_no"), "no_card")
-        .when(F.isnull("on_file"), "unknown_customer")
-    )
-    joined = lookup_join(transactions, on_file, ["cust_ssn"], "left")
-    return joined.select(*transaction_columns_except(), reason.alias("reason")).where(
-        F.isnotnull("reason")
+        .when(F.isnull("cust_ssn") | F.col("is_stranger"), "unknown_customer")
     )
+    joined = lookup_join(transactions, materialize(strangers), ["cust_ssn"], "left")
+    return joined.select(*TRANSACTION_COLUMNS, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
 def rolling_spend(transactions: DataFrame, days: int) -> DataFrame:

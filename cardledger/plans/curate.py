@@ -13,13 +13,13 @@ from cardledger.functions.cleansing import (
 from cardledger.functions.dates import parse_instant, transaction_date
 from cardledger.operators.dedupe import first_per_key, smallest_first
 from cardledger.operators.joins import lookup_join
-from cardledger.schemas import CUSTOMER_COLUMNS, CUSTOMER_RECORD, MONTH_COLUMNS, TRANSACTION_COLUMNS
+from cardledger.schemas import CUSTOMER_COLUMNS, MONTH_COLUMNS, TRANSACTION_COLUMNS
 
 
 def current_records(records: DataFrame) -> DataFrame:
     """Each customer's latest record, uncleansed. Unreadable times count as the oldest."""
     latest_first = parse_instant(F.col("last_updated")).desc_nulls_last()
-    return first_per_key(records, ["ssn"], [latest_first, *smallest_first(CUSTOMER_RECORD)])
+    return first_per_key(records, ["ssn"], [latest_first, *smallest_first(records.columns)])
 
 
 def with_state_phone(records: DataFrame, raw_branches: DataFrame) -> DataFrame:

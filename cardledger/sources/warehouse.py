@@ -98,6 +98,13 @@ class Warehouse:
         version = self._existing(table)
         return self._scan(table, version, version.rows + version.quarantine).select(*version.fields)
 
+    def last_written(self, table: str) -> DataFrame:
+        """Only the rows of the table's latest write."""
+        version = self._existing(table)
+        folders = version.rows + version.upserts
+        newest = [folder for folder in folders if folder.startswith(_write_name(version.number))]
+        return self._scan(table, version, newest).select(*version.fields).drop(REJECTION)
+
     def read_or_create(
         self, table: str, make_rows: Callable[[], DataFrame], partition_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -155,19 +162,19 @@ class Warehouse:
         """
         if self.has_taken(table, batch):
             return
+        if len(self._current(table).upserts) >= MAX_PENDING_UPSERTS:
+            self.compact(table)
         version = self._current(table)
-        if len(version.upserts) >= MAX_PENDING_UPSERTS:
-            version.rows, version.upserts = [], []
-            self._publish(table, self.read(table), version, version.rows)
         version.key = list(key)
         folders = version.upserts if version.rows else version.rows
         self._publish(table, rows, version, folders, batch)
 
-    def last_upsert(self, table: str) -> DataFrame:
-        """The rows that the table's latest upsert wrote."""
+    def compact(self, table: str) -> None:
+        """Rewrite the table's many small writes as one. It still knows which batches it took."""
         version = self._existing(table)
-        newest = (version.rows + version.upserts)[-1]
-        return self._scan(table, version, [newest]).select(*version.fields)
+        rows = self.read(table).hint("rebalance", *version.partition_by)
+        version.rows, version.upserts = [], []
+        self._publish(table, rows, version, version.rows)
 
     def unused_folders(self, table: str) -> list[str]:
         """Folders of earlier runs, superseded or never finished, that the table does not need."""
@@ -209,7 +216,7 @@ class Warehouse:
     ) -> None:
         """Write ``rows``, list them in ``folders`` of ``version``, and make that the table."""
         previous = self._current(table)
-        write = self.folder.reserve(f"{table}/write={version.number + 1:012d}")
+        write = self.folder.reserve(f"{table}/{_write_name(version.number + 1)}")
         try:
             self._write(rows, self.folder.path(write), version.partition_by)
             if self.version(table) != version.number:
@@ -243,5 +250,9 @@ class Warehouse:
             rows.write.partitionBy(*partition_by).parquet(f"{path}/part=rows")
 
 
+def _write_name(number: int) -> str:
+    return f"write={number:012d}"
+
+
 def _version_file(table: str, number: int) -> str:
     return f"{table}/_versions/{number:012d}.json"

@@ -12,6 +12,8 @@ from cardledger import tables
 from cardledger.functions.dates import transaction_date
 from cardledger.functions.money import to_dollars, value_cents
 from cardledger.operators.dedupe import first_per_key, smallest_first
+from cardledger.operators.joins import lookup_join
+from cardledger.operators.lineage import materialize
 from cardledger.plans.billing import bill_month, is_billable
 from cardledger.schemas import TRANSACTION_RECORD, ddl
 from cardledger.sources.warehouse import Batch, Warehouse
@@ -28,7 +30,9 @@ def _changes(arrived: DataFrame, standing: DataFrame | None) -> DataFrame:
     if standing is None:
         nothing = F.lit(None).cast(f"struct<{ddl(TRANSACTION_RECORD)}>")
         return offered.withColumn("replaced", nothing)
-    rivals = standing.select(*arrived.columns).join(offered, _ID, "left_semi")
+    # Once saved, the batch has a known size, and a small one is matched without a shuffle.
+    offered = materialize(offered)
+    rivals = lookup_join(standing.select(*arrived.columns), offered.select(*_ID), _ID, "left_semi")
     pairs = offered.withColumn("is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
     best_first = Window.partitionBy(*_ID).orderBy(*order, F.asc_nulls_first("is_new"))
     ranked = pairs.withColumns(
@@ -66,7 +70,8 @@ def _changed_bills(changes: DataFrame, bills: DataFrame | None) -> DataFrame:
     )
     if bills is None:
         return differences
-    return _summed(differences.unionByName(bills.join(differences, _BILL, "left_semi")))
+    touched = lookup_join(bills, differences.select(*_BILL), _BILL, "left_semi")
+    return _summed(differences.unionByName(touched))
 
 
 def running_bills(warehouse: Warehouse, raw: DataFrame) -> list[Flow]:
@@ -76,10 +81,11 @@ def running_bills(warehouse: Warehouse, raw: DataFrame) -> list[Flow]:
         return warehouse.read(table) if warehouse.has(table) else None
 
     def store(arrived: DataFrame, batch: Batch) -> None:
-        changes = _changes(arrived, stored(tables.STANDING_TRANSACTION))
+        mark = F.lit(f"{batch.source}/{batch.number}")
+        changes = _changes(arrived, stored(tables.STANDING_TRANSACTION)).withColumn("batch", mark)
         warehouse.upsert(tables.STANDING_TRANSACTION, changes, batch, _ID)
-        changes = warehouse.last_upsert(tables.STANDING_TRANSACTION)
-        bills = _changed_bills(changes, stored(tables.RUNNING_BILL))
+        saved = warehouse.last_written(tables.STANDING_TRANSACTION).where(F.col("batch") == mark)
+        bills = _changed_bills(saved, stored(tables.RUNNING_BILL))
         warehouse.upsert(tables.RUNNING_BILL, bills, batch, _BILL)
 
     return [Flow(tables.RUNNING_BILL, raw, store)]

@@ -18,8 +18,10 @@ def loan_decisions(warehouse: Warehouse, responses: DataFrame, model: LinearMode
         "response_id", "record_no", *record_fields(strict_text=True), REJECTION
     )
     verdicts = (
-        F.when(F.isnull(REJECTION), value).alias(name)
-        for name, value in eligibility.decision(model).items()
+        F.when(F.isnull(REJECTION), F.col(name)).alias(name)
+        for name in ("approval_probability", "predicted_status")
+    )
+    decisions = eligibility.with_decisions(forms, model).select(
+        "response_id", "record_no", "application_id", *verdicts, REJECTION
     )
-    decisions = forms.select("response_id", "record_no", "application_id", *verdicts, REJECTION)
     return [appending(warehouse, tables.LOAN_DECISION, decisions)]

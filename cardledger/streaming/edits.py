@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger import tables
+from cardledger.operators.rejections import rejection
 from cardledger.plans.edits import apply_newer_edits, screen_edits
 from cardledger.schemas import CUSTOMER_DETAILS
 from cardledger.sources.warehouse import Batch, Warehouse
@@ -11,7 +12,7 @@ from cardledger.streaming.runner import Flow
 
 
 def customer_edits(warehouse: Warehouse, edits: DataFrame) -> list[Flow]:
-    """Apply a stream of edits to the stored customers, and log the refused ones with their fault.
+    """Log a stream of edits, quarantining the refused ones, and apply the rest to the customers.
 
     The table records which edit set each cell, so the stream itself keeps no state.
     """
@@ -19,8 +20,9 @@ def customer_edits(warehouse: Warehouse, edits: DataFrame) -> list[Flow]:
     def store(arrived: DataFrame, batch: Batch) -> None:
         customers = warehouse.read(tables.CUSTOMER)
         screened = screen_edits(arrived, customers, CUSTOMER_DETAILS)
-        warehouse.append(tables.REFUSED_CUSTOMER_EDIT, screened.where(F.isnotnull("fault")), batch)
-        edited = apply_newer_edits(customers, screened.where(F.isnull("fault")))
-        warehouse.upsert(tables.CUSTOMER, edited, batch, ["ssn"])
+        log = screened.select(*arrived.columns, rejection(F.col("fault")))
+        warehouse.append(tables.STREAMED_CUSTOMER_EDIT, log, batch)
+        faultless = warehouse.last_written(tables.STREAMED_CUSTOMER_EDIT)
+        warehouse.upsert(tables.CUSTOMER, apply_newer_edits(customers, faultless), batch, ["ssn"])
 
     return [Flow("customer_edits", edits, store)]

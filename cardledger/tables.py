@@ -42,6 +42,6 @@ UNTIMELY_TRANSACTION = "untimely_transaction"
 STATE_TYPE_TOTAL = "state_type_total"
 STANDING_TRANSACTION = "standing_transaction"
 RUNNING_BILL = "running_bill"
-REFUSED_CUSTOMER_EDIT = "refused_customer_edit"
+STREAMED_CUSTOMER_EDIT = "streamed_customer_edit"
 COHORT_RATE = "cohort_rate"
 LOAN_DECISION = "loan_decision"

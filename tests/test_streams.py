@@ -16,9 +16,12 @@ from cardledger.streaming import runner
 from tests.odd_rows import odd_tables
 from tests.support import (
     CARD,
+    SSN,
     add_file,
     assert_matches_sql,
     bag,
+    customer,
+    edit,
     purchase,
     settings,
     stopped_before_publishing,
@@ -104,6 +107,27 @@ def test_a_correction_moves_a_transaction_to_another_bill(spark, tmp_path, locat
     assert deliver(1, "2024-01-05", 0.01, hour=4) == [(CARD, january, 1, 0.01)]
 
 
+def test_bills_survive_a_compaction_between_their_two_steps(spark, tmp_path, store, location):
+    bank = write_bank(tmp_path, card_transactions=[purchase(1)])
+    streams.stream_monthly_bills(spark, bank, location)
+    add_file(bank, "card_transactions", [purchase(2)])
+    with stopped_before_publishing(tables.RUNNING_BILL):
+        streams.stream_monthly_bills(spark, bank, location)
+    store.compact(tables.STANDING_TRANSACTION)
+    assert tuples(streams.stream_monthly_bills(spark, bank, location), "n_transactions") == [(2,)]
+
+
+def test_a_late_edit_loses_and_refused_edits_are_quarantined(spark, tmp_path, store, location):
+    first = [edit(5, SSN, "CUST_CITY", None), edit(6, SSN, "SSN", "900000002")]
+    bank = write_bank(tmp_path, card_customers=[customer(cust_city="Ashby")], customer_edits=first)
+    streams.stream_customer_edits(spark, bank, location)
+    add_file(bank, "customer_edits", [edit(4, SSN, "CUST_CITY", "Brill"), edit(7, 1, "SSN", "")])
+    customers = streams.stream_customer_edits(spark, bank, location)
+    assert tuples(customers, "ssn", "cust_city", "last_edit_id") == [(SSN, None, 5)]
+    refused = tuples(store.quarantine(tables.STREAMED_CUSTOMER_EDIT), "edit_id", "rejection.reason")
+    assert sorted(refused) == [(6, "unknown_column"), (7, "unknown_customer")]
+
+
 def test_late_and_undated_rows_are_set_aside(spark, tmp_path, store, location):
     rows = [
         purchase(1, "2024-03-01", received_at=dt.datetime(2024, 3, 8, 23, 59)),

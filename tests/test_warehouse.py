@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from cardledger.jobs.maintenance import compact_table
 from cardledger.operators.rejections import rejection
 from cardledger.sources import warehouse
 from cardledger.sources.warehouse import Batch, Warehouse
@@ -87,6 +88,17 @@ def test_a_batch_is_appended_once(spark, store):
     for source, number in [("a", 0), ("a", 1), ("a", 1), ("b", 0), ("a", 0)]:
         store.append("t", spark.range(number, number + 1), Batch(source, number))
     assert ids(store.read("t")) == [0, 0, 1]
+    assert ids(store.last_written("t")) == [0]
+
+
+def test_compacting_keeps_rows_partitions_quarantine_and_taken_batches(spark, store, location):
+    rows = pairs(spark, (1, 1), (2, 2)).select("*", rejection(F.when(F.col("v") == 2, "bad")))
+    for number in range(3):
+        store.append("t", rows, Batch("s", number), ["k"])
+    (file,) = compact_table(spark, location, "t").inputFiles()
+    store.append("t", rows, Batch("s", 2), ["k"])
+    assert "/k=1/" in file and tuples(store.read("t")) == [(1, 1)] * 3
+    assert store.quarantine("t").count() == 3
 
 
 def test_upserts_replace_by_key_before_and_after_they_are_folded_in(spark, store, monkeypatch):
