@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardledger.functions import cleansing
 from cardledger.functions.dates import transaction_date
 from cardledger.functions.money import to_dollars, value_cents
+from cardledger.operators.tallies import tally
 from cardledger.plans import curate
 from cardledger.sources.inputs import read_input
 
@@ -37,10 +38,16 @@ def preview_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_customers(spark, data_dir).select("ssn", *columns)
 
 
-def preview_customer_phones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show customer phones, the branch phones that lend them digits, and the result."""
-    columns = ("cust_phone", "branch_phone", "new_cust_phone")
-    return preview_customers(spark, data_dir).select("ssn", *columns)
+def preview_spliced_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show customer phones, the branch phones that lend them digits, and the ten digits."""
+    digits = cleansing.splice_phone(F.col("cust_phone"), F.col("branch_phone")).alias("digits")
+    return preview_customers(spark, data_dir).select("ssn", "cust_phone", "branch_phone", digits)
+
+
+def preview_formatted_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each customer's ten phone digits before and after formatting."""
+    formatted = cleansing.format_phone(F.col("digits")).alias("new_cust_phone")
+    return preview_spliced_phones(spark, data_dir).select("ssn", "digits", formatted)
 
 
 def preview_respelling(
@@ -56,19 +63,15 @@ def preview_respelling(
     return read_input(spark, data_dir, "card_customers").select("ssn", value, corrected)
 
 
-def preview_branch_phones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show branch phones before and after formatting."""
-    phone = F.col("branch_phone")
-    return read_input(spark, data_dir, "bank_branches").select(
-        "branch_code", phone, cleansing.format_phone(phone).alias("new_branch_phone")
-    )
-
-
 def preview_branch_zips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show branch ZIP codes before and after the missing ones are defaulted."""
-    zip_code = F.col("branch_zip")
-    return read_input(spark, data_dir, "bank_branches").select(
-        "branch_code", zip_code, cleansing.zip_or_default(zip_code).alias("new_branch_zip")
+    """Show branch ZIP codes before and after defaulting, with the transactions each concerns."""
+    usage = tally(read_input(spark, data_dir, "card_transactions"), "branch_code")
+    branches = read_input(spark, data_dir, "bank_branches").join(usage, "branch_code", "left")
+    return branches.select(
+        "branch_code",
+        "branch_zip",
+        cleansing.zip_or_default(F.col("branch_zip")).alias("new_branch_zip"),
+        F.coalesce("n_transactions", F.lit(0)).alias("n_transactions"),
     )
 
 

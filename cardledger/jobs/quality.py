@@ -53,6 +53,19 @@ def validate_report_requests(
     return stored.select("request_id", "is_valid", "failed_fields")
 
 
+def format_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of each raw input that fail each format rule. Nothing is stored."""
+    bank = Bank(spark, data_dir)
+    checks = {
+        "card_customers": validation.check_customers,
+        "bank_branches": validation.check_branches,
+        "card_transactions": validation.check_transactions,
+        "report_requests": validation.check_requests,
+    }
+    checked = {table: check(bank.raw(table)) for table, check in checks.items()}
+    return validation.failure_counts(checked)
+
+
 def customer_edit_outcomes(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:

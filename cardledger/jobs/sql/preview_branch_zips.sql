@@ -1,2 +1,4 @@
-SELECT branch_code, raw.branch_zip, cleansed.branch_zip AS new_branch_zip
-FROM bank_branches AS raw JOIN {{curate_branches}} AS cleansed USING (branch_code)
+SELECT branch_code, branch_zip, coalesce(branch_zip, 99999) AS new_branch_zip,
+       count(transaction_id) AS n_transactions
+FROM bank_branches LEFT JOIN card_transactions USING (branch_code)
+GROUP BY branch_code, branch_zip

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SALT = "_salt"
+# Salts land in shuffle partitions by hash, and several small ones fill those more evenly than one.
+_SALTS_PER_PARTITION = 4
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -27,16 +29,17 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than an average shuffle partition, and how many they would fill.
+    """The keys that need more than one salt, and how many, in proportion to their share of rows.
 
-    There are fewer such keys than shuffle partitions, however large the table is.
+    The shares add up to one, so there are fewer than ``all_salts`` such keys in any table.
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_salts = partitions * _SALTS_PER_PARTITION
     sizes = facts.groupBy(*keys).count()
     total = sizes.agg(F.sum("count")).scalar()
     return sizes.select(
         *(F.col(key).alias(f"_hot_{key}") for key in keys),
-        F.ceil(F.col("count") / total * partitions).cast("int").alias("_n_salts"),
+        F.ceil(F.col("count") / total * all_salts).cast("int").alias("_n_salts"),
     ).where(F.col("_n_salts") > 1)
 
 

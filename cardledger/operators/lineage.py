@@ -6,6 +6,7 @@ import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -42,27 +43,37 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-@functools.cache
-def _stage_folder(spark: SparkSession, shared: str) -> str:
-    """This run's own folder inside the shared one, removed when the process ends."""
-    folder = Folder(spark, shared)
-    name = folder.reserve("stages")
+def _saved(rows: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """The rows as read from a new table in the shared folder, and a way to remove that table."""
+    spark = rows.sparkSession
+    folder = Folder(spark, shared_folder(spark))
+    name = folder.reserve("stage")
 
-    @atexit.register
     def remove() -> None:
+        # At exit the JVM may be gone already, and a leftover table does no harm.
         with contextlib.suppress(Py4JError, OSError):
             folder.remove_if_own(name)
 
-    return folder.path(name)
+    rows.write.parquet(folder.path(name))
+    return spark.read.schema(rows.schema).parquet(folder.path(name)), remove
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into the shared folder, and read them from there.
+    """Compute the rows once, and keep them in the shared folder until the process ends.
 
     A Parquet table is used rather than ``checkpoint()`` because Spark then knows the true size of
     the result and can read single columns of it.
     """
-    spark = rows.sparkSession
-    path = f"{_stage_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    saved, remove = _saved(rows)
+    atexit.register(remove)
+    return saved
+
+
+@contextlib.contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the length of a block, as a long-running stream needs."""
+    saved, remove = _saved(rows)
+    try:
+        yield saved
+    finally:
+        remove()

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardledger.operators.joins import fits_broadcast
 from cardledger.operators.windows import row_number, sliced_window
 
 
@@ -29,10 +30,14 @@ def leader(measure: str, key: str) -> Column:
     return F.min_by(key, F.when(value.isNotNull(), F.struct(-value, F.col(key))))
 
 
-def top_k(rows: DataFrame, order: Sequence[Column], k: int, name: str = "rank_no") -> DataFrame:
-    """The first ``k`` rows in ``order``, numbered from 1. Each task passes on only its own k."""
-    first_rows = rows.orderBy(*order).limit(k)
-    return first_rows.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+def _ranked(rows: DataFrame, order: Sequence[Column], groups: Sequence[str] = ()) -> DataFrame:
+    window = Window.partitionBy(*groups).orderBy(*order)
+    return rows.withColumn("rank_no", F.row_number().over(window))
+
+
+def top_k(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows with their ``rank_no``. Each task passes on only its own first k."""
+    return _ranked(rows.orderBy(*order).limit(k), order)
 
 
 def top_k_per_group(
@@ -44,12 +49,16 @@ def top_k_per_group(
         ranked = rank_all(rows, order, groups)
     else:
         # Up to the threshold, Spark cuts each group to k rows in every task before it shuffles.
-        window = Window.partitionBy(*groups).orderBy(*order)
-        ranked = rows.withColumn("rank_no", F.row_number().over(window))
+        ranked = _ranked(rows, order, groups)
     return ranked.where(F.col("rank_no") <= k)
 
 
 def rank_all(rows: DataFrame, order: Sequence[Column], groups: Sequence[str] = ()) -> DataFrame:
-    """Every row with its ``rank_no`` in ``order``, without sorting a group in one task."""
+    """Every row with its ``rank_no`` in ``order``.
+
+    Only a table that is small enough to broadcast is ranked in a single task.
+    """
+    if fits_broadcast(rows):
+        return _ranked(rows, order, groups)
     ranked = sliced_window(rows, groups, order, rank_no=row_number())
     return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))

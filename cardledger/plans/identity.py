@@ -120,6 +120,7 @@ def _match_keys(records: DataFrame) -> DataFrame:
     )
     blocks = (
         _match_fields(records)
+        .distinct()
         .select("ssn", "initial", F.inline(F.array(*attempts)))
         .where(F.isnotnull("block") & (F.col("text") != ""))
     )

@@ -41,8 +41,8 @@ def by_zip_and_month(
 def first_of_type(transactions: DataFrame, transaction_type: str, n: int) -> DataFrame:
     """The ``n`` transactions of a type with the lowest ids, numbered in ``row_no``."""
     of_type = transactions.where(F.col("transaction_type") == transaction_type)
-    first = top_k(of_type, smallest_first(TRANSACTION_COLUMNS), n, "row_no")
-    return first.select("row_no", *TRANSACTION_COLUMNS)
+    first = top_k(of_type, smallest_first(TRANSACTION_COLUMNS), n)
+    return first.select(F.col("rank_no").alias("row_no"), *TRANSACTION_COLUMNS)
 
 
 def journal(transactions: DataFrame) -> DataFrame:

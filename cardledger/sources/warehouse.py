@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardledger.operators.dedupe import first_per_key
+from cardledger.operators.joins import lookup_join
 from cardledger.operators.lineage import new_folder
 from cardledger.schemas import REJECTION
 from cardledger.sources.files import Folder
@@ -88,6 +89,13 @@ class Warehouse:
         kept = rows.join(replaced_keys, F.struct(*version.key) == F.col("_key"), "left_anti")
         return kept.unionByName(latest)
 
+    def find(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows of an upserted table for some keys. Few keys are found without a shuffle."""
+        version = self._existing(table)
+        written = self._scan(table, version, version.rows + version.upserts)
+        matches = lookup_join(written, keys.select(*version.key), version.key, "left_semi")
+        return first_per_key(matches, version.key, [F.desc("write")]).select(*version.fields)
+
     def quarantine(self, table: str) -> DataFrame:
         """The rows that were kept out of the table, each with its ``rejection``."""
         version = self._existing(table)
@@ -243,6 +251,8 @@ class Warehouse:
     @staticmethod
     def _write(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
         """Write good and rejected rows to their folders in a single pass."""
+        if {"write", "part"} & {name.lower() for name in rows.columns}:
+            raise ValueError("the column names write and part are taken by the folder layout")
         if REJECTION in rows.columns:
             part = F.when(F.isnull(REJECTION), "rows").otherwise("quarantine")
             rows.withColumn("part", part).write.partitionBy("part", *partition_by).parquet(path)

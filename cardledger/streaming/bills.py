@@ -5,15 +5,14 @@ each with the one it replaced. Then it reads those back, takes the replaced ones
 puts the new ones on. After a stop between the steps, only the second is repeated.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger import tables
 from cardledger.functions.dates import transaction_date
 from cardledger.functions.money import to_dollars, value_cents
 from cardledger.operators.dedupe import first_per_key, smallest_first
-from cardledger.operators.joins import lookup_join
-from cardledger.operators.lineage import materialize
+from cardledger.operators.lineage import materialized
 from cardledger.plans.billing import bill_month, is_billable
 from cardledger.schemas import TRANSACTION_RECORD, ddl
 from cardledger.sources.warehouse import Batch, Warehouse
@@ -23,25 +22,37 @@ _ID = ["transaction_id"]
 _BILL = ["credit_card_no", "bill_month"]
 
 
-def _changes(arrived: DataFrame, standing: DataFrame | None) -> DataFrame:
-    """The arrivals that outrank what stood for their id, each with the row it ``replaced``."""
-    order = [F.desc("received_at"), *smallest_first(TRANSACTION_RECORD)]
-    offered = first_per_key(arrived, _ID, order)
-    if standing is None:
-        nothing = F.lit(None).cast(f"struct<{ddl(TRANSACTION_RECORD)}>")
-        return offered.withColumn("replaced", nothing)
-    # Once saved, the batch has a known size, and a small one is matched without a shuffle.
-    offered = materialize(offered)
-    rivals = lookup_join(standing.select(*arrived.columns), offered.select(*_ID), _ID, "left_semi")
-    pairs = offered.withColumn("is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
-    best_first = Window.partitionBy(*_ID).orderBy(*order, F.asc_nulls_first("is_new"))
+def _latest_first() -> list[Column]:
+    return [F.desc("received_at"), *smallest_first(TRANSACTION_RECORD)]
+
+
+def _replacements(offered: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The offered rows that outrank their id's rival, if any, each with the row it ``replaced``."""
+    pairs = offered.withColumn("is_new", F.lit(True)).unionByName(
+        rivals.select(*offered.columns, F.lit(False).alias("is_new"))
+    )
+    best_first = Window.partitionBy(*_ID).orderBy(*_latest_first(), "is_new")
     ranked = pairs.withColumns(
         {
             "wins": F.row_number().over(best_first) == 1,
             "replaced": F.lead(F.struct(*TRANSACTION_RECORD)).over(best_first),
         }
     )
-    return ranked.where(F.col("is_new") & F.col("wins")).select(*arrived.columns, "replaced")
+    return ranked.where(F.col("is_new") & F.col("wins")).select(*offered.columns, "replaced")
+
+
+def _store_standing(warehouse: Warehouse, arrived: DataFrame, batch: Batch) -> DataFrame:
+    """Store the deliveries of a batch that now stand, and read just those back."""
+    table, mark = tables.STANDING_TRANSACTION, F.lit(f"{batch.source}/{batch.number}")
+    offered = first_per_key(arrived, _ID, _latest_first()).withColumn("batch", mark)
+    if warehouse.has(table):
+        # Once saved, the batch has a known size, and a small one is matched without a shuffle.
+        with materialized(offered) as saved:
+            warehouse.upsert(table, _replacements(saved, warehouse.find(table, saved)), batch, _ID)
+    else:
+        nothing = F.lit(None).cast(f"struct<{ddl(TRANSACTION_RECORD)}>")
+        warehouse.upsert(table, offered.withColumn("replaced", nothing), batch, _ID)
+    return warehouse.last_written(table).where(F.col("batch") == mark)
 
 
 def _summed(postings: DataFrame) -> DataFrame:
@@ -49,13 +60,13 @@ def _summed(postings: DataFrame) -> DataFrame:
     return postings.groupBy(*_BILL).agg(*(F.sum(name).alias(name) for name in amounts))
 
 
-def _changed_bills(changes: DataFrame, bills: DataFrame | None) -> DataFrame:
-    """The new state of every bill that gains or loses a row."""
+def _differences(changes: DataFrame) -> DataFrame:
+    """What each bill gains from the new deliveries, less what it loses with the replaced ones."""
     both = F.posexplode(F.array(F.col("replaced"), F.struct(*TRANSACTION_RECORD)))
     sign = F.col("is_added") * 2 - 1
     # As a decimal, even a huge amount can be taken off again without leaving a remainder.
     cents = (sign * value_cents()).try_cast("decimal(36, 4)")
-    differences = _summed(
+    return _summed(
         changes.select(both.alias("is_added", "row"))
         .select("is_added", "row.*")
         .withColumn("timeid", transaction_date())
@@ -68,24 +79,15 @@ def _changed_bills(changes: DataFrame, bills: DataFrame | None) -> DataFrame:
             cents.alias("cents"),
         )
     )
-    if bills is None:
-        return differences
-    touched = lookup_join(bills, differences.select(*_BILL), _BILL, "left_semi")
-    return _summed(differences.unionByName(touched))
 
 
 def running_bills(warehouse: Warehouse, raw: DataFrame) -> list[Flow]:
     """Keep every card's monthly bills in step with the latest delivery of each transaction."""
 
-    def stored(table: str) -> DataFrame | None:
-        return warehouse.read(table) if warehouse.has(table) else None
-
     def store(arrived: DataFrame, batch: Batch) -> None:
-        mark = F.lit(f"{batch.source}/{batch.number}")
-        changes = _changes(arrived, stored(tables.STANDING_TRANSACTION)).withColumn("batch", mark)
-        warehouse.upsert(tables.STANDING_TRANSACTION, changes, batch, _ID)
-        saved = warehouse.last_written(tables.STANDING_TRANSACTION).where(F.col("batch") == mark)
-        bills = _changed_bills(saved, stored(tables.RUNNING_BILL))
+        bills = _differences(_store_standing(warehouse, arrived, batch))
+        if warehouse.has(tables.RUNNING_BILL):
+            bills = _summed(bills.unionByName(warehouse.find(tables.RUNNING_BILL, bills)))
         warehouse.upsert(tables.RUNNING_BILL, bills, batch, _BILL)
 
     return [Flow(tables.RUNNING_BILL, raw, store)]

@@ -4,7 +4,7 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from cardledger.operators.lineage import materialize, shared_folder
+from cardledger.operators.lineage import materialize, materialized, shared_folder
 
 
 def session_without_the_setting(master):
@@ -17,6 +17,12 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_result_kept_for_a_block_is_removed_after_it(spark):
+    with materialized(spark.range(3)) as saved:
+        assert saved.count() == 3
+    assert not any(Path(urlsplit(file).path).exists() for file in saved.inputFiles())
+
+
 def test_a_local_session_may_leave_the_folder_unset():
     assert Path(urlsplit(shared_folder(session_without_the_setting("local[8]"))).path).is_dir()
 

@@ -47,7 +47,7 @@ def test_a_group_of_exact_copies_is_numbered_by_several_tasks(spark):
 def test_top_per_group_is_the_same_beyond_the_limit_that_spark_pushes_down(spark):
     rows, order = grouped_rows(spark), ranking.highest_first("v", "id")
     expected = bag(ranking.top_k_per_group(rows, ["g"], order, 5))
-    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "2"}):
+    with settings(spark, NO_BROADCAST | {"spark.sql.optimizer.windowGroupLimitThreshold": "2"}):
         assert bag(ranking.top_k_per_group(rows, ["g"], order, 5)) == expected
 
 
