@@ -1,6 +1,7 @@
 """The raw inputs: one Parquet file or folder per table, named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from cardledger.schemas import RAW_TABLES, ddl
 
@@ -19,10 +20,18 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(_schema(table)).parquet(f"{data_dir}/{table}.parquet")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file.
+
+    By default, Spark would skip a file stamped a week before the newest, such as a late copy.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A raw input as a stream, which picks up files as they are added to it."""
-    reader = spark.readStream.schema(_schema(table)).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(_schema(table))
     # A plain path would have to be a folder; a pattern may also match a single file.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardledger.functions.json_text import is_blank, with_parsed
 from cardledger.operators.rejections import rejection
 from cardledger.schemas import ddl
-from cardledger.sources.inputs import FILES_PER_BATCH
+from cardledger.sources.inputs import FILES_PER_BATCH, file_stream
 
 # The JSON keys that are not simply their column's name in upper case.
 _SHORT_KEYS = {"txn_day": "DAY", "txn_month": "MONTH", "txn_year": "YEAR"}
@@ -38,7 +38,7 @@ def stream_lines(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Like ``read_lines``, as a stream that picks up files as they land in the folder."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch)
     return _with_file_name(reader.text(folder, recursiveFileLookup=True))
 
 

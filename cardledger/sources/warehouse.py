@@ -37,6 +37,10 @@ class Batch(NamedTuple):
     source: str
     number: int
 
+    def label(self) -> str:
+        """Text with which to mark the batch's rows."""
+        return f"{self.source}/{self.number}"
+
 
 @dataclasses.dataclass
 class _Version:
@@ -133,6 +137,13 @@ class Warehouse:
         self._publish(table, rows, fresh, fresh.rows, batch)
         return self.read(table)
 
+    def rewrite(self, table: str, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Like ``replace``, but the table keeps its layout, quarantine and record of batches."""
+        version = self._existing(table)
+        version.rows, version.upserts = [], []
+        self._publish(table, rows, version, version.rows, batch)
+        return self.read(table)
+
     def replace_partitions(
         self, table: str, rows: DataFrame, partitions: Iterable[Sequence[int]]
     ) -> DataFrame:
@@ -178,11 +189,8 @@ class Warehouse:
         self._publish(table, rows, version, folders, batch)
 
     def compact(self, table: str) -> None:
-        """Rewrite the table's many small writes as one. It still knows which batches it took."""
-        version = self._existing(table)
-        rows = self.read(table).hint("rebalance", *version.partition_by)
-        version.rows, version.upserts = [], []
-        self._publish(table, rows, version, version.rows)
+        """Rewrite the table's many small writes as one."""
+        self.rewrite(table, self.read(table).hint("rebalance", *self._existing(table).partition_by))
 
     def unused_folders(self, table: str) -> list[str]:
         """Folders of earlier runs, superseded or never finished, that the table does not need."""

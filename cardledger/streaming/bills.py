@@ -43,7 +43,7 @@ def _replacements(offered: DataFrame, rivals: DataFrame) -> DataFrame:
 
 def _store_standing(warehouse: Warehouse, arrived: DataFrame, batch: Batch) -> DataFrame:
     """Store the deliveries of a batch that now stand, and read just those back."""
-    table, mark = tables.STANDING_TRANSACTION, F.lit(f"{batch.source}/{batch.number}")
+    table, mark = tables.STANDING_TRANSACTION, F.lit(batch.label())
     offered = first_per_key(arrived, _ID, _latest_first()).withColumn("batch", mark)
     if warehouse.has(table):
         # Once saved, the batch has a known size, and a small one is matched without a shuffle.

@@ -1,6 +1,7 @@
 """Streams end in the same tables whatever the batches, the order of arrival and the restarts."""
 
 import datetime as dt
+import os
 import random
 from collections import Counter
 from pathlib import Path
@@ -147,9 +148,11 @@ def test_landed_files_join_the_loaded_table_and_show_in_reports(spark, tmp_path,
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     assert streams.stream_credit_files(spark, str(inbox), location).isEmpty()
-    for name in ("a.json", "b.json"):
+    # The second file keeps the time stamp of a much older original.
+    for name, stamp in (("a.json", 1_700_000_000), ("b.json", 1_000_000_000)):
         # The last line is cut off on purpose.
         (inbox / name).write_text('{"TRANSACTION_TYPE": "Gas", "TRANSACTION_VALUE": 2.5}\n\n{"DA\n')
+        os.utime(inbox / name, (stamp, stamp))
         accounts = streams.stream_credit_files(spark, str(inbox), location)
     assert sorted((Path(file).name, *counts) for file, *counts in tuples(accounts)) == [
         ("a.json", 1, 1, 1, 2.5),
