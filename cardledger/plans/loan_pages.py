@@ -73,11 +73,12 @@ def loan_applications(responses: DataFrame) -> DataFrame:
     as a JSON object in ``extra_fields``.
     """
     extras = F.map_filter("record", lambda key, _: ~key.isin(*ENDPOINT_KEYS.values()))
-    return page_records(final_answers(responses)).select(
+    records = page_records(final_answers(responses)).withColumn("extras", extras)
+    return records.select(
         "response_id",
         "record_no",
         *record_fields(strict_text=False),
-        F.array_join(F.sort_array(F.array_distinct(F.map_keys(extras))), ",").alias("extra_keys"),
-        F.to_json(extras).alias("extra_fields"),
+        F.array_join(F.sort_array(F.array_distinct(F.map_keys("extras"))), ",").alias("extra_keys"),
+        F.when(F.size("extras") > 0, F.to_json("extras")).alias("extra_fields"),
         REJECTION,
     )

@@ -65,31 +65,25 @@ def summarise_table(
     )
 
 
-def _ids_by_kind(rows: DataFrame, kept: list[str], **columns: str) -> DataFrame:
-    """One row for each row and id column: ``kept``, the ``kind`` of id and the ``id`` as text."""
-    as_text = [F.col(column).cast("string").alias(kind) for kind, column in columns.items()]
-    return rows.unpivot(kept, as_text, "kind", "id")
-
-
 def broken_links(records: DataFrame, branches: DataFrame, transactions: DataFrame) -> DataFrame:
     """The customers, branches and cards that transactions name but that are not on file."""
-    named = _ids_by_kind(
-        transactions,
-        ["transaction_value"],
-        customer="cust_ssn",
-        branch="branch_code",
-        card="credit_card_no",
-    )
-    on_file = (
-        _ids_by_kind(records, [], customer="ssn", card="credit_card_no")
-        .unionByName(_ids_by_kind(branches, [], branch="branch_code"))
-        .distinct()
-        .withColumn("is_on_file", F.lit(True))
+
+    def missing(kind: str, column: str, ids: DataFrame) -> DataFrame:
+        on_file, named = ids.toDF("on_file").distinct(), F.col(column)
+        # Catalyst may move an anti join ahead of the tally, where it would meet the hot keys.
+        checked = tally(transactions, column).join(on_file, named == F.col("on_file"), "left")
+        return checked.where(F.isnull("on_file")).select(
+            F.lit(kind).alias("kind"),
+            named.cast("string").alias("missing_value"),
+            "n_transactions",
+            "cents",
+        )
+
+    return in_dollars(
+        missing("customer", "cust_ssn", records.select("ssn"))
+        .unionByName(missing("branch", "branch_code", branches.select("branch_code")))
+        .unionByName(missing("card", "credit_card_no", records.select("credit_card_no")))
     )
-    # Catalyst may move an anti join ahead of the tally, where it would meet the hot keys.
-    checked = tally(named, "kind", "id").join(on_file, ["kind", "id"], "left")
-    missing = checked.where(F.isnull("is_on_file")).drop("is_on_file")
-    return in_dollars(missing.withColumnRenamed("id", "missing_value"))
 
 
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
