@@ -38,7 +38,7 @@ def monthly_statements(
 
     def store_statements() -> DataFrame:
         rows = billing.statements(transactions, bank.customers())
-        return store.replace(tables.STATEMENT, rows.hint("rebalance", "bill_month"), ["bill_month"])
+        return store.replace(tables.STATEMENT, rows, tables.STATEMENT_LAYOUT)
 
     def store_unbilled() -> None:
         store.replace(tables.UNBILLED_TRANSACTION, billing.unbilled(transactions, bank.ssns()))

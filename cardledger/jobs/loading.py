@@ -15,7 +15,6 @@ from cardledger.plans.quality import summarise_table
 from cardledger.schemas import (
     BRANCH_RECORD,
     CUSTOMER_RECORD,
-    MONTH_COLUMNS,
     RAW_TABLES,
     REJECTION,
     TRANSACTION_COLUMNS,
@@ -28,7 +27,8 @@ from cardledger.sources.warehouse import Warehouse
 
 
 def _store_transactions(store: Warehouse, cleansed: DataFrame) -> DataFrame:
-    return store.replace(tables.CREDIT_CARD, curate.arranged_by_month(cleansed), MONTH_COLUMNS)
+    rows = curate.with_storage_month(cleansed)
+    return store.replace(tables.CREDIT_CARD, rows, tables.CREDIT_CARD_LAYOUT)
 
 
 def _load_summary(store: Warehouse) -> DataFrame:

@@ -78,14 +78,6 @@ def with_storage_month(transactions: DataFrame) -> DataFrame:
     )
 
 
-def arranged_by_month(transactions: DataFrame) -> DataFrame:
-    """Cleansed transactions, ready to be stored in one folder per month.
-
-    Rebalancing makes few, full files, and splits a large month over many tasks.
-    """
-    return with_storage_month(transactions).hint("rebalance", *MONTH_COLUMNS)
-
-
 def respell(rows: DataFrame, column: str, old: str, new: str) -> DataFrame:
     """The rows with ``new`` wherever ``column`` was exactly ``old``."""
     return rows.withColumn(column, replace_where(F.col(column), F.col(column) == old, new))

@@ -42,19 +42,32 @@ class Batch(NamedTuple):
         return f"{self.source}/{self.number}"
 
 
+class Layout(NamedTuple):
+    """A table's partition columns, and the order of the rows inside each file."""
+
+    partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+
+
+UNPARTITIONED = Layout()
+
+
 @dataclasses.dataclass
 class _Version:
     """What a table consists of. Folders are relative to the table's own."""
 
     number: int = 0
     fields: dict[str, dict] = dataclasses.field(default_factory=dict)
-    partition_by: list[str] = dataclasses.field(default_factory=list)
+    layout: Layout = UNPARTITIONED
     key: list[str] = dataclasses.field(default_factory=list)
     rows: list[str] = dataclasses.field(default_factory=list)
     upserts: list[str] = dataclasses.field(default_factory=list)
     quarantine: list[str] = dataclasses.field(default_factory=list)
     batches: dict[str, int] = dataclasses.field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        self.layout = Layout(*map(tuple, self.layout))
+
     def writes(self) -> set[str]:
         return {folder.split("/")[0] for folder in self.rows + self.upserts + self.quarantine}
 
@@ -118,22 +131,22 @@ class Warehouse:
         return self._scan(table, version, newest).select(*version.fields).drop(REJECTION)
 
     def read_or_create(
-        self, table: str, make_rows: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+        self, table: str, make_rows: Callable[[], DataFrame], layout: Layout = UNPARTITIONED
     ) -> DataFrame:
         """The table's rows, after creating it if it does not exist."""
         if self.has(table):
             return self.read(table)
-        return self.replace(table, make_rows(), partition_by)
+        return self.replace(table, make_rows(), layout)
 
     def replace(
         self,
         table: str,
         rows: DataFrame,
-        partition_by: Sequence[str] = (),
+        layout: Layout = UNPARTITIONED,
         batch: Batch | None = None,
     ) -> DataFrame:
         """Create or overwrite the table, and read it back. ``rows`` may come from the table."""
-        fresh = _Version(self.version(table), partition_by=list(partition_by))
+        fresh = _Version(self.version(table), layout=layout)
         self._publish(table, rows, fresh, fresh.rows, batch)
         return self.read(table)
 
@@ -152,8 +165,9 @@ class Warehouse:
         The files of all other partitions stay as they are.
         """
         version = self._existing(table)
+        columns = version.layout.partition_by
         replaced = tuple(
-            "".join(f"/{name}={value}" for name, value in zip(version.partition_by, values))
+            "".join(f"/{name}={value}" for name, value in zip(columns, values, strict=True))
             for values in partitions
         )
         leaves = [leaf for folder in version.rows for leaf in self._leaves(table, version, folder)]
@@ -162,15 +176,17 @@ class Warehouse:
         return self.read(table)
 
     def append(
-        self, table: str, rows: DataFrame, batch: Batch, partition_by: Sequence[str] = ()
+        self, table: str, rows: DataFrame, batch: Batch, layout: Layout = UNPARTITIONED
     ) -> None:
-        """Add the rows of a batch to the table, unless it has taken that batch already."""
+        """Add the rows of a batch to the table, unless it has taken that batch already.
+
+        The ``layout`` is used if the table has to be created.
+        """
         if self.has_taken(table, batch):
             return
         version = self._current(table)
-        if version.number and version.partition_by != list(partition_by):
-            raise ValueError(f"table {table} is partitioned by {version.partition_by}")
-        version.partition_by = list(partition_by)
+        if not version.number:
+            version.layout = layout
         self._publish(table, rows, version, version.rows, batch)
 
     def upsert(self, table: str, rows: DataFrame, batch: Batch, key: Sequence[str]) -> None:
@@ -190,7 +206,7 @@ class Warehouse:
 
     def compact(self, table: str) -> None:
         """Rewrite the table's many small writes as one."""
-        self.rewrite(table, self.read(table).hint("rebalance", *self._existing(table).partition_by))
+        self.rewrite(table, self.read(table).hint("rebalance"))
 
     def unused_folders(self, table: str) -> list[str]:
         """Folders of earlier runs, superseded or never finished, that the table does not need."""
@@ -217,7 +233,7 @@ class Warehouse:
 
     def _leaves(self, table: str, version: _Version, folder: str) -> list[str]:
         """The innermost partition folders at or below ``folder``."""
-        if f"/{version.partition_by[-1]}=" in folder:
+        if f"/{version.layout.partition_by[-1]}=" in folder:
             return [folder]
         inner = [name for name in self.folder.names(f"{table}/{folder}") if "=" in name]
         return [leaf for name in inner for leaf in self._leaves(table, version, f"{folder}/{name}")]
@@ -234,7 +250,7 @@ class Warehouse:
         previous = self._current(table)
         write = self.folder.reserve(f"{table}/{_write_name(version.number + 1)}")
         try:
-            self._write(rows, self.folder.path(write), version.partition_by)
+            self._write(rows, self.folder.path(write), version.layout)
             if self.version(table) != version.number:
                 raise RuntimeError(f"another job changed table {table} during this write")
         except Exception:
@@ -257,15 +273,22 @@ class Warehouse:
             self.folder.remove_if_own(f"{table}/{superseded}")
 
     @staticmethod
-    def _write(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    def _write(rows: DataFrame, path: str, layout: Layout) -> None:
         """Write good and rejected rows to their folders in a single pass."""
         if {"write", "part"} & {name.lower() for name in rows.columns}:
             raise ValueError("the column names write and part are taken by the folder layout")
+        folders = layout.partition_by
+        if folders:
+            # This makes few, full files, and splits a large partition over many tasks.
+            rows = rows.hint("rebalance", *folders)
         if REJECTION in rows.columns:
             part = F.when(F.isnull(REJECTION), "rows").otherwise("quarantine")
-            rows.withColumn("part", part).write.partitionBy("part", *partition_by).parquet(path)
+            rows, folders = rows.withColumn("part", part), ("part", *folders)
         else:
-            rows.write.partitionBy(*partition_by).parquet(f"{path}/part=rows")
+            path = f"{path}/part=rows"
+        if layout.sort_by:
+            rows = rows.sortWithinPartitions(*folders, *layout.sort_by)
+        rows.write.partitionBy(*folders).parquet(path)
 
 
 def _write_name(number: int) -> str:

@@ -9,8 +9,8 @@ from cardledger import tables
 from cardledger.functions.json_text import is_blank
 from cardledger.functions.money import value_cents
 from cardledger.operators.tallies import in_dollars
-from cardledger.plans.curate import arranged_by_month, cleanse_transactions
-from cardledger.schemas import MONTH_COLUMNS, REJECTION, TRANSACTION_RECORD
+from cardledger.plans.curate import cleanse_transactions, with_storage_month
+from cardledger.schemas import REJECTION, TRANSACTION_RECORD
 from cardledger.sources.json_lines import parse_lines
 from cardledger.sources.warehouse import Batch, Warehouse
 from cardledger.streaming.runner import LARGE_STATE, Flow, appending
@@ -21,8 +21,8 @@ def credit_lines(warehouse: Warehouse, lines: DataFrame) -> list[Flow]:
 
     def store(new_lines: DataFrame, batch: Batch) -> None:
         parsed = parse_lines(new_lines, TRANSACTION_RECORD)
-        cleansed = arranged_by_month(cleanse_transactions(parsed, "file_name", REJECTION))
-        warehouse.append(tables.CREDIT_CARD, cleansed, batch, MONTH_COLUMNS)
+        cleansed = with_storage_month(cleanse_transactions(parsed, "file_name", REJECTION))
+        warehouse.append(tables.CREDIT_CARD, cleansed, batch, tables.CREDIT_CARD_LAYOUT)
         blank = new_lines.where(is_blank(F.col("json_text"))).groupBy("file_name")
         warehouse.append(tables.BLANK_CREDIT_LINES, blank.agg(F.count("*").alias("n_blank")), batch)
 

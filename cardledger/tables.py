@@ -1,4 +1,12 @@
-"""The names of the warehouse's tables."""
+"""The names of the warehouse's tables, and the layout of the large ones."""
+
+from cardledger.schemas import MONTH_COLUMNS
+from cardledger.sources.warehouse import Layout
+
+# One folder per month. Sorting by customer lets a search for one skip most pages of each file, and
+# lets totals per customer or card shrink well before their shuffle.
+CREDIT_CARD_LAYOUT = Layout(partition_by=MONTH_COLUMNS, sort_by=("cust_ssn",))
+STATEMENT_LAYOUT = Layout(partition_by=("bill_month",), sort_by=("cust_ssn",))
 
 # Loaded and cleansed.
 CUSTOMER = "customer"

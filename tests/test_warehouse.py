@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from cardledger.jobs.maintenance import compact_table
 from cardledger.operators.rejections import rejection
 from cardledger.sources import warehouse
-from cardledger.sources.warehouse import Batch, Warehouse
+from cardledger.sources.warehouse import Batch, Layout, Warehouse
 from tests.support import bag, stopped_before_publishing, tuples
 
+BY_K = Layout(partition_by=("k",), sort_by=("v",))
+
 
 def ids(frame):
     return sorted(row.id for row in frame.collect())
@@ -29,7 +31,7 @@ def test_a_table_can_be_rewritten_from_its_own_rows(spark, store, location):
 def test_a_missing_table_is_an_error_and_an_empty_one_is_not(spark, store):
     with pytest.raises(LookupError):
         store.read("t")
-    empty = store.replace("t", pairs(spark), partition_by=["k"])
+    empty = store.replace("t", pairs(spark), BY_K)
     assert empty.columns == ["k", "v"] and empty.isEmpty()
 
 
@@ -77,13 +79,19 @@ def test_rejected_rows_go_to_the_quarantine(spark, store):
 
 
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, store):
-    before = store.replace("t", pairs(spark, (1, 1), (2, 2), (11, 11)), partition_by=["k"])
+    before = store.replace("t", pairs(spark, (1, 1), (2, 2), (11, 11)), BY_K)
     untouched = {file for file in before.inputFiles() if "/k=11/" in file}
     after = store.replace_partitions("t", pairs(spark, (2, 20), (3, 30)), [(1,), (2,), (3,)])
     assert sorted(tuples(after)) == [(2, 20), (3, 30), (11, 11)]
     assert untouched and untouched <= set(after.inputFiles())
 
 
+def test_files_are_sorted_as_the_layout_says(spark, store):
+    rows = pairs(spark, (1, 3), (1, 1), (1, 0), (1, 2))
+    checked = rows.select("*", rejection(F.when(F.col("v") == 0, "bad")))
+    assert tuples(store.replace("t", checked, BY_K)) == [(1, 1), (1, 2), (1, 3)]
+
+
 def test_a_batch_is_appended_once(spark, store):
     for source, number in [("a", 0), ("a", 1), ("a", 1), ("b", 0), ("a", 0)]:
         store.append("t", spark.range(number, number + 1), Batch(source, number))
@@ -94,9 +102,9 @@ def test_a_batch_is_appended_once(spark, store):
 def test_compacting_keeps_rows_partitions_quarantine_and_taken_batches(spark, store, location):
     rows = pairs(spark, (1, 1), (2, 2)).select("*", rejection(F.when(F.col("v") == 2, "bad")))
     for number in range(3):
-        store.append("t", rows, Batch("s", number), ["k"])
+        store.append("t", rows, Batch("s", number), BY_K)
     (file,) = compact_table(spark, location, "t").inputFiles()
-    store.append("t", rows, Batch("s", 2), ["k"])
+    store.append("t", rows, Batch("s", 2), BY_K)
     assert "/k=1/" in file and tuples(store.read("t")) == [(1, 1)] * 3
     assert store.quarantine("t").count() == 3
 
