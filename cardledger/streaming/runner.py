@@ -25,6 +25,14 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a mounted file system, Spark's default starts several processes for each file that it renames.
+_MOUNTED_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 _ONE_START_AT_A_TIME = threading.Lock()
 
 
@@ -107,7 +115,10 @@ def start(warehouse: Warehouse, flow: Flow, every: str | None = None) -> Streami
         .option("checkpointLocation", warehouse.folder.path(f"checkpoints/{flow.name}"))
         .trigger(**trigger)
     )
-    with _ONE_START_AT_A_TIME, _overridden(warehouse.spark, flow.settings or {}):
+    settings = dict(flow.settings or {})
+    if warehouse.folder.location.startswith("file:"):
+        settings |= _MOUNTED_CHECKPOINTS
+    with _ONE_START_AT_A_TIME, _overridden(warehouse.spark, settings):
         return writer.start()
 
 

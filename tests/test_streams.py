@@ -161,6 +161,13 @@ def test_landed_files_join_the_loaded_table_and_show_in_reports(spark, tmp_path,
     assert tuples(reports.totals_for_type(spark, bank, location, "gas")) == [("Gas", 3, 6.0)]
 
 
+def test_a_stream_leaves_the_settings_of_the_session_as_they_were(spark, empty_bank):
+    before = spark.conf.getAll
+    streams.stream_dedupe_transactions(spark, empty_bank)
+    streams.stream_loan_approval(spark, empty_bank)
+    assert spark.conf.getAll == before
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, store):
     bank = write_bank(tmp_path, files=2, card_transactions=[purchase(1), purchase(2)])
     rows = stream_input(spark, bank, "card_transactions", files_per_batch=1)
