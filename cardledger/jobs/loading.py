@@ -57,19 +57,25 @@ def load_warehouse(
     of their table. Each table changes in one step, so a load that stopped is simply run again.
     """
     store = Warehouse(spark, warehouse)
-    records = read_records(spark, customer_files, CUSTOMER_RECORD)
     branches = read_records(spark, branch_files, BRANCH_RECORD)
-    credit = read_records(spark, credit_files, TRANSACTION_RECORD)
-    responses = spark.read.schema(ddl(RAW_TABLES["loan_responses"])).parquet(loan_responses)
-
-    customers = curate.cleanse_customers(accepted(records), accepted(branches))
-    concurrently(
-        spark,
-        lambda: _store_transactions(store, curate.cleanse_transactions(credit, REJECTION)),
-        lambda: store.replace(tables.CUSTOMER, plus_rejections(customers, records)),
-        lambda: store.replace(tables.BRANCH, curate.cleanse_branches(branches)),
-        lambda: store.replace(tables.LOAN_APPLICATION, loan_pages.loan_applications(responses)),
-    )
+
+    def load_transactions() -> None:
+        credit = read_records(spark, credit_files, TRANSACTION_RECORD)
+        _store_transactions(store, curate.cleanse_transactions(credit, REJECTION))
+
+    def load_customers() -> None:
+        records = read_records(spark, customer_files, CUSTOMER_RECORD)
+        customers = curate.cleanse_customers(accepted(records), accepted(branches))
+        store.replace(tables.CUSTOMER, plus_rejections(customers, records))
+
+    def load_branches() -> None:
+        store.replace(tables.BRANCH, curate.cleanse_branches(branches))
+
+    def load_loans() -> None:
+        responses = spark.read.schema(ddl(RAW_TABLES["loan_responses"])).parquet(loan_responses)
+        store.replace(tables.LOAN_APPLICATION, loan_pages.loan_applications(responses))
+
+    concurrently(spark, load_transactions, load_customers, load_branches, load_loans)
     return _load_summary(store)
 
 

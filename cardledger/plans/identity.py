@@ -16,13 +16,14 @@ PLACEHOLDER_EMAIL = "none@example.com"
 
 # Two records are one person if, for some rule, the listed fields are equal and the last field
 # differs by no more than a typing slip. Relatives share surnames, homes, mailboxes and cards, so
-# every rule needs the given name and a second personal field.
+# every rule needs the given name, and allows it a slip only beside a second personal field.
 MATCH_RULES = {
     "phone_and_home": (("phone", "home"), "given_name"),
     "phone_and_surname": (("phone", "surname"), "given_name"),
     "phone_and_email": (("phone", "email"), "given_name"),
     "phone_and_given_name": (("phone", "given_name"), "surname"),
     "middle_name_and_home": (("middle_name", "surname", "home"), "given_name"),
+    "email_and_home": (("email", "given_name", "home"), "surname"),
     "name_and_home": (("given_name", "surname", "home"), "phone"),
 }
 

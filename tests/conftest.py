@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 
 from cardledger.session import build_session
+from cardledger.sources.files import Folder
 from cardledger.sources.warehouse import Warehouse
 from tests.odd_rows import odd_tables
-from tests.support import write_bank
+from tests.support import stoppable, write_bank
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_jobs():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "create_text", stoppable(Folder.create_text))
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample banks sf0.001, sf0.01 and sf0.1."""

@@ -13,7 +13,6 @@ import pytest
 
 from cardledger.jobs.sql import sql_for
 from cardledger.schemas import RAW_TABLES
-from cardledger.sources.files import Folder
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -135,19 +134,30 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
-@contextlib.contextmanager
-def stopped_before_publishing(table):
-    """Expect the enclosed job to die after writing a table's files but before naming them."""
-    create_text = Folder.create_text
+_DOOMED_TABLES = set()
+
 
-    def stop(folder, relative, text):
-        if relative.startswith(f"{table}/"):
+def stoppable(create_text):
+    """Wrap ``Folder.create_text`` so that ``stopped_before_publishing`` can make it fail."""
+
+    def create_or_stop(folder, relative, text):
+        if folder.path(relative.split("/")[0]) in _DOOMED_TABLES:
             raise RuntimeError("stopped on purpose")
         create_text(folder, relative, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
-        patch.setattr(Folder, "create_text", stop)
-        yield
+    return create_or_stop
+
+
+@contextlib.contextmanager
+def stopped_before_publishing(location, table):
+    """Expect the enclosed job to die after writing a table's files but before naming them."""
+    doomed = f"file:{location}/{table}"
+    _DOOMED_TABLES.add(doomed)
+    try:
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+    finally:
+        _DOOMED_TABLES.remove(doomed)
 
 
 def final_plan(frame):

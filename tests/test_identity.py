@@ -37,9 +37,13 @@ def test_slips_are_matched_and_relatives_are_not(spark, tmp_path):
             person(10, "Edith//Marsh", 4562134),
             customer(11),
             customer(12),
+            person(13, "Oswin//Pell", None, cust_email="op@example.com"),
+            person(14, "Oswin//Pelle", None, cust_email="OP@example.com"),
+            person(15, "Osmin//Pell", None, cust_email="op@example.com"),
         ],
     )
-    assert {ssn: row.person_id for ssn, row in found.items()} == {1: 1, 2: 1, 3: 1, 9: 9, 10: 9}
+    people = {ssn: row.person_id for ssn, row in found.items()}
+    assert people == {1: 1, 2: 1, 3: 1, 9: 9, 10: 9, 13: 13, 14: 13}
     assert (found[3].n_ssns, found[3].matched_on) == (3, "phone_and_surname")
 
 

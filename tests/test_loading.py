@@ -44,7 +44,7 @@ def delivered(spark, odd_bank, tmp_path_factory):
 def test_a_stopped_load_is_completed_by_running_it_again(
     spark, odd_bank, delivered, store, location
 ):
-    with stopped_before_publishing(tables.CREDIT_CARD):
+    with stopped_before_publishing(location, tables.CREDIT_CARD):
         loading.load_warehouse(spark, *delivered, location)
     assert not store.has(tables.CREDIT_CARD)
 

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from cardledger import tables
 from cardledger.bank import Bank
 from cardledger.jobs import loading, loans, reports, streams
 from cardledger.sources.inputs import stream_input
+from cardledger.sources.warehouse import Warehouse
 from cardledger.streaming import runner
 from tests.odd_rows import odd_tables
 from tests.support import (
@@ -64,7 +66,7 @@ def run_with_stops(spark, job, streamed, last_table, folder, location):
     bank = write_bank(folder, **inputs, **{streamed: rows[0::3]})
     job(spark, bank, location)
     add_file(bank, streamed, rows[1::3])
-    with stopped_before_publishing(last_table):
+    with stopped_before_publishing(location, last_table):
         job(spark, bank, location)
     job(spark, bank, location)
     forget_last_commit(location)
@@ -72,21 +74,30 @@ def run_with_stops(spark, job, streamed, last_table, folder, location):
     return job(spark, bank, location)
 
 
-@pytest.mark.parametrize(("job", "streamed", "last_table"), STREAMS)
-def test_stops_and_batches_do_not_matter(
-    spark, odd_bank, tmp_path, location, job, streamed, last_table
-):
-    result = run_with_stops(spark, job, streamed, last_table, tmp_path, location)
-    assert_matches_sql(result, job, odd_bank)
+@pytest.fixture(scope="module")
+def after_stops(spark, tmp_path_factory):
+    """Each job's warehouse and future result from ``run_with_stops``, all run side by side."""
+    decisions = (streams.stream_loan_decisions, "loan_responses", tables.LOAN_DECISION)
+    runs = {}
+    with ThreadPoolExecutor(len(STREAMS) + 1) as pool:
+        for job, *inputs in [*STREAMS, decisions]:
+            folder = tmp_path_factory.mktemp("stops")
+            location = str(folder / "warehouse")
+            result = pool.submit(run_with_stops, spark.newSession(), job, *inputs, folder, location)
+            runs[job] = Warehouse(spark, location), result
+    return runs
 
 
-def test_every_application_is_decided_once_by_the_saved_model(
-    spark, odd_bank, tmp_path, store, location
-):
+@pytest.mark.parametrize("job", [job for job, _, _ in STREAMS])
+def test_stops_and_batches_do_not_matter(after_stops, odd_bank, job):
+    _, run = after_stops[job]
+    assert_matches_sql(run.result(), job, odd_bank)
+
+
+def test_every_application_is_decided_once_by_the_saved_model(spark, after_stops, odd_bank):
     job = streams.stream_loan_decisions
-    decisions = run_with_stops(
-        spark, job, "loan_responses", tables.LOAN_DECISION, tmp_path, location
-    )
+    store, run = after_stops[job]
+    decisions = run.result()
     key = ("response_id", "record_no", "application_id")
     assert bag(decisions, *key) == bag(loans.applications_ever_sent(spark, odd_bank), *key)
     outcome = (*key, F.round("approval_probability", 6), "predicted_status")
@@ -112,7 +123,7 @@ def test_bills_survive_a_compaction_between_their_two_steps(spark, tmp_path, sto
     bank = write_bank(tmp_path, card_transactions=[purchase(1)])
     streams.stream_monthly_bills(spark, bank, location)
     add_file(bank, "card_transactions", [purchase(2)])
-    with stopped_before_publishing(tables.RUNNING_BILL):
+    with stopped_before_publishing(location, tables.RUNNING_BILL):
         streams.stream_monthly_bills(spark, bank, location)
     store.compact(tables.STANDING_TRANSACTION)
     assert tuples(streams.stream_monthly_bills(spark, bank, location), "n_transactions") == [(2,)]

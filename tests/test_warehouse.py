@@ -48,7 +48,7 @@ def test_a_rerun_completes_a_stopped_write_and_removes_nothing_of_other_runs(
     spark, store, location
 ):
     first = store.replace("t", spark.range(3))
-    with stopped_before_publishing("t"):
+    with stopped_before_publishing(location, "t"):
         Warehouse(spark, location).replace("t", spark.range(5))
     rerun = Warehouse(spark, location)
     assert ids(rerun.read("t")) == [0, 1, 2]
