@@ -197,12 +197,13 @@ class Warehouse:
         """
         if self.has_taken(table, batch):
             return
-        if len(self._current(table).upserts) >= MAX_PENDING_UPSERTS:
-            self.compact(table)
         version = self._current(table)
         version.key = list(key)
         folders = version.upserts if version.rows else version.rows
         self._publish(table, rows, version, folders, batch)
+        # Only now, because ``rows`` may have been reading the files that compacting removes.
+        if len(version.upserts) >= MAX_PENDING_UPSERTS:
+            self.compact(table)
 
     def compact(self, table: str) -> None:
         """Rewrite the table's many small writes as one."""

@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -106,6 +107,13 @@ def test_every_application_is_decided_once_by_the_saved_model(spark, after_stops
     assert ("malformed",) in bag(store.quarantine(tables.LOAN_DECISION), "rejection.reason")
 
 
+@pytest.mark.parametrize("job", [streams.stream_monthly_bills, streams.stream_customer_edits])
+def test_a_stream_that_reads_its_own_table_outlives_compactions(spark, odd_bank, monkeypatch, job):
+    monkeypatch.setattr("cardledger.sources.warehouse.MAX_PENDING_UPSERTS", 1)
+    monkeypatch.setattr("cardledger.bank.stream_input", partial(stream_input, files_per_batch=1))
+    assert_matches_sql(job(spark, odd_bank), job, odd_bank)
+
+
 def test_a_correction_moves_a_transaction_to_another_bill(spark, tmp_path, location):
     def deliver(transaction_id, date, value, hour):
         row = purchase(transaction_id, date, value, received_at=dt.datetime(2024, 6, 1, hour))
