@@ -7,12 +7,14 @@ import os
 import pkgutil
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from cardledger import jobs
 from cardledger.parameters import ParameterError
 from cardledger.session import build_session
 from cardledger.sources.jdbc import Database
+from cardledger.sources.warehouse import MissingTable
 
 # A password on the command line would show in the list of processes.
 PASSWORD_VARIABLE = "CARDLEDGER_DATABASE_PASSWORD"
@@ -85,8 +87,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         )
     try:
         result = job(build_session(), **options)
-    except ParameterError as error:
+    except (ParameterError, MissingTable) as error:
         parser.error(str(error))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.error(f"there is no input {error.getMessageParameters()['path']}")
     if output:
         result.write.parquet(output)
     else:

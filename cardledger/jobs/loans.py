@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.bank import Bank
 from cardledger.operators.rejections import accepted
+from cardledger.parameters import ParameterError
 from cardledger.plans import loan_pages, loans
 
 
@@ -30,6 +31,8 @@ def cohort_outcome_share(
     outcome: str = "approved",
 ) -> DataFrame:
     """Report what share was approved, or rejected, among the applicants who gave one answer."""
+    if outcome not in loans.STATUS_CODES:
+        raise ParameterError(f"the outcome must be {' or '.join(loans.STATUS_CODES)}")
     cohort = loans.Cohort(field, {field: answer}, outcome)
     return loans.outcome_share(Bank(spark, data_dir, warehouse).loans(), cohort)
 

@@ -66,9 +66,11 @@ def branch_monthly_trend(
     last_month: str = "2024-12",
 ) -> DataFrame:
     """Follow each branch's business from month to month, including months without any."""
-    period = parameters.month(first_month), parameters.month(last_month)
+    first, last = parameters.month(first_month), parameters.month(last_month)
+    if first > last:
+        raise parameters.ParameterError("the period ends before it starts")
     bank = Bank(spark, data_dir, warehouse)
-    return spending.branch_trend(bank.transactions(), bank.branches(), *period)
+    return spending.branch_trend(bank.transactions(), bank.branches(), first, last)
 
 
 def txn_type_ranking(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

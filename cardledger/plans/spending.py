@@ -127,8 +127,6 @@ def branch_trend(
 
     The months are given by their first days. The windows hold one row per branch or per month.
     """
-    if first_month > last_month:
-        raise ValueError("the period ends before it starts")
     months = F.sequence(F.lit(first_month), F.lit(last_month), F.expr("INTERVAL 1 MONTH"))
     calendar = branches.select("branch_code", F.explode(months).alias("month_start"))
     in_years = transactions.where(F.col("txn_year").between(first_month.year, last_month.year))

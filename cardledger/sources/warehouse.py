@@ -31,6 +31,10 @@ from cardledger.sources.files import Folder
 MAX_PENDING_UPSERTS = 16
 
 
+class MissingTable(LookupError):
+    """A table was asked for that has not been written yet."""
+
+
 class Batch(NamedTuple):
     """A numbered piece of input. A table takes each batch of a source once."""
 
@@ -224,7 +228,7 @@ class Warehouse:
     def _existing(self, table: str) -> _Version:
         version = self._current(table)
         if not version.number:
-            raise LookupError(f"there is no table {table} in {self.folder.location}")
+            raise MissingTable(f"there is no table {table} in {self.folder.location}")
         return version
 
     def _scan(self, table: str, version: _Version, folders: Sequence[str]) -> DataFrame:

@@ -36,3 +36,14 @@ def test_a_malformed_parameter_is_a_usage_error(spark, small_bank, capsys):
     with pytest.raises(SystemExit) as stop:
         cli.main(["totals_by_branch_state", "--data-dir", small_bank, "--state", "New York"])
     assert stop.value.code == 2 and "the state must be" in capsys.readouterr().err
+
+
+def test_a_missing_input_or_table_is_a_usage_error(spark, tmp_path, capsys):
+    commands = {
+        "there is no input": ["top_months", "--data-dir", str(tmp_path)],
+        "there is no table": ["compact_table", "--warehouse", str(tmp_path), "--table", "t"],
+    }
+    for message, command in commands.items():
+        with pytest.raises(SystemExit):
+            cli.main(command)
+        assert message in capsys.readouterr().err

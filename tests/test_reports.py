@@ -24,6 +24,8 @@ from tests.support import CARD, SSN, bag, branch, duck, purchase, tuples, write_
         (reports.totals_for_type, {"transaction_type": "Bills "}),
         (reports.totals_by_branch_state, {"state": "N.Y."}),
         (reports.branch_monthly_trend, {"first_month": "2024"}),
+        (reports.branch_monthly_trend, {"last_month": "2022-12"}),
+        (loans.cohort_outcome_share, {"outcome": "Y"}),
         (billing.monthly_bill_lines, {"year": "24"}),
         (billing.monthly_bill_lines, {"card": ""}),
         (customers.find_customer, {"ssn": "7"}),
