@@ -51,16 +51,24 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).isEmpty()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component, size)`` for every node of the edges ``(high, low)``, where high > low.
+def contract_to_stars(edges: DataFrame) -> DataFrame:
+    """One edge ``(high, low)`` from each node to the lowest node that it can reach, if another.
 
-    A component is named after its lowest node. This is the alternating star algorithm of Kiveris
-    et al., "Connected Components in MapReduce and Beyond" (2014); the edges never grow in number.
+    The given edges have high > low. This is the alternating star algorithm of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014); the edges never grow in number.
     """
     edges = materialize(edges.select("high", "low").distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)).distinct())
-    leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return edges
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component, size)`` for every node of the edges ``(high, low)``, where high > low.
+
+    A component is named after its lowest node.
+    """
+    leaves = contract_to_stars(edges).toDF("node", "component")
     sizes = leaves.groupBy("component").agg((F.count("*") + 1).alias("size"))
     centres = sizes.select(F.col("component").alias("node"), "component", "size")
     return centres.unionByName(lookup_join(leaves, sizes, ["component"]))

@@ -43,19 +43,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _saved(rows: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
-    """The rows as read from a new table in the shared folder, and a way to remove that table."""
-    spark = rows.sparkSession
+def _reserved(spark: SparkSession, purpose: str) -> tuple[str, Callable[[], None]]:
+    """An unused path inside the shared folder, and a way to remove what gets written there."""
     folder = Folder(spark, shared_folder(spark))
-    name = folder.reserve("stage")
+    name = folder.reserve(purpose)
 
     def remove() -> None:
         # At exit the JVM may be gone already, and a leftover table does no harm.
         with contextlib.suppress(Py4JError, OSError):
             folder.remove_if_own(name)
 
-    rows.write.parquet(folder.path(name))
-    return spark.read.schema(rows.schema).parquet(folder.path(name)), remove
+    return folder.path(name), remove
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Like ``new_folder``, but what is written there lasts only until the process ends."""
+    path, remove = _reserved(spark, purpose)
+    atexit.register(remove)
+    return path
+
+
+def _saved(rows: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """The rows as read from a new table in the shared folder, and a way to remove that table."""
+    path, remove = _reserved(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), remove
 
 
 def materialize(rows: DataFrame) -> DataFrame:
