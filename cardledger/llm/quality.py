@@ -54,14 +54,36 @@ def _with_hashes(text: Column, body: Callable[[Column, Column, Column], Column])
     )
 
 
-def _words_in_repeats(pairs: Column) -> Column:
-    """How many words lie in a five-word window that the text has more than once."""
+def _repeated_starts(windows: Column) -> Column:
+    """The ascending places of the hashes that occur more than once.
+
+    Plain numbers sort far faster than structs, so each place rides in the low bits of its hash.
+    Neighbours in that order are then compared by their whole hashes.
+    """
 
-    def repeated_starts(by_hash: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            return window["hash"].isin(F.get(by_hash, i - 1)["hash"], F.get(by_hash, i + 1)["hash"])
+    def places_by_hash(mask: Column) -> Column:
+        # The fast sort is used only for elements that are known not to be null.
+        tagged = F.transform(windows, lambda h, i: F.nvl(h.bitwiseOR(mask) - mask + i, F.lit(0)))
+        return F.transform(F.sort_array(tagged), lambda tag: tag.bitwiseAND(mask).cast("int"))
 
-        return F.sort_array(F.filter(by_hash, has_twin)["start"])
+    def with_twins(places: Column, hashes: Column) -> Column:
+        def has_twin(_: Column, i: Column) -> Column:
+            return hashes[i].isin(F.get(hashes, i - 1), F.get(hashes, i + 1))
+
+        return F.sort_array(F.filter(places, has_twin))
+
+    mask = F.pow(2, F.ceil(F.log2(F.size(windows) + 1))).cast("long") - 1
+    return _let(
+        _let(mask, places_by_hash),
+        lambda places: _let(
+            F.transform(places, lambda place: windows[place]),
+            lambda hashes: with_twins(places, hashes),
+        ),
+    )
+
+
+def _words_in_repeats(pairs: Column) -> Column:
+    """How many words lie in a five-word window that the text has more than once."""
 
     def covered(starts: Column) -> Column:
         gains = F.transform(
@@ -70,9 +92,8 @@ def _words_in_repeats(pairs: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("start")))
-        in_repeats = _let(_let(F.sort_array(placed), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
+        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
+        return F.when(has_repeats, _let(_repeated_starts(windows), covered)).otherwise(0)
 
     # The pairs that begin at words 0, 2 and 3 of a window cover its five words.
     windows = F.transform(
@@ -96,7 +117,7 @@ def mark_trusted(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     return joined.withColumn("trusted", F.isnotnull(name)).drop(name)
 
 
-def fit_quality_model(docs: DataFrame, buckets: int = 1 << 18, prior: float = 4.0) -> QualityModel:
+def fit_quality_model(docs: DataFrame, buckets: int = 1 << 16, prior: float = 4.0) -> QualityModel:
     """Count the n-grams of every ``text``, and of those that are ``trusted``, in one pass.
 
     Each trusted bucket starts at ``prior``. The raw multinomial is smoothed in the same
@@ -106,14 +127,18 @@ def fit_quality_model(docs: DataFrame, buckets: int = 1 << 18, prior: float = 4.
     if buckets < 1 or prior <= 0:
         raise ValueError("buckets and prior must be positive")
     grams = _with_hashes(F.col("text"), lambda _, ones, twos: F.concat(ones, twos))
-    seen = docs.select("trusted", F.explode(grams).alias("gram")).select(
-        F.pmod("gram", F.lit(buckets)).alias("bucket"),
-        F.coalesce(F.col("trusted").cast("long"), F.lit(0)).alias("target"),
-        F.lit(1).alias("raw"),
+    target = F.coalesce(F.col("trusted").cast("long"), F.lit(0))
+    # A plain explode would make Spark compute the n-grams twice, to filter out empty lists.
+    seen = (
+        docs.select(target.alias("target"), grams.alias("grams"))
+        .select("target", F.explode_outer("grams").alias("gram"))
+        .groupBy(F.coalesce(F.pmod("gram", F.lit(buckets)), F.lit(-1)).alias("bucket"))
+        .agg(F.sum("target").alias("target"), F.count("*").alias("raw"))
+        .where(F.col("bucket") >= 0)
     )
-    every_bucket = docs.sparkSession.range(buckets, numPartitions=1).select("id", F.lit(0), F.lit(0))
+    zeros = docs.sparkSession.range(buckets, numPartitions=1).select("id", F.lit(0), F.lit(0))
     totals = [F.sum(name).alias(name) for name in ("target", "raw")]
-    counts = seen.union(every_bucket).groupBy("bucket").agg(*totals)
+    counts = seen.union(zeros).groupBy("bucket").agg(*totals)
     in_order = F.sort_array(F.collect_list(F.struct("bucket", "target", "raw")))
     target_share = F.col("target") / F.greatest("raw", F.lit(1))
 
