@@ -89,10 +89,9 @@ def write_bank(folder, files=1, **tables):
 def duck(data_dir):
     """A DuckDB connection with a view for each input."""
     connection = duckdb.connect()
-    for table in RAW_TABLES:
-        path = Path(data_dir) / f"{table}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(table)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
