@@ -5,9 +5,11 @@ and how much it shouts, punctuates and disguises its spelling. Besides a short l
 insults, the abusive words and stems are learned from the labels, so any language can be served.
 """
 
+import itertools
+import math
 import string
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardledger.llm import batches
@@ -41,6 +43,10 @@ FEATURES = (
     "insult_density",
     "learned_word_density",
     "learned_stem_density",
+    "word_evidence",
+    "stem_evidence",
+    "strongest_word",
+    "strongest_stem",
     "second_person_density",
     "second_person_proximity",
     "capital_rate",
@@ -51,6 +57,7 @@ FEATURES = (
 
 STEM_LETTERS = 4
 
+_KINDS = ("word", "stem")
 # Characters that stand in for letters in disguised spellings, and the letters they stand for.
 _DISGUISES, _DISGUISED = b"013457@$!", b"oieastasi"
 _DISGUISED_WORD = r"\pL[013457@$!*]+\pL|^[013457@$]\pL\pL"
@@ -101,21 +108,29 @@ class _Words:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Abusive terms: those that were given, and the words and stems that the labels point to."""
+    """Abusive terms: those that were given, and learned words and stems with their evidence."""
 
     insults: Sequence[str]
-    words: Sequence[str] = ()
-    stems: Sequence[str] = ()
+    words: Mapping[str, float] = field(default_factory=dict)
+    stems: Mapping[str, float] = field(default_factory=dict)
 
     def features(self, texts: pa.Array) -> pa.Array:
         """The ``FEATURES`` of each whole text."""
         words = _Words(texts)
-        lists = [(self.insults, "word"), (self.words, "word"), (self.stems, "stem")]
-        hits = [words.places_in(terms, kind) < len(terms) for terms, kind in lists]
+        owner = batches.owners(words.offsets)
+        hits = [words.places_in(self.insults) < len(self.insults)]
+        evidence, strongest = np.zeros((2, len(_KINDS), len(texts)))
+        for row, (kind, terms) in enumerate(zip(_KINDS, (self.words, self.stems))):
+            places = words.places_in(list(terms), kind)
+            hits.append(places < len(terms))
+            text, term = np.unique([owner[hits[-1]], places[hits[-1]]], axis=1)
+            weights = np.array(list(terms.values()))[term]
+            np.add.at(evidence[row], text, weights)
+            np.maximum.at(strongest[row], text, weights)
         is_abusive = np.logical_or.reduce(hits)
         is_you = words.places_in(SECOND_PERSON) < len(SECOND_PERSON)
 
-        proximity, owner = np.zeros(len(texts)), batches.owners(words.offsets)
+        proximity = np.zeros(len(texts))
         marked = np.flatnonzero(is_abusive | is_you)
         left, right = marked[:-1], marked[1:]
         is_aimed = (owner[left] == owner[right]) & (is_you[left] != is_you[right])
@@ -128,7 +143,10 @@ class Lexicon:
         classes = [string.ascii_uppercase, "!?", string.punctuation]
         columns = [
             batches.sums(is_abusive, words.offsets),
-            *(rate(flags, words.offsets) for flags in (is_abusive, *hits, is_you)),
+            *(rate(flags, words.offsets) for flags in (is_abusive, *hits)),
+            *evidence,
+            *strongest,
+            rate(is_you, words.offsets),
             proximity,
             *(rate(np.isin(np.arange(256), list(c.encode()))[data], offsets) for c in classes),
             rate(words.is_obfuscated[words.spelling], words.offsets),
@@ -160,42 +178,68 @@ def _term_counts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([kinds, terms.dictionary, counts[::2], counts[1::2]], names)
 
 
-def _learn_lexicon(
-    examples: DataFrame, prior: float, insults: Sequence[str], max_terms: int, min_texts: int
-) -> Lexicon:
-    """The terms that best explain why some texts are toxic.
+def _suspects(examples: DataFrame, prior: float, max_terms: int, min_texts: int) -> list[Row]:
+    """``(kind, term, clean, toxic)`` for the terms that make a text three times less likely clean.
 
-    A suspect is a term that makes a text four times less likely to be clean. Each toxic text then
-    names its most telling suspect. That leaves out the harmless rare words of toxic texts, which
-    copies of those texts would otherwise make look guilty.
+    Near copies of a toxic text would make its harmless rare words look guilty. So a term counts in
+    no more toxic texts than it has different neighbours there, on the side that has fewer.
     """
     clean, toxic = F.col("clean"), F.col("toxic")
-    purity = (toxic + prior) / (clean + toxic + 1)
-    evidence = toxic * F.log(purity / prior) + clean * F.log((1 - purity) / (1 - prior))
-    ranked = (
+    suspects = (
         examples.mapInArrow(_term_counts, "kind string, term string, clean long, toxic long")
         .dropna()
         .groupBy("kind", "term")
         .agg(F.sum(clean).alias("clean"), F.sum(toxic).alias("toxic"))
-        .where((toxic >= min_texts) & (4 * clean <= (1 - prior) * (clean + toxic)))
-        .orderBy(evidence.desc(), "kind", "term")
+        .where((toxic >= min_texts) & (3 * clean <= (1 - prior) * (clean + toxic)))
+        .orderBy((toxic - clean).desc(), "kind", "term")
         .take(max_terms)
     )
-    suspects = {kind: [row.term for row in ranked if row.kind == kind] for kind in ("word", "stem")}
+    terms = {kind: [row.term for row in suspects if row.kind == kind] for kind in _KINDS}
+
+    def neighbours(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in (_Words(chunk["text"]) for chunk in _chunks(rows)):
+            owner = batches.owners(words.offsets)
+            for kind, side in itertools.product(_KINDS, (-1, 1)):
+                at = np.flatnonzero(words.places_in(terms[kind], kind) < len(terms[kind]))
+                near = np.clip(at + side, words.offsets[owner[at]], words.offsets[owner[at] + 1] - 1)
+                columns = {
+                    "kind": pa.repeat(kind, len(at)),
+                    "term": words.terms(kind).take(words.spelling[at]),
+                    "side": pa.repeat(side, len(at)),
+                    "neighbour": words.plain.take(words.spelling[near]),
+                }
+                yield pa.record_batch(columns)
+
+    variety = (
+        examples.where(F.col("label") == 1)
+        .mapInArrow(neighbours, "kind string, term string, side long, neighbour string")
+        .groupBy("kind", "term", "side")
+        .agg(F.count_distinct("neighbour").alias("n"))
+        .groupBy("kind", "term")
+        .min("n")
+    )
+    most = {(kind, term): n for kind, term, n in variety.collect()}
+    return [
+        Row(kind=kind, term=term, clean=n_clean, toxic=min(n_toxic, most[kind, term]))
+        for kind, term, n_clean, n_toxic in suspects
+    ]
 
-    def most_telling(texts: pa.Array) -> pa.Array:
-        words, named = _Words(texts), {}
-        for kind, terms in suspects.items():
-            best = np.full(len(texts), len(terms), np.int32)
-            np.minimum.at(best, batches.owners(words.offsets), words.places_in(terms, kind))
-            named[kind] = pa.array([*terms, None], pa.string()).take(best)
-        return batches.to_struct(**named)
 
-    named = batches.per_text(most_telling, "word string, stem string").alias("named")
-    votes = examples.where(F.col("label") == 1).select(named).select("named.*")
-    tally = votes.unpivot([], list(suspects), "kind", "term").dropna().groupBy("kind", "term").count()
-    chosen = sorted(tally.where(F.col("count") >= min_texts).collect())
-    return Lexicon(insults, *([row.term for row in chosen if row.kind == kind] for kind in suspects))
+def _weigh(
+    suspects: Sequence[Row], prior: float, min_texts: int, left_out: int | None = None
+) -> list[dict[str, float]]:
+    """The words and the stems, each with the log likelihood ratio of its counts against chance.
+
+    With ``left_out``, one text of that label is first taken off every count.
+    """
+    weights = {kind: {} for kind in _KINDS}
+    for kind, term, clean, toxic in suspects:
+        clean, toxic = max(clean - (left_out == 0), 0), toxic - (left_out == 1)
+        purity = (toxic + prior) / (clean + toxic + 1)
+        if toxic >= min_texts and purity > prior:
+            for_toxic, for_clean = math.log(purity / prior), math.log((1 - purity) / (1 - prior))
+            weights[kind][term] = toxic * for_toxic + clean * for_clean
+    return list(weights.values())
 
 
 @dataclass(frozen=True)
@@ -240,8 +284,9 @@ def fit_toxicity_model(
     At most ``max_labelled_rows`` labels are used, drawn by a hash of ``doc_id``. Null ids and
     labels teach nothing. Equal texts count once, as toxic if any label says so. A share of the
     texts is set aside for the calibration; if that leaves either part without both labels, all
-    texts serve both purposes. The lexicon gets at most ``max_terms`` terms, each of which explains
-    ``min_texts`` toxic texts. If the labels are all alike, or missing, every score is that label, or 0.
+    texts serve both purposes. The lexicon gets at most ``max_terms`` terms, each seen in at least
+    ``min_texts`` toxic texts. If the labels are all alike, every score is that label; if there
+    are none, 0.
     """
     with materialized(_examples(docs, labels, max_labelled_rows)) as examples:
         examples = examples.withColumn("aside", uniform("text") < calibration_share)
@@ -251,11 +296,19 @@ def fit_toxicity_model(
             return ToxicityModel(Lexicon(insults), prior)
         is_scarce = F.lit(len(sizes) < 4)
         fits, calibrates = ~F.col("aside") | is_scarce, F.col("aside") | is_scarce
-        lexicon = _learn_lexicon(examples.where(fits), prior, insults, max_terms, min_texts)
-        described = examples.select(
-            "label", "aside", F.xxhash64("text").alias("key"), _features(lexicon).alias("features")
-        )
-        with materialized(described) as points:
+        suspects = _suspects(examples.where(fits), prior, max_terms, min_texts)
+
+        def lexicon(left_out: int | None = None) -> Lexicon:
+            return Lexicon(insults, *_weigh(suspects, prior, min_texts, left_out))
+
+        def described(rows: Column, left_out: int | None) -> DataFrame:
+            features = _features(lexicon(left_out)).alias("features")
+            key = F.xxhash64("text").alias("key")
+            return examples.where(rows).select("label", "aside", key, features)
+
+        # A text that helped to make the lexicon is described as if it had not, like a new one.
+        clean, toxic = (described(~F.col("aside") & (F.col("label") == n), n) for n in (0, 1))
+        with materialized(clean.union(toxic).union(described(F.col("aside"), None))) as points:
             # The trees' thresholds come from a seeded sample, so the rows get a fixed arrangement.
             part = F.pmod("key", F.lit(_SAMPLE_PARTITIONS)).cast("int")
             points = points.repartitionById(_SAMPLE_PARTITIONS, part).sortWithinPartitions("key")
@@ -265,7 +318,7 @@ def fit_toxicity_model(
             calibration = IsotonicRegression(featuresCol="vote", predictionCol="score").fit(
                 _with_votes(points.where(calibrates), trees)
             )
-    return ToxicityModel(lexicon, prior, trees, calibration)
+    return ToxicityModel(lexicon(), prior, trees, calibration)
 
 
 def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
