@@ -122,7 +122,8 @@ def _normalise(seen: np.ndarray, freed: np.ndarray, lower: np.ndarray) -> list[n
 
 def _count_words(texts: DataFrame) -> DataFrame:
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunks in itertools.batched((tokens for _, tokens, _ in ngrams.token_chunks(rows)), 8):
+        all_chunks = (tokens for _, tokens, _ in ngrams.token_chunks(rows))
+        while chunks := list(itertools.islice(all_chunks, 8)):
             yield pa.record_batch(pa.chunked_array(chunks).value_counts().flatten(), ["word", "n"])
 
     counted = texts.mapInArrow(count, "word long, n long")
@@ -225,12 +226,12 @@ def _weigh_histories(counts: DataFrame, level: Level, model: KatzModel) -> DataF
     """The BACKOFFS and SPLIT_SUMS parcels of the next order."""
     lower = model.levels[-1] if model.levels else None
 
-    def lower_probabilities(grams: ngrams.Grams, answers: Iterator[Parcel]) -> np.ndarray:
+    def lower_probabilities(grams: ngrams.Grams, answers: list[np.ndarray]) -> np.ndarray:
         if lower is None:
             return np.zeros(len(grams[0]))
+        seen, totals = answers
         shorter, which = ngrams.distinct(grams[1:])
         asked = parcels.dealing_order(lower.layout.shard_of(*ngrams.keys_of(shorter)))
-        seen, totals = parcels.joined(answers)
         probabilities = np.empty(len(asked))
         probabilities[asked] = lower.discounted(seen) / totals
         return probabilities[which]
@@ -238,7 +239,8 @@ def _weigh_histories(counts: DataFrame, level: Level, model: KatzModel) -> DataF
     def weigh(received: Iterator[Parcel]) -> Iterator[Parcel]:
         for shard, _, _, (*grams, seen) in itertools.islice(received, 1):
             which, histories = pd.factorize(ngrams.keys_of(grams)[0])
-            terms = (seen, seen - level.discounted(seen), lower_probabilities(grams, received))
+            answers = parcels.joined(received)
+            terms = (seen, seen - level.discounted(seen), lower_probabilities(grams, answers))
             sums = [ngrams.add_up(which, term) for term in terms]
             totals, backoffs = _normalise(*sums)
             # Inverted, a double is a negative number, which a parcel keeps in one piece.

@@ -74,24 +74,33 @@ def _score_order(levels: Sequence[Level], received: Iterator[Parcel]) -> Iterato
             table.load(*group)
 
 
-def _log_probabilities(texts: DataFrame, model: KatzModel) -> DataFrame:
+def _log_probabilities(texts: DataFrame, model: KatzModel, passes: int) -> DataFrame:
     """``(doc_id, score)``."""
-    levels, codebook = model.levels, model.codebook
+    levels, codebook, passes = model.levels, model.codebook, min(passes, model.n_shards)
 
-    def send(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(turn: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, tokens, offsets in ngrams.token_chunks(rows):
             grams = ngrams.grams_of(codebook.encode(tokens), offsets, len(levels))
             doc_ids = np.repeat(chunk["doc_id"].to_numpy(), np.diff(offsets))
-            yield from parcels.to_batches(_send_tokens(levels[-1], grams, doc_ids))
+            sent = _send_tokens(levels[-1], grams, doc_ids)
+            yield from parcels.to_batches(p for p in sent if p.shard % passes == turn)
+
+    def scored_at(order: int, arriving: DataFrame) -> DataFrame:
+        step = functools.partial(_score_order, levels[:order])
+        return parcels.per_shard(arriving, model.n_shards, step)
+
+    def highest_order(turn: int) -> DataFrame:
+        tokens = texts.mapInArrow(functools.partial(send, turn), parcels.SCHEMA)
+        table = model.tables[-1].where(F.col("shard") % passes == turn)
+        return materialize(scored_at(len(levels), tokens.union(table)))
 
     def unpack(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for costs in parcels.in_bundles(parcels.from_batches(rows), _BUNDLE):
             yield pa.record_batch(ngrams.tally(costs), ["doc_id", "cost"])
 
-    flow = texts.mapInArrow(send, parcels.SCHEMA)
-    for order in range(len(levels), 0, -1):
-        step = functools.partial(_score_order, levels[:order])
-        flow = parcels.per_shard(flow.union(model.tables[order - 1]), model.n_shards, step)
+    flow = functools.reduce(DataFrame.union, map(highest_order, range(passes)))
+    for order in range(len(levels) - 1, 0, -1):
+        flow = scored_at(order, flow.union(model.tables[order - 1]))
     costs = flow.repartition("shard").sortWithinPartitions("shard")
     score = (-F.sum("cost") * _UNIT).alias("score")
     return costs.mapInArrow(unpack, "doc_id long, cost long").groupBy("doc_id").agg(score)
@@ -128,17 +137,20 @@ def _word_statistics(texts: DataFrame, model: KatzModel) -> DataFrame:
     return common.drop("rare").union(rare).groupBy("doc_id").agg(*sums, base_score.alias("base_score"))
 
 
-def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: KatzModel, passes: int = 2) -> DataFrame:
     """``(doc_id, n_tokens, n_known, base_score, score, perplexity)`` for each whole ``text``.
 
     ``score`` is the log10 probability of the text under the model. For comparison, ``base_score``
     is that under add-one unigram counts, and ``n_known`` counts the tokens seen in training.
 
+    The shards of the highest order are served in ``passes`` turns. Each turn reads the texts again,
+    and needs only its share of the disk for the shuffle. The result is the same for any number.
+
     A null text is empty, and so has one token, its end. Rows with a null id are left out, rows that
     share an id add up to one document, and other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     with releasing_shuffles(docs.sparkSession):
-        scores = materialize(_log_probabilities(texts, model))
+        scores = materialize(_log_probabilities(texts, model, passes))
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
     return _word_statistics(texts, model).join(scores, "doc_id").withColumn("perplexity", perplexity)
