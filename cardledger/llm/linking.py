@@ -60,8 +60,8 @@ def _whole_tiles(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _forest(tiled: DataFrame, items: DataFrame, comparer: Comparer) -> DataFrame:
-    """Edges ``(high, low)`` that span the components of each tile of ``(tile, doc_id)``."""
+def _forest(tiled: DataFrame, comparer: Comparer) -> DataFrame:
+    """Edges ``(high, low)`` that span the components of the documents of each ``tile``."""
 
     def span(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_tiles(rows):
@@ -69,7 +69,7 @@ def _forest(tiled: DataFrame, items: DataFrame, comparer: Comparer) -> DataFrame
             lowest = ids[spanning_roots(batch["tile"].to_numpy(), comparer(batch))]
             yield pa.record_batch([ids[ids != lowest], lowest[ids != lowest]], ["high", "low"])
 
-    dealt = tiled.join(items, "doc_id").repartition("tile").sortWithinPartitions("tile", "doc_id")
+    dealt = tiled.repartition("tile").sortWithinPartitions("tile", "doc_id")
     return dealt.mapInArrow(span, "high long, low long")
 
 
@@ -102,13 +102,16 @@ def _remaining_tiles(members: DataFrame, stars: DataFrame, block_weight: int) ->
 
 
 def link_within_groups(
-    members: DataFrame, items: DataFrame, comparer: Comparer, block_weight: int
+    members: DataFrame,
+    with_items: Callable[[DataFrame], DataFrame],
+    comparer: Comparer,
+    block_weight: int,
 ) -> DataFrame:
     """An edge ``(high, low)`` from each document to the lowest one that a chain of links reaches.
 
     ``members`` has ``(group, doc_id, weight)``, and a document may be in several groups. Two are
-    linked if they share a group and ``comparer`` accepts their rows of ``items``. A task holds
-    about twice ``block_weight`` of one group at most.
+    linked if they share a group and ``comparer`` accepts the columns that ``with_items`` adds to
+    their ids. A task holds about twice ``block_weight`` of one group at most.
     """
     members = materialize(members)
     oversized = materialize(_n_blocks(members, block_weight, "n_blocks").where("n_blocks > 1"))
@@ -119,8 +122,8 @@ def link_within_groups(
         .withColumn("cut", cuts)
         .select(F.xxhash64("group", "cut", _block("n_blocks", F.col("cut"))).alias("tile"), "doc_id")
     )
-    stars = contract_to_stars(_forest(tiled, items, comparer))
+    stars = contract_to_stars(_forest(with_items(tiled), comparer))
     if oversized.isEmpty():
         return stars
     tiled = _remaining_tiles(members.join(oversized, "group"), stars, block_weight)
-    return contract_to_stars(stars.union(_forest(tiled, items, comparer)))
+    return contract_to_stars(stars.union(_forest(with_items(tiled), comparer)))

@@ -75,11 +75,11 @@ def plan_mix(
 
 def with_plan(docs: DataFrame, plan: DataFrame, name: str) -> DataFrame:
     """Add the plan of each row's source as the struct ``name``; null if it has none."""
-    key = working_name("source")
     # As a struct, the key also matches where the source is null.
-    lookup = plan.select(F.struct("source").alias(key), F.struct("*").alias(name))
-    keyed = docs.drop(name).withColumn(key, F.struct("source"))
-    return lookup_join(keyed, lookup, [key], "left").drop(key)
+    key = F.struct("source").alias("key")
+    lookup = plan.select(key, F.struct("*").alias("plan"))
+    keyed = docs.drop(name).select(key, F.struct("*").alias("row"))
+    return lookup_join(keyed, lookup, ["key"], "left").select("row.*", F.col("plan").alias(name))
 
 
 def mix_sources(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:

@@ -19,12 +19,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.llm import batches
 from cardledger.llm.corpus import releasing_shuffles
 from cardledger.llm.linking import Linked, link_within_groups
+from cardledger.operators.dedupe import first_per_key
 from cardledger.operators.lineage import materialize
 
 _COORDINATES_PER_PROBE = 64
@@ -155,6 +156,11 @@ def _prefix_postings(representatives: DataFrame, needed: int) -> DataFrame:
     return lists.select(F.explode(prefix).alias("group"), "doc_id", F.lit(1).alias("weight"))
 
 
+def _version(text: Column) -> Column:
+    """Orders the rows that share an id: the longest text is the least, and a hash decides ties."""
+    return F.struct((-F.coalesce(F.octet_length(text), F.lit(0))).alias("size"), F.xxhash64(text))
+
+
 def group_near_duplicates(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -165,51 +171,51 @@ def group_near_duplicates(
 
     A document's set holds the distinct shingles of its whole ``text``, with A-Z in lower case; a
     text of fewer words is one shingle. Without a word, or null, it is linked with nothing.
-    ``component_id`` is the smallest id that a chain of links reaches, and that document is ``kept``.
+    ``component_id`` is the least id that a chain of links reaches, and that document is ``kept``.
 
-    Rows with a null id are left out. Of rows that share an id, the one with most shingles counts,
-    and a digest decides ties. Other columns are ignored. The block sizes bound a task's memory, and
-    have no effect on the result.
+    Rows with a null id are left out. Of rows that share an id, the one with the longest text
+    counts. Other columns are ignored. The block sizes bound a task's memory, and have no effect on
+    the result.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    texts = texts.dropna(subset="doc_id").withColumn("text_hash", F.xxhash64("text"))
+    texts = docs.where(F.isnotnull("doc_id")).select(
+        F.col("doc_id").cast("long"),
+        F.make_valid_utf8("text").alias("text"),
+        _version(F.col("text")).alias("version"),
+    )
     returns = "n_shingles long, digest array<long>, signature array<long>, marks binary"
+    sketched = texts.withColumn("sketch", batches.per_text(similarity.sketch, returns))
     needed = similarity.min_collisions()
 
-    def first_of(rows: DataFrame, key: str, *order: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-        return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
-
     with releasing_shuffles(docs.sparkSession):
-        sketch = batches.per_text(similarity.sketch, returns).alias("sketch")
-        sketches = texts.select("doc_id", "text_hash", sketch).select("doc_id", "text_hash", "sketch.*")
-        sketches = materialize(first_of(sketches, "doc_id", F.desc("n_shingles"), "text_hash"))
-        representatives = materialize(first_of(sketches.where("n_shingles > 0"), "digest", "doc_id"))
+        sketches = sketched.select("doc_id", "version", "sketch.*")
+        sketches = materialize(first_per_key(sketches, ["doc_id"], [F.asc("version")]))
+        with_words = sketches.where(F.col("n_shingles") > 0)
+        representatives = materialize(first_per_key(with_words, ["digest"], [F.asc("doc_id")]))
 
         matched = link_within_groups(
             _prefix_postings(representatives, needed),
-            representatives.select("doc_id", "marks"),
+            lambda tiled: tiled.join(representatives.select("doc_id", "marks"), "doc_id"),
             functools.partial(_by_collisions, needed),
             signatures_per_block,
         )
+
+        def with_texts(tiled: DataFrame) -> DataFrame:
+            counted = tiled.join(representatives.select("doc_id", "version"), "doc_id")
+            return counted.join(texts, ["doc_id", "version"]).drop("version")
+
         suspects = matched.union(matched.select("low", "low").distinct()).toDF("doc_id", "group")
         weights = representatives.select("doc_id", F.col("n_shingles").alias("weight"))
-        counted = representatives.select("doc_id", F.col("text_hash").alias("counted"))
-        # Compared by range, the hashes are no join key, and one shuffle by id serves both joins.
-        is_counted = F.col("text_hash").between(F.col("counted"), F.col("counted"))
         confirmed = link_within_groups(
             suspects.join(weights, "doc_id"),
-            texts.join(counted, "doc_id").where(is_counted).select("doc_id", "text"),
+            with_texts,
             functools.partial(_by_full_sets, similarity),
             shingles_per_block,
         )
-        components = materialize(
-            representatives.join(confirmed.toDF("doc_id", "low"), "doc_id", "left").select(
-                "digest", F.coalesce("low", "doc_id").alias("component_id")
-            )
-        )
-    component = F.coalesce("component_id", "doc_id")
-    return sketches.join(components, "digest", "left").select(
+        linked = representatives.join(confirmed.toDF("doc_id", "low"), "doc_id", "left")
+        lowest = materialize(linked.select("digest", F.coalesce("low", "doc_id").alias("low")))
+
+    component = F.coalesce("low", "doc_id")
+    return sketches.join(lowest, "digest", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -220,10 +226,9 @@ def group_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each group of near duplicates. Rows with a null id all stay.
 
-    Of rows that share an id, the one with the longest text stays.
+    Of rows that share an id, only the one with the longest text can stay.
     """
     kept = group_near_duplicates(docs, similarity).where("kept").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id")
-    longest_first = Window.partitionBy("doc_id").orderBy(F.octet_length("row.text").desc(), "row.text")
-    once = rows.withColumn("place", F.row_number().over(longest_first)).where(F.col("place") == 1)
+    once = first_per_key(rows, ["doc_id"], [_version(F.col("row.text"))])
     return once.select("row.*").union(docs.where(F.isnull("doc_id")))
