@@ -1,16 +1,29 @@
 """Strict parsing of JSON held in a text column."""
 
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# An object whose keys are not known in advance; its values keep their JSON types.
-ANY_OBJECT = "map<string, variant>"
+from cardledger.functions.json_fallback import reread
+from cardledger.schemas import ddl
+
+# A key that no delivered text can know.
+_SEAL = f"seal_{uuid.uuid4().hex[:16]}"
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_unparsed",
 }
+_NO_LIMITS = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+
+# The parser's limit on the length of keys cannot be lifted. No declared key is this long.
+_LONG_KEY_CHARACTERS = 10_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_LONG_KEY = rf'"{_CHARACTER}{{{_LONG_KEY_CHARACTERS},}}+"(?=\s*:)'
+_UP_TO_LONG_KEY = rf'\G((?:[^"]|(?!{_LONG_KEY})"{_CHARACTER}*+")*+){_LONG_KEY}'
 
 _KINDS = {
     "BIGINT": "bigint",
@@ -29,19 +42,54 @@ def is_blank(text: Column) -> Column:
     return ~text.startswith("{") & text.rlike(r"\A\s*\z")
 
 
-def with_parsed(rows: DataFrame, name: str, text: Column, sql_type: str) -> DataFrame:
+def _with_value(
+    rows: DataFrame, name: str, text: Column, sql_type: str, options: Mapping[str, str]
+) -> DataFrame:
     """Add the value of the text if all of it is one JSON value of ``sql_type``, otherwise null.
 
-    On its own, ``from_json`` stops at the end of the first value and ignores what follows, so two
-    records glued together would load as one. Inside an envelope, the parser must get through the
-    whole text to reach the closing flag.
+    On its own, ``from_json`` stops at the end of the first value and ignores what follows. So the
+    text becomes the first element of a list whose second is a seal. A text that adds elements,
+    or closes the list, moves the seal from its place, and cannot supply one of its own.
     """
-    envelope = F.concat(F.lit('{"_values":['), text, F.lit('],"_closed":true}'))
-    schema = f"_values array<{sql_type}>, _closed boolean, _unparsed string"
+    seal, found = f'{{"{_SEAL}":1}}', F.get(_SEAL, 1)
+    if sql_type.startswith("array"):
+        seal, found = f"[{seal}]", F.get(found, 0)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+    schema = f"{_SEAL} array<{sql_type}>, _unparsed string"
+    parsed = F.from_json(envelope, schema, _STANDARD_JSON | options)
     # Catalyst would copy a plain expression into every filter on it, but runs a generator once.
-    read = rows.select("*", F.inline_outer(F.array(F.from_json(envelope, schema, _STANDARD_JSON))))
-    is_sound = F.col("_closed") & F.isnull("_unparsed") & (F.size("_values") == 1)
-    return read.select(*rows.columns, F.when(is_sound, F.get("_values", 0)).alias(name))
+    read = rows.select("*", F.inline_outer(F.array(parsed)))
+    is_sound = found[_SEAL].isNotNull() & F.isnull("_unparsed")
+    return read.select(*rows.columns, F.when(is_sound, F.get(_SEAL, 0)).alias(name))
+
+
+def with_record(rows: DataFrame, name: str, text: Column, keys: Mapping[str, str]) -> DataFrame:
+    """Add a struct of the declared ``keys``; null unless the text is one object with their types.
+
+    Other keys are skipped, whatever they hold. Of a repeated key the last value counts.
+    """
+    is_long = F.octet_length(text) > _LONG_KEY_CHARACTERS
+    text = F.when(is_long, F.regexp_replace(text, _UP_TO_LONG_KEY, '$1""')).otherwise(text)
+    return _with_value(rows, name, text, f"struct<{ddl({**keys, _SEAL: 'int'})}>", _NO_LIMITS)
+
+
+def with_objects(rows: DataFrame, name: str, text: Column, in_array: bool) -> DataFrame:
+    """Add an array with a map from keys to variants for each object of the text.
+
+    It is null unless the whole text is one object or, with ``in_array``, one array of objects. Of
+    a repeated key the last value counts. Only texts that the JVM refuses are read again in Python.
+    """
+    one = "map<string, variant>"
+    read = _with_value(rows, name, text, f"array<{one}>" if in_array else one, {})
+    objects = F.col(name) if in_array else F.array(name)
+
+    def has_distinct_keys(found: Column) -> Column:
+        return found.isNotNull() & (F.size(F.array_distinct(F.map_keys(found))) == F.size(found))
+
+    is_read = F.coalesce(F.forall(objects, has_distinct_keys), F.lit(False))
+    again = reread(F.when(~is_read, text), in_array)
+    settled = F.explode(F.array(F.when(is_read, objects).otherwise(again)))
+    return read.select(*rows.columns, settled.alias(name))
 
 
 def json_kind(variant_type: Column) -> Column:

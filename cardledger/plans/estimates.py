@@ -4,23 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.dates import month_start
+from cardledger.operators.sketches import in_few_tasks
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most one in this many values.
 _QUANTILE_ACCURACY = 4000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A cluster that grows on demand may have next to no cores while a job is being planned.
-_FEWEST_CORES = 250
-
-
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Read the rows in at most four tasks per core.
-
-    Each task makes a sketch of its own, and one task merges them. This ties their number to the
-    size of the cluster and not to that of the data.
-    """
-    return rows.coalesce(4 * max(rows.sparkSession.sparkContext.defaultParallelism, _FEWEST_CORES))
 
 
 def distinct_sketch(column: str) -> Column:

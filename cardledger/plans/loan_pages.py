@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.functions.json_text import ANY_OBJECT, value_if, with_parsed
+from cardledger.functions.json_text import value_if, with_objects
 from cardledger.operators.dedupe import first_per_key
 from cardledger.operators.rejections import rejection
 from cardledger.schemas import LOAN_RECORD, REJECTION
@@ -30,26 +30,20 @@ def final_answers(responses: DataFrame) -> DataFrame:
     return first_per_key(responses, ["url"], [successes_first, F.desc("response_id")])
 
 
-def page_records(responses: DataFrame) -> DataFrame:
-    """One row per application on a page: ``response_id``, ``record_no`` and the JSON ``record``.
+def page_records(responses: DataFrame, page_id: str = "response_id") -> DataFrame:
+    """One row per application on a page: its ``page_id``, ``record_no`` and the JSON ``record``.
 
     An answer that failed, or whose body is not wholly a JSON array of objects, gives one row with
     a ``rejection`` instead. The body of a failed answer is never parsed.
     """
     succeeded = is_success(F.col("status_code"))
-    page = F.col("_page")
-    is_sound = page.isNotNull() & F.forall(page, F.isnotnull)
-    reason = F.when(~succeeded, "no_success").when(~is_sound, "malformed")
+    reason = F.when(~succeeded, "no_success").when(F.isnull("_page"), "malformed")
     return (
-        with_parsed(responses, "_page", F.when(succeeded, F.col("body")), f"array<{ANY_OBJECT}>")
-        .select(
-            "response_id",
-            F.when(is_sound, page).alias("_page"),
-            rejection(reason, "url", "status_code", "body"),
-        )
-        .select("response_id", F.posexplode_outer(page).alias("_index", "record"), REJECTION)
+        with_objects(responses, "_page", F.when(succeeded, F.col("body")), in_array=True)
+        .select(page_id, "_page", rejection(reason, "url", "status_code", "body"))
+        .select(page_id, F.posexplode_outer("_page").alias("_index", "record"), REJECTION)
         .where(F.isnotnull("record") | F.isnotnull(REJECTION))
-        .select("response_id", (F.col("_index") + 1).alias("record_no"), "record", REJECTION)
+        .select(page_id, (F.col("_index") + 1).alias("record_no"), "record", REJECTION)
     )
 
 
@@ -67,18 +61,23 @@ def record_fields(strict_text: bool) -> list[Column]:
 
 
 def loan_applications(responses: DataFrame) -> DataFrame:
-    """The loan table: the applications on each URL's final page, and rejections for bad URLs.
+    """The loan table from a log of answers: ``applications_on`` each URL's final page."""
+    return applications_on(final_answers(responses), "response_id")
+
+
+def applications_on(answers: DataFrame, page_id: str) -> DataFrame:
+    """The applications on the answers, and a rejection for each bad answer.
 
     Keys that the table has no column for are listed in ``extra_keys``, and kept with their values
     as a JSON object in ``extra_fields``.
     """
     extras = F.map_filter("record", lambda key, _: ~key.isin(*ENDPOINT_KEYS.values()))
-    records = page_records(final_answers(responses)).withColumn("extras", extras)
+    records = page_records(answers, page_id).withColumn("extras", extras)
     return records.select(
-        "response_id",
+        page_id,
         "record_no",
         *record_fields(strict_text=False),
-        F.array_join(F.sort_array(F.array_distinct(F.map_keys("extras"))), ",").alias("extra_keys"),
+        F.array_join(F.sort_array(F.map_keys("extras")), ",").alias("extra_keys"),
         F.when(F.size("extras") > 0, F.to_json("extras")).alias("extra_fields"),
         REJECTION,
     )

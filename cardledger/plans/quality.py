@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.functions.json_text import ANY_OBJECT, json_kind, with_parsed
+from cardledger.functions.json_text import json_kind, with_objects
 from cardledger.functions.money import to_cents, to_dollars
 from cardledger.operators.dedupe import count_copies
+from cardledger.operators.sketches import in_few_tasks
 from cardledger.operators.tallies import in_dollars, tally
 from cardledger.plans.curate import cleanse_customers, cleanse_transactions
-from cardledger.plans.estimates import distinct_sketch, in_few_tasks
+from cardledger.plans.estimates import distinct_sketch
 from cardledger.plans.listings import customers_with_state_branches
 from cardledger.schemas import TRANSACTION_COLUMNS
 
@@ -114,8 +115,8 @@ def infer_fields(feeds: Mapping[str, DataFrame]) -> DataFrame:
         (rows.select(F.lit(feed).alias("feed"), "json_text") for feed, rows in feeds.items()),
     )
     kinds = (
-        with_parsed(lines, "record", F.col("json_text"), ANY_OBJECT)
-        .select("feed", F.explode("record").alias("field_name", "value"))
+        with_objects(lines, "objects", F.col("json_text"), in_array=False)
+        .select("feed", F.explode(F.get("objects", 0)).alias("field_name", "value"))
         .groupBy("feed", "field_name", F.schema_of_variant("value").alias("variant_type"))
         .count()
         .withColumn("kind", json_kind(F.col("variant_type")))

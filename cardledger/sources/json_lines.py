@@ -9,9 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.functions.json_text import is_blank, with_parsed
+from cardledger.functions.json_text import is_blank, with_record
 from cardledger.operators.rejections import rejection
-from cardledger.schemas import ddl
 from cardledger.sources.inputs import FILES_PER_BATCH, file_stream
 
 # The JSON keys that are not simply their column's name in upper case.
@@ -51,12 +50,12 @@ def parse_lines(
     types, and has a value for the ``required`` column. Missing keys give null, numbers in text
     fields become their digits, and unknown keys are ignored.
     """
-    declared = ddl({json_key(name): sql_type for name, sql_type in record.items()})
+    declared = {json_key(name): sql_type for name, sql_type in record.items()}
     text, parsed = F.col("json_text"), F.col("_record")
     reason = F.when(parsed.isNull(), "malformed")
     if required:
         reason = reason.when(parsed[json_key(required)].isNull(), f"no_{required}")
-    return with_parsed(lines.where(~is_blank(text)), "_record", text, f"struct<{declared}>").select(
+    return with_record(lines.where(~is_blank(text)), "_record", text, declared).select(
         *(name for name in lines.columns if name != "json_text"),
         *(parsed[json_key(name)].alias(name) for name in record),
         rejection(reason, "file_name", text),

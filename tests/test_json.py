@@ -1,22 +1,34 @@
 """All lines and pages here are made up, and the broken ones are broken on purpose."""
 
 import json
+import random
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from cardledger import tables
+from cardledger.functions.json_text import with_objects, with_record
 from cardledger.jobs import explore, loading
+from cardledger.plans.loan_pages import applications_on
 from cardledger.plans.quality import infer_fields
 from cardledger.sources.json_lines import read_records
 from tests.support import bag, tuples, write_bank
 
 RECORD = {"id": "bigint", "value": "double", "text": "string"}
 
+LONG_KEY = "k" * 60_000
+DEEP = "[" * 30_000 + "]" * 30_000
+
 SOUND = {
     '{"ID": 1, "VALUE": 2, "TEXT": " 007 "}': (1, 2.0, " 007 "),
     ' {"TEXT":"\\u00e9\\n","ID":2} ': (2, None, "é\n"),
     '{"ID": 3, "TEXT": 420, "OTHER": {"ID": "x"}}': (3, None, "420"),
     '{"id": 4, "ID": null, "TEXT": ""}': (None, None, ""),
     "{}": (None, None, None),
+    '{"ID": 0, "ID": 5, "M": {"a": 1, "a": 2}}': (5, None, None),
+    f'{{"{LONG_KEY}": {{"{LONG_KEY}" : 1}}, "ID": 6, "TEXT": "{LONG_KEY}"}}': (6, None, LONG_KEY),
+    f'{{"DEEP": {DEEP}, "DIGITS": {"9" * 5000}, "ID": 7}}': (7, None, None),
 }
 
 UNSOUND = [
@@ -34,6 +46,11 @@ UNSOUND = [
     '{"VALUE": NaN}',
     '[{"ID": 1}]',
     "null",
+    '{"ID": 1}],"x":[1',
+    '{"ID": 2}],"_closed":true} junk',
+    '{"ID": 1}],"_values":[{"ID": 2}',
+    f'{{"{LONG_KEY}\\x": 1}}',
+    f'{{"DEEP": {DEEP[1:]}}}',
 ]
 
 
@@ -102,3 +119,66 @@ def test_loan_pages_keep_unknown_fields_and_bad_urls_are_quarantined(
     quarantine = store.quarantine(tables.LOAN_APPLICATION)
     kept_out = tuples(quarantine, "rejection.url", "rejection.reason")
     assert sorted(kept_out) == [("down", "no_success"), ("spoilt", "malformed")]
+
+
+def test_unknown_keys_never_cost_a_page_and_the_last_value_of_a_key_counts(spark):
+    bodies = [
+        '[{"Application_ID":1,"M":{"a":1,"a":2}},{"Application_ID":2}]',
+        '[{"Application_ID":0,"Z":1,"Application_ID":3,"Z":2}]',
+        f'[{{"Application_ID":4,"{LONG_KEY}":1}}]',
+        f'[{{"Application_ID":5,"D":{DEEP}}}]',
+        '[{"Application_ID":6}]],"x":[1',
+    ]
+    answers = spark.createDataFrame([("u", 200, body) for body in bodies], ["url", "status_code", "body"])
+    loaded = applications_on(answers, "url")
+    assert tuples(loaded, "application_id", "extra_keys", "extra_fields", "rejection.reason") == [
+        (1, "M", '{"M":{"a":2}}', None),
+        (2, "", None, None),
+        (3, "Z", '{"Z":2}', None),
+        (4, LONG_KEY, f'{{"{LONG_KEY}":1}}', None),
+        (5, "D", f'{{"D":["{DEEP}"]}}', None),
+        (None, None, None, "malformed"),
+    ]
+
+
+def test_inference_counts_each_line_once_whatever_it_holds(spark):
+    lines = ['{"a": "text", "a": 1, "m": {"x": 1, "x": 2}}', f'{{"a": 2, "d": {DEEP}, "n": {"9" * 5000}}}']
+    frame = spark.createDataFrame([(line,) for line in lines], "json_text string")
+    assert sorted(tuples(infer_fields({"x": frame}), "field_name", "inferred_type", "n_filled")) == [
+        ("a", "bigint", 2),
+        ("d", "array", 1),
+        ("m", "struct", 1),
+        ("n", "double", 1),
+    ]
+
+
+def mutations(text, count):
+    rng = random.Random(3)
+    scraps = [*'{}[]",:\\ \t-.e01x', "", "null", '"a":1,', "},{", '],"x":[', "NaN", "//"]
+    for _ in range(count):
+        mutated = text
+        for _ in range(rng.randint(1, 2)):
+            at = rng.randrange(len(mutated) + 1)
+            mutated = mutated[:at] + rng.choice(scraps) + mutated[at + rng.randrange(2) :]
+        yield mutated
+
+
+def objects_by_python(text, in_array):
+    try:
+        value = json.loads(text, parse_constant=int)
+    except ValueError:
+        return None
+    found = value if in_array else [value]
+    return found if isinstance(found, list) and all(isinstance(o, dict) for o in found) else None
+
+
+@pytest.mark.parametrize("in_array", [False, True])
+def test_mutated_texts_are_read_as_python_reads_them(spark, in_array):
+    line = '{"a": 12, "t": "x\\"\\u00e9", "m": {"a": [true, null, {}], "b": -3}, "z": []}'
+    texts = list(mutations(f"[{line}, {{}}]" if in_array else line, 4000))
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    rows = with_objects(rows, "objects", F.col("text"), in_array)
+    rows = with_record(rows, "record", F.col("text"), {"t": "string"})
+    for text, objects, record in tuples(rows, "text", F.to_json("objects"), "record"):
+        assert (objects and json.loads(objects)) == objects_by_python(text, in_array), text
+        assert (record is None) == (objects_by_python(text, False) is None), text
