@@ -32,7 +32,10 @@ def is_success(status_code: Column) -> Column:
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
-    """The standard transport. The timeout also ends a body that only trickles in."""
+    """The standard transport. The timeout also ends a body that only trickles in.
+
+    A body in an unknown character set is read as UTF-8.
+    """
     if urllib.parse.urlsplit(url).scheme not in ("http", "https"):
         raise ValueError("only http and https URLs are fetched")
     deadline = time.monotonic() + timeout
@@ -46,8 +49,11 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
             if time.monotonic() > deadline:
                 raise TimeoutError(f"no whole answer within {timeout} seconds")
             body += chunk
-        charset = response.headers.get_content_charset("utf-8")
-        return response.status, body.decode(charset, errors="replace")
+        try:
+            text = body.decode(response.headers.get_content_charset("utf-8"), errors="replace")
+        except (LookupError, ValueError):
+            text = body.decode("utf-8", errors="replace")
+        return response.status, text
 
 
 def fetch_urls(
@@ -67,7 +73,7 @@ def fetch_urls(
     def answer(url: str) -> dict:
         try:
             status_code, body = transport(url, timeout)
-        except (OSError, ValueError, LookupError, http.client.HTTPException):
+        except (OSError, ValueError, http.client.HTTPException):
             status_code, body = None, None
         return {"url": url, "status_code": status_code, "body": body}
 

@@ -90,3 +90,8 @@ def test_the_standard_transport_gives_up_at_the_deadline(answer_with):
 def test_a_url_cannot_read_local_files():
     with pytest.raises(ValueError):
         http_get("file:///made/up/secret", 5)
+
+
+def test_an_unknown_character_set_keeps_the_status_and_reads_as_utf_8(answer_with):
+    answer_with(200, "é".encode(), "made-up-charset")
+    assert http_get(URL, 5) == (200, "é")
