@@ -62,7 +62,8 @@ def txns_between(
     first, last = parameters.date(start), parameters.date(end)
     is_wanted = F.lit(True) if ssn is None else F.col("cust_ssn") == parameters.ssn(ssn)
     transactions = Bank(spark, data_dir, warehouse).transactions().where(is_wanted)
-    return listings.journal(listings.between_dates(transactions, first, last))
+    in_range = listings.between_dates(transactions, first, last)
+    return listings.journal(in_range, selective=ssn is not None)
 
 
 def txn_journal(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -6,17 +6,23 @@ deduplicated or aggregated first, so hot keys are spread explicitly.
 """
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardledger.operators.lineage import materialize
+from cardledger.operators.sketches import in_few_tasks
+
 _SALT = "_salt"
 # Salts land in shuffle partitions by hash, and several small ones fill those more evenly than one.
 _SALTS_PER_PARTITION = 4
+# Keys that share a counter with a hot key are salted too, and add at most a sixteenth to a lookup.
+_COUNTERS_PER_SALT = 16
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether ``lookup`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+def fits_broadcast(lookup: DataFrame, copies: int = 1) -> bool:
+    """Whether so many ``copies`` of ``lookup`` are within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark sizes a join as the product of its sides. Lookups are built with joins that do not
     multiply rows, so the total size of their inputs is used when that is smaller.
@@ -25,43 +31,54 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     plan = lookup._jdf.queryExecution().optimizedPlan()
     inputs = plan.collectLeaves()
     input_bytes = sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
-    return min(plan.stats().sizeInBytes(), input_bytes) <= threshold
+    return copies * min(plan.stats().sizeInBytes(), input_bytes) <= threshold
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that need more than one salt, and how many, in proportion to their share of rows.
+def _all_salts(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_PARTITION
 
-    The shares add up to one, so there are fewer than ``all_salts`` such keys in any table.
-    """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    all_salts = partitions * _SALTS_PER_PARTITION
-    sizes = facts.groupBy(*keys).count()
-    total = sizes.agg(F.sum("count")).scalar()
-    return sizes.select(
-        *(F.col(key).alias(f"_hot_{key}") for key in keys),
-        F.ceil(F.col("count") / total * all_salts).cast("int").alias("_n_salts"),
-    ).where(F.col("_n_salts") > 1)
-
-
-def _salted(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Spread the facts of each hot key over several salts, and copy its lookup rows to each.
-
-    The salt comes from the input partition. Unlike a hash of the row, that also separates exact
-    copies; unlike a random number, it comes out the same when a lost task runs again.
+
+class _Salting:
+    """Spreads one side's rows of each hot key over salts, and copies the other side's to each.
+
+    ``sizes`` counts the rows for each value of ``counter``. Salts are given in proportion, and the
+    shares add up to one, so fewer than ``_all_salts`` values are hot in any table.
     """
-    hot = F.broadcast(_hot_keys(facts, keys))
-    is_same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    n_salts = F.coalesce("_n_salts", F.lit(1))
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, is_same_key, "left").select(*side.columns, salt.alias(_SALT))
+    def __init__(self, sizes: DataFrame, counter: Column, name: str = _SALT) -> None:
+        sizes = sizes.toDF("_counter", "count")
+        n_salts = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * _all_salts(sizes))
+        hot = sizes.select("_counter", n_salts.cast("int").alias("_n_salts"))
+        self._hot, self._counter, self._name = hot.where(F.col("_n_salts") > 1), counter, name
+        self._n_salts = F.coalesce("_n_salts", F.lit(1))
 
-    return (
-        with_salt(facts, F.spark_partition_id() % n_salts),
-        with_salt(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1))),
-    )
+    @classmethod
+    def sketched(cls, rows: DataFrame, keys: Sequence[str], name: str = _SALT) -> Self:
+        """Count hashes of the keys in a fixed number of counters, so no key is shuffled for it."""
+        counter = F.pmod(_key_hash(rows, keys), F.lit(_all_salts(rows) * _COUNTERS_PER_SALT))
+        sizes = in_few_tasks(rows.select(counter.alias("_counter"))).groupBy("_counter").count()
+        return cls(sizes, counter, name)
+
+    def _with_salt(self, side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(self._hot), self._counter.eqNullSafe(F.col("_counter")), "left")
+        return marked.select(*side.columns, salt.alias(self._name))
+
+    def spread(self, side: DataFrame) -> DataFrame:
+        """The salt comes from the input partition.
+
+        Unlike a hash of the row, that also separates exact copies; unlike a random number, it comes
+        out the same when a lost task runs again.
+        """
+        return self._with_salt(side, F.spark_partition_id() % self._n_salts)
+
+    def copied(self, side: DataFrame) -> DataFrame:
+        """Each row once for every salt of its key."""
+        return self._with_salt(side, F.explode(F.sequence(F.lit(0), self._n_salts - 1)))
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Equal for equal keys, also on a side that holds them in other types than ``rows``."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
 
 
 def lookup_join(
@@ -75,8 +92,16 @@ def lookup_join(
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    facts, lookup = _salted(facts, lookup, keys)
-    return facts.join(lookup, [*keys, _SALT], how).drop(_SALT)
+    salting = _Salting.sketched(facts, keys)
+    return salting.spread(facts).join(salting.copied(lookup), [*keys, _SALT], how).drop(_SALT)
+
+
+def skewed_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that splits the keys which are hot on either side, or on both."""
+    names = ("_left_salt", "_right_salt")
+    of_left, of_right = (_Salting.sketched(side, keys, n) for side, n in zip((left, right), names))
+    left, right = of_right.copied(of_left.spread(left)), of_left.copied(of_right.spread(right))
+    return left.join(right, [*keys, *names]).drop(*names)
 
 
 def narrowed_to(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,12 +116,20 @@ def narrowed_to(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def join_keeping_idle(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """``dimension LEFT JOIN facts``, as an inner join plus the dimension rows without facts.
+    """``dimension LEFT JOIN facts``, in two scans of the facts, of which one reads only the key.
 
-    As one outer join, the dimension could not be broadcast, nor could a hot key be split.
+    As a plain outer join, the dimension could not be broadcast, nor could a hot key be split.
     """
-    idle = dimension.join(facts.select(key).distinct(), key, "left_anti")
-    return lookup_join(facts, dimension, [key]).unionByName(idle, allowMissingColumns=True)
+    if fits_broadcast(dimension):
+        idle = dimension.join(facts.select(key).distinct(), key, "left_anti")
+        return facts.join(F.broadcast(dimension), key).unionByName(idle, allowMissingColumns=True)
+    # One saved count tells both which keys are hot and which are idle.
+    sizes = materialize(facts.groupBy(key).agg(F.count("*").alias("_n_facts")))
+    salting = _Salting(sizes, F.col(key))
+    joined = salting.copied(dimension.join(sizes, key, "left")).join(
+        salting.spread(facts).withColumn("_is_fact", F.lit(True)), [key, _SALT], "left"
+    )
+    return joined.where(F.col("_is_fact") | F.isnull("_n_facts")).drop(_SALT, "_is_fact", "_n_facts")
 
 
 def date_range_join(
@@ -115,7 +148,11 @@ def date_range_join(
         .withColumn("_month", steps)
         .withColumn("_month", F.month(F.add_months(start, "_month")))
     )
-    pairs = lookup_join(facts.withColumn("_month", F.month(date)), listed, [key, "_month"])
+    facts = facts.withColumn("_month", F.month(date))
+    if fits_broadcast(ranges, copies=12):
+        pairs = facts.join(F.broadcast(listed), [key, "_month"])
+    else:
+        pairs = skewed_join(facts, listed, [key, "_month"])
     return pairs.where(F.col(date).between(start, end)).drop("_month")
 
 
@@ -130,10 +167,9 @@ def as_of_join(facts: DataFrame, versions: DataFrame, key: str, time: str) -> Da
     packed = versions.dropna(subset=[key, time]).select(
         key, time, F.struct(*carried).alias("_version")
     )
-    salted_facts, salted_versions = _salted(facts, packed, [key])
-    timeline = salted_facts.unionByName(salted_versions, allowMissingColumns=True).withColumn(
-        "_is_fact", F.isnull("_version")
-    )
+    salting = _Salting.sketched(facts, [key])
+    timeline = salting.spread(facts).unionByName(salting.copied(packed), allowMissingColumns=True)
+    timeline = timeline.withColumn("_is_fact", F.isnull("_version"))
     so_far = (
         Window.partitionBy(key, _SALT)
         .orderBy(F.asc_nulls_first(time), "_is_fact")

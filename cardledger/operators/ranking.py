@@ -14,13 +14,15 @@ def highest_first(measure: str, key: str) -> list[Column]:
     return [F.desc_nulls_last(measure), F.asc(key)]
 
 
-def in_order(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """``orderBy`` for the result of a selective scan or join.
+def in_order(rows: DataFrame, order: Sequence[Column], selective: bool = True) -> DataFrame:
+    """``orderBy``, but sorting by the input partition last lets a run of equal rows span tasks.
 
-    Sorting by the input partition last lets a run of equal rows span tasks. Rebalancing first lets
-    the sort sample that shuffle, where it would otherwise compute the rows a second time.
+    A sort computes its input twice, once to sample it. The few rows that a ``selective`` scan or
+    join leaves are therefore put into a shuffle first, which is cheaper to read again.
     """
-    marked = rows.withColumn("_source", F.spark_partition_id()).hint("rebalance")
+    marked = rows.withColumn("_source", F.spark_partition_id())
+    if selective:
+        marked = marked.hint("rebalance")
     return marked.orderBy(*order, "_source").drop("_source")
 
 

@@ -45,9 +45,9 @@ def first_of_type(transactions: DataFrame, transaction_type: str, n: int) -> Dat
     return first.select(F.col("rank_no").alias("row_no"), *TRANSACTION_COLUMNS)
 
 
-def journal(transactions: DataFrame) -> DataFrame:
+def journal(transactions: DataFrame, selective: bool = False) -> DataFrame:
     """The transactions, newest first and with the undated ones at the end."""
-    return in_order(transactions.select(*TRANSACTION_COLUMNS), newest_first())
+    return in_order(transactions.select(*TRANSACTION_COLUMNS), newest_first(), selective)
 
 
 def between_dates(transactions: DataFrame, first: dt.date, last: dt.date) -> DataFrame:

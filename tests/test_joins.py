@@ -99,3 +99,25 @@ def test_as_of_join_equals_searching_all_versions(spark):
         *("key", "time"),
     )
     assert bag(joined) == Counter((*fact, value_at(*fact)) for fact in facts)
+
+
+def test_a_key_that_is_hot_on_either_side_is_spread(spark):
+    hot, even = skewed_facts(spark), spark.range(400).select(F.col("id").cast("int").alias("key"))
+    expected = bag(hot.join(even, "key"))
+    with settings(spark, NO_BROADCAST | NO_COALESCING | {"spark.sql.shuffle.partitions": "48"}):
+        for sides in ((hot, even), (even, hot)):
+            joined = joins.skewed_join(*sides, ["key"])
+            assert bag(joined) == expected and largest_partition(joined) < N_FACTS / 9
+
+
+def test_hot_keys_are_found_without_counting_every_key(spark):
+    with settings(spark, NO_BROADCAST):
+        plan = final_plan(joins.lookup_join(skewed_facts(spark), spark.range(9).toDF("key"), ["key"]))
+    assert "HashAggregate(keys=[_counter" in plan and "HashAggregate(keys=[key" not in plan
+
+
+def test_a_hot_key_with_unused_salts_is_not_taken_for_idle(spark):
+    facts, dimension = skewed_facts(spark).coalesce(2), spark.range(-5, 400).toDF("key")
+    with settings(spark, NO_BROADCAST):
+        joined = joins.join_keeping_idle(dimension, facts, "key")
+        assert bag(joined) == bag(dimension.join(facts, "key", "left"))

@@ -70,3 +70,14 @@ def test_no_plan_pairs_everything_or_runs_python(spark, small_bank, job):
     with settings(spark, NO_BROADCAST):
         plan = final_plan(job(spark, small_bank))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+
+
+@pytest.mark.parametrize("job", [listings.txn_journal, listings.txns_between])
+def test_a_listing_of_most_rows_is_shuffled_once(spark, small_bank, job):
+    assert final_plan(job(spark, small_bank)).count("Exchange ") == 1
+
+
+def test_after_one_count_customers_and_transactions_are_each_read_once(spark, small_bank):
+    with settings(spark, NO_BROADCAST):
+        plan = final_plan(listings.join_customer_txn(spark, small_bank))
+    assert len(transaction_scans(plan)) == plan.count("/card_customers.parquet") == 1
