@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.models.convergence import report_convergence
 from cardledger.models.eligibility import is_decided
 from cardledger.plans.loans import has_outcome
 
@@ -35,7 +36,8 @@ def _ridge_logistic(design: np.ndarray, trials: np.ndarray, successes: np.ndarra
         longest = np.abs(step).max()
         coefficients += step / max(longest, 1.0)
         if longest < _TOLERANCE:
-            break
+            return coefficients
+    report_convergence("the odds of approval", _MAX_STEPS, _MAX_STEPS)
     return coefficients
 
 

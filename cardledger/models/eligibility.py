@@ -3,17 +3,15 @@
 import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.models.linear import LinearModel
 from cardledger.models.loan_forms import APPLICANT_FEATURES, BURDEN_FEATURES
+from cardledger.operators.windows import sliced_window, sum_before
 from cardledger.plans.loans import STATUS_CODES, has_outcome
 from cardledger.schemas import LOAN_FORM
 
-# Probabilities are put into this many bins to measure the area under the ROC curve.
-_ROC_BINS = 10_000
-
 
 def is_decided() -> Column:
     """Whether an application was clearly approved or rejected."""
@@ -36,7 +34,7 @@ def train(applications: DataFrame) -> LinearModel:
     examples = applications.where(is_decided()).select(*LOAN_FORM, label)
     prior = applications.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label")
     return LinearModel.fit(
-        LogisticRegression(family="binomial", regParam=1e-3, maxIter=50, tol=1e-4),
+        LogisticRegression(family="binomial", regParam=1e-3, maxIter=200, tol=1e-4),
         examples.unionByName(prior, allowMissingColumns=True),
         APPLICANT_FEATURES | BURDEN_FEATURES,
     )
@@ -52,9 +50,9 @@ def with_decisions(forms: DataFrame, model: LinearModel) -> DataFrame:
 
 def quality(scored: DataFrame) -> DataFrame:
     """One row on how well the scores fit the decisions: ROC area, accuracy and calibration."""
-    bins = (
+    levels = (
         scored.where(is_decided())
-        .groupBy(F.floor(F.col("approval_probability") * _ROC_BINS).alias("bin"))
+        .groupBy(F.col("approval_probability").alias("level"))
         .agg(
             F.count_if(has_outcome("approved")).alias("approved"),
             F.count_if(has_outcome("rejected")).alias("rejected"),
@@ -62,10 +60,11 @@ def quality(scored: DataFrame) -> DataFrame:
             F.sum("approval_probability").alias("expected"),
         )
     )
-    rejected_below = F.sum("rejected").over(Window.orderBy("bin")) - F.col("rejected") / 2
+    ranked = sliced_window(levels, [], [F.asc("level")], below=sum_before(F.col("rejected")))
+    rejected_below = F.col("below") + F.col("rejected") / 2
     n_approved, n_rejected = F.sum("approved"), F.sum("rejected")
     n_rows = n_approved + n_rejected
-    return bins.withColumn("pairs_in_order", F.col("approved") * rejected_below).agg(
+    return ranked.withColumn("pairs_in_order", F.col("approved") * rejected_below).agg(
         F.coalesce(n_rows, F.lit(0)).alias("n_rows"),
         F.try_divide(F.sum("pairs_in_order"), n_approved.cast("double") * n_rejected).alias("auc"),
         F.try_divide(F.sum("right"), n_rows).alias("accuracy"),

@@ -1,81 +1,103 @@
-"""A month's daily transaction counts, forecast from the months before it.
+"""A month's daily transaction counts, forecast from all months before it.
 
 The forecast is a product of three factors:
 
-* each type's daily rate over the last few months;
-* how the forecast month compared with those same months one year earlier;
+* each type's daily rate, in which recent months weigh most;
+* how this calendar month compared, in every earlier year, with that same rate before it;
 * how busy the day of the week has been.
 
 The last two are measured on all types together, which gives them far less noise than one type has.
+No day and no month is left out. A day far from its month's median weighs little, and so does a
+month with rows on few of its days, which is more likely missing from the data than without trade.
 """
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.dates import month_start
 from cardledger.operators.lineage import materialize
 from cardledger.schemas import TRANSACTION_TYPES
 
-_RECENT_MONTHS = 6
-_HISTORY_MONTHS = 12 + _RECENT_MONTHS
-# A day counts for no more than this many times its month's median day, plus the allowance.
-_SPIKE_FACTOR = 3
-_SPIKE_ALLOWANCE = 10
+# A month weighs this share of the one after it.
+_DECAY = 0.85
+# A day weighs half when it is this many times the usual spread from its month's median.
+_SPREADS_TO_HALF = 3
+# A month weighs the share of its days that have rows, to this power.
+_COVERAGE_POWER = 4
+# A season that is like any other weighs as much as this many transactions a day in one year.
+_NO_SEASON_WEIGHT = 0.1
 
 
 def daily_counts(transactions: DataFrame, month: dt.date) -> DataFrame:
-    """``n_actual`` for each known type and each day of the month and its history, zeros included.
+    """``n_actual`` per known type and day, zeros included, of the month and all earlier with rows.
 
-    That is about 4,000 rows whatever the input, which bounds the windows and joins that follow.
+    The calendar bounds these rows whatever the input, and so the windows and joins that follow.
     """
-    first_day, last_day = F.add_months(F.lit(month), -_HISTORY_MONTHS), F.last_day(F.lit(month))
-    is_used = F.col("timeid").between(first_day, last_day) & F.col("transaction_type").isin(
+    is_used = (F.col("timeid") <= F.last_day(F.lit(month))) & F.col("transaction_type").isin(
         *TRANSACTION_TYPES
     )
-    seen = transactions.where(is_used).select("transaction_type", "timeid", F.lit(1).alias("n"))
+    seen = materialize(transactions.where(is_used).groupBy("transaction_type", "timeid").count())
+    own_month = transactions.sparkSession.range(1).select(F.lit(month).alias("first"))
     every_day = (
-        transactions.sparkSession.tvf.explode(F.sequence(first_day, last_day))
-        .toDF("timeid")
+        own_month.union(seen.select(month_start("timeid")))
+        .distinct()
+        .select(F.explode(F.sequence("first", F.last_day("first"))).alias("timeid"))
         .select(F.explode(F.lit(list(TRANSACTION_TYPES))), "timeid", F.lit(0))
     )
     by_day = seen.union(every_day).groupBy("transaction_type", "timeid")
-    return by_day.agg(F.sum("n").alias("n_actual"))
+    return by_day.agg(F.sum("count").alias("n_actual"))
 
 
-def _history(days: DataFrame, month: dt.date) -> DataFrame:
-    """The days before the month, with spikes cut down in ``n`` and their ``age`` in months.
+def _weighted_mean(value: str, weight: Column) -> Column:
+    return F.try_divide(F.sum(F.col(value) * weight), F.sum(weight))
 
-    Months with next to no rows are taken as missing from the data, not as months without trade.
-    """
-    age = F.months_between(F.lit(month), month_start("timeid")).cast("int")
-    type_and_month = Window.partitionBy("transaction_type", "age")
-    median = F.percentile_approx("n_actual", 0.5).over(type_and_month)
-    usual_rate = F.percentile_approx(F.when(age <= _RECENT_MONTHS, F.col("month_rate")), 0.5)
+
+def _history(days: DataFrame, month: dt.date) -> DataFrame:
+    """The earlier days, with their ``weight`` and their month's ``age``, ``trust`` and ``rate``."""
+    n, of_month = F.col("n_actual"), Window.partitionBy("age")
+    median = F.median(n).over(Window.partitionBy("age", "transaction_type"))
+    spreads = (n - median) / (median / 2 + F.sqrt(median + 1))
+    has_rows = F.sign(F.sum(n).over(Window.partitionBy("age", "timeid")))
     return (
-        days.withColumn("age", age)
+        days.withColumn("age", F.months_between(F.lit(month), month_start("timeid")).cast("int"))
         .where(F.col("age") > 0)
-        .withColumn("n", F.least("n_actual", median * _SPIKE_FACTOR + _SPIKE_ALLOWANCE))
-        .withColumn("month_rate", F.avg("n").over(Window.partitionBy("age")))
-        .withColumn("usual_rate", usual_rate.over(Window.partitionBy("transaction_type")))
-        .where(F.col("month_rate") > F.col("usual_rate") / 10)
+        .repartition("age")
+        .withColumns({"weight": 1 / (1 + (spreads / _SPREADS_TO_HALF) ** 2), "has_rows": has_rows})
+        .withColumn("trust", F.avg("has_rows").over(of_month) ** _COVERAGE_POWER)
+        .withColumn("rate", F.sum(n * F.col("weight")).over(of_month) / F.sum("weight").over(of_month))
     )
 
 
+def _season(history: DataFrame) -> Column:
+    """The rates of this calendar month in all earlier years, over what was expected of them."""
+    months = history.groupBy("age").agg(F.max("trust").alias("trust"), F.max("rate").alias("rate"))
+    before = Window.orderBy(F.desc("age")).rowsBetween(Window.unboundedPreceding, -1)
+    recency = F.col("trust") * _DECAY ** F.col("age")
+    evidence = F.sum(recency).over(before)
+    expected = F.try_divide(F.sum(recency * F.col("rate")).over(before), evidence)
+    # A year counts in full if a complete history leads up to it.
+    completeness = F.try_divide(evidence * (1 - _DECAY), _DECAY ** (F.col("age") + 1))
+    years = months.withColumns({"expected": expected, "weight": F.col("trust") * completeness})
+    actual, expected = (
+        F.coalesce(F.sum(F.col(name) * F.col("weight")), F.lit(0.0)) + _NO_SEASON_WEIGHT
+        for name in ("rate", "expected")
+    )
+    return years.where(F.col("age") % 12 == 0).agg(actual / expected).scalar()
+
+
 def forecast_month(transactions: DataFrame, month: dt.date) -> DataFrame:
     """``n_actual`` and ``n_forecast`` per type and day of the month that starts on ``month``."""
-    days = materialize(daily_counts(transactions, month)).withColumn("weekday", F.weekday("timeid"))
-    history = _history(days, month)
-    age, n = F.col("age"), F.col("n")
-    recent = history.where(age <= _RECENT_MONTHS)
-    rates = recent.groupBy("transaction_type").agg(F.avg(n).alias("rate"))
-    weekdays = history.groupBy("weekday").agg((F.sum(n) / F.sum("month_rate")).alias("of_weekday"))
-    season = history.agg(
-        F.try_divide(F.avg(F.when(age == 12, n)), F.avg(F.when(age > 12, n)))
-    ).scalar()
-    factor = F.coalesce(season, F.lit(1.0)) * F.coalesce("of_weekday", F.lit(1.0))
-    forecast = F.coalesce("rate", F.lit(0.0)) * factor
+    days = daily_counts(transactions, month).withColumn("weekday", F.weekday("timeid"))
+    history = materialize(_history(days, month))
+    weight = F.col("weight") * F.col("trust")
+    rates = history.groupBy("transaction_type").agg(
+        _weighted_mean("n_actual", weight * _DECAY ** F.col("age")).alias("rate")
+    )
+    busyness = F.try_divide(_weighted_mean("n_actual", weight), _weighted_mean("rate", weight))
+    weekdays = history.groupBy("weekday").agg(busyness.alias("of_weekday"))
+    forecast = F.coalesce("rate", F.lit(0.0)) * _season(history) * F.coalesce("of_weekday", F.lit(1.0))
     return (
         days.where(F.col("timeid") >= month)
         .join(rates, "transaction_type", "left")

@@ -4,17 +4,23 @@ Each departure is a *surprise*: minus the logarithm of how likely the customer's
 make what happened. A transaction is left out of the habits it is judged by, or a lone outlier
 would excuse itself. Customers with few transactions are judged mostly by the habits of everyone.
 
+How firmly customers keep to types and branches is learned as well, and a resent transaction is
+learned from once. Finally each surprise is held to the data: it is lowered to minus the logarithm
+of the share of transactions that are at least as surprising. So the three have one scale, and at a
+threshold t each flags at most a share exp(-t).
+
 All habits are sums and counts, so they are learned with partial aggregation.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardledger.operators.dedupe import count_copies, repeat_copies
 from cardledger.operators.joins import lookup_join
 from cardledger.operators.lineage import materialize
 from cardledger.schemas import TRANSACTION_COLUMNS, TRANSACTION_TYPES
 
-# The habits of everyone weigh as much as this many of the customer's own transactions.
+# The habits of everyone weigh as much as this many of the customer's own amounts.
 _PRIOR_WEIGHT = 3.0
 # Likewise, all types together weigh as much as this many transactions of one type.
 _KIND_PRIOR_WEIGHT = 30.0
@@ -22,8 +28,9 @@ _KIND_PRIOR_WEIGHT = 30.0
 _MIN_VARIANCE = 0.01
 # Student's t with this many degrees of freedom allows for the odd large purchase.
 _DEGREES_OF_FREEDOM = 30
-# Trying a new type or branch is common, so these count for less than an odd value.
-_WEIGHTS = {"value": 1.0, "type": 0.25, "branch": 0.25}
+_PARTS = ("value", "type", "branch")
+# Surprises this close count as equal when their shares are taken, which can only lower them.
+_TIE_WIDTH = 0.02
 
 # Stands for a missing SSN, and for every branch that is not on file.
 _UNKNOWN = -1
@@ -35,7 +42,7 @@ def _classified(transactions: DataFrame, branches: DataFrame) -> DataFrame:
     kind = F.find_in_set(F.initcap(F.trim("transaction_type")), F.lit(",".join(TRANSACTION_TYPES)))
     size = F.abs("transaction_value")
     return lookup_join(transactions, on_file, ["branch_code"], "left").select(
-        *TRANSACTION_COLUMNS,
+        *transactions.columns,
         F.coalesce("cust_ssn", F.lit(_UNKNOWN)).alias("who"),
         F.coalesce("place", F.lit(_UNKNOWN)).alias("place"),
         F.coalesce(kind, F.lit(0)).alias("kind"),
@@ -106,15 +113,31 @@ def _place_habits(customer_habits: DataFrame) -> DataFrame:
     return visits.select("home", "place", share.alias("place_share"))
 
 
-def _choice_surprise(choice: str) -> Column:
+def _prior_weight(choices: DataFrame) -> Column:
+    """As how many of a customer's own transactions the choices of everyone should count.
+
+    ``choices`` has, for each customer of ``n`` transactions and each of their choices, how many are
+    ``alike`` and its general ``share``. Under a Dirichlet prior of weight w, two transactions of a
+    customer differ w / (w + 1) times as often as they would by the general shares alone.
+    """
+    n, alike = F.col("n"), F.col("alike")
+    differ = F.sum(alike * ((n - alike) / (n - 1))) + 1
+    by_chance = F.sum(alike * (1 - F.col("share"))) + 1
+    weight = differ / F.greatest(by_chance - differ, F.lit(1.0))
+    return choices.where(n > 1).agg(F.coalesce(weight, F.lit(1.0))).scalar()
+
+
+def _choice_surprise(choice: str, habits: DataFrame, shares: DataFrame, keys: list[str]) -> Column:
     """The surprise of the transaction's ``kind`` or ``place``."""
-    others_alike = F.col(f"n_by_{choice}")[F.col(choice)] - 1
-    expected = others_alike + _PRIOR_WEIGHT * F.col(f"{choice}_share")
-    return F.log((F.col("n") - 1 + _PRIOR_WEIGHT) / expected)
+    counts, share = F.col(f"n_by_{choice}"), F.col(f"{choice}_share")
+    each = (F.posexplode if choice == "kind" else F.explode)(counts).alias(choice, "alike")
+    choices = lookup_join(habits.select("home", "n", each), shares, keys)
+    weight = _prior_weight(choices.withColumn("share", share))
+    return F.log((F.col("n") - 1 + weight) / (counts[F.col(choice)] - 1 + weight * share))
 
 
-def _departures() -> dict[str, Column]:
-    """The value that was to be expected, and the three surprises."""
+def _value_departure() -> dict[str, Column]:
+    """The value that was to be expected, and the surprise of the actual one."""
     own = F.col("excess")
     left_out = F.coalesce(own, F.lit(0.0))
     others = F.col("n_amounts") - own.isNotNull().cast("int")
@@ -127,34 +150,52 @@ def _departures() -> dict[str, Column]:
     return {
         "usual_value": F.rint(F.expm1(F.col("kind_mean") + level) * 100) / 100,
         "value_surprise": F.coalesce(surprise, F.lit(0.0)),
-        "type_surprise": _choice_surprise("kind"),
-        "branch_surprise": _choice_surprise("place"),
+    }
+
+
+def _calibrated(judged: DataFrame) -> dict[str, Column]:
+    """Each surprise, but no more than the rarity of the transactions that reach it.
+
+    A surprise is below a thousand, which bounds the table of rarities that each task gets.
+    """
+    levels = [F.floor(F.col(f"{part}_surprise") / _TIE_WIDTH) for part in _PARTS]
+    counts = judged.select(F.posexplode(F.array(*levels))).groupBy("pos", "col").count()
+    of_part = Window.partitionBy("pos")
+    reaching = F.sum("count").over(of_part.orderBy(F.desc("col")))
+    rarities = materialize(counts.withColumn("rarity", F.log(F.sum("count").over(of_part) / reaching)))
+    by_level = F.map_from_entries(F.sort_array(F.collect_list(F.struct("col", "rarity"))))
+    return {
+        f"{part}_surprise": F.least(
+            f"{part}_surprise", rarities.where(F.col("pos") == number).agg(by_level).scalar()[level]
+        )
+        for number, (part, level) in enumerate(zip(_PARTS, levels))
     }
 
 
 def score_departures(
     transactions: DataFrame, customers: DataFrame, branches: DataFrame, threshold: float
 ) -> DataFrame:
-    """Every transaction with its three surprises and their weighted sum, ``unusual_score``.
+    """Every transaction with its three surprises and the largest of them, ``unusual_score``.
 
-    ``main_reason`` names the largest part, and ``is_unusual`` marks scores from ``threshold`` up.
+    ``main_reason`` names that one, and ``is_unusual`` marks scores from ``threshold`` up.
     Transactions without an SSN are judged together, as if they were one customer's.
     """
-    rows = _classified(transactions, branches)
-    rows = rows.join(F.broadcast(materialize(_kind_habits(rows))), "kind")
+    distinct = materialize(count_copies(transactions.select(*TRANSACTION_COLUMNS)))
+    rows = _classified(distinct, branches)
+    kinds = materialize(_kind_habits(rows))
+    rows = rows.join(F.broadcast(kinds), "kind")
     rows = rows.withColumn("excess", F.col("amount") - F.col("kind_mean"))
     habits = materialize(_customer_habits(rows, customers))
     places = materialize(_place_habits(habits))
-    departures = _departures()
-    judged = lookup_join(lookup_join(rows, habits, ["who"]), places, ["home", "place"])
-
-    parts = {name: F.col(f"{name}_surprise") * weight for name, weight in _WEIGHTS.items()}
-    score, largest = sum(parts.values()), F.greatest(*parts.values())
-    reason = F.coalesce(*(F.when(part == largest, name) for name, part in parts.items()))
-    return judged.withColumns(departures).select(
-        *TRANSACTION_COLUMNS,
-        *departures,
-        score.alias("unusual_score"),
-        reason.alias("main_reason"),
-        (score >= threshold).alias("is_unusual"),
-    )
+    departures = _value_departure() | {
+        "type_surprise": _choice_surprise("kind", habits, kinds, ["kind"]),
+        "branch_surprise": _choice_surprise("place", habits, places, ["home", "place"]),
+    }
+    joined = lookup_join(lookup_join(rows, habits, ["who"]), places, ["home", "place"])
+    shown = [*TRANSACTION_COLUMNS, *departures]
+    judged = materialize(joined.withColumns(departures).select(*shown, "n_copies"))
+
+    score = F.greatest(*(f"{part}_surprise" for part in _PARTS))
+    reason = F.coalesce(*(F.when(F.col(f"{part}_surprise") == score, part) for part in _PARTS))
+    verdicts = {"unusual_score": score, "main_reason": reason, "is_unusual": score >= threshold}
+    return repeat_copies(judged.withColumns(_calibrated(judged)).withColumns(verdicts))

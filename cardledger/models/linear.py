@@ -10,10 +10,11 @@ from typing import NamedTuple, Self
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardledger.models.convergence import report_convergence
+
 
 class Term(NamedTuple):
     """A feature's name, the SQL expression that computes it, and its weight."""
@@ -31,19 +32,11 @@ class LinearModel:
 
     @classmethod
     def fit(cls, estimator: Estimator, examples: DataFrame, features: Mapping[str, str]) -> Self:
-        """Learn the weights from rows with a ``label`` and the columns that the features use.
-
-        Equal examples are first merged into one weighted example, so the estimator iterates over
-        little data. For least squares, examples that differ only in the label merge as well.
-        """
-        prepared = [F.expr(expression).alias(name) for name, expression in features.items()]
-        weight = F.count("*").alias("weight")
-        if isinstance(estimator, LinearRegression):
-            merged = examples.groupBy(*prepared).agg(F.avg("label").alias("label"), weight)
-        else:
-            merged = examples.groupBy(*prepared, "label").agg(weight)
-        vectors = merged.withColumn("features", array_to_vector(F.array(*features)))
-        fitted = estimator.fit(vectors, {estimator.weightCol: "weight"})
+        """Learn the weights from rows with a ``label`` and the columns that the features use."""
+        vector = array_to_vector(F.array(*map(F.expr, features.values())))
+        fitted = estimator.fit(examples.select("label", vector.alias("features")))
+        steps = fitted.summary.totalIterations
+        report_convergence(type(estimator).__name__, steps, estimator.getMaxIter())
         weighted = map(Term, features, features.values(), fitted.coefficients.toArray().tolist())
         return cls(tuple(sorted([Term("intercept", "1D", fitted.intercept), *weighted])))
 

@@ -14,8 +14,8 @@ def estimate(applications: DataFrame, cutoff: dt.date) -> DataFrame:
     """Every application with its ``data_role``, ``estimated_amount`` and ``median_amount``.
 
     Only amounts submitted before the cutoff are learned from. The regression is on logarithms, so
-    that a few huge amounts weigh little. Estimates stay within the range seen in training, and are
-    0 if there is nothing to learn from.
+    that a few huge amounts weigh little. An estimate is a possible amount, from 0 to the most that
+    the column can hold, and is 0 if there is nothing to learn from.
     """
     role = (
         F.when(F.isnull("loan_amount"), "missing")
@@ -35,7 +35,7 @@ def estimate(applications: DataFrame, cutoff: dt.date) -> DataFrame:
     if lowest < highest:
         regression = LinearRegression(solver="normal", regParam=1e-4)
         model = LinearModel.fit(regression, examples, APPLICANT_FEATURES | INCOME_FEATURES)
-        guess = F.least(F.greatest(F.expm1(model.output()), F.lit(lowest)), F.lit(highest))
+        guess = F.least(F.greatest(F.expm1(model.output()), F.lit(0.0)), F.lit(2.0**63))
     return rows.select(
         "application_id",
         "data_role",

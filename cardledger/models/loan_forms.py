@@ -14,14 +14,17 @@ def _answered(field: str, *answers: str) -> str:
     return _flag(f"lower(trim({field})) IN ({', '.join(map(repr, answers))})")
 
 
-def _log(value: str) -> str:
-    """The logarithm in steps of 2%, so that any number of forms makes few different examples."""
-    return f"rint(ln({value}) * 50) / 50"
+def _log_bands(name: str, value: str, *knots: float) -> dict[str, str]:
+    """A slope of the logarithm for each band between the knots, and for the open bands around them.
 
-
-def _log_between(value: str, low: float, high: float) -> str:
-    """How far the value has come from ``low`` towards ``high``, on a log scale; 0 if null."""
-    return _log(f"least(greatest(double({value}), {low}D), {high}D) / {low}D")
+    Each feature says how far into its band the value reaches. All are 0 unless it is positive.
+    """
+    log = f"ln(IF({value} > 0, {value}, {knots[0]}D))"
+    bands = [f"least({log} - ln({knots[0]}D), 0D)"]
+    for low, high in zip(knots, [*knots[1:], None]):
+        reached = f"greatest({log} - ln({low}D), 0D)"
+        bands.append(f"least({reached}, ln({high / low}D))" if high else reached)
+    return {f"{name}_band_{number}": band for number, band in enumerate(bands)}
 
 
 APPLICANT_FEATURES = {
@@ -36,23 +39,19 @@ APPLICANT_FEATURES = {
     "has_bad_credit": _flag("credit_history = 0"),
 }
 
-# A loan outside this range of yearly incomes means that one of the two figures was mistyped.
-_BURDEN = "try_divide(double(loan_amount), income)"
-_IS_CREDIBLE = f"income > 0 AND {_BURDEN} BETWEEN 0.2 AND 50"
+_BURDEN = "try_divide(double(loan_amount), IF(income > 0, income, 0))"
 
+# A loan outside 0.2 to 50 yearly incomes suggests a mistyped figure. Such burdens get slopes and
+# levels of their own, and so do not bend the fit for ordinary ones.
 BURDEN_FEATURES = {
-    "has_burden": _flag(_IS_CREDIBLE),
-    "log_burden": f"IF({_IS_CREDIBLE}, {_log(_BURDEN)}, 0D)",
+    "has_burden": _flag(f"{_BURDEN} > 0"),
+    "has_tiny_burden": _flag(f"{_BURDEN} > 0 AND {_BURDEN} < 0.2"),
+    "has_huge_burden": _flag(f"{_BURDEN} > 50"),
+    **_log_bands("burden", _BURDEN, 0.2, 50.0),
 }
 
-# Each band of income gets a slope of its own. Incomes typed in cents land in the top bands, and so
-# do not bend the fit for ordinary ones.
-_INCOME_BANDS = (1e3, 3e4, 1e5, 7e5, 2e6, 1e8)
-
+# Likewise, incomes typed in cents land in the top bands.
 INCOME_FEATURES = {
     "has_income": _flag("income > 0"),
-    **{
-        f"income_band_{band}": _log_between("income", low, high)
-        for band, (low, high) in enumerate(zip(_INCOME_BANDS, _INCOME_BANDS[1:]))
-    },
+    **_log_bands("income", "double(income)", 3e4, 1e5, 7e5, 2e6),
 }

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.models.convergence import report_convergence
 from cardledger.operators.concurrency import concurrently
 from cardledger.operators.lineage import materialize
 from cardledger.schemas import TRANSACTION_TYPES
@@ -37,6 +38,7 @@ def assign(transactions: DataFrame, k: int) -> DataFrame:
     starts = (KMeans(k=k, seed=seed, maxIter=100, tol=1e-3) for seed in range(_STARTS))
     fits = concurrently(mixes.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    report_convergence("k-means", best.summary.numIter, best.getMaxIter())
     return best.transform(points).drop("features").withColumnRenamed("prediction", "segment")
 
 

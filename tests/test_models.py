@@ -6,9 +6,12 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from cardledger import tables
 from cardledger.jobs import learning, loans, streams
+from cardledger.models.convergence import NotConverged
+from cardledger.models.linear import LinearModel
 from cardledger.models.segments import SHARE_COLUMNS
 from cardledger.schemas import LOAN_FORM
 from tests.support import branch, customer, duck, purchase, write_bank
@@ -56,7 +59,7 @@ def test_eligibility_beats_credit_history_on_later_applications(
     assert scored.groupby(list(LOAN_FORM), dropna=False).approval_probability.nunique().max() == 1
     quality = store.read(tables.ELIGIBILITY_QUALITY).first()
     assert quality.n_rows == len(test)
-    assert quality.auc == pytest.approx(auc(test.approval_probability, is_approved), abs=1e-3)
+    assert quality.auc == pytest.approx(auc(test.approval_probability, is_approved), abs=1e-12)
 
 
 def test_streamed_decisions_beat_credit_history(spark, medium_bank):
@@ -183,23 +186,55 @@ def test_planted_departures_score_highest_within_each_customer(spark, tmp_path):
         habit = {"cust_ssn": ssn, "transaction_type": kind, "branch_code": code}
         return purchase(transaction_id, value=amount * factor, **habit | departure)
 
-    ordinary = [spend(0, ssn, rng.uniform(0.7, 1.4)) for ssn in usual for _ in range(30)]
+    ordinary = [spend(0, ssn, rng.uniform(0.7, 1.4)) for ssn in usual for _ in range(100)]
     planted = [spend(1, 1, 50.0), spend(2, 2, transaction_type="Test"), spend(3, 3, branch_code=0)]
     bank = write_bank(
         tmp_path,
-        card_transactions=ordinary + planted,
+        card_transactions=ordinary + planted * 9,
         card_customers=[customer(ssn, cust_state="NY") for ssn in usual],
         bank_branches=[branch(code) for code in range(5)],
     )
     scores = learning.score_unusual_transactions(spark, bank).toPandas()
-    top = scores.nlargest(3, "unusual_score").sort_values("transaction_id")
-    assert top.transaction_id.tolist() == [1, 2, 3]
-    assert top.main_reason.tolist() == ["value", "type", "branch"]
-    assert scores[scores.is_unusual].transaction_id.tolist() == [1]
-    assert top.usual_value.iloc[0] == pytest.approx(usual[1][2], rel=0.2)
+    flagged = scores[scores.is_unusual].sort_values("transaction_id")
+    assert flagged.transaction_id.tolist() == sorted([1, 2, 3] * 9)
+    assert flagged.main_reason.tolist()[::9] == ["value", "type", "branch"]
+    assert flagged.usual_value.iloc[0] == pytest.approx(usual[1][2], rel=0.2)
+
+
+def test_each_habit_flags_some_transactions_but_no_more_than_its_share(spark, medium_bank):
+    scores = learning.score_unusual_transactions(spark, medium_bank, threshold=5.0).toPandas()
+    scores = scores.drop_duplicates()
+    assert set(scores[scores.is_unusual].main_reason) == {"value", "type", "branch"}
+    for part in ("value", "type", "branch"):
+        assert (scores[f"{part}_surprise"] >= 5).mean() <= np.exp(-5)
 
 
 def test_every_odd_transaction_gets_a_finite_score(spark, odd_bank):
     scores = learning.score_unusual_transactions(spark, odd_bank).toPandas()
     assert len(scores) == 770
     assert np.isfinite(scores.unusual_score).all() and scores.main_reason.notna().all()
+
+
+def test_the_forecast_learns_a_season_that_lies_years_back(spark, tmp_path):
+    days = [*pd.date_range("2020-01-01", "2020-12-31"), *pd.date_range("2024-06-01", "2024-11-30")]
+    dates = [f"{day:%Y-%m-%d}" for day in days for _ in range(30 if day.month == 12 else 10)]
+    bank = write_bank(tmp_path, card_transactions=[purchase(1, date) for date in dates])
+    rows = learning.forecast_daily_volume(spark, bank).toPandas()
+    assert rows.n_forecast[rows.transaction_type == "Gas"].between(27, 31).all()
+
+
+def test_estimates_follow_every_dollar_of_income_even_beyond_the_training_range(spark, tmp_path):
+    def form(income, amount):
+        fields = {"application_id": income, "income": income, "loan_amount": amount}
+        return fields | {"submitted_at": dt.datetime(2024, 1, 1)}
+
+    known = [form(income, 3 * income) for income in range(5000, 25_000, 100)]
+    bank = write_bank(tmp_path, loan_applications=[form(500, None), form(501, None), *known])
+    smallest = by_id(learning.estimate_loan_amount(spark, bank), "estimated_amount")[:2]
+    assert smallest[0] < smallest[1] and smallest == pytest.approx([1500, 1503], rel=0.01)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark):
+    examples = spark.range(50).selectExpr("id", "double(id % 7 < id / 10) AS label")
+    with pytest.warns(NotConverged):
+        LinearModel.fit(LogisticRegression(maxIter=1), examples, {"x": "double(id)"})
