@@ -14,9 +14,9 @@ from cardledger.plans.curate import current_records
 # What clerks enter for a customer without a mailbox.
 PLACEHOLDER_EMAIL = "none@example.com"
 
-# Two records are one person if, for some rule, the listed fields are equal and the last field
-# differs by no more than a typing slip. Relatives share surnames, homes, mailboxes and cards, so
-# every rule needs the given name, and allows it a slip only beside a second personal field.
+# Two records are one person if, for some rule, the listed fields are equal, the last field differs
+# by no more than a typing slip, and their middle names agree. Relatives share surnames, homes,
+# phones, mailboxes and cards, so those only propose a match; the forenames decide it.
 MATCH_RULES = {
     "phone_and_home": (("phone", "home"), "given_name"),
     "phone_and_surname": (("phone", "surname"), "given_name"),
@@ -27,8 +27,10 @@ MATCH_RULES = {
     "name_and_home": (("given_name", "surname", "home"), "phone"),
 }
 
-# Shorter text must match exactly: one letter is too much of it.
-_SHORTEST_WITH_SLIP = 4
+# Words that stand before a surname and do not identify a family on their own.
+SURNAME_PARTICLES = ("al", "da", "de", "del", "der", "di", "du", "el", "la", "le", "o", "van", "von")
+
+_PERSON_KEY = ["block", "slip", "initial", "middle_name"]
 
 
 def _email() -> Column:
@@ -62,24 +64,32 @@ def households(records: DataFrame) -> DataFrame:
     )
 
 
-def _words(name: str) -> Column:
-    return F.regexp_extract_all(F.lower(name), F.lit(r"\p{L}+"), 0)
+def _words(*names: str) -> Column:
+    return F.regexp_extract_all(F.lower(F.concat_ws(" ", *names)), F.lit(r"\p{L}+"), 0)
+
+
+def _plain(text: Column) -> Column:
+    """The text without its accented letters, which are typed in too many ways; or all, if none."""
+    return F.coalesce(F.nullif(F.trim(F.regexp_replace(text, r"[^\p{ASCII}]", "")), F.lit("")), text)
 
 
 def _match_fields(records: DataFrame) -> DataFrame:
-    """The fields of ``MATCH_RULES``, with one row for each part of a compound surname."""
-    middle = F.get(_words("middle_name"), 0)
+    """The fields of ``MATCH_RULES``, with one row for each part of a compound surname.
+
+    All forenames after the first make up the middle name, whichever field they were typed into.
+    """
+    forenames = _words("first_name", "middle_name")
+    middle = _plain(F.array_join(F.slice(forenames, 2, F.size(forenames)), " "))
     phone = F.regexp_extract(F.col("cust_phone").cast("string"), r"\d{7}\z", 0)
     street = F.trim(F.lower("street_name"))
     parts = _words("last_name")
-    main_parts = F.filter(parts, lambda part: F.length(part) >= _SHORTEST_WITH_SLIP)
+    main_parts = F.array_except(parts, F.lit(list(SURNAME_PARTICLES)))
     surnames = F.when(F.size(main_parts) > 0, main_parts).otherwise(parts)
     return records.select(
         "ssn",
-        F.get(_words("first_name"), 0).alias("given_name"),
+        F.get(forenames, 0).alias("given_name"),
         F.when(F.length(middle) > 1, middle).alias("middle_name"),
-        # An accented initial is typed in too many ways to tell two people apart.
-        F.nullif(F.regexp_extract(middle, r"\A[a-z]", 0), F.lit("")).alias("initial"),
+        F.nullif(F.left(middle, F.lit(1)), F.lit("")).alias("initial"),
         F.explode_outer(surnames).alias("surname"),
         F.when(~phone.rlike(r"\A(\d)\1*\z"), phone).alias("phone"),
         _link_key("home", street, F.trim("cust_zip")).alias("home"),
@@ -87,20 +97,30 @@ def _match_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def _slips(text: Column) -> Column:
-    """The text with at most one character left out, with and without its non-ASCII letters.
+def _slips(text: Column, is_given_name: Column, initial: Column) -> Column:
+    """``(slip, confirms)`` pairs. Texts that share a slip, which one confirms, are a typo apart.
 
-    Two texts share one of these when they differ by a dropped, added, wrong or swapped character.
+    A character may be dropped, added, wrong, or swapped with the next. Relatives are called Maria
+    and Mario, Daniel and Daniela, or Dana and Dara. So the last letter of a given name may only be
+    swapped, and a wrong letter is forgiven only if both records have a middle name.
     """
 
-    def with_omissions(form: Column) -> Column:
-        shortened = F.transform(
-            F.sequence(F.lit(1), F.length(form) + 1), lambda at: F.overlay(form, F.lit(""), at, 1)
+    def entry(slip: Column, confirms: bool = True) -> Column:
+        return F.struct(slip.alias("slip"), F.lit(confirms).alias("confirms"))
+
+    def at(place: Column) -> Column:
+        one, other = F.substr(text, place, F.lit(1)), F.substr(text, place + 1, F.lit(1))
+        unordered = F.concat(F.lit("<"), F.least(one, other), F.greatest(one, other))
+        may_change = ~is_given_name | (place < F.length(text))
+        witness = F.when(is_given_name, initial).otherwise("")
+        return F.array(
+            entry(F.when(may_change, F.overlay(text, F.lit(""), place, 1)), confirms=False),
+            entry(F.when(may_change, F.concat(F.overlay(text, F.lit("?"), place), F.lit("/"), witness))),
+            entry(F.overlay(text, unordered, place, 2)),
         )
-        return F.when(F.length(form) >= _SHORTEST_WITH_SLIP, shortened).otherwise(F.array(text))
 
-    plain = F.regexp_replace(text, r"[^\p{ASCII}]", "")
-    return F.array_union(with_omissions(text), with_omissions(plain))
+    places = F.sequence(F.lit(1), F.length(text))
+    return F.array_append(F.flatten(F.transform(places, at)), entry(text))
 
 
 def _shared_by_several(rows: DataFrame, keys: list[str], *extras: Column) -> DataFrame:
@@ -109,30 +129,41 @@ def _shared_by_several(rows: DataFrame, keys: list[str], *extras: Column) -> Dat
     return lookup_join(rows, groups.where("_shared").drop("_shared"), keys)
 
 
+def _completed(rows: DataFrame, keys: list[str], field: str) -> DataFrame:
+    """The rows of confirmed, shared keys. A missing ``field`` is filled in if all others agree."""
+    agreed = F.when(F.min(field) == F.max(field), F.min(field)).alias("agreed")
+    shared = _shared_by_several(rows, keys, agreed, F.max("confirms").alias("is_confirmed"))
+    completed = shared.withColumn(field, F.coalesce(field, "agreed", F.lit("")))
+    return materialize(completed.where("is_confirmed").select(*rows.columns))
+
+
 def _match_keys(records: DataFrame) -> DataFrame:
-    """``(ssn, rule, block, slip, initial)``: SSNs that share the last three are one person."""
+    """``ssn``, ``rule`` and the columns of ``_PERSON_KEY``; SSNs that share those are one person."""
     attempts = (
         F.struct(
             F.lit(rule).alias("rule"),
             _link_key(rule, *map(F.col, equal)).alias("block"),
             F.col(similar).alias("text"),
+            F.lit(similar == "given_name").alias("is_given_name"),
         )
         for rule, (equal, similar) in MATCH_RULES.items()
     )
     blocks = (
         _match_fields(records)
         .distinct()
-        .select("ssn", "initial", F.inline(F.array(*attempts)))
+        .select("ssn", "initial", "middle_name", F.inline(F.array(*attempts)))
         .where(F.isnotnull("block") & (F.col("text") != ""))
     )
-    candidates = materialize(_shared_by_several(blocks, ["block"]).distinct())
-    slips = candidates.withColumn("slip", F.explode(_slips(F.col("text"))))
-    # Different middle initials keep Maria and Mario apart. A missing one is filled in from the
-    # others that share the key, if they all agree.
-    agreed = F.when(F.min("initial") == F.max("initial"), F.min("initial")).alias("agreed")
-    shared = _shared_by_several(slips, ["block", "slip"], agreed)
-    initial = F.coalesce("initial", "agreed", F.lit("")).alias("initial")
-    return shared.select("ssn", "rule", "block", "slip", initial)
+    text = F.col("text")
+    slips = (
+        materialize(_shared_by_several(blocks, ["block"]).distinct())
+        .withColumn("text", F.explode(F.array_distinct(F.array(text, _plain(text)))))
+        .select("*", F.inline(_slips(text, F.col("is_given_name"), F.col("initial"))))
+        .where(F.isnotnull("slip"))
+        .select("ssn", "rule", "confirms", *_PERSON_KEY)
+    )
+    by_initial = _completed(slips, _PERSON_KEY[:2], "initial")
+    return _completed(by_initial, _PERSON_KEY[:3], "middle_name")
 
 
 def duplicate_people(records: DataFrame) -> DataFrame:
@@ -142,14 +173,14 @@ def duplicate_people(records: DataFrame) -> DataFrame:
     are grouped by keys that similar records have in common; no two records are ever compared, so
     a placeholder phone shared by millions costs no more than any other rows.
     """
-    key = ["block", "slip", "initial"]
-    keys = materialize(_match_keys(records))
-    people = connected_components(edges_from_shared_keys(keys, "ssn", key)).select(
+    shared = _shared_by_several(_match_keys(records), _PERSON_KEY, F.max("confirms").alias("holds"))
+    keys = materialize(shared.where("holds"))
+    people = connected_components(edges_from_shared_keys(keys, "ssn", _PERSON_KEY)).select(
         F.col("node").alias("ssn"),
         F.col("component").alias("person_id"),
         F.col("size").alias("n_ssns"),
     )
     rules = F.array_join(F.sort_array(F.collect_set("rule")), ",").alias("matched_on")
-    evidence = _shared_by_several(keys, key).groupBy("ssn").agg(rules)
+    evidence = keys.groupBy("ssn").agg(rules)
     shown = current_records(records).select("ssn", "first_name", "middle_name", "last_name")
     return people.join(evidence, "ssn").join(shown, "ssn")
