@@ -2,30 +2,63 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardledger import tables
-from cardledger.plans import curate
-from cardledger.schemas import CUSTOMER_RECORD
+from cardledger.operators.rejections import accepted
+from cardledger.parameters import ParameterError
+from cardledger.plans import curate, loan_pages
+from cardledger.schemas import CUSTOMER_RECORD, LOAN_RECORD
 from cardledger.sources.inputs import read_input, stream_input
+from cardledger.sources.jdbc import Database, scan_table
 from cardledger.sources.warehouse import Warehouse
 
+# Where the cleansed tables are: in a warehouse folder, in a database, or nowhere yet.
+Store = str | Database | None
+
+LOAN_SOURCES = ("history", "endpoint", "both")
+
+# The integer columns by which each table in a database is divided among connections.
+_SPLIT_COLUMNS = {
+    tables.CUSTOMER: ("ssn",),
+    tables.BRANCH: ("branch_code",),
+    tables.CREDIT_CARD: ("transaction_id", "cust_ssn"),
+    tables.LOAN_APPLICATION: ("application_id", "record_no"),
+}
+
+
+def read_exported(spark: SparkSession, database: Database, table: str) -> DataFrame:
+    """One of the four cleansed tables from a database.
+
+    A database may ignore case or trailing spaces. Text is therefore read through an expression,
+    which keeps every comparison of it in Spark; filters on numbers and dates go to the database.
+    """
+    rows = scan_table(spark, database, table, *_SPLIT_COLUMNS[table])
+
+    def shielded(name: str) -> Column:
+        return F.substr(name, F.lit(1))
+
+    return rows.withColumns({name: shielded(name) for name, kind in rows.dtypes if kind == "string"})
+
 
 class Bank:
     """The raw inputs in ``data_dir``, and the cleansed tables.
 
     A cleansed table comes from the warehouse if it is stored there, with all edits and merges
-    since its load. Otherwise it is derived from the raw inputs.
+    since its load. Otherwise it is derived from the raw inputs. If the warehouse is a database,
+    that is the only source of cleansed tables.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, warehouse: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse: Store = None) -> None:
         self._spark = spark
         self._data_dir = data_dir
-        self._location = warehouse
+        self._database = warehouse if isinstance(warehouse, Database) else None
+        self._location = None if self._database else warehouse
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        """The warehouse that was named, or else a new one."""
+        """The warehouse folder that was named, or else a new one."""
         return Warehouse(self._spark, self._location)
 
     def raw(self, table: str) -> DataFrame:
@@ -37,47 +70,71 @@ class Bank:
         return stream_input(self._spark, self._data_dir, table)
 
     def _is_stored(self, table: str) -> bool:
+        if self._database:
+            return table in _SPLIT_COLUMNS
         return self._location is not None and self.warehouse.has(table)
 
+    def _stored(self, table: str) -> DataFrame:
+        if self._database:
+            return read_exported(self._spark, self._database, table)
+        return self.warehouse.read(table)
+
     def customer_records(self) -> DataFrame:
         """The uncleansed customer records: those merged from deliveries, or else the raw input."""
         if self._is_stored(tables.CUSTOMER_CURRENT_RECORD):
-            return self.warehouse.read(tables.CUSTOMER_CURRENT_RECORD).select(*CUSTOMER_RECORD)
+            return self._stored(tables.CUSTOMER_CURRENT_RECORD).select(*CUSTOMER_RECORD)
         return self.raw("card_customers")
 
     def customers(self) -> DataFrame:
         """The cleansed customers."""
         if self._is_stored(tables.CUSTOMER):
-            return self.warehouse.read(tables.CUSTOMER)
+            return self._stored(tables.CUSTOMER)
         return curate.cleanse_customers(self.customer_records(), self.raw("bank_branches"))
 
     def current_customers(self) -> DataFrame:
         """One row per customer, for jobs that need only the name, state or ZIP code."""
         if self._is_stored(tables.CUSTOMER):
-            return self.warehouse.read(tables.CUSTOMER)
+            return self._stored(tables.CUSTOMER)
         # These two come after the others in the tie-break, so they need not be read or shuffled.
         return curate.current_records(self.customer_records().drop("cust_phone", "cust_email"))
 
     def ssns(self) -> DataFrame:
         """The SSNs on file, once each."""
         if self._is_stored(tables.CUSTOMER):
-            return self.warehouse.read(tables.CUSTOMER).select("ssn")
+            return self._stored(tables.CUSTOMER).select("ssn")
         return self.customer_records().select("ssn").distinct()
 
     def branches(self) -> DataFrame:
         """The cleansed branches."""
         if self._is_stored(tables.BRANCH):
-            return self.warehouse.read(tables.BRANCH)
+            return self._stored(tables.BRANCH)
         return curate.cleanse_branches(self.raw("bank_branches"))
 
     def transactions(self) -> DataFrame:
         """The cleansed transactions."""
-        if self._is_stored(tables.CREDIT_CARD):
-            return self.warehouse.read(tables.CREDIT_CARD)
-        return curate.cleanse_transactions(self.raw("card_transactions"))
-
-    def loans(self) -> DataFrame:
-        """The loan applications loaded from the endpoint, or else those of the raw input."""
+        if not self._is_stored(tables.CREDIT_CARD):
+            return curate.cleanse_transactions(self.raw("card_transactions"))
+        rows = self._stored(tables.CREDIT_CARD)
+        if self._database:
+            return rows.withColumns({"txn_year": F.year("timeid"), "txn_month": F.month("timeid")})
+        return rows
+
+    def endpoint_loans(self) -> DataFrame:
+        """The loan table: the applications that came from the endpoint, with their unknown keys."""
         if self._is_stored(tables.LOAN_APPLICATION):
-            return self.warehouse.read(tables.LOAN_APPLICATION)
-        return self.raw("loan_applications")
+            return self._stored(tables.LOAN_APPLICATION)
+        return accepted(loan_pages.loan_applications(self.raw("loan_responses")))
+
+    def loans(self, source: str = "history") -> DataFrame:
+        """The applications of the ``history``, those of the ``endpoint``, or ``both``.
+
+        These are different applications. The columns are always those of the history; the endpoint
+        does not say when an application was submitted.
+        """
+        if source not in LOAN_SOURCES:
+            raise ParameterError(f"the source must be one of {', '.join(LOAN_SOURCES)}")
+        if source == "history":
+            return self.raw("loan_applications")
+        undated = F.lit(None).cast("timestamp_ntz").alias("submitted_at")
+        fetched = self.endpoint_loans().select(*LOAN_RECORD, undated)
+        return fetched if source == "endpoint" else self.loans().unionByName(fetched)

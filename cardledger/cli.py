@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from cardledger import jobs
+from cardledger.bank import Store
 from cardledger.parameters import ParameterError
 from cardledger.session import build_session
 from cardledger.sources.jdbc import Database
@@ -26,7 +27,9 @@ _OPTION_STYLES = {
     float: {"type": float},
     bool: {"action": "store_true"},
     Sequence[str]: {"nargs": "+"},
+    str | DataFrame: {"metavar": "FILE"},
     Database: {"metavar": "JDBC_URL"},
+    Store: {"metavar": "FOLDER_OR_JDBC_URL"},
 }
 
 
@@ -54,9 +57,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         elif parameter.default is not None:
             style |= {"default": parameter.default, "help": "default: %(default)s"}
         command.add_argument(f"--{name.replace('_', '-')}", **style)
-        if parameter.annotation is Database:
+        if parameter.annotation in (Database, Store):
             command.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
             command.add_argument("--max-connections", type=int, default=Database.max_connections)
+            command.add_argument("--tables", nargs="+", default=[], metavar="TABLE=NAME_IN_DATABASE")
     command.add_argument("--output", help="write the whole result to this new Parquet folder")
     command.add_argument("--show", type=int, default=20, help="otherwise print this many rows")
 
@@ -78,13 +82,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(argv))
     job, output, n_shown = options.pop("job"), options.pop("output"), options.pop("show")
-    if "database" in options:
-        options["database"] = Database(
-            options["database"],
-            options.pop("user"),
-            os.environ.get(PASSWORD_VARIABLE),
-            options.pop("max_connections"),
-        )
+    if "user" in options:
+        access = {
+            "user": options.pop("user"),
+            "password": os.environ.get(PASSWORD_VARIABLE),
+            "max_connections": options.pop("max_connections"),
+            "tables": dict(pair.partition("=")[::2] for pair in options.pop("tables")),
+        }
+        name = "database" if "database" in options else "warehouse"
+        if name == "database" or (options[name] or "").startswith("jdbc:"):
+            options[name] = Database(options[name], **access)
     try:
         result = job(build_session(), **options)
     except (ParameterError, MissingTable) as error:

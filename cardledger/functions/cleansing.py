@@ -7,6 +7,17 @@ from pyspark.sql import functions as F
 UNKNOWN_ZIP = 99999
 
 
+def capitalise(name: Column) -> Column:
+    """In lower case, but for the first character and each one after a space, in upper case."""
+
+    def word_by_word(word: Column) -> Column:
+        return F.concat(F.upper(F.left(word, F.lit(1))), F.substr(word, F.lit(2)))
+
+    # ``initcap`` is faster, but gives title case, which differs for letters such as ß and ǆ.
+    exact = F.array_join(F.transform(F.split(F.lower(name), " "), word_by_word), " ")
+    return F.when(F.octet_length(name) == F.length(name), F.initcap(name)).otherwise(exact)
+
+
 def street_address(apartment: Column, street: Column) -> Column:
     """``apartment,street``. A null part is skipped, and two nulls give empty text."""
     return F.concat_ws(",", apartment, street)
@@ -22,6 +33,12 @@ def format_phone(phone: Column) -> Column:
     return F.regexp_replace(phone.cast("string"), r"(?s)\A(.{0,3})(.{0,3})(.{0,4}).*", "($1)$2-$3")
 
 
+def unformat_phone(phone: Column) -> Column:
+    """The characters that ``format_phone`` laid out."""
+    pieces = r"(?s)\A\((?:(.{3})\)(?:(.{3})-(.*)|(.{0,2})-)|(.{0,2})\)-)\z"
+    return F.regexp_replace(phone, pieces, "$1$2$3$4$5")
+
+
 def splice_phone(customer_phone: Column, branch_phone: Column) -> Column:
     """Widen a seven-digit phone to ten with characters 3-5 of a branch's phone.
 

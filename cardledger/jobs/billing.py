@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardledger import parameters, tables
-from cardledger.bank import Bank
+from cardledger.bank import Bank, Store
 from cardledger.operators.concurrency import concurrently
 from cardledger.plans import billing, curate
 
@@ -11,7 +11,7 @@ from cardledger.plans import billing, curate
 def monthly_bill_lines(
     spark: SparkSession,
     data_dir: str,
-    warehouse: str | None = None,
+    warehouse: Store = None,
     year: str = "2024",
     month: str = "03",
     card: str | None = None,
@@ -23,14 +23,14 @@ def monthly_bill_lines(
 
 
 def monthly_bill_total(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None
 ) -> DataFrame:
     """Compute the bill total of every card for every month."""
     return billing.bill_totals(Bank(spark, data_dir, warehouse).transactions())
 
 
 def monthly_statements(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None
 ) -> DataFrame:
     """Rebuild all statements, one folder per month, and store the transactions that reach none."""
     bank = Bank(spark, data_dir, warehouse)
@@ -53,14 +53,14 @@ def restated_bills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspected_double_charges(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None
 ) -> DataFrame:
     """Find purchases that seem to be billed more than once under different ids."""
     return billing.double_charges(Bank(spark, data_dir, warehouse).transactions())
 
 
 def rolling_card_spend(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, days: int = 30
+    spark: SparkSession, data_dir: str, warehouse: Store = None, days: int = 30
 ) -> DataFrame:
     """Track each card's spending over the last so many days, on every day it was used."""
     if days < 1:

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger import parameters
-from cardledger.bank import Bank
+from cardledger.bank import Bank, Store
 from cardledger.plans import curate, edits, identity, listings, requests
 from cardledger.schemas import CUSTOMER_COLUMNS
 
 
 def find_customer(
-    spark: SparkSession, data_dir: str, ssn: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, ssn: str, warehouse: Store = None
 ) -> DataFrame:
     """Show the account of one SSN."""
     is_wanted = F.col("ssn") == parameters.ssn(ssn)
     return Bank(spark, data_dir, warehouse).customers().where(is_wanted).select(*CUSTOMER_COLUMNS)
 
 
-def customer_details(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def customer_details(spark: SparkSession, data_dir: str, warehouse: Store = None) -> DataFrame:
     """Show the account for every well-formed customer request in the queue."""
     bank = Bank(spark, data_dir, warehouse)
     return requests.requested_customers(bank.raw("report_requests"), bank.customers())
@@ -48,7 +48,7 @@ def match_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_ssn_changes(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None
 ) -> DataFrame:
     """Follow successive SSN changes to the final number, to trace transactions under old ones."""
     bank = Bank(spark, data_dir, warehouse)

@@ -35,10 +35,10 @@ def loan_eligibility_model(
 
 
 def loan_approval_odds(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, source: str = "history"
 ) -> DataFrame:
     """Measure how each trait changes the odds of approval when the others are held equal."""
-    return approval_odds.odds_ratios(Bank(spark, data_dir, warehouse).loans())
+    return approval_odds.odds_ratios(Bank(spark, data_dir, warehouse).loans(source))
 
 
 def estimate_loan_amount(

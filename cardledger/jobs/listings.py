@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger import parameters
-from cardledger.bank import Bank
+from cardledger.bank import Bank, Store
 from cardledger.functions.dates import in_month
 from cardledger.plans import history, listings, requests
 from cardledger.schemas import TRANSACTION_COLUMNS
@@ -13,7 +13,7 @@ from cardledger.schemas import TRANSACTION_COLUMNS
 def txns_by_zip_month(
     spark: SparkSession,
     data_dir: str,
-    warehouse: str | None = None,
+    warehouse: Store = None,
     zip_code: str = "00420",
     year: str = "2024",
     month: str = "03",
@@ -27,7 +27,7 @@ def txns_by_zip_month(
 def txns_by_type(
     spark: SparkSession,
     data_dir: str,
-    warehouse: str | None = None,
+    warehouse: Store = None,
     transaction_type: str = "Healthcare",
     n: int = 100,
 ) -> DataFrame:
@@ -40,7 +40,7 @@ def txns_by_type(
 def txns_in_month(
     spark: SparkSession,
     data_dir: str,
-    warehouse: str | None = None,
+    warehouse: Store = None,
     year: str = "2024",
     month: str = "12",
 ) -> DataFrame:
@@ -53,7 +53,7 @@ def txns_in_month(
 def txns_between(
     spark: SparkSession,
     data_dir: str,
-    warehouse: str | None = None,
+    warehouse: Store = None,
     start: str = "2023-01-31",
     end: str = "2024-10-31",
     ssn: str | None = None,
@@ -66,13 +66,13 @@ def txns_between(
     return listings.journal(in_range, selective=ssn is not None)
 
 
-def txn_journal(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def txn_journal(spark: SparkSession, data_dir: str, warehouse: Store = None) -> DataFrame:
     """List every transaction, newest first, with the undated ones at the end."""
     return listings.journal(Bank(spark, data_dir, warehouse).transactions())
 
 
 def customer_txns_between(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None
 ) -> DataFrame:
     """List the transactions for every well-formed date-range request in the queue."""
     bank = Bank(spark, data_dir, warehouse)
@@ -80,21 +80,21 @@ def customer_txns_between(
 
 
 def join_customer_txn(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None
 ) -> DataFrame:
     """Attach every transaction to its customer, keeping the customers who never bought."""
     bank = Bank(spark, data_dir, warehouse)
     return listings.customers_with_transactions(bank.current_customers(), bank.transactions())
 
 
-def join_branch_txn(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def join_branch_txn(spark: SparkSession, data_dir: str, warehouse: Store = None) -> DataFrame:
     """Attach every transaction to its branch, keeping the idle branches."""
     bank = Bank(spark, data_dir, warehouse)
     return listings.branches_with_transactions(bank.branches(), bank.transactions())
 
 
 def txns_with_address_at_time(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None
 ) -> DataFrame:
     """Give each transaction the state and ZIP code that its customer had on that day."""
     bank = Bank(spark, data_dir, warehouse)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cardledger import tables
 from cardledger.bank import Bank
 from cardledger.operators.concurrency import concurrently
+from cardledger.operators.lineage import materialized
 from cardledger.operators.rejections import accepted, plus_rejections
-from cardledger.operators.windows import row_number, sliced_window
 from cardledger.plans import curate, loan_pages
 from cardledger.plans.quality import summarise_table
 from cardledger.schemas import (
@@ -64,9 +64,9 @@ def load_warehouse(
         _store_transactions(store, curate.cleanse_transactions(credit, REJECTION))
 
     def load_customers() -> None:
-        records = read_records(spark, customer_files, CUSTOMER_RECORD)
-        customers = curate.cleanse_customers(accepted(records), accepted(branches))
-        store.replace(tables.CUSTOMER, plus_rejections(customers, records))
+        with materialized(read_records(spark, customer_files, CUSTOMER_RECORD)) as records:
+            customers = curate.cleanse_customers(accepted(records), accepted(branches))
+            store.replace(tables.CUSTOMER, plus_rejections(customers, records))
 
     def load_branches() -> None:
         store.replace(tables.BRANCH, curate.cleanse_branches(branches))
@@ -80,7 +80,10 @@ def load_warehouse(
 
 
 def curate_customers(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Rebuild the customer table: one cleansed row per SSN, from its latest record."""
+    """Rebuild the customer table: one cleansed row per SSN, from its latest record.
+
+    This starts afresh, without any edit. ``refresh_warehouse`` keeps them.
+    """
     bank = Bank(spark, data_dir, warehouse)
     cleansed = curate.cleanse_customers(bank.customer_records(), bank.raw("bank_branches"))
     return bank.warehouse.replace(tables.CUSTOMER, cleansed)
@@ -112,18 +115,22 @@ def load_loan_applications(
 
 def load_loans_from_endpoint(
     spark: SparkSession,
-    url_list: str,
+    urls: str | DataFrame,
     warehouse: str | None = None,
     timeout: float = 30.0,
     transport: Transport = http_get,
 ) -> DataFrame:
-    """Fetch the URLs in a text file, rebuild the loan table from them, and report each status."""
+    """Fetch the URLs in a text file, or in a column ``url``, and replace the loan table with them.
+
+    Every answer is kept in ``loan_response``. Failed URLs and malformed bodies go to the loan
+    table's quarantine, with their status and the reason.
+    """
     store = Warehouse(spark, warehouse)
-    urls = spark.read.text(url_list).select(F.trim("value").alias("url")).where(F.col("url") != "")
+    if isinstance(urls, str):
+        urls = spark.read.text(urls).select(F.trim("value").alias("url")).where(F.col("url") != "")
     answers = store.replace(tables.LOAN_RESPONSE, fetch_urls(urls, transport, timeout))
-    responses = sliced_window(answers, [], [F.asc("url")], response_id=row_number())
-    store.replace(tables.LOAN_APPLICATION, loan_pages.loan_applications(responses))
-    return answers.drop("body")
+    applications = loan_pages.applications_on(answers, "url")
+    return store.replace(tables.LOAN_APPLICATION, applications).drop("extra_fields")
 
 
 def ingest_credit_json(spark: SparkSession, files: str, warehouse: str | None = None) -> DataFrame:

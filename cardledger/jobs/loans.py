@@ -1,61 +1,66 @@
-"""Reports on loan applications."""
+"""Reports on loan applications.
+
+``source`` says which: those of the ``history``, those from the ``endpoint``, or ``both``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.bank import Bank
+from cardledger.bank import Bank, Store
 from cardledger.operators.rejections import accepted
 from cardledger.parameters import ParameterError
 from cardledger.plans import loan_pages, loans
 
 
 def self_employed_approval(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None, source: str = "history"
 ) -> DataFrame:
     """Report what share of the applications of the self-employed was approved."""
-    return loans.outcome_share(Bank(spark, data_dir, warehouse).loans(), loans.SELF_EMPLOYED)
+    return loans.outcome_share(Bank(spark, data_dir, warehouse).loans(source), loans.SELF_EMPLOYED)
 
 
 def married_male_rejection(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None, source: str = "history"
 ) -> DataFrame:
     """Report what share of the applications of married men was rejected."""
-    return loans.outcome_share(Bank(spark, data_dir, warehouse).loans(), loans.MARRIED_MEN)
+    return loans.outcome_share(Bank(spark, data_dir, warehouse).loans(source), loans.MARRIED_MEN)
 
 
 def cohort_outcome_share(
     spark: SparkSession,
     data_dir: str,
-    warehouse: str | None = None,
+    warehouse: Store = None,
     field: str = "education",
     answer: str = "Degree",
     outcome: str = "approved",
+    source: str = "history",
 ) -> DataFrame:
     """Report what share was approved, or rejected, among the applicants who gave one answer."""
     if outcome not in loans.STATUS_CODES:
         raise ParameterError(f"the outcome must be {' or '.join(loans.STATUS_CODES)}")
     cohort = loans.Cohort(field, {field: answer}, outcome)
-    return loans.outcome_share(Bank(spark, data_dir, warehouse).loans(), cohort)
+    return loans.outcome_share(Bank(spark, data_dir, warehouse).loans(source), cohort)
 
 
 def approved_self_employed_loans(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None, source: str = "history"
 ) -> DataFrame:
     """List the approved applications of the self-employed."""
-    return loans.with_watched_outcome(Bank(spark, data_dir, warehouse).loans(), loans.SELF_EMPLOYED)
+    applications = Bank(spark, data_dir, warehouse).loans(source)
+    return loans.with_watched_outcome(applications, loans.SELF_EMPLOYED)
 
 
 def loan_approval_by_cohort(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None, source: str = "history"
 ) -> DataFrame:
     """Report rates by gender, marriage, self-employment and education, with all subtotals."""
-    return loans.rates_by_cohort(Bank(spark, data_dir, warehouse).loans())
+    return loans.rates_by_cohort(Bank(spark, data_dir, warehouse).loans(source))
 
 
 def loan_approval_by_income(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None, source: str = "history"
 ) -> DataFrame:
     """Report the approval rate in each income decile."""
-    return loans.rates_by_income_decile(Bank(spark, data_dir, warehouse).loans())
+    return loans.rates_by_income_decile(Bank(spark, data_dir, warehouse).loans(source))
 
 
 def applications_ever_sent(spark: SparkSession, data_dir: str) -> DataFrame:

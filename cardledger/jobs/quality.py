@@ -1,10 +1,14 @@
 """Checking the data: format rules, audits, profiles, duplicates and dangling ids."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardledger import tables
 from cardledger.bank import Bank
-from cardledger.plans import deliveries, edits, quality, validation
+from cardledger.operators.lineage import materialize, materialized
+from cardledger.operators.rejections import rejection
+from cardledger.operators.tallies import in_dollars, tally
+from cardledger.plans import deliveries, edits, quality, reconciliation, validation
 from cardledger.schemas import REJECTION
 
 _CARD_INPUTS = ("card_customers", "bank_branches", "card_transactions")
@@ -71,7 +75,10 @@ def customer_edit_outcomes(
 ) -> DataFrame:
     """Tell whether each customer edit would take effect, and if not, why. Nothing is changed."""
     bank = Bank(spark, data_dir, warehouse)
-    decided = edits.with_outcomes(bank.raw("customer_edits"), bank.ssns())
+    changes = bank.raw("customer_edits")
+    edited = edits.apply_edits(bank.customers(), changes)
+    marks = materialize(edited.select("original_ssn", "cell_edit_ids", "ssn_collides"))
+    decided = edits.with_outcomes(changes, marks)
     return decided.select("edit_id", "outcome")
 
 
@@ -106,3 +113,22 @@ def distinct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest delivery of each transaction id, so that corrections take effect."""
     return deliveries.latest_deliveries(Bank(spark, data_dir).raw("card_transactions"))
+
+
+def reconcile_transactions(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """Store the deliveries that are fit for billing, and account for every one that is held back.
+
+    The others go to the quarantine of ``accepted_transaction``, and the count and value of each
+    outcome to ``reconciliation``. Nothing is published unless those add up to the input.
+    """
+    bank = Bank(spark, data_dir, warehouse)
+    records, branches, raw = map(bank.raw, _CARD_INPUTS)
+    with materialized(reconciliation.with_outcomes(raw, records, branches)) as judged:
+        totals = tally(judged, "outcome")
+        reconciliation.check_balance(totals, raw)
+        held_back = rejection(F.nullif(F.col("outcome"), F.lit(reconciliation.ACCEPTED)))
+        bank.warehouse.replace(tables.ACCEPTED_TRANSACTION, judged.select("*", held_back))
+        bank.warehouse.replace(tables.RECONCILIATION, in_dollars(totals))
+    return bank.warehouse.with_quarantine(tables.ACCEPTED_TRANSACTION).drop(REJECTION)

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger import parameters, tables
-from cardledger.bank import Bank
+from cardledger.bank import Bank, Store
 from cardledger.plans import dashboard, estimates, leaders, requests, spending, validation
 
 
 def totals_for_type(
     spark: SparkSession,
     data_dir: str,
-    warehouse: str | None = None,
+    warehouse: Store = None,
     transaction_type: str = "Bills",
 ) -> DataFrame:
     """Report the number and total value of the transactions of one type."""
@@ -20,7 +20,7 @@ def totals_for_type(
 
 
 def totals_by_branch_state(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, state: str = "NY"
+    spark: SparkSession, data_dir: str, warehouse: Store = None, state: str = "NY"
 ) -> DataFrame:
     """Report the count and value of each type at one state's branches, with a grand total."""
     state = parameters.state(state)
@@ -29,21 +29,21 @@ def totals_by_branch_state(
 
 
 def state_type_rollup(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None
 ) -> DataFrame:
     """Report all branch states and types at once, with state subtotals and a grand total."""
     bank = Bank(spark, data_dir, warehouse)
     return spending.state_and_type_rollup(bank.transactions(), bank.branches())
 
 
-def zip_month_totals(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def zip_month_totals(spark: SparkSession, data_dir: str, warehouse: Store = None) -> DataFrame:
     """Summarise spending for every customer ZIP code and month."""
     bank = Bank(spark, data_dir, warehouse)
     return spending.by_zip_and_month(bank.transactions(), bank.current_customers())
 
 
 def cross_state_spending(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None
 ) -> DataFrame:
     """Show what the customers of each state spend at the branches of each state."""
     bank = Bank(spark, data_dir, warehouse)
@@ -51,7 +51,7 @@ def cross_state_spending(
 
 
 def customer_spend_profile(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None
 ) -> DataFrame:
     """Give every customer one row with their activity and their spending on each type."""
     bank = Bank(spark, data_dir, warehouse)
@@ -61,7 +61,7 @@ def customer_spend_profile(
 def branch_monthly_trend(
     spark: SparkSession,
     data_dir: str,
-    warehouse: str | None = None,
+    warehouse: Store = None,
     first_month: str = "2023-01",
     last_month: str = "2024-12",
 ) -> DataFrame:
@@ -73,20 +73,20 @@ def branch_monthly_trend(
     return spending.branch_trend(bank.transactions(), bank.branches(), first, last)
 
 
-def txn_type_ranking(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def txn_type_ranking(spark: SparkSession, data_dir: str, warehouse: Store = None) -> DataFrame:
     """Count and sum each transaction type, and mark the leaders by count and by value."""
     return leaders.type_ranking(Bank(spark, data_dir, warehouse).transactions())
 
 
 def customers_by_state(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None
 ) -> DataFrame:
     """Count the customers of each state, largest first."""
     return leaders.state_ranking(Bank(spark, data_dir, warehouse).current_customers())
 
 
 def top_customers(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, k: int = 10
+    spark: SparkSession, data_dir: str, warehouse: Store = None, k: int = 10
 ) -> DataFrame:
     """Find the k customers with the highest total transaction value."""
     k = parameters.row_count(k)
@@ -94,7 +94,7 @@ def top_customers(
 
 
 def top_customers_by_state(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, k: int = 10
+    spark: SparkSession, data_dir: str, warehouse: Store = None, k: int = 10
 ) -> DataFrame:
     """Name the k highest-spending customers of every state."""
     k = parameters.row_count(k)
@@ -105,7 +105,7 @@ def top_customers_by_state(
 def top_months(
     spark: SparkSession,
     data_dir: str,
-    warehouse: str | None = None,
+    warehouse: Store = None,
     k: int = 3,
     by_value: bool = False,
 ) -> DataFrame:
@@ -115,7 +115,7 @@ def top_months(
 
 
 def top_healthcare_branches(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None
 ) -> DataFrame:
     """Total each branch's healthcare value, in order of branch code, and mark the ten highest."""
     ranked = leaders.branch_ranking(Bank(spark, data_dir, warehouse).transactions(), "Healthcare")
@@ -123,35 +123,35 @@ def top_healthcare_branches(
 
 
 def top_type_per_branch(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None
 ) -> DataFrame:
     """Find the transaction type that brings each branch the most value."""
     return leaders.best_type_per_branch(Bank(spark, data_dir, warehouse).transactions())
 
 
 def approx_branch_customers(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None
 ) -> DataFrame:
     """Estimate how many different customers each branch serves, per month and over all time."""
     return estimates.branch_reach(Bank(spark, data_dir, warehouse).transactions())
 
 
 def approx_value_quantiles(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None
 ) -> DataFrame:
     """Estimate the typical and the high transaction values of each type."""
     return estimates.value_quantiles(Bank(spark, data_dir, warehouse).transactions())
 
 
 def approx_frequent_cards(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, share: float = 0.001
+    spark: SparkSession, data_dir: str, warehouse: Store = None, share: float = 0.001
 ) -> DataFrame:
     """Find the few cards that each carry more than a given share of all transactions."""
     return estimates.frequent_cards(Bank(spark, data_dir, warehouse).transactions(), share)
 
 
 def answer_report_requests(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None
 ) -> DataFrame:
     """Give every valid request in the queue its count and total, and quarantine the others."""
     bank = Bank(spark, data_dir, warehouse)
@@ -164,9 +164,13 @@ def answer_report_requests(
 
 
 def refresh_dashboard(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Store = None, source: str = "history"
 ) -> DataFrame:
-    """Compute the data of all seven charts and publish it in one step."""
+    """Compute the data of all seven charts and publish it in one step.
+
+    ``source`` says which loans are charted: those of the history, the endpoint, or both.
+    """
     bank = Bank(spark, data_dir, warehouse)
-    charts = dashboard.chart_data(bank.transactions(), bank.current_customers(), bank.loans())
-    return bank.warehouse.replace(tables.DASHBOARD, charts)
+    on_loans = dashboard.loan_charts(bank.loans(source))
+    on_cards = dashboard.card_charts(bank.transactions(), bank.current_customers())
+    return bank.warehouse.replace(tables.DASHBOARD, on_cards.unionByName(on_loans))

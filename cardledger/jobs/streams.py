@@ -88,9 +88,9 @@ def stream_customer_edits(
     """Apply clerks' edits, other than SSN changes, to the customer table as they arrive."""
     bank = Bank(spark, data_dir, warehouse)
     store = bank.warehouse
-    store.read_or_create(tables.CUSTOMER, bank.customers)
+    store.read_or_create(tables.CUSTOMER, lambda: with_edit_marks(bank.customers()))
     run(store, edits.customer_edits(store, bank.stream("customer_edits")), every)
-    return with_edit_marks(store.read(tables.CUSTOMER)).select(*CUSTOMER_COLUMNS, "last_edit_id")
+    return store.read(tables.CUSTOMER).select(*CUSTOMER_COLUMNS, "last_edit_id")
 
 
 def stream_loan_approval(

@@ -16,6 +16,14 @@ from cardledger.schemas import TRANSACTION_COLUMNS
 
 # The customer's columns that are printed on a statement.
 ADDRESS_COLUMNS = ("first_name", "last_name", "full_street_address", "cust_zip", "cust_phone")
+# Transactions that agree in all of these seem to be one purchase.
+PURCHASE_COLUMNS = (
+    "credit_card_no",
+    "timeid",
+    "branch_code",
+    "transaction_type",
+    "transaction_value",
+)
 
 
 def is_billable() -> Column:
@@ -78,12 +86,11 @@ def restatements(transactions: DataFrame) -> DataFrame:
 
 def double_charges(transactions: DataFrame) -> DataFrame:
     """Purchases with the same card, day, branch, type and value under more than one id."""
-    purchase = ["credit_card_no", "timeid", "branch_code", "transaction_type", "transaction_value"]
-    charges = transactions.where(F.col("transaction_value") > 0).dropna(subset=purchase)
+    charges = transactions.where(F.col("transaction_value") > 0).dropna(subset=PURCHASE_COLUMNS)
     repeated = (
-        charges.select(*purchase, "transaction_id")
+        charges.select(*PURCHASE_COLUMNS, "transaction_id")
         .distinct()
-        .groupBy(*purchase)
+        .groupBy(*PURCHASE_COLUMNS)
         .agg(
             F.count("transaction_id").alias("n_charges"),
             F.min("transaction_id").alias("first_transaction_id"),

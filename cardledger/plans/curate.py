@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.cleansing import (
+    capitalise,
     format_phone,
     replace_where,
     splice_phone,
@@ -37,9 +38,9 @@ def with_state_phone(records: DataFrame, raw_branches: DataFrame) -> DataFrame:
 def customer_rules() -> dict[str, Column]:
     """The customer fields that cleansing sets, over the columns of ``with_state_phone``."""
     return {
-        "first_name": F.initcap("first_name"),
+        "first_name": capitalise(F.col("first_name")),
         "middle_name": F.lower("middle_name"),
-        "last_name": F.initcap("last_name"),
+        "last_name": capitalise(F.col("last_name")),
         "full_street_address": street_address(F.col("apt_no"), F.col("street_name")),
         "cust_phone": format_phone(splice_phone(F.col("cust_phone"), F.col("branch_phone"))),
     }
@@ -47,8 +48,13 @@ def customer_rules() -> dict[str, Column]:
 
 def cleanse_customers(records: DataFrame, raw_branches: DataFrame) -> DataFrame:
     """One row per SSN, with cased names, one address field and a formatted ten-digit phone."""
-    current = with_state_phone(current_records(records), raw_branches)
-    return current.withColumns(customer_rules()).select(*CUSTOMER_COLUMNS)
+    return cleanse_records(current_records(records), raw_branches)
+
+
+def cleanse_records(records: DataFrame, raw_branches: DataFrame, *carried: str) -> DataFrame:
+    """Each record in cleansed form. ``carried`` names further input columns to keep."""
+    cleansed = with_state_phone(records, raw_branches).withColumns(customer_rules())
+    return cleansed.select(*CUSTOMER_COLUMNS, *carried)
 
 
 def cleanse_branches(raw_branches: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.functions.cleansing import unformat_phone
 from cardledger.functions.dates import parse_instant
 from cardledger.operators.dedupe import first_per_key, smallest_row
 from cardledger.operators.joins import lookup_join
-from cardledger.plans.curate import cleanse_transactions
-from cardledger.schemas import CUSTOMER_RECORD, MONTH_COLUMNS, TRANSACTION_RECORD
+from cardledger.plans.curate import cleanse_records, cleanse_transactions
+from cardledger.plans.edits import settle_ssns, with_edit_marks
+from cardledger.schemas import CUSTOMER_DETAILS, CUSTOMER_RECORD, MONTH_COLUMNS, TRANSACTION_RECORD
 
 
 def collapse_copies(raw: DataFrame) -> DataFrame:
@@ -47,6 +49,11 @@ def merge_transactions(stored: DataFrame, incoming: DataFrame, corrected: DataFr
     return kept.withColumn("origin", F.lit("kept")).unionByName(added, allowMissingColumns=True)
 
 
+def _newest_lines(feed: DataFrame) -> DataFrame:
+    newest_first = [parse_instant(F.col("last_updated")).desc_nulls_last(), F.desc("line_id")]
+    return first_per_key(feed, ["ssn"], newest_first)
+
+
 def merge_customer_records(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """The newest record of each SSN among the stored one and the feed's, with its ``origin``.
 
@@ -57,8 +64,7 @@ def merge_customer_records(stored: DataFrame, feed: DataFrame) -> DataFrame:
         instant = parse_instant(F.col("last_updated")).alias("instant")
         return ["ssn", F.struct(instant, *CUSTOMER_RECORD).alias(name)]
 
-    newest_first = [parse_instant(F.col("last_updated")).desc_nulls_last(), F.desc("line_id")]
-    offered = first_per_key(feed, ["ssn"], newest_first).select(*candidate("new"))
+    offered = _newest_lines(feed).select(*candidate("new"))
     both = stored.select(*candidate("old")).join(offered, "ssn", "full")
     is_newer = F.isnull("old.instant") | (F.col("new.instant") >= F.col("old.instant"))
     origin = (
@@ -69,3 +75,27 @@ def merge_customer_records(stored: DataFrame, feed: DataFrame) -> DataFrame:
     winner = F.when(origin == "kept", F.col("old")).otherwise(F.col("new"))
     chosen = both.select(winner.alias("winner"), origin.alias("origin"))
     return chosen.select(*(f"winner.{name}" for name in CUSTOMER_RECORD), "origin")
+
+
+def merge_into_customers(customers: DataFrame, feed: DataFrame, branches: DataFrame) -> DataFrame:
+    """Like ``merge_customer_records``, into the cleansed customers. Edited cells stay as they are.
+
+    ``branches`` are cleansed too. Whoever was edited to the SSN of a newly delivered customer gets
+    their original one back.
+    """
+    raw_phones = branches.withColumn("branch_phone", unformat_phone(F.col("branch_phone")))
+    customers = with_edit_marks(customers)
+    offered = with_edit_marks(cleanse_records(_newest_lines(feed), raw_phones))
+    both = customers.alias("old").join(offered.alias("new"), "original_ssn", "full")
+    was, now = (parse_instant(F.col(f"{side}.record_updated")) for side in ("old", "new"))
+    is_newer = F.isnotnull("new.ssn") & (was.isNull() | (now >= was))
+
+    def merged(name: str) -> Column:
+        is_taken = F.isnull("old.ssn")
+        if name in (*CUSTOMER_DETAILS, "record_updated"):
+            is_taken |= F.col("is_newer") & ~F.map_contains_key("old.cell_edit_ids", name)
+        return F.when(is_taken, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+
+    others = (name for name in customers.columns if name != "original_ssn")
+    rows = both.withColumn("is_newer", is_newer).select("original_ssn", *map(merged, others))
+    return settle_ssns(rows, rows)

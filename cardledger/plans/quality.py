@@ -41,12 +41,13 @@ def audit_stages(records: DataFrame, raw_branches: DataFrame, raw_credit: DataFr
     copies_of_pair = F.col("n_copies") * F.coalesce("n_branch_copies", F.lit(1))
     distinct_pairs = pairs.withColumn("n_copies", copies_of_pair).drop("n_branch_copies")
     credit = cleanse_transactions(raw_credit).select(*TRANSACTION_COLUMNS)
+    one = F.lit(1).cast("long")
     stages = {
         "raw_customer": distinct_records,
         "raw_branch": distinct_branches,
         "raw_credit": count_copies(raw_credit),
         "customer_branch_join": distinct_pairs,
-        "curated_customer": count_copies(cleanse_customers(records, raw_branches)),
+        "curated_customer": cleanse_customers(records, raw_branches).withColumn("n_copies", one),
         "curated_credit": count_copies(credit),
     }
     return reduce(DataFrame.unionByName, (_audit_row(*stage) for stage in stages.items()))

@@ -155,3 +155,13 @@ def totals_by(transactions: DataFrame, *keys: str) -> DataFrame:
 def rolled_up_to(tallies: DataFrame, key: str) -> DataFrame:
     """Like ``totals_by``, from a finer tally instead of from the transactions."""
     return in_dollars(retally(tallies.where(F.isnotnull(key)), key))
+
+
+def customer_totals(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each customer with the totals under their ``original_ssn``, and one row for all the rest."""
+    totals = tally(transactions, F.col("cust_ssn").alias("original_ssn"))
+    known = customers.join(totals, "original_ssn", "left")
+    on_file = customers.select("original_ssn", F.lit(True).alias("is_known"))
+    strangers = retally(totals.join(on_file, "original_ssn", "left").where(F.isnull("is_known")))
+    everyone = known.unionByName(strangers, allowMissingColumns=True)
+    return in_dollars(everyone.fillna(0, "n_transactions"))

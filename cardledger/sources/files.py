@@ -32,6 +32,10 @@ class Folder:
             return []
         return sorted(item.getPath().getName() for item in self._fs.listStatus(self._at(relative)))
 
+    def size(self, relative: str) -> int:
+        """The bytes of all files in a folder."""
+        return self._fs.getContentSummary(self._at(relative)).getLength()
+
     def read_text(self, relative: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._at(relative))

@@ -1,27 +1,40 @@
 """Tables in a relational database, written and read in parallel over JDBC."""
 
 import contextlib
+import math
 import re
 import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 _WRITE_ATTEMPTS = 3
-# With a salt column, the rows of one value of the split column go to this many connections.
-_SALTS = 4
+# A table is cut into at most this many ranges per connection before large ones are salted.
+_RANGES_PER_CONNECTION = 4
 
 
 @dataclass(frozen=True)
 class Database:
-    """How to reach a database. ``options`` are further options of Spark's JDBC source."""
+    """How to reach a database. ``options`` are further options of Spark's JDBC source.
+
+    ``tables`` gives the database's names for those warehouse tables that it calls otherwise.
+    """
 
     url: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     max_connections: int = 8
     options: Mapping[str, str] = field(default_factory=dict)
+    tables: Mapping[str, str] = field(default_factory=dict)
+
+    def name_of(self, table: str) -> str:
+        """The database's name for a table. It ends up in SQL text, so it must be a plain one."""
+        name = self.tables.get(table, table)
+        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+            raise ValueError(f"{name!r} is not a plain table name; choose the schema in the URL")
+        return name
 
     def properties(self) -> dict[str, str]:
         """The connection properties for Spark's reader and writer."""
@@ -30,13 +43,6 @@ class Database:
         return defaults | {name: value for name, value in given.items() if value is not None}
 
 
-def _plain_name(table: str) -> str:
-    """Table names end up in SQL text, so nothing but a plain identifier is let through."""
-    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", table):
-        raise ValueError(f"{table!r} is not a plain table name; choose the schema in the URL")
-    return table
-
-
 def _dialect(spark: SparkSession, database: Database):
     return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
 
@@ -57,10 +63,11 @@ class _Transaction:
     def has(self, table: str) -> bool:
         return self._jdbc.JdbcUtils.tableExists(self.connection, self._options(table))
 
-    def count(self, table: str) -> int:
-        result = self.connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
-        result.next()
-        return result.getLong(1)
+    def numbers(self, query: str) -> list[int]:
+        """The one row of a query for integers. Null reads as 0."""
+        with contextlib.closing(self.connection.createStatement().executeQuery(query)) as result:
+            result.next()
+            return [result.getLong(n + 1) for n in range(result.getMetaData().getColumnCount())]
 
     def renaming(self, old: str, new: str) -> str:
         if self._url.startswith(("jdbc:derby:", "jdbc:db2:")):
@@ -95,62 +102,122 @@ def _fill(rows: DataFrame, database: Database, table: str) -> None:
     for _ in range(_WRITE_ATTEMPTS):
         spread.write.jdbc(database.url, table, "overwrite", database.properties())
         with _transaction(rows.sparkSession, database) as transaction:
-            if transaction.count(table) == expected:
+            if transaction.numbers(f"SELECT COUNT(*) FROM {table}") == [expected]:
                 return
     raise RuntimeError(f"table {table} did not match its source after {_WRITE_ATTEMPTS} attempts")
 
 
+@contextlib.contextmanager
+def _staged(rows: DataFrame, database: Database, staging: str) -> Iterator[_Transaction]:
+    """A transaction that finds the rows in a new table. Unless renamed, that is dropped again."""
+    try:
+        _fill(rows, database, staging)
+        with _transaction(rows.sparkSession, database) as transaction:
+            yield transaction
+    finally:
+        with _transaction(rows.sparkSession, database) as transaction:
+            if transaction.has(staging):
+                transaction.commit(f"DROP TABLE {staging}")
+
+
 def overwrite_table(rows: DataFrame, database: Database, table: str) -> None:
     """Create or replace a table, using at most ``max_connections`` at a time.
 
     The rows go to a staging table that takes the name only when it is complete. The old table thus
     stays whole if the write fails, and ``rows`` may be read from it.
     """
-    suffix = uuid.uuid4().hex[:8]
-    staging, retired = f"{_plain_name(table)}_new_{suffix}", f"{table}_old_{suffix}"
-    try:
-        _fill(rows, database, staging)
-    except Exception:
-        with _transaction(rows.sparkSession, database) as transaction:
-            if transaction.has(staging):
-                transaction.commit(f"DROP TABLE {staging}")
-        raise
-    with _transaction(rows.sparkSession, database) as transaction:
+    table, suffix = database.name_of(table), uuid.uuid4().hex[:8]
+    staging, retired = f"{table}_new_{suffix}", f"{table}_old_{suffix}"
+    with _staged(rows, database, staging) as transaction:
         swap = [transaction.renaming(staging, table)]
         if transaction.has(table):
             swap = [transaction.renaming(table, retired), *swap, f"DROP TABLE {retired}"]
         transaction.commit(*swap)
 
 
-def scan_table(
-    spark: SparkSession,
-    database: Database,
-    table: str,
-    split_by: str,
-    salt_by: str | None = None,
-    bounds: tuple[int, int] | None = None,
-) -> DataFrame:
-    """Read a table over ``max_connections`` connections, with the database's own schema.
+def apply_changes(changes: DataFrame, database: Database, table: str, key: str) -> None:
+    """Change rows of a table in place, as ``change_kind`` says: inserted, updated or deleted.
 
-    The integer column ``split_by`` divides the rows: by remainder, which needs no knowledge of its
-    values, or into equal ranges between ``bounds``, which lets an index serve. Every row is read
-    once, null or not. Naming a second integer column in ``salt_by`` also divides the rows of a hot
-    value. Filters and projections on the result are sent to the database.
+    The changes are written to a staging table over ``max_connections``. The database then applies
+    them in one transaction, so a stop or a retried task leaves nothing half done or done twice.
     """
-    n, properties = database.max_connections, database.properties()
-    if bounds:
-        return spark.read.jdbc(
-            database.url, _plain_name(table), split_by, *bounds, n, properties=properties
+    table = database.name_of(table)
+    staging = f"{table}_changes_{uuid.uuid4().hex[:8]}"
+    quoted = _dialect(changes.sparkSession, database).quoteIdentifier
+    columns, key = [quoted(name) for name in changes.columns if name != "change_kind"], quoted(key)
+
+    def rows(kind: str, selected: str) -> str:
+        return f"SELECT {selected} FROM {staging} WHERE {quoted('change_kind')} LIKE '{kind}'"
+
+    assignments = ", ".join(
+        f"{name} = (SELECT {name} FROM {staging} WHERE {staging}.{key} = {table}.{key})"
+        for name in columns
+        if name != key
+    )
+    with _staged(changes, database, staging) as transaction:
+        transaction.commit(f"CREATE UNIQUE INDEX {staging}_key ON {staging} ({key})")
+        transaction.commit(
+            f"DELETE FROM {table} WHERE {key} IN ({rows('deleted', key)})",
+            f"UPDATE {table} SET {assignments} WHERE {key} IN ({rows('updated', key)})",
+            f"INSERT INTO {table} ({', '.join(columns)}) {rows('inserted', ', '.join(columns))}",
         )
 
-    def remainder(column: str, divisor: int) -> str:
-        quoted = _dialect(spark, database).quoteIdentifier(column)
-        return f"ABS(MOD(COALESCE({quoted}, 0), {divisor}))"
 
-    share = remainder(split_by, n)
-    if salt_by:
-        share = f"MOD({share} + {remainder(salt_by, _SALTS)}, {n})"
-    predicates = [f"{share} = {index}" for index in range(n)]
-    return spark.read.jdbc(
-        database.url, _plain_name(table), predicates=predicates, properties=properties
-    )
+class _Range(NamedTuple):
+    n_rows: int
+    low: int
+    high: int
+
+
+def _even_ranges(transaction: _Transaction, table: str, column: str, n: int) -> list[_Range]:
+    """Ascending ranges of a column's values, halved until each has at most an n-th of the rows."""
+
+    def measured(condition: str) -> _Range:
+        summary = f"COUNT(*), MIN({column}), MAX({column})"
+        return _Range(*transaction.numbers(f"SELECT {summary} FROM {table} WHERE {column} {condition}"))
+
+    ranges = [measured("IS NOT NULL")]
+    share = math.ceil(ranges[0].n_rows / n)
+    for _ in range(_RANGES_PER_CONNECTION * n - 1):
+        largest = max((r for r in ranges if r.low < r.high and r.n_rows > share), default=None)
+        if largest is None:
+            break
+        middle = (largest.low + largest.high) // 2
+        ranges.remove(largest)
+        ranges.append(measured(f"BETWEEN {largest.low} AND {middle}"))
+        ranges.append(measured(f"BETWEEN {middle + 1} AND {largest.high}"))
+    return sorted(ranges, key=lambda found: found.low)
+
+
+def scan_table(
+    spark: SparkSession, database: Database, table: str, split_by: str, salt_by: str | None = None
+) -> DataFrame:
+    """Read a table over ``max_connections`` connections, with the database's own schema.
+
+    Ranges of the integer column ``split_by`` divide the rows, so that an index on it can serve
+    each connection. Every row is read once, null or not. Naming a second integer column in
+    ``salt_by`` also divides the rows of a hot value. Filters and projections on the result are sent
+    to the database.
+    """
+    table, n = database.name_of(table), database.max_connections
+    quoted = _dialect(spark, database).quoteIdentifier
+    column = quoted(split_by)
+    with _transaction(spark, database) as transaction:
+        ranges = _even_ranges(transaction, table, column, n)
+    n_rows = sum(found.n_rows for found in ranges)
+
+    # The ranges leave no gaps and have open ends, so that they also hold rows that come later.
+    predicates = [f"{column} IS NULL"]
+    for index, found in enumerate(ranges):
+        within = f"{column} >= {found.low}" if index else f"{column} IS NOT NULL"
+        if index + 1 < len(ranges):
+            within += f" AND {column} < {ranges[index + 1].low}"
+        salts = round(found.n_rows * n / n_rows) if salt_by and n_rows else 1
+        if salts > 1:
+            salt = f"ABS(MOD(COALESCE({quoted(salt_by)}, 0), {salts}))"
+            predicates += [f"{within} AND {salt} = {number}" for number in range(salts)]
+        else:
+            predicates.append(within)
+    properties = database.properties()
+    scan = spark.read.jdbc(database.url, table, predicates=predicates, properties=properties)
+    return scan.coalesce(n)

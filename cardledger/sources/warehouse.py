@@ -27,8 +27,13 @@ from cardledger.operators.lineage import new_folder
 from cardledger.schemas import REJECTION
 from cardledger.sources.files import Folder
 
-# How many upserts may pile up on a table before they are folded into it.
+# How many upserts may pile up on a table before they are merged.
 MAX_PENDING_UPSERTS = 16
+# They are folded into the table when they have reached this share of its size.
+_COMPACTION_SHARE = 0.1
+# Up to so many wanted values become a filter on a scan. Any number is still found, by a join.
+_MAX_PARTITIONS = 5000
+_MAX_PUSHED_KEYS = 200
 
 
 class MissingTable(LookupError):
@@ -104,18 +109,27 @@ class Warehouse:
         rows = self._scan(table, version, version.rows).select(*columns)
         if not version.upserts:
             return rows
-        upserts = self._scan(table, version, version.upserts)
-        latest = first_per_key(upserts, version.key, [F.desc("write")]).select(*columns)
+        latest = self._latest_upserts(table, version)
         replaced_keys = latest.select(F.struct(*version.key).alias("_key"))
         kept = rows.join(replaced_keys, F.struct(*version.key) == F.col("_key"), "left_anti")
         return kept.unionByName(latest)
 
     def find(self, table: str, keys: DataFrame) -> DataFrame:
-        """The rows of an upserted table for some keys. Few keys are found without a shuffle."""
-        version = self._existing(table)
+        """The rows of a table for some values of its key, which are the columns of ``keys``.
+
+        Only partitions that the keys fall into are read. Few keys are found without a shuffle, and
+        very few let Parquet skip the pages that hold none of them.
+        """
+        version, key = self._existing(table), keys.columns
         written = self._scan(table, version, version.rows + version.upserts)
-        matches = lookup_join(written, keys.select(*version.key), version.key, "left_semi")
-        return first_per_key(matches, version.key, [F.desc("write")]).select(*version.fields)
+        for name in {key[0], *version.layout.partition_by} & set(key):
+            limit = _MAX_PARTITIONS if name in version.layout.partition_by else _MAX_PUSHED_KEYS
+            values = [value for (value,) in keys.select(name).distinct().take(limit + 1)]
+            if len(values) <= limit:
+                written = written.where(F.col(name).isin(values))
+        matches = lookup_join(written, keys.distinct(), key, "left_semi")
+        latest = first_per_key(matches, key, [F.desc("write")]) if version.upserts else matches
+        return latest.select(*version.fields).drop(REJECTION)
 
     def quarantine(self, table: str) -> DataFrame:
         """The rows that were kept out of the table, each with its ``rejection``."""
@@ -193,21 +207,38 @@ class Warehouse:
             version.layout = layout
         self._publish(table, rows, version, version.rows, batch)
 
-    def upsert(self, table: str, rows: DataFrame, batch: Batch, key: Sequence[str]) -> None:
+    def upsert(
+        self,
+        table: str,
+        rows: DataFrame,
+        batch: Batch,
+        key: Sequence[str],
+        layout: Layout = UNPARTITIONED,
+    ) -> None:
         """Insert or replace one row per ``key``, unless the table has taken that batch already.
 
-        Only the given rows are written, and ``read`` lays them over the older ones, so the cost of
-        a batch follows its own size and not the table's.
+        Only the given rows are written, and ``read`` lays them over the older ones. Piled-up
+        upserts are merged with each other; the table is rewritten only once they rival its size.
         """
         if self.has_taken(table, batch):
             return
         version = self._current(table)
         version.key = list(key)
-        folders = version.upserts if version.rows else version.rows
-        self._publish(table, rows, version, folders, batch)
-        # Only now, because ``rows`` may have been reading the files that compacting removes.
-        if len(version.upserts) >= MAX_PENDING_UPSERTS:
+        if not version.number:
+            version.layout = layout
+        self._publish(table, rows, version, version.upserts if version.rows else version.rows, batch)
+        # Only now, because ``rows`` may have been reading the files that merging removes.
+        if len(version.upserts) < MAX_PENDING_UPSERTS:
+            return
+        settled, pending = (
+            sum(self.folder.size(f"{table}/{folder}") for folder in folders)
+            for folders in (version.rows, version.upserts)
+        )
+        if pending >= settled * _COMPACTION_SHARE:
             self.compact(table)
+        else:
+            merged, version.upserts = self._latest_upserts(table, version), []
+            self._publish(table, merged, version, version.upserts)
 
     def compact(self, table: str) -> None:
         """Rewrite the table's many small writes as one."""
@@ -236,6 +267,11 @@ class Warehouse:
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path(table))
         return reader.parquet(*(self.folder.path(f"{table}/{folder}") for folder in folders))
 
+    def _latest_upserts(self, table: str, version: _Version) -> DataFrame:
+        upserts = self._scan(table, version, version.upserts)
+        latest = first_per_key(upserts, version.key, [F.desc("write")])
+        return latest.select(*version.fields).drop(REJECTION)
+
     def _leaves(self, table: str, version: _Version, folder: str) -> list[str]:
         """The innermost partition folders at or below ``folder``."""
         if f"/{version.layout.partition_by[-1]}=" in folder:

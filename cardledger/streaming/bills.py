@@ -10,16 +10,23 @@ from pyspark.sql import functions as F
 
 from cardledger import tables
 from cardledger.functions.dates import transaction_date
-from cardledger.functions.money import to_dollars, value_cents
+from cardledger.functions.money import value_cents
 from cardledger.operators.dedupe import first_per_key, smallest_first
 from cardledger.operators.lineage import materialized
+from cardledger.operators.tallies import in_dollars, retally
 from cardledger.plans.billing import bill_month, is_billable
 from cardledger.schemas import TRANSACTION_RECORD, ddl
 from cardledger.sources.warehouse import Batch, Warehouse
 from cardledger.streaming.runner import Flow
 
-_ID = ["transaction_id"]
+_ID = ["transaction_id", "id_range"]
 _BILL = ["credit_card_no", "bill_month"]
+# A bill has one row for all ordinary amounts, and one for each ``unit`` of absurdly large ones.
+_BILL_PART = [*_BILL, "unit"]
+
+# Ids are handed out in order, so a batch touches few ranges. Ranges share folders in rotation.
+_ID_RANGE_BITS = 24
+_ID_FOLDERS = 4096
 
 
 def _latest_first() -> list[Column]:
@@ -44,28 +51,47 @@ def _replacements(offered: DataFrame, rivals: DataFrame) -> DataFrame:
 def _store_standing(warehouse: Warehouse, arrived: DataFrame, batch: Batch) -> DataFrame:
     """Store the deliveries of a batch that now stand, and read just those back."""
     table, mark = tables.STANDING_TRANSACTION, F.lit(batch.label())
-    offered = first_per_key(arrived, _ID, _latest_first()).withColumn("batch", mark)
+    id_range = F.pmod(F.shiftright("transaction_id", _ID_RANGE_BITS), F.lit(_ID_FOLDERS))
+    offered = first_per_key(arrived, _ID[:1], _latest_first())
+    offered = offered.withColumns({"id_range": id_range, "batch": mark})
     if warehouse.has(table):
         # Once saved, the batch has a known size, and a small one is matched without a shuffle.
         with materialized(offered) as saved:
-            warehouse.upsert(table, _replacements(saved, warehouse.find(table, saved)), batch, _ID)
+            rivals = warehouse.find(table, saved.select(*_ID))
+            warehouse.upsert(table, _replacements(saved, rivals), batch, _ID)
     else:
         nothing = F.lit(None).cast(f"struct<{ddl(TRANSACTION_RECORD)}>")
-        warehouse.upsert(table, offered.withColumn("replaced", nothing), batch, _ID)
+        first = offered.withColumn("replaced", nothing)
+        warehouse.upsert(table, first, batch, _ID, tables.STANDING_LAYOUT)
     return warehouse.last_written(table).where(F.col("batch") == mark)
 
 
 def _summed(postings: DataFrame) -> DataFrame:
-    amounts = ("n_transactions", "n_values", "cents")
-    return postings.groupBy(*_BILL).agg(*(F.sum(name).alias(name) for name in amounts))
+    amounts = ("n_transactions", "n_values", "units")
+    return postings.groupBy(*_BILL_PART).agg(*(F.sum(name).alias(name) for name in amounts))
+
+
+def _in_units(cents: Column) -> tuple[Column, Column]:
+    """A unit, and the cents as a decimal number of it, which can be taken off again exactly.
+
+    The unit is one cent for all but absurd amounts. Infinity and NaN are their own units.
+    """
+    size = F.abs(cents)
+    is_finite = size < float("inf")
+    unit = (
+        F.when(~is_finite, cents)
+        .when(size >= 2.0**62, F.pow(2, F.floor(F.log2(size)) - 60))
+        .otherwise(1.0)
+    )
+    whole = F.when(is_finite, cents / unit).otherwise(1).try_cast("bigint")
+    exact = F.when(size < 2.0**53, cents.try_cast("decimal(26, 4)")).otherwise(whole)
+    return unit, exact.cast("decimal(26, 4)")
 
 
 def _differences(changes: DataFrame) -> DataFrame:
     """What each bill gains from the new deliveries, less what it loses with the replaced ones."""
     both = F.posexplode(F.array(F.col("replaced"), F.struct(*TRANSACTION_RECORD)))
-    sign = F.col("is_added") * 2 - 1
-    # As a decimal, even a huge amount can be taken off again without leaving a remainder.
-    cents = (sign * value_cents()).try_cast("decimal(36, 4)")
+    sign, (unit, units) = F.col("is_added") * 2 - 1, _in_units(value_cents())
     return _summed(
         changes.select(both.alias("is_added", "row"))
         .select("is_added", "row.*")
@@ -74,30 +100,32 @@ def _differences(changes: DataFrame) -> DataFrame:
         .select(
             "credit_card_no",
             bill_month(),
+            unit.alias("unit"),
             sign.alias("n_transactions"),
-            F.when(cents.isNotNull(), sign).otherwise(0).alias("n_values"),
-            cents.alias("cents"),
+            F.when(F.isnotnull("transaction_value"), sign).alias("n_values"),
+            F.when(F.isnotnull("transaction_value"), sign * units).alias("units"),
         )
     )
 
 
 def running_bills(warehouse: Warehouse, raw: DataFrame) -> list[Flow]:
     """Keep every card's monthly bills in step with the latest delivery of each transaction."""
+    table = tables.RUNNING_BILL
 
     def store(arrived: DataFrame, batch: Batch) -> None:
-        bills = _differences(_store_standing(warehouse, arrived, batch))
-        if warehouse.has(tables.RUNNING_BILL):
-            bills = _summed(bills.unionByName(warehouse.find(tables.RUNNING_BILL, bills)))
-        warehouse.upsert(tables.RUNNING_BILL, bills, batch, _BILL)
+        differences = _differences(_store_standing(warehouse, arrived, batch))
+        if not warehouse.has(table):
+            warehouse.upsert(table, differences, batch, _BILL_PART, tables.RUNNING_BILL_LAYOUT)
+            return
+        with materialized(differences) as saved:
+            bills = _summed(saved.unionByName(warehouse.find(table, saved.select(*_BILL_PART))))
+            warehouse.upsert(table, bills, batch, _BILL_PART)
 
-    return [Flow(tables.RUNNING_BILL, raw, store)]
+    return [Flow(table, raw, store)]
 
 
 def current_bills(warehouse: Warehouse) -> DataFrame:
     """The stored bills that have at least one transaction."""
-    total = F.when(F.col("n_values") > 0, to_dollars(F.col("cents").cast("double")))
-    return (
-        warehouse.read(tables.RUNNING_BILL)
-        .where(F.col("n_transactions") > 0)
-        .select(*_BILL, "n_transactions", total.alias("total_monthly_bill"))
-    )
+    cents = F.when(F.col("n_values") > 0, F.col("units").cast("double") * F.col("unit"))
+    parts = warehouse.read(tables.RUNNING_BILL).where(F.col("n_transactions") > 0)
+    return in_dollars(retally(parts.withColumn("cents", cents), *_BILL), "total_monthly_bill")

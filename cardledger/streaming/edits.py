@@ -4,25 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger import tables
+from cardledger.operators.lineage import materialized
 from cardledger.operators.rejections import rejection
-from cardledger.plans.edits import apply_newer_edits, screen_edits
+from cardledger.plans.edits import screen_edits, set_cells, with_edit_marks
 from cardledger.schemas import CUSTOMER_DETAILS
 from cardledger.sources.warehouse import Batch, Warehouse
 from cardledger.streaming.runner import Flow
 
 
+def editable_customers(warehouse: Warehouse) -> DataFrame:
+    """The stored customers. Before single rows can be replaced, the table gets its edit marks."""
+    customers = warehouse.read(tables.CUSTOMER)
+    marked = with_edit_marks(customers)
+    return customers if marked is customers else warehouse.rewrite(tables.CUSTOMER, marked)
+
+
 def customer_edits(warehouse: Warehouse, edits: DataFrame) -> list[Flow]:
     """Log a stream of edits, quarantining the refused ones, and apply the rest to the customers.
 
-    The table records which edit set each cell, so the stream itself keeps no state.
+    A batch looks up the customers it names once, and writes only those. The table records which
+    edit set each cell, so the stream itself keeps no state.
     """
+    editable_customers(warehouse)
 
-    def store(arrived: DataFrame, batch: Batch) -> None:
-        customers = warehouse.read(tables.CUSTOMER)
-        screened = screen_edits(arrived, customers, CUSTOMER_DETAILS)
-        log = screened.select(*arrived.columns, rejection(F.col("fault")))
-        warehouse.append(tables.STREAMED_CUSTOMER_EDIT, log, batch)
-        faultless = warehouse.last_written(tables.STREAMED_CUSTOMER_EDIT)
-        warehouse.upsert(tables.CUSTOMER, apply_newer_edits(customers, faultless), batch, ["ssn"])
+    def store(rows: DataFrame, batch: Batch) -> None:
+        with materialized(rows) as arrived:
+            named = arrived.select(F.col("ssn").alias("original_ssn"))
+            with materialized(warehouse.find(tables.CUSTOMER, named)) as customers:
+                screened = screen_edits(arrived, customers, CUSTOMER_DETAILS)
+                log = screened.select(*arrived.columns, rejection(F.col("fault")))
+                warehouse.append(tables.STREAMED_CUSTOMER_EDIT, log, batch)
+                edited = set_cells(customers, arrived, CUSTOMER_DETAILS, "inner")
+                warehouse.upsert(tables.CUSTOMER, edited, batch, named.columns)
 
     return [Flow("customer_edits", edits, store)]

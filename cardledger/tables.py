@@ -7,6 +7,9 @@ from cardledger.sources.warehouse import Layout
 # lets totals per customer or card shrink well before their shuffle.
 CREDIT_CARD_LAYOUT = Layout(partition_by=MONTH_COLUMNS, sort_by=("cust_ssn",))
 STATEMENT_LAYOUT = Layout(partition_by=("bill_month",), sort_by=("cust_ssn",))
+# A batch of a stream reads only the folders that its keys fall into.
+STANDING_LAYOUT = Layout(partition_by=("id_range",), sort_by=("transaction_id",))
+RUNNING_BILL_LAYOUT = Layout(partition_by=("bill_month",), sort_by=("credit_card_no",))
 
 # Loaded and cleansed.
 CUSTOMER = "customer"
@@ -25,6 +28,8 @@ LOAN_RESPONSE = "loan_response"
 VALID_CUSTOMER = "valid_customer"
 VALID_BRANCH = "valid_branch"
 VALID_TRANSACTION = "valid_transaction"
+ACCEPTED_TRANSACTION = "accepted_transaction"
+RECONCILIATION = "reconciliation"
 VALID_REQUEST = "valid_request"
 CUSTOMER_EDIT = "customer_edit"
 MERGED_CREDIT_FEED = "merged_credit_feed"

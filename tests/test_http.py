@@ -49,8 +49,10 @@ def test_urls_from_one_small_file_are_fetched_by_many_tasks(spark):
 def test_the_loan_table_is_loaded_from_a_list_of_urls(spark, store, location, tmp_path):
     url_list = tmp_path / "urls.txt"
     url_list.write_text("200\n\n500\nslow\n")
-    statuses = load_loans_from_endpoint(spark, str(url_list), location, 7.0, endpoint())
-    assert sorted(tuples(statuses)) == [
+    for _ in range(2):
+        loaded = load_loans_from_endpoint(spark, str(url_list), location, 7.0, endpoint())
+        assert tuples(loaded, "url", "record_no", "income") == [("200", 1, 7)]
+    assert sorted(tuples(store.read(tables.LOAN_RESPONSE).drop("body"))) == [
         ("200", 200, True),
         ("500", 500, False),
         ("slow", None, False),

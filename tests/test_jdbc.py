@@ -1,17 +1,25 @@
 """Against Derby inside the Spark process; no server is started. The password is made up."""
 
+import dataclasses
 import datetime as dt
 import uuid
+from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
-from cardledger.bank import Bank
-from cardledger.jobs.database import export_customer_records, export_warehouse, scan_transactions
+from cardledger.bank import Bank, read_exported
+from cardledger.jobs import billing, listings, maintenance, reports
+from cardledger.jobs.database import (
+    export_customer_records,
+    export_warehouse,
+    scan_transactions,
+    sync_customers,
+)
 from cardledger.schemas import TRANSACTION_COLUMNS
 from cardledger.sources.jdbc import Database, overwrite_table, scan_table
-from tests.support import bag, final_plan, tuples
+from tests.support import SSN, bag, customer, edit, final_plan, tuples, write_bank
 
 
 @pytest.fixture
@@ -57,9 +65,8 @@ def test_rows_inserted_twice_by_a_retried_task_are_not_published(spark, database
 
 def test_however_a_scan_is_divided_every_row_comes_once(spark, odd_bank, database):
     transactions = Bank(spark, odd_bank).transactions().select(*TRANSACTION_COLUMNS)
-    counts = dict(tuples(export_warehouse(spark, odd_bank, database)))
-    assert counts["credit_card"] == transactions.count() and counts["branch"] == 14
-    for division in ({}, {"salt_by": "cust_ssn"}, {"bounds": (2, 9)}):
+    overwrite_table(transactions, database, "credit_card")
+    for division in ({}, {"salt_by": "cust_ssn"}):
         scan = scan_table(spark, database, "credit_card", "branch_code", **division)
         assert bag(scan) == bag(transactions)
         assert len(bag(scan, F.spark_partition_id())) == database.max_connections
@@ -74,3 +81,53 @@ def test_table_names_cannot_carry_sql_and_passwords_are_not_shown(spark, databas
     with pytest.raises(ValueError):
         overwrite_table(spark.range(1), database, "t; DROP TABLE u")
     assert database.password not in repr(database)
+
+
+def test_ranges_follow_the_values_and_only_a_hot_one_is_salted(spark, database):
+    code = F.when(F.col("id") == 0, 10**15).when(F.col("id") % 3 > 0, 500).otherwise(F.col("id"))
+    rows = spark.range(900).select("id", code.alias("code"))
+    overwrite_table(rows, database, "t")
+    with mock.patch.object(DataFrameReader, "jdbc", autospec=True, side_effect=DataFrameReader.jdbc) as read:
+        scans = [scan_table(spark, database, "t", column, "id") for column in ("id", "code")]
+    even, hot = ([p for p in call.kwargs["predicates"] if "MOD" in p] for call in read.call_args_list)
+    assert not even and len(hot) == 2 and all('"code" >= ' in predicate for predicate in hot)
+    assert bag(scans[0]) == bag(scans[1]) == bag(rows)
+
+
+def test_all_four_tables_come_back_and_give_the_same_reports(spark, odd_bank, database):
+    database = dataclasses.replace(database, tables={"customer": "people"})
+    export_warehouse(spark, odd_bank, database)
+    assert sorted(table_names(spark, database)) == ["BRANCH", "CREDIT_CARD", "LOAN_APPLICATION", "PEOPLE"]
+    bank = Bank(spark, odd_bank)
+    sources = {
+        "customer": bank.customers(),
+        "branch": bank.branches(),
+        "credit_card": bank.transactions().select(*TRANSACTION_COLUMNS),
+        "loan_application": bank.endpoint_loans(),
+    }
+    for table, rows in sources.items():
+        assert bag(read_exported(spark, database, table)) == bag(rows)
+    for job in (reports.totals_by_branch_state, listings.txns_by_zip_month, billing.monthly_bill_lines):
+        assert bag(job(spark, "/no/raw/inputs", database)) == bag(job(spark, odd_bank))
+    assert "EqualTo(transaction_type" not in final_plan(reports.totals_for_type(spark, "", database))
+
+
+def test_a_sync_changes_only_what_differs_and_shows_in_the_next_report(
+    spark, tmp_path, location, database
+):
+    a, b, c, d = range(SSN, SSN + 4)
+    changes = [edit(1, a, "CUST_STATE", "NY "), edit(2, a, "CUST_CITY", ""), edit(3, b, "SSN", str(d))]
+    people = [customer(ssn, cust_state="NY") for ssn in (a, b, c)]
+    bank = write_bank(tmp_path, card_customers=people, customer_edits=changes)
+    overwrite_table(Bank(spark, bank).customers(), database, "customer")
+    maintenance.update_customers(spark, bank, location)
+    shown = ("ssn", "change_kind", "changed_columns", "cust_state")
+    assert sorted(tuples(sync_customers(spark, location, database), *shown)) == [
+        (a, "updated", "cust_city,cust_state", "NY "),
+        (b, "deleted", "", None),
+        (c, "unchanged", "", "NY"),
+        (d, "inserted", "", "NY"),
+    ]
+    assert bag(sync_customers(spark, location, database), "change_kind") == {("unchanged",): 3}
+    assert tuples(reports.customers_by_state(spark, bank, database)) == [("NY", 2, 1), ("NY ", 1, 2)]
+    assert table_names(spark, database) == ["CUSTOMER"]

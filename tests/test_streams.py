@@ -1,6 +1,7 @@
 """Streams end in the same tables whatever the batches, the order of arrival and the restarts."""
 
 import datetime as dt
+import itertools
 import os
 import random
 from collections import Counter
@@ -206,3 +207,53 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path, job, streamed
     for table in ("bank_branches", "card_customers"):
         add_file(tmp_path, table, [])
     assert job(spark, str(tmp_path)).isEmpty()
+
+
+def test_absurd_values_stay_on_a_bill_and_can_leave_it_again(spark, tmp_path, location):
+    def deliver(hour, **values):
+        arrival = dt.datetime(2024, 6, 1, hour)
+        rows = [purchase(ord(key), value=value, received_at=arrival) for key, value in values.items()]
+        add_file(tmp_path, "card_transactions", rows)
+        return streams.stream_monthly_bills(spark, str(tmp_path), location).first()[-1]
+
+    assert deliver(1, a=1e31, b=5.0) == pytest.approx(1e31, rel=1e-15)
+    assert deliver(2, c=float("inf"), d=-1e200) == float("inf")
+    assert deliver(3, a=0.25, c=None, d=0.0) == 5.25
+
+
+def moved_by(spark, action):
+    """How many rows the stages of an action read from files, shuffled and wrote."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        found = newest_first.iterator()
+        while found.hasNext():
+            yield found.next()
+
+    last = next(stages()).stageId()
+    action()
+    new = itertools.takewhile(lambda stage: stage.stageId() > last, stages())
+    counts = [(s.inputRecords(), s.shuffleWriteRecords(), s.outputRecords()) for s in new]
+    return [sum(column) for column in zip(*counts)]
+
+
+def test_a_one_row_batch_of_bills_touches_only_its_partitions(spark, tmp_path, location, monkeypatch):
+    monkeypatch.setattr("cardledger.sources.warehouse.MAX_PENDING_UPSERTS", 1)
+    earlier = [purchase(number, credit_card_no=str(number)) for number in range(30_000)]
+    bank = write_bank(tmp_path, card_transactions=earlier)
+    streams.stream_monthly_bills(spark, bank, location)
+    add_file(bank, "card_transactions", [purchase(1 << 30, "2024-04-01")])
+    assert max(moved_by(spark, lambda: streams.stream_monthly_bills(spark, bank, location))) < 100
+
+
+def test_a_one_row_batch_of_edits_shuffles_and_writes_no_table(spark, tmp_path, location, monkeypatch):
+    monkeypatch.setattr("cardledger.sources.warehouse.MAX_PENDING_UPSERTS", 1)
+    bank = write_bank(tmp_path, card_customers=[customer(SSN + n) for n in range(30_000)])
+    streams.stream_customer_edits(spark, bank, location)
+    add_file(bank, "customer_edits", [edit(1, SSN, "CUST_CITY", "Brill")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        _, *moved = moved_by(spark, lambda: streams.stream_customer_edits(spark, bank, location))
+    assert max(moved) < 100

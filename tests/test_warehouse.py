@@ -116,5 +116,6 @@ def test_upserts_replace_by_key_before_and_after_they_are_folded_in(spark, store
         store.upsert("t", pairs(spark, *((key, number) for key in keys)), Batch("s", number), ["k"])
         expected |= dict.fromkeys(keys, number)
         assert bag(store.read("t")) == Counter(expected.items())
-    assert sorted(tuples(store.find("t", pairs(spark, (1, 0), (2, 0), (9, 0))))) == [(1, 2), (2, 6)]
+    wanted = pairs(spark, (1, 0), (2, 0), (9, 0)).select("k")
+    assert sorted(tuples(store.find("t", wanted))) == [(1, 2), (2, 6)]
     assert len([name for name in store.folder.names("t") if name.startswith("write=")]) <= 3
