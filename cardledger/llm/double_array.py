@@ -60,7 +60,7 @@ class DoubleArrayTrie:
     def matches(
         self, data: np.ndarray, starts: np.ndarray, is_end: np.ndarray
     ) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-        """``(starts, length, numbers)`` of the keys found at ``starts``, for one length after another.
+        """``(starts, length, numbers)`` of the keys found at ``starts``, length by length.
 
         No match runs past a position that ``is_end`` marks, as it must the end of ``data``.
         """

@@ -139,7 +139,9 @@ def _fit_machine(examples: pa.Table, dimensions: int, cost: float) -> np.ndarray
     return weights.astype(np.float32)
 
 
-def _examples(labelled: DataFrame, sizes: Mapping[str, int], limit: int, dimensions: int) -> DataFrame:
+def _examples(
+    labelled: DataFrame, sizes: Mapping[str, int], limit: int, dimensions: int
+) -> DataFrame:
     """``(lang, place, cells, values)``: sparse profiles of up to ``limit`` texts per language."""
 
     def sparse(texts: pa.Array) -> pa.Array:

@@ -86,7 +86,9 @@ def _remaining_tiles(members: DataFrame, stars: DataFrame, block_weight: int) ->
     placed = members.join(stars.toDF("doc_id", "component"), "doc_id", "left")
     placed = materialize(placed.withColumn("component", F.coalesce("component", "doc_id")))
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    leaders = materialize(placed.groupBy("group", "component").count().groupBy("group").agg(largest))
+    leaders = materialize(
+        placed.groupBy("group", "component").count().groupBy("group").agg(largest)
+    )
     strays = placed.join(leaders, "group").where(F.col("component") != F.col("largest"))
     stray_blocks = materialize(_n_blocks(strays, block_weight, "n_stray_blocks"))
 
@@ -120,7 +122,9 @@ def link_within_groups(
     tiled = (
         members.join(oversized, "group", "left")
         .withColumn("cut", cuts)
-        .select(F.xxhash64("group", "cut", _block("n_blocks", F.col("cut"))).alias("tile"), "doc_id")
+        .select(
+            F.xxhash64("group", "cut", _block("n_blocks", F.col("cut"))).alias("tile"), "doc_id"
+        )
     )
     stars = contract_to_stars(_forest(with_items(tiled), comparer))
     if oversized.isEmpty():

@@ -53,7 +53,9 @@ class Similarity:
     def min_collisions(self) -> int:
         """The highest match threshold that keeps to ``miss_rate``."""
         n, p = self.coordinates, self.percent / 100
-        at_most = itertools.accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
+        at_most = itertools.accumulate(
+            math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n)
+        )
         return sum(chance <= self.miss_rate for chance in at_most)
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +145,7 @@ def _by_full_sets(similarity: Similarity, rows: pa.RecordBatch) -> Linked:
 
 
 def _prefix_postings(representatives: DataFrame, needed: int) -> DataFrame:
-    """``(group, doc_id, weight)``: each document in its lists, but for the ``needed - 1`` longest."""
+    """``(group, doc_id, weight)``: a document is in all but its ``needed - 1`` longest lists."""
     postings = representatives.select("doc_id", F.posexplode("signature")).select(
         "doc_id", F.xxhash64("pos", "col").alias("group")
     )

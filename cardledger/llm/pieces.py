@@ -180,7 +180,9 @@ def encode_documents(docs: DataFrame, model: PieceModel, verify: bool = False) -
 
     def encode(texts: pa.Array) -> pa.Array:
         ids = model.encode(texts)
-        return batches.to_struct(token_ids=ids, **({"decoded": model.decode(ids)} if verify else {}))
+        return batches.to_struct(
+            token_ids=ids, **({"decoded": model.decode(ids)} if verify else {})
+        )
 
     fields = {"token_ids": "array<int>"} | ({"decoded": "string"} if verify else {})
     name, returns = working_name("pieces"), ", ".join(map(" ".join, fields.items()))

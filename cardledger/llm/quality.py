@@ -147,7 +147,9 @@ def fit_quality_model(docs: DataFrame, buckets: int = 1 << 16, prior: float = 4.
         return F.rint(F.log(ratio) * _UNITS_PER_NAT).cast("int")
 
     table = counts.agg(in_order.alias("buckets"), *totals)
-    return QualityModel(buckets, table.select(F.to_json(F.transform("buckets", log_ratio))).first()[0])
+    return QualityModel(
+        buckets, table.select(F.to_json(F.transform("buckets", log_ratio))).first()[0]
+    )
 
 
 def judge_quality(

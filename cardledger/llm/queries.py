@@ -77,14 +77,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = materialize(docs.select("doc_id", "source", mixing.word_count().alias("size")))
     plan = source_plan(sized, size=F.col("size"))
     taken = mixing.mix_sources(sized, plan).groupBy("doc_id").agg(F.sum("size").alias("taken"))
-    accounted = mixing.with_plan(sized, plan, "plan").join(taken, "doc_id", "left").fillna(0, "taken")
-    return accounted.select("doc_id", "size", "plan.source_size", "plan.target", "taken", "source")
+    accounted = mixing.with_plan(sized, plan, "plan").join(taken, "doc_id", "left")
+    shown = ("doc_id", "size", "plan.source_size", "plan.target", "taken", "source")
+    return accounted.select(*shown).fillna(0, "taken")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is to be toxic. The labels of a fifth are held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), fold("doc_id", 5) == 0
-    model = toxicity.fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    model = toxicity.fit_toxicity_model(
+        docs, read_table(spark, data_dir, "labels").where(~held_out)
+    )
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
@@ -127,7 +130,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_table(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The token ids of each row, with the checksum of their decoding and whether that is the text."""
+    """Each row's token ids, the checksum of their decoding, and whether that is the text."""
     model = pieces.load_piece_model(VOCABULARY_FILE, tokenizer_dir)
     return pieces.encode_documents(docs, model, verify=True).select(
         "doc_id",
@@ -138,6 +141,8 @@ def token_table(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     )
 
 
-def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def document_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The ``token_table`` of all documents."""
     return token_table(read_table(spark, data_dir, "documents"), tokenizer_dir)

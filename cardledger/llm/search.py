@@ -116,7 +116,9 @@ def top_k_by_inner_product(
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), np.int64)]
         if len(asked) and len(offered):
-            longest = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (asked, offered))
+            longest = max(
+                pc.max(pc.list_value_length(t["vector"])).as_py() for t in (asked, offered)
+            )
             width = max(1, math.ceil(longest / dimensions_per_step)) * dimensions_per_step
             block = ColumnBlock(
                 offered["vec_id"].to_numpy(), _padded(offered["vector"], width), dimensions_per_step

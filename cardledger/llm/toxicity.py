@@ -78,7 +78,9 @@ class _Words:
         spaced = _byte_map(_SEPARATORS, b" " * len(_SEPARATORS))[data]
         lists = pc.ascii_split_whitespace(batches.from_bytes(spaced, offsets))
         coded = lists.flatten().dictionary_encode()
-        written = pc.utf8_ltrim(pc.utf8_rtrim(pc.utf8_lower(coded.dictionary), _QUOTES + "@$"), _QUOTES)
+        written = pc.utf8_ltrim(
+            pc.utf8_rtrim(pc.utf8_lower(coded.dictionary), _QUOTES + "@$"), _QUOTES
+        )
         is_word = np.asarray(pc.binary_length(written))[coded.indices] > 0
         self.spelling = coded.indices.to_numpy()[is_word]
         self.offsets = batches.offsets_of(batches.sums(is_word, lists.offsets.to_numpy()))
@@ -91,10 +93,14 @@ class _Words:
         again = np.zeros(len(data), bool)
         again[1:] = (data[1:] == data[:-1]) & (owner[1:] == owner[:-1]) & (data[1:] - 97 < 26)
         wanted = ~(again & (np.roll(again, 1) | np.roll(again, -1)))
-        self.plain = batches.from_bytes(data[wanted], batches.offsets_of(batches.sums(wanted, offsets)))
+        self.plain = batches.from_bytes(
+            data[wanted], batches.offsets_of(batches.sums(wanted, offsets))
+        )
         self.is_obfuscated = np.asarray(pc.not_equal(self.plain, written))
         has_ending = pc.greater(pc.utf8_length(self.plain), STEM_LETTERS)
-        self.stems = pc.if_else(has_ending, pc.utf8_slice_codeunits(self.plain, 0, STEM_LETTERS), None)
+        self.stems = pc.if_else(
+            has_ending, pc.utf8_slice_codeunits(self.plain, 0, STEM_LETTERS), None
+        )
 
     def places_in(self, terms: Sequence[str], kind: str = "word") -> np.ndarray:
         """The place of every word, or of its stem, among ``terms``; past the end if it has none."""
@@ -201,7 +207,9 @@ def _suspects(examples: DataFrame, prior: float, max_terms: int, min_texts: int)
             owner = batches.owners(words.offsets)
             for kind, side in itertools.product(_KINDS, (-1, 1)):
                 at = np.flatnonzero(words.places_in(terms[kind], kind) < len(terms[kind]))
-                near = np.clip(at + side, words.offsets[owner[at]], words.offsets[owner[at] + 1] - 1)
+                near = np.clip(
+                    at + side, words.offsets[owner[at]], words.offsets[owner[at] + 1] - 1
+                )
                 columns = {
                     "kind": pa.repeat(kind, len(at)),
                     "term": words.terms(kind).take(words.spelling[at]),

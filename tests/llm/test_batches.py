@@ -19,12 +19,19 @@ def test_words_hash_alike_exactly_when_they_are_alike(texts):
 
 
 def test_long_words_differ_by_any_byte_and_by_the_order_of_their_parts():
-    words = ["a" * n + "b" + "a" * (40 - n) for n in range(41)] + ["a" * 8 + "b" * 8, "b" * 8 + "a" * 8]
+    words = ["a" * n + "b" + "a" * (40 - n) for n in range(41)] + [
+        "a" * 8 + "b" * 8,
+        "b" * 8 + "a" * 8,
+    ]
     assert len(set(batches.word_hashes(pa.array(words))[0])) == len(words)
 
 
 def test_slices_cover_everything_and_cut_no_item():
-    assert list(batches.slices(np.array([3, 3, 50, 1]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 4)]
+    assert list(batches.slices(np.array([3, 3, 50, 1]), 5)) == [
+        slice(0, 2),
+        slice(2, 3),
+        slice(3, 4),
+    ]
     assert not list(batches.slices(np.array([], int), 5))
 
 

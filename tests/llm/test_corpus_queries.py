@@ -75,7 +75,9 @@ def write_corpus(folder, docs, toxic_ids, clean_ids):
 
 
 def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
-    clean = [(n, prose(n, 150, lang), lang, f"s{n % 3}") for n, lang in enumerate(["en", "fr"] * 40)]
+    clean = [
+        (n, prose(n, 150, lang), lang, f"s{n % 3}") for n, lang in enumerate(["en", "fr"] * 40)
+    ]
     # The insults are made up for the test.
     toxic = [(n, prose(n, 150) + " you idiot", "en", "s0") for n in range(100, 130)]
     copies = [(200, *clean[0][1:]), (201, clean[1][1] + " eau", "fr", None), clean[2]]

@@ -58,7 +58,9 @@ class PlainKatz:
     def probability(self, history, word):
         if word in self.seen.get(history, ()):
             return self.seen[history][word]
-        return self.backoff.get(history, 1) * (self.probability(history[1:], word) if history else 1)
+        return self.backoff.get(history, 1) * (
+            self.probability(history[1:], word) if history else 1
+        )
 
 
 def test_the_recursion_that_the_tables_must_match_is_normalised():
@@ -83,7 +85,9 @@ def test_scores_match_the_plain_recursion(spark, monkeypatch, order, tokens_per_
     for row, text in zip(result, SCORED, strict=True):
         found = grams(text, order)
         score = sum(math.log10(plain.probability(gram[:-1], gram[-1])) for gram in found)
-        base = sum(math.log10((counts[g[-1]] + 1) / (model.n_tokens + len(counts) + 1)) for g in found)
+        base = sum(
+            math.log10((counts[g[-1]] + 1) / (model.n_tokens + len(counts) + 1)) for g in found
+        )
         assert (row.n_tokens, row.n_known) == (len(found), sum(g[-1] in counts for g in found))
         assert (row.score, row.base_score) == pytest.approx((score, base), rel=1e-8)
         assert row.perplexity == pytest.approx(10 ** (-score / len(found)))
@@ -93,7 +97,8 @@ def test_scores_match_the_plain_recursion(spark, monkeypatch, order, tokens_per_
 
 def test_a_stored_model_scores_alike_and_ids_name_the_documents(spark, tmp_path):
     location = str(tmp_path / "model")
-    docs = documents(spark, [(1, "a b"), (2, "a b"), (2, "a b"), (None, "c"), (-3, "a c")]).coalesce(1)
+    rows = [(1, "a b"), (2, "a b"), (2, "a b"), (None, "c"), (-3, "a c")]
+    docs = documents(spark, rows).coalesce(1)
     scores = score_documents(docs, katz.fit_katz_model(docs, 2, location=location))
     assert bag(scores) == bag(score_documents(docs, katz.load_katz_model(spark, location)))
     by_id = dict(tuples(scores, "doc_id", "score"))

@@ -34,7 +34,9 @@ def test_the_whole_text_decides(spark, model):
 
 def test_odd_repeated_and_clashing_input(spark, model):
     rows = [(None, text) for text in ODD_TEXTS] * 2
-    result = identify_language(with_clashes(documents(spark, rows), "score", "row"), model).collect()
+    result = identify_language(
+        with_clashes(documents(spark, rows), "score", "row"), model
+    ).collect()
     assert len(result) == len(rows) and result[: len(ODD_TEXTS)] == result[len(ODD_TEXTS) :]
     for row in result:
         has_letter = any(map(str.isalpha, row.text or ""))
@@ -50,7 +52,9 @@ def test_filtering_keeps_rows_unchanged(spark, model):
 
 
 def test_the_model_does_not_depend_on_the_arrangement_of_the_rows(spark, model):
-    again = fit_language_model(documents(spark, TRAINING[::-1]).repartition(3), max_rows_per_side=40)
+    again = fit_language_model(
+        documents(spark, TRAINING[::-1]).repartition(3), max_rows_per_side=40
+    )
     assert np.array_equal(again.weights, model.weights)
 
 

@@ -63,7 +63,9 @@ def test_only_the_seed_changes_the_draws(spark, docs, plan):
 def test_odd_rows_and_weights(spark):
     rows = [(None, text, None, "odd") for text in ODD_TEXTS] * 2
     docs = documents(spark, [*rows, (1, None, None, "wordless"), (2, "word", None, "unweighted")])
-    weights = spark.sql("VALUES ('odd', 1), ('odd', 2), ('wordless', 5), ('absent', 1), (null, null)")
+    weights = spark.sql(
+        "VALUES ('odd', 1), ('odd', 2), ('wordless', 5), ('absent', 1), (null, null)"
+    )
     plan = plan_mix(docs, weights.toDF("source", "weight"), budget=10, max_repeats=3)
     assert tuples(plan.where("rate > 0"), "source", "weight", "rate") == [("odd", 3, 3)]
     assert bag(mix_sources(docs, plan)) == Counter(rows * 3)

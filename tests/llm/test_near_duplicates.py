@@ -40,7 +40,12 @@ def corpus():
     outliers = [edited(text, 1) for text in cloud[:30]]
     chain = [numbered(6 * step, 6 * step + 100) for step in range(9)]
     # These share exactly 85 and 84 of 100 shingles.
-    borderline = [numbered(1000, 1104), numbered(1000, 1089), numbered(2000, 2104), numbered(2000, 2088)]
+    borderline = [
+        numbered(1000, 1104),
+        numbered(1000, 1089),
+        numbered(2000, 2104),
+        numbered(2000, 2088),
+    ]
     boilerplate = [f"{prose(2, 60)} {prose(100 + n, 40)}" for n in range(30)]
     texts = cloud + outliers + chain + borderline + boilerplate + ODD_TEXTS * 2 + ["two words"]
     rng.shuffle(texts)
@@ -72,7 +77,10 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     staying = [(1, text), (3, None), (4, None), (5, "same id, longer"), (None, text), (None, text)]
     going = [(1, text), (2, text.upper() + " more"), (5, "same id"), (6, "same id, longer")]
     docs, expected = (
-        with_clashes(documents(spark, rows), "row", "place", "kept") for rows in (going + staying, staying)
+        with_clashes(documents(spark, rows), "row", "place", "kept") for rows in (
+            going + staying,
+            staying,
+        )
     )
     assert bag(drop_near_duplicates(docs)) == bag(expected)
 

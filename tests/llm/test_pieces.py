@@ -32,10 +32,14 @@ def test_the_trie_finds_exactly_its_keys(keys, noise):
     numbers = {key: number for number, key in enumerate(keys)}
     data = noise + b"".join(keys)
     is_end = np.arange(len(data) + 1) == len(data)
-    matches = DoubleArrayTrie.build(numbers).matches(np.uint8(list(data)), np.arange(len(data)), is_end)
+    matches = DoubleArrayTrie.build(numbers).matches(
+        np.uint8(list(data)), np.arange(len(data)), is_end
+    )
     found = {(at, length, n) for starts, length, ns in matches for at, n in zip(starts, ns)}
     places = range(len(data))
-    assert found == {(at, len(k), n) for k, n in numbers.items() for at in places if data.startswith(k, at)}
+    assert found == {
+        (at, len(k), n) for k, n in numbers.items() for at in places if data.startswith(k, at)
+    }
 
 
 @settings(deadline=None)
@@ -55,7 +59,9 @@ def test_no_segmentation_scores_higher(scores, texts):
     encoded = encode(model, texts)
     for text, ids in zip(texts, encoded):
         n_fallbacks = len(bytes(n for n in ids if n < 256).decode())
-        assert model.scores[ids].sum() + n_fallbacks * fallback == best(f" {text}".replace(" ", "▁"))
+        assert model.scores[ids].sum() + n_fallbacks * fallback == best(
+            f" {text}".replace(" ", "▁")
+        )
     assert model.decode(pa.array(encoded)).to_pylist() == texts
 
 

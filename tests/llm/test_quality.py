@@ -27,7 +27,9 @@ def plain_measures(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    return len(words), len(
+        "".join(words)
+    ), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
 def test_measures_match_brute_force(spark, model):
@@ -46,7 +48,9 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark, model):
         words = words_of(text)
         return [*words, *zip(words, words[1:])]
 
-    target, raw = (Counter(g for t in texts for g in grams(t)) for texts in (GOOD[:45], GOOD + JUNK))
+    target, raw = (
+        Counter(g for t in texts for g in grams(t)) for texts in (GOOD[:45], GOOD + JUNK)
+    )
     share = target.total() / raw.total()
     for row in quality.judge_quality(documents(spark, enumerate(GOOD + JUNK)), model).collect():
         ratios = [math.log((target[g] + 4) / (raw[g] * share + 4)) for g in grams(row.text)]

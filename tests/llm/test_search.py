@@ -51,7 +51,10 @@ def test_the_bounds_leave_only_the_best():
 def test_few_rows_and_none(spark):
     two, nothing = table(spark, [(1, [2**40]), (2, [-(2**40)])]), table(spark, [])
     least = -(2**63 - 1)
-    assert sorted(tuples(top_k_by_inner_product(two, two, 5))) == [(1, 1, 2, least), (2, 1, 1, least)]
+    assert sorted(tuples(top_k_by_inner_product(two, two, 5))) == [
+        (1, 1, 2, least),
+        (2, 1, 1, least),
+    ]
     assert top_k_by_inner_product(two, nothing, 5).isEmpty()
     assert top_k_by_inner_product(nothing, two, 5).isEmpty()
 

@@ -15,14 +15,20 @@ def text_of(n):
 
 
 def features(text):
-    (values,) = toxicity.Lexicon(toxicity.INSULTS).features(pa.array([text], pa.string())).to_pylist()
+    (values,) = toxicity.Lexicon(toxicity.INSULTS).features(
+        pa.array([text], pa.string())
+    ).to_pylist()
     return dict(zip(toxicity.FEATURES, values, strict=True))
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     copies = [(n, f"{text_of(0)} bystander v{n}") for n in range(1000, 1040, 5)]
-    rows = [(n, text_of(n)) for n in range(500)] + copies + [(None, "x"), (501, None), (1, text_of(1))]
+    rows = [(n, text_of(n)) for n in range(500)] + copies + [
+        (None, "x"),
+        (501, None),
+        (1, text_of(1)),
+    ]
     docs = with_clashes(documents(spark, rows), "label", "features", "toxic")
     toxic = F.when(F.col("doc_id") != 7, (F.col("doc_id") % 5 == 0).cast("int"))
     return toxicity.fit_toxicity_model(docs, docs.select("doc_id", toxic.alias("toxic")), n_trees=4)

@@ -32,7 +32,12 @@ def model(spark):
 
 def test_hosts_paths_and_the_longest_rule(spark):
     cases = {
-        "http://Blog.EXAMPLE.org/en/12?x=/y": ("blog.example.org", "/en/12", "example.org/en/1", "block"),
+        "http://Blog.EXAMPLE.org/en/12?x=/y": (
+            "blog.example.org",
+            "/en/12",
+            "example.org/en/1",
+            "block",
+        ),
         "http://example.org/en/2#top": ("example.org", "/en/2", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
         "x://com/de/a://b": ("com", "/de/a://b", "com/de/", "block"),
@@ -42,7 +47,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "example.org/es/": ("", "", None, None),
         None: ("", "", None, None),
     }
-    ruled = apply_rules(with_clashes(pages(spark, [(url, "old") for url in cases]), "host"), URL_RULES)
+    ruled = apply_rules(
+        with_clashes(pages(spark, [(url, "old") for url in cases]), "host"), URL_RULES
+    )
     assert tuples(ruled, "host", "path", "rule", "verdict") == list(cases.values())
 
 
