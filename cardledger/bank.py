@@ -39,7 +39,9 @@ def read_exported(spark: SparkSession, database: Database, table: str) -> DataFr
     def shielded(name: str) -> Column:
         return F.substr(name, F.lit(1))
 
-    return rows.withColumns({name: shielded(name) for name, kind in rows.dtypes if kind == "string"})
+    return rows.withColumns(
+        {name: shielded(name) for name, kind in rows.dtypes if kind == "string"}
+    )
 
 
 class Bank:

@@ -60,7 +60,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         if parameter.annotation in (Database, Store):
             command.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
             command.add_argument("--max-connections", type=int, default=Database.max_connections)
-            command.add_argument("--tables", nargs="+", default=[], metavar="TABLE=NAME_IN_DATABASE")
+            command.add_argument(
+                "--tables", nargs="+", default=[], metavar="TABLE=NAME_IN_DATABASE"
+            )
     command.add_argument("--output", help="write the whole result to this new Parquet folder")
     command.add_argument("--show", type=int, default=20, help="otherwise print this many rows")
 

@@ -51,8 +51,12 @@ def read_objects(text: str, in_array: bool) -> list[dict[str, str]] | None:
             if not _CONTAINER.fullmatch(shape := "".join(kinds)):
                 return None
             if kind == "}" and len(levels) == 1 + in_array:
-                keys = (json.loads(text[at]).encode(errors="replace").decode() for at in spans[1:-1:4])
-                objects.append(dict(zip(keys, (_without_repeated_keys(text[at]) for at in spans[3::4]))))
+                keys = (
+                    json.loads(text[at]).encode(errors="replace").decode() for at in spans[1:-1:4]
+                )
+                objects.append(
+                    dict(zip(keys, (_without_repeated_keys(text[at]) for at in spans[3::4])))
+                )
             levels[-1].append(("o" if kind == "}" else "v", slice(spans[0].start, token.end())))
     is_one_value = [[kind for kind, _ in level] for level in levels] == [["v" if in_array else "o"]]
     return objects if is_one_value and (not in_array or re.fullmatch(r"\[[o,]*\]", shape)) else None

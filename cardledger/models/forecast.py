@@ -66,7 +66,9 @@ def _history(days: DataFrame, month: dt.date) -> DataFrame:
         .repartition("age")
         .withColumns({"weight": 1 / (1 + (spreads / _SPREADS_TO_HALF) ** 2), "has_rows": has_rows})
         .withColumn("trust", F.avg("has_rows").over(of_month) ** _COVERAGE_POWER)
-        .withColumn("rate", F.sum(n * F.col("weight")).over(of_month) / F.sum("weight").over(of_month))
+        .withColumn(
+            "rate", F.sum(n * F.col("weight")).over(of_month) / F.sum("weight").over(of_month)
+        )
     )
 
 
@@ -97,7 +99,8 @@ def forecast_month(transactions: DataFrame, month: dt.date) -> DataFrame:
     )
     busyness = F.try_divide(_weighted_mean("n_actual", weight), _weighted_mean("rate", weight))
     weekdays = history.groupBy("weekday").agg(busyness.alias("of_weekday"))
-    forecast = F.coalesce("rate", F.lit(0.0)) * _season(history) * F.coalesce("of_weekday", F.lit(1.0))
+    factor = _season(history) * F.coalesce("of_weekday", F.lit(1.0))
+    forecast = F.coalesce("rate", F.lit(0.0)) * factor
     return (
         days.where(F.col("timeid") >= month)
         .join(rates, "transaction_type", "left")

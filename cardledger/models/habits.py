@@ -162,7 +162,9 @@ def _calibrated(judged: DataFrame) -> dict[str, Column]:
     counts = judged.select(F.posexplode(F.array(*levels))).groupBy("pos", "col").count()
     of_part = Window.partitionBy("pos")
     reaching = F.sum("count").over(of_part.orderBy(F.desc("col")))
-    rarities = materialize(counts.withColumn("rarity", F.log(F.sum("count").over(of_part) / reaching)))
+    rarities = materialize(
+        counts.withColumn("rarity", F.log(F.sum("count").over(of_part) / reaching))
+    )
     by_level = F.map_from_entries(F.sort_array(F.collect_list(F.struct("col", "rarity"))))
     return {
         f"{part}_surprise": F.least(

@@ -42,10 +42,14 @@ def count_copies(rows: DataFrame, name: str = "n_copies") -> DataFrame:
 
 
 def repeat_copies(rows: DataFrame, name: str = "n_copies", per_task: int = 100_000) -> DataFrame:
-    """The reverse of ``count_copies``. Only rows with more copies than ``per_task`` are shuffled."""
-    n = F.col(name)
-    firsts = F.explode(F.sequence(F.lit(0), n - 1, F.lit(per_task)))
-    portions = rows.where(n > per_task).withColumn("_first", firsts).repartition(*rows.columns, "_first")
-    portions = portions.withColumn(name, F.least(n - F.col("_first"), F.lit(per_task))).drop("_first")
+    """The reverse of ``count_copies``. Only rows of over ``per_task`` copies are shuffled."""
+    n, tasks = F.col(name), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    portions = (
+        rows.where(n > per_task)
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), n - 1, F.lit(per_task))))
+        .repartition(tasks, *rows.columns, "_first")
+        .withColumn(name, F.least(n - F.col("_first"), F.lit(per_task)))
+        .drop("_first")
+    )
     each = F.explode(F.array_repeat(F.lit(0), n.cast("int")))
     return rows.where(n <= per_task).union(portions).withColumn(name, each).drop(name)

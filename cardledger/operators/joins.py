@@ -60,7 +60,9 @@ class _Salting:
         return cls(sizes, counter, name)
 
     def _with_salt(self, side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(self._hot), self._counter.eqNullSafe(F.col("_counter")), "left")
+        marked = side.join(
+            F.broadcast(self._hot), self._counter.eqNullSafe(F.col("_counter")), "left"
+        )
         return marked.select(*side.columns, salt.alias(self._name))
 
     def spread(self, side: DataFrame) -> DataFrame:
@@ -78,7 +80,9 @@ class _Salting:
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Equal for equal keys, also on a side that holds them in other types than ``rows``."""
-    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
+    return F.xxhash64(
+        *(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys)
+    )
 
 
 def lookup_join(
@@ -129,7 +133,9 @@ def join_keeping_idle(dimension: DataFrame, facts: DataFrame, key: str) -> DataF
     joined = salting.copied(dimension.join(sizes, key, "left")).join(
         salting.spread(facts).withColumn("_is_fact", F.lit(True)), [key, _SALT], "left"
     )
-    return joined.where(F.col("_is_fact") | F.isnull("_n_facts")).drop(_SALT, "_is_fact", "_n_facts")
+    return joined.where(F.col("_is_fact") | F.isnull("_n_facts")).drop(
+        _SALT, "_is_fact", "_n_facts"
+    )
 
 
 def date_range_join(

@@ -28,7 +28,7 @@ MATCH_RULES = {
 }
 
 # Words that stand before a surname and do not identify a family on their own.
-SURNAME_PARTICLES = ("al", "da", "de", "del", "der", "di", "du", "el", "la", "le", "o", "van", "von")
+SURNAME_PARTICLES = "al da de del der di du el la le o van von".split()
 
 _PERSON_KEY = ["block", "slip", "initial", "middle_name"]
 
@@ -70,7 +70,9 @@ def _words(*names: str) -> Column:
 
 def _plain(text: Column) -> Column:
     """The text without its accented letters, which are typed in too many ways; or all, if none."""
-    return F.coalesce(F.nullif(F.trim(F.regexp_replace(text, r"[^\p{ASCII}]", "")), F.lit("")), text)
+    return F.coalesce(
+        F.nullif(F.trim(F.regexp_replace(text, r"[^\p{ASCII}]", "")), F.lit("")), text
+    )
 
 
 def _match_fields(records: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def _match_fields(records: DataFrame) -> DataFrame:
     phone = F.regexp_extract(F.col("cust_phone").cast("string"), r"\d{7}\z", 0)
     street = F.trim(F.lower("street_name"))
     parts = _words("last_name")
-    main_parts = F.array_except(parts, F.lit(list(SURNAME_PARTICLES)))
+    main_parts = F.array_except(parts, F.lit(SURNAME_PARTICLES))
     surnames = F.when(F.size(main_parts) > 0, main_parts).otherwise(parts)
     return records.select(
         "ssn",
@@ -113,9 +115,10 @@ def _slips(text: Column, is_given_name: Column, initial: Column) -> Column:
         unordered = F.concat(F.lit("<"), F.least(one, other), F.greatest(one, other))
         may_change = ~is_given_name | (place < F.length(text))
         witness = F.when(is_given_name, initial).otherwise("")
+        mistyped = F.concat(F.overlay(text, F.lit("?"), place), F.lit("/"), witness)
         return F.array(
             entry(F.when(may_change, F.overlay(text, F.lit(""), place, 1)), confirms=False),
-            entry(F.when(may_change, F.concat(F.overlay(text, F.lit("?"), place), F.lit("/"), witness))),
+            entry(F.when(may_change, mistyped)),
             entry(F.overlay(text, unordered, place, 2)),
         )
 
@@ -138,7 +141,7 @@ def _completed(rows: DataFrame, keys: list[str], field: str) -> DataFrame:
 
 
 def _match_keys(records: DataFrame) -> DataFrame:
-    """``ssn``, ``rule`` and the columns of ``_PERSON_KEY``; SSNs that share those are one person."""
+    """``ssn``, ``rule`` and ``_PERSON_KEY``; SSNs that share a confirmed key are one person."""
     attempts = (
         F.struct(
             F.lit(rule).alias("rule"),

@@ -62,7 +62,9 @@ def check_balance(tallies: DataFrame, raw: DataFrame) -> None:
     """Raise ``OutOfBalance`` unless the tallies hold as many rows and cents as the transactions."""
     taken_out = raw.select(F.lit(-1), -value_cents())
     both = tallies.select("n_transactions", "cents").union(taken_out)
-    rows, cents, turnover = both.agg(*map(F.sum, ("n_transactions", "cents", F.abs("cents")))).first()
+    rows, cents, turnover = both.agg(
+        *map(F.sum, ("n_transactions", "cents", F.abs("cents")))
+    ).first()
     # Sums are exact unless an absurd amount has pushed them beyond the precision of a double.
     if rows or cents and abs(cents) > 0.5 + turnover * 1e-15:
         raise OutOfBalance(f"the outcomes differ from the input by {rows} rows and {cents} cents")

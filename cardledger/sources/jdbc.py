@@ -174,7 +174,9 @@ def _even_ranges(transaction: _Transaction, table: str, column: str, n: int) ->
 
     def measured(condition: str) -> _Range:
         summary = f"COUNT(*), MIN({column}), MAX({column})"
-        return _Range(*transaction.numbers(f"SELECT {summary} FROM {table} WHERE {column} {condition}"))
+        return _Range(
+            *transaction.numbers(f"SELECT {summary} FROM {table} WHERE {column} {condition}")
+        )
 
     ranges = [measured("IS NOT NULL")]
     share = math.ceil(ranges[0].n_rows / n)

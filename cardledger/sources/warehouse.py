@@ -226,7 +226,9 @@ class Warehouse:
         version.key = list(key)
         if not version.number:
             version.layout = layout
-        self._publish(table, rows, version, version.upserts if version.rows else version.rows, batch)
+        self._publish(
+            table, rows, version, version.upserts if version.rows else version.rows, batch
+        )
         # Only now, because ``rows`` may have been reading the files that merging removes.
         if len(version.upserts) < MAX_PENDING_UPSERTS:
             return

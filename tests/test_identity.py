@@ -111,13 +111,20 @@ def test_names_are_read_whole_however_short(spark, tmp_path):
     ]
     records += [person(14, "Tom//Wu", 7770001), person(15, "Tom//Hart-Wu", 7770001, cust_zip="1")]
     found = people_found(spark, tmp_path, records)
-    assert {ssn: row.person_id for ssn, row in found.items()} == {n: n - n % 2 for n in range(8, 16)}
+    assert {ssn: row.person_id for ssn, row in found.items()} == {
+        n: n - n % 2 for n in range(8, 16)
+    }
 
 
 def test_accuracy_on_families_that_share_everything_and_have_near_names(spark, tmp_path):
     rng = random.Random(8)
     middles = ["Ann", "Alan", "Beth", "Cole", "Dee", "Eve", "Finn", "Grace", "Hugh", "Ivy", "", ""]
-    relatives = ["Maria Mario Marie", "Daniel Daniela Danielle", "Dana Dara Lana", "Julia Julian Julie"]
+    relatives = [
+        "Maria Mario Marie",
+        "Daniel Daniela Danielle",
+        "Dana Dara Lana",
+        "Julia Julian Julie",
+    ]
     records, planted = [], set()
     for family in range(200):
         shared = {"street_name": f"Row {family}", "cust_email": f"family{family}@example.com"}
@@ -126,11 +133,16 @@ def test_accuracy_on_families_that_share_everything_and_have_near_names(spark, t
             records.append(person(ssn, f"{first}/{middle}/Reed", 2000001 + family, **shared))
             if rng.random() < 0.25:
                 at = rng.randrange(1, len(first) - 2)
-                typed = rng.choice([first[at + 1], first[at + 1] + first[at], first[at] + first[at : at + 2]])
-                name = f"{first[:at]}{typed}{first[at + 2 :]}/{middle[: rng.choice([0, 1, 9])]}/Reed"
+                typed = rng.choice(
+                    [first[at + 1], first[at + 1] + first[at], first[at] + first[at : at + 2]]
+                )
+                shortened = middle[: rng.choice([0, 1, 9])]
+                name = f"{first[:at]}{typed}{first[at + 2 :]}/{shortened}/Reed"
                 records.append(person(ssn + 1000, name, 2000001 + family, **shared))
                 planted.add((ssn, ssn + 1000))
     found = people_found(spark, tmp_path, records)
-    pairs = {(a, b) for a in found for b in found if a < b and found[a].person_id == found[b].person_id}
+    pairs = {
+        (a, b) for a in found for b in found if a < b and found[a].person_id == found[b].person_id
+    }
     assert len(pairs & planted) >= 0.98 * len(pairs)
     assert len(pairs & planted) >= 0.98 * len(planted)

@@ -87,9 +87,13 @@ def test_ranges_follow_the_values_and_only_a_hot_one_is_salted(spark, database):
     code = F.when(F.col("id") == 0, 10**15).when(F.col("id") % 3 > 0, 500).otherwise(F.col("id"))
     rows = spark.range(900).select("id", code.alias("code"))
     overwrite_table(rows, database, "t")
-    with mock.patch.object(DataFrameReader, "jdbc", autospec=True, side_effect=DataFrameReader.jdbc) as read:
+    with mock.patch.object(
+        DataFrameReader, "jdbc", autospec=True, side_effect=DataFrameReader.jdbc
+    ) as read:
         scans = [scan_table(spark, database, "t", column, "id") for column in ("id", "code")]
-    even, hot = ([p for p in call.kwargs["predicates"] if "MOD" in p] for call in read.call_args_list)
+    even, hot = (
+        [p for p in call.kwargs["predicates"] if "MOD" in p] for call in read.call_args_list
+    )
     assert not even and len(hot) == 2 and all('"code" >= ' in predicate for predicate in hot)
     assert bag(scans[0]) == bag(scans[1]) == bag(rows)
 
@@ -97,7 +101,12 @@ def test_ranges_follow_the_values_and_only_a_hot_one_is_salted(spark, database):
 def test_all_four_tables_come_back_and_give_the_same_reports(spark, odd_bank, database):
     database = dataclasses.replace(database, tables={"customer": "people"})
     export_warehouse(spark, odd_bank, database)
-    assert sorted(table_names(spark, database)) == ["BRANCH", "CREDIT_CARD", "LOAN_APPLICATION", "PEOPLE"]
+    assert sorted(table_names(spark, database)) == [
+        "BRANCH",
+        "CREDIT_CARD",
+        "LOAN_APPLICATION",
+        "PEOPLE",
+    ]
     bank = Bank(spark, odd_bank)
     sources = {
         "customer": bank.customers(),
@@ -107,16 +116,26 @@ def test_all_four_tables_come_back_and_give_the_same_reports(spark, odd_bank, da
     }
     for table, rows in sources.items():
         assert bag(read_exported(spark, database, table)) == bag(rows)
-    for job in (reports.totals_by_branch_state, listings.txns_by_zip_month, billing.monthly_bill_lines):
+    for job in (
+        reports.totals_by_branch_state,
+        listings.txns_by_zip_month,
+        billing.monthly_bill_lines,
+    ):
         assert bag(job(spark, "/no/raw/inputs", database)) == bag(job(spark, odd_bank))
-    assert "EqualTo(transaction_type" not in final_plan(reports.totals_for_type(spark, "", database))
+    assert "EqualTo(transaction_type" not in final_plan(
+        reports.totals_for_type(spark, "", database)
+    )
 
 
 def test_a_sync_changes_only_what_differs_and_shows_in_the_next_report(
     spark, tmp_path, location, database
 ):
     a, b, c, d = range(SSN, SSN + 4)
-    changes = [edit(1, a, "CUST_STATE", "NY "), edit(2, a, "CUST_CITY", ""), edit(3, b, "SSN", str(d))]
+    changes = [
+        edit(1, a, "CUST_STATE", "NY "),
+        edit(2, a, "CUST_CITY", ""),
+        edit(3, b, "SSN", str(d)),
+    ]
     people = [customer(ssn, cust_state="NY") for ssn in (a, b, c)]
     bank = write_bank(tmp_path, card_customers=people, customer_edits=changes)
     overwrite_table(Bank(spark, bank).customers(), database, "customer")
@@ -129,5 +148,8 @@ def test_a_sync_changes_only_what_differs_and_shows_in_the_next_report(
         (d, "inserted", "", "NY"),
     ]
     assert bag(sync_customers(spark, location, database), "change_kind") == {("unchanged",): 3}
-    assert tuples(reports.customers_by_state(spark, bank, database)) == [("NY", 2, 1), ("NY ", 1, 2)]
+    assert tuples(reports.customers_by_state(spark, bank, database)) == [
+        ("NY", 2, 1),
+        ("NY ", 1, 2),
+    ]
     assert table_names(spark, database) == ["CUSTOMER"]

@@ -112,7 +112,9 @@ def test_a_key_that_is_hot_on_either_side_is_spread(spark):
 
 def test_hot_keys_are_found_without_counting_every_key(spark):
     with settings(spark, NO_BROADCAST):
-        plan = final_plan(joins.lookup_join(skewed_facts(spark), spark.range(9).toDF("key"), ["key"]))
+        plan = final_plan(
+            joins.lookup_join(skewed_facts(spark), spark.range(9).toDF("key"), ["key"])
+        )
     assert "HashAggregate(keys=[_counter" in plan and "HashAggregate(keys=[key" not in plan
 
 

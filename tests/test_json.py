@@ -129,7 +129,9 @@ def test_unknown_keys_never_cost_a_page_and_the_last_value_of_a_key_counts(spark
         f'[{{"Application_ID":5,"D":{DEEP}}}]',
         '[{"Application_ID":6}]],"x":[1',
     ]
-    answers = spark.createDataFrame([("u", 200, body) for body in bodies], ["url", "status_code", "body"])
+    answers = spark.createDataFrame(
+        [("u", 200, body) for body in bodies], ["url", "status_code", "body"]
+    )
     loaded = applications_on(answers, "url")
     assert tuples(loaded, "application_id", "extra_keys", "extra_fields", "rejection.reason") == [
         (1, "M", '{"M":{"a":2}}', None),
@@ -142,9 +144,14 @@ def test_unknown_keys_never_cost_a_page_and_the_last_value_of_a_key_counts(spark
 
 
 def test_inference_counts_each_line_once_whatever_it_holds(spark):
-    lines = ['{"a": "text", "a": 1, "m": {"x": 1, "x": 2}}', f'{{"a": 2, "d": {DEEP}, "n": {"9" * 5000}}}']
+    lines = [
+        '{"a": "text", "a": 1, "m": {"x": 1, "x": 2}}',
+        f'{{"a": 2, "d": {DEEP}, "n": {"9" * 5000}}}',
+    ]
     frame = spark.createDataFrame([(line,) for line in lines], "json_text string")
-    assert sorted(tuples(infer_fields({"x": frame}), "field_name", "inferred_type", "n_filled")) == [
+    assert sorted(
+        tuples(infer_fields({"x": frame}), "field_name", "inferred_type", "n_filled")
+    ) == [
         ("a", "bigint", 2),
         ("d", "array", 1),
         ("m", "struct", 1),

@@ -212,7 +212,9 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path, job, streamed
 def test_absurd_values_stay_on_a_bill_and_can_leave_it_again(spark, tmp_path, location):
     def deliver(hour, **values):
         arrival = dt.datetime(2024, 6, 1, hour)
-        rows = [purchase(ord(key), value=value, received_at=arrival) for key, value in values.items()]
+        rows = [
+            purchase(ord(key), value=value, received_at=arrival) for key, value in values.items()
+        ]
         add_file(tmp_path, "card_transactions", rows)
         return streams.stream_monthly_bills(spark, str(tmp_path), location).first()[-1]
 
@@ -240,7 +242,9 @@ def moved_by(spark, action):
     return [sum(column) for column in zip(*counts)]
 
 
-def test_a_one_row_batch_of_bills_touches_only_its_partitions(spark, tmp_path, location, monkeypatch):
+def test_a_one_row_batch_of_bills_touches_only_its_partitions(
+    spark, tmp_path, location, monkeypatch
+):
     monkeypatch.setattr("cardledger.sources.warehouse.MAX_PENDING_UPSERTS", 1)
     earlier = [purchase(number, credit_card_no=str(number)) for number in range(30_000)]
     bank = write_bank(tmp_path, card_transactions=earlier)
@@ -249,7 +253,9 @@ def test_a_one_row_batch_of_bills_touches_only_its_partitions(spark, tmp_path, l
     assert max(moved_by(spark, lambda: streams.stream_monthly_bills(spark, bank, location))) < 100
 
 
-def test_a_one_row_batch_of_edits_shuffles_and_writes_no_table(spark, tmp_path, location, monkeypatch):
+def test_a_one_row_batch_of_edits_shuffles_and_writes_no_table(
+    spark, tmp_path, location, monkeypatch
+):
     monkeypatch.setattr("cardledger.sources.warehouse.MAX_PENDING_UPSERTS", 1)
     bank = write_bank(tmp_path, card_customers=[customer(SSN + n) for n in range(30_000)])
     streams.stream_customer_edits(spark, bank, location)

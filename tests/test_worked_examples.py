@@ -51,16 +51,22 @@ def test_restatements_rolling_spend_and_charts(spark, tmp_path):
     rows = [
         purchase(1, "2024-03-01", 10.0),
         purchase(2, "2024-03-30", 2.5, received_at=dt.datetime(2024, 3, 31, 23, 59)),
-        purchase(3, "2024-03-31", 4.0, received_at=dt.datetime(2024, 4, 1), transaction_type="Healthcare"),
+        purchase(
+            3, "2024-03-31", 4.0, received_at=dt.datetime(2024, 4, 1), transaction_type="Healthcare"
+        ),
     ]
     form = {"self_employed": "Yes", "married": "Yes", "gender": "Male"}
     bank = write_bank(
         tmp_path,
         card_transactions=rows,
         card_customers=[customer(cust_state="NY")],
-        loan_applications=[form | {"application_status": status} for status in ("Y", "Y", "N", None)],
+        loan_applications=[
+            form | {"application_status": status} for status in ("Y", "Y", "N", None)
+        ],
     )
-    assert tuples(billing.restated_bills(spark, bank)) == [(CARD, dt.date(2024, 3, 1), 1, 12.5, 4.0, 16.5)]
+    assert tuples(billing.restated_bills(spark, bank)) == [
+        (CARD, dt.date(2024, 3, 1), 1, 12.5, 4.0, 16.5)
+    ]
     rolling = [row[2:] for row in sorted(tuples(billing.rolling_card_spend(spark, bank)))]
     assert rolling == [(10.0, 1, 10.0), (2.5, 2, 12.5), (4.0, 2, 6.5)]
     assert sorted(tuples(reports.refresh_dashboard(spark, bank))) == [
@@ -81,7 +87,9 @@ def test_loading_the_endpoint_changes_loan_reports_only_on_request(spark, tmp_pa
     page = json.dumps([{"Application_ID": 2, "Self_Employed": "Yes", "Application_Status": "Y"}])
     bank = write_bank(
         tmp_path,
-        loan_applications=[{"application_id": 1, "self_employed": "Yes", "application_status": "Y"}],
+        loan_applications=[
+            {"application_id": 1, "self_employed": "Yes", "application_status": "Y"}
+        ],
         loan_responses=[{"response_id": 1, "url": "u", "status_code": 200, "body": page}],
     )
     before = loans.approved_self_employed_loans(spark, bank, location)
