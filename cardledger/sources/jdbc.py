@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _WRITE_ATTEMPTS = 3
 # A table is cut into at most this many ranges per connection before large ones are salted.
@@ -98,7 +99,9 @@ def _fill(rows: DataFrame, database: Database, table: str) -> None:
     A task that is lost just after its commit runs again and inserts its rows twice.
     """
     expected = rows.count()
-    spread = rows.repartition(database.max_connections)
+    # A column that cannot be null today would be declared NOT NULL, and refuse later changes.
+    nullable = rows.select(*(F.when(F.isnotnull(n), F.col(n)).alias(n) for n in rows.columns))
+    spread = nullable.repartition(database.max_connections)
     for _ in range(_WRITE_ATTEMPTS):
         spread.write.jdbc(database.url, table, "overwrite", database.properties())
         with _transaction(rows.sparkSession, database) as transaction:

@@ -133,7 +133,7 @@ def test_a_sync_changes_only_what_differs_and_shows_in_the_next_report(
     a, b, c, d = range(SSN, SSN + 4)
     changes = [
         edit(1, a, "CUST_STATE", "NY "),
-        edit(2, a, "CUST_CITY", ""),
+        edit(2, a, "FULL_STREET_ADDRESS", None),
         edit(3, b, "SSN", str(d)),
     ]
     people = [customer(ssn, cust_state="NY") for ssn in (a, b, c)]
@@ -142,7 +142,7 @@ def test_a_sync_changes_only_what_differs_and_shows_in_the_next_report(
     maintenance.update_customers(spark, bank, location)
     shown = ("ssn", "change_kind", "changed_columns", "cust_state")
     assert sorted(tuples(sync_customers(spark, location, database), *shown)) == [
-        (a, "updated", "cust_city,cust_state", "NY "),
+        (a, "updated", "full_street_address,cust_state", "NY "),
         (b, "deleted", "", None),
         (c, "unchanged", "", "NY"),
         (d, "inserted", "", "NY"),
