@@ -3,28 +3,50 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.functions.dates import transaction_date
 from cardledger.functions.json_text import json_kind, with_objects
 from cardledger.functions.money import to_cents, to_dollars
 from cardledger.operators.dedupe import count_copies
 from cardledger.operators.sketches import in_few_tasks
 from cardledger.operators.tallies import in_dollars, tally
-from cardledger.plans.curate import cleanse_customers, cleanse_transactions
+from cardledger.plans.curate import cleanse_customers
 from cardledger.plans.estimates import distinct_sketch
 from cardledger.plans.listings import customers_with_state_branches
 from cardledger.schemas import TRANSACTION_COLUMNS
 
 
-def _audit_row(stage: str, distinct_rows: DataFrame) -> DataFrame:
-    columns = distinct_rows.drop("n_copies").dtypes
-    return distinct_rows.agg(
+def _audit_fields(stage: str, rows: DataFrame, n_distinct: Column) -> list[Column]:
+    types = ", ".join(f"{name} {sql_type}" for name, sql_type in rows.dtypes)
+    return [
         F.lit(stage).alias("stage"),
         F.coalesce(F.sum("n_copies"), F.lit(0)).alias("n_rows"),
-        F.count("*").alias("n_distinct_rows"),
-        F.lit(", ".join(f"{name} {sql_type}" for name, sql_type in columns)).alias("column_types"),
+        F.coalesce(n_distinct, F.lit(0)).alias("n_distinct_rows"),
+        F.lit(types).alias("column_types"),
+    ]
+
+
+def _audit_row(stage: str, distinct_rows: DataFrame) -> DataFrame:
+    return distinct_rows.agg(*_audit_fields(stage, distinct_rows.drop("n_copies"), F.count("*")))
+
+
+def _credit_rows(raw: DataFrame) -> DataFrame:
+    """The raw and the curated stage of the transactions, from one shuffle.
+
+    Each distinct cleansed row counts the ways in which it was delivered: its arrival times, and
+    the date parts that cleansing drops.
+    """
+    dropped = [name for name in raw.columns if name not in TRANSACTION_COLUMNS]
+    dated = raw.withColumn("timeid", transaction_date())
+    distinct_rows = dated.groupBy(*TRANSACTION_COLUMNS).agg(
+        F.count("*").alias("n_copies"), F.size(F.collect_set(F.struct(*dropped))).alias("n_ways")
     )
+    before = _audit_fields("raw_credit", raw, F.sum("n_ways"))
+    after = _audit_fields("curated_credit", dated.select(*TRANSACTION_COLUMNS), F.count("*"))
+    both = distinct_rows.agg(F.array(F.struct(*before), F.struct(*after)).alias("stages"))
+    return both.select(F.inline("stages"))
 
 
 def audit_stages(records: DataFrame, raw_branches: DataFrame, raw_credit: DataFrame) -> DataFrame:
@@ -40,17 +62,15 @@ def audit_stages(records: DataFrame, raw_branches: DataFrame, raw_credit: DataFr
     )
     copies_of_pair = F.col("n_copies") * F.coalesce("n_branch_copies", F.lit(1))
     distinct_pairs = pairs.withColumn("n_copies", copies_of_pair).drop("n_branch_copies")
-    credit = cleanse_transactions(raw_credit).select(*TRANSACTION_COLUMNS)
     one = F.lit(1).cast("long")
     stages = {
         "raw_customer": distinct_records,
         "raw_branch": distinct_branches,
-        "raw_credit": count_copies(raw_credit),
         "customer_branch_join": distinct_pairs,
         "curated_customer": cleanse_customers(records, raw_branches).withColumn("n_copies", one),
-        "curated_credit": count_copies(credit),
     }
-    return reduce(DataFrame.unionByName, (_audit_row(*stage) for stage in stages.items()))
+    rows = [_audit_row(*stage) for stage in stages.items()]
+    return reduce(DataFrame.unionByName, [*rows, _credit_rows(raw_credit)])
 
 
 def summarise_table(
@@ -70,21 +90,24 @@ def summarise_table(
 def broken_links(records: DataFrame, branches: DataFrame, transactions: DataFrame) -> DataFrame:
     """The customers, branches and cards that transactions name but that are not on file."""
 
-    def missing(kind: str, column: str, ids: DataFrame) -> DataFrame:
-        on_file, named = ids.toDF("on_file").distinct(), F.col(column)
-        # Catalyst may move an anti join ahead of the tally, where it would meet the hot keys.
-        checked = tally(transactions, column).join(on_file, named == F.col("on_file"), "left")
-        return checked.where(F.isnull("on_file")).select(
-            F.lit(kind).alias("kind"),
-            named.cast("string").alias("missing_value"),
-            "n_transactions",
-            "cents",
-        )
-
+    def link(kind: str, column: str) -> list[Column]:
+        return [F.lit(kind).alias("kind"), F.col(column).cast("string").alias("missing_value")]
+
+    named = {"customer": "cust_ssn", "branch": "branch_code", "card": "credit_card_no"}
+    links = F.explode(F.array(*(F.struct(*link(*pair)) for pair in named.items()))).alias("link")
+    on_file = (
+        records.select(*link("customer", "ssn"))
+        .union(records.select(*link("card", "credit_card_no")))
+        .union(branches.select(*link("branch", "branch_code")))
+        .dropna()
+        .select(F.struct("*").alias("on_file"))
+        .distinct()
+    )
+    totals = tally(transactions.select(links, "transaction_value"), "link")
+    # Catalyst may move an anti join ahead of the tally, where it would meet the hot keys.
+    checked = totals.join(on_file, F.col("link") == F.col("on_file"), "left")
     return in_dollars(
-        missing("customer", "cust_ssn", records.select("ssn"))
-        .unionByName(missing("branch", "branch_code", branches.select("branch_code")))
-        .unionByName(missing("card", "credit_card_no", records.select("credit_card_no")))
+        checked.where(F.isnull("on_file")).select("link.*", "n_transactions", "cents")
     )
 
 

@@ -12,6 +12,8 @@ from cardledger.plans.loans import MARRIED_MEN, SELF_EMPLOYED, Cohort, has_outco
 from cardledger.sources.warehouse import Warehouse
 from cardledger.streaming.runner import SMALL_STATE, Flow, appending, upserting
 
+_BRANCH_SALTS = 32
+
 
 def daily_type_totals(warehouse: Warehouse, raw: DataFrame, allowed_days: int) -> list[Flow]:
     """Keep totals per day and type, and set late and undated rows aside.
@@ -42,15 +44,16 @@ def daily_type_totals(warehouse: Warehouse, raw: DataFrame, allowed_days: int) -
 def state_type_totals(warehouse: Warehouse, raw: DataFrame, branches: DataFrame) -> list[Flow]:
     """Keep totals per branch state and type. An unknown branch counts under a null state."""
     states = branches.select("branch_code", "branch_state")
-    settings = None
     if fits_broadcast(states):
-        states, settings = F.broadcast(states), SMALL_STATE
+        placed, settings = raw.join(F.broadcast(states), "branch_code", "left"), SMALL_STATE
+    else:
+        # A stream cannot be counted ahead to find its hot branches, so every branch is salted.
+        copies = states.withColumn("salt", F.explode(F.lit(list(range(_BRANCH_SALTS)))))
+        salted = raw.withColumn("salt", F.spark_partition_id() % _BRANCH_SALTS)
+        placed, settings = salted.join(copies, ["branch_code", "salt"], "left"), None
     key = ["branch_state", "transaction_type"]
-    totals = (
-        raw.join(states, "branch_code", "left")
-        .groupBy(*key)
-        .agg(*count_and_cents(), F.max("received_at").alias("last_received_at"))
-    )
+    latest = F.max("received_at").alias("last_received_at")
+    totals = placed.groupBy(*key).agg(*count_and_cents(), latest)
     return [upserting(warehouse, tables.STATE_TYPE_TOTAL, in_dollars(totals), key, settings)]
 
 
