@@ -38,8 +38,8 @@ COUNTS = 0  # the words of each n-gram, and its count
 BACKOFFS = 1  # for each history, in order of appearance in COUNTS: c(h), and a(h) as a double
 FREQUENT = 2  # the keys and counts of the most frequent n-grams
 SPECTRUM = 3  # small counts, and how many n-grams have each
-QUESTION = 4  # n-grams about which a shard of the next order asks
-ANSWER = 5  # their counts, and those of their histories
+QUESTION = 4  # n-grams about which a shard of the next order asks, and that shard
+ANSWER = 5  # their counts, those of their histories, and the shard that answers
 SPLIT_SUMS = 6  # the keys of split histories, and a shard's part of their sums
 
 # At most this many words get short codes, and this many n-grams of an order count as frequent.
@@ -92,26 +92,30 @@ class Shard:
 
     def __init__(self, level: Level) -> None:
         self.level = level
-        self.counts = self.totals = self.backoffs = np.empty(0, np.int64)
-        self.grams = self.histories = pd.Index([], np.uint64)
+        self.grams, self.counts = pd.Index([], np.uint64), np.empty(0, np.int64)
+        self.histories = level.layout.split
+        self.totals, self.backoffs = level.split_totals, level.split_backoffs
 
     def load(self, parcel: Parcel) -> None:
-        """Take in the shard's COUNTS or its BACKOFFS."""
+        """Take in the shard's COUNTS, or after them its BACKOFFS."""
         if parcel.kind == COUNTS:
             histories, keys = ngrams.keys_of(parcel.columns[:-1])
             self.grams, self.counts = pd.Index(keys), parcel.columns[-1]
             self.histories = pd.Index(pd.unique(histories))
-        else:
-            self.totals, self.backoffs = parcel.columns[0], (~parcel.columns[1]).view(float)
+            return
+        # What a shard stores of a split history is only its own part, and it may have none.
+        level, is_whole = self.level, ~self.histories.isin(self.level.layout.split)
+        totals, backoffs = (column[is_whole] for column in parcel.columns)
+        self.histories = self.histories[is_whole].append(level.layout.split)
+        self.totals = np.append(totals, level.split_totals)
+        self.backoffs = np.append((~backoffs).view(float), level.split_backoffs)
 
     def find(self, grams: ngrams.Grams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """c(h w), c(h) and a(h) for each n-gram. An unseen history has a(h) = 1."""
-        level, (histories, keys) = self.level, ngrams.keys_of(grams)
+        histories, keys = ngrams.keys_of(grams)
         totals, backoffs = ngrams.look_up(self.histories, histories, self.totals, self.backoffs)
-        split = ngrams.look_up(level.layout.split, histories, level.split_totals, level.split_backoffs)
-        backoffs = np.select([split[0] > 0, totals > 0], [split[1], backoffs], 1.0)
         (counts,) = ngrams.look_up(self.grams, keys, self.counts)
-        return counts, np.where(split[0] > 0, split[0], totals), backoffs
+        return counts, totals, np.where(totals > 0, backoffs, 1.0)
 
 
 def _normalise(seen: np.ndarray, freed: np.ndarray, lower: np.ndarray) -> list[np.ndarray]:
@@ -176,50 +180,52 @@ def _count_grams(texts: DataFrame, model: KatzModel, max_discounted: int) -> Dat
     def send(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in partial_counts(rows):
             shards = layout.shard_of(*ngrams.keys_of(columns[:-1]))
-            yield from parcels.to_batches(parcels.deal(shards, COUNTS, columns))
-
-    def merge(received: Iterator[Parcel]) -> Iterator[Parcel]:
-        for shard, own in itertools.groupby(received, lambda parcel: parcel.shard):
-            merged = [np.empty(0, np.int64)] * (order + 1)
-            for more in parcels.in_bundles(own, 2 * bundle):
-                merged = ngrams.tally([np.concatenate(both) for both in zip(merged, more)])
-            # Sorted by the short codes, from the latest word of the history on, a table packs well.
-            rank = np.zeros_like(merged[0])
-            for column in [*merged[-3::-1], merged[-2]][:3]:
-                rank = rank << 21 | column & (1 << 21) - 1
-            in_order = np.argsort(rank)
-            *grams, counts = (column[in_order] for column in merged)
-            yield Parcel(shard, COUNTS, 0, [*grams, counts])
-            is_frequent = counts > frequent_count
-            _, keys = ngrams.keys_of([column[is_frequent] for column in grams])
-            yield Parcel(shard, FREQUENT, 0, [keys.view(np.int64), counts[is_frequent]])
-            small = counts[counts <= max_discounted + 1]
-            yield Parcel(shard, SPECTRUM, 0, np.unique(small, return_counts=True))
+            yield from parcels.to_batches(parcels.deal(shards, layout.n_shards, COUNTS, columns))
+
+    def merge(shard: int, received: Iterator[Parcel]) -> Iterator[Parcel]:
+        merged = None
+        for more in parcels.in_bundles(received, 2 * bundle):
+            merged = ngrams.tally(list(map(np.append, merged, more)) if merged else more)
+        # Sorted by the short codes, from the latest word of the history on, a table packs well.
+        rank = np.zeros_like(merged[0])
+        for column in [*merged[-3::-1], merged[-2]][:3]:
+            rank = rank << 21 | column & (1 << 21) - 1
+        in_order = np.argsort(rank)
+        *grams, counts = (column.take(in_order) for column in merged)
+        yield Parcel(shard, COUNTS, [*grams, counts])
+        is_frequent = counts > frequent_count
+        _, keys = ngrams.keys_of([column[is_frequent] for column in grams])
+        yield Parcel(shard, FREQUENT, [keys.view(np.int64), counts[is_frequent]])
+        spectrum = np.bincount(counts[counts <= max_discounted + 1])
+        yield Parcel(shard, SPECTRUM, [np.arange(len(spectrum)), spectrum])
 
     sent = (model.words if order == 1 else texts).mapInArrow(send, parcels.SCHEMA)
     return parcels.per_shard(sent, model.n_shards, merge)
 
 
 def _lower_counts(counts: DataFrame, model: KatzModel) -> DataFrame:
-    """ANSWER parcels that tell each shard of ``counts`` about its n-grams, less their first word."""
-    lower = model.levels[-1]
+    """ANSWER parcels for each shard of ``counts``, about its n-grams less their first word."""
+    lower, n_shards, bundle = model.levels[-1], model.n_shards, model.tokens_per_shard
 
     def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcel in parcels.from_batches(rows):
             shorter, _ = ngrams.distinct(parcel.columns[1:-1])
             shards = lower.layout.shard_of(*ngrams.keys_of(shorter))
-            yield from parcels.to_batches(parcels.deal(shards, QUESTION, shorter, parcel.shard))
+            columns = [*shorter, np.full_like(shards, parcel.shard)]
+            yield from parcels.to_batches(parcels.deal(shards, n_shards, QUESTION, columns))
 
-    def answer(received: Iterator[Parcel]) -> Iterator[Parcel]:
+    def answer(shard: int, received: Iterator[Parcel]) -> Iterator[Parcel]:
         table = Shard(lower)
-        for parcel in received:
-            if parcel.kind == QUESTION:
-                yield Parcel(parcel.origin, ANSWER, parcel.shard, table.find(parcel.columns)[:2])
-            else:
-                table.load(parcel)
+        for kind, group in itertools.groupby(received, lambda parcel: parcel.kind):
+            if kind != QUESTION:
+                table.load(*group)
+                continue
+            for *grams, askers in parcels.in_bundles(group, bundle):
+                columns = [*table.find(grams)[:2], np.full_like(askers, shard)]
+                yield from parcels.deal(askers, n_shards, ANSWER, columns)
 
-    asked = model.tables[-1].union(counts.mapInArrow(ask, parcels.SCHEMA))
-    return parcels.per_shard(asked, model.n_shards, answer)
+    questions = counts.mapInArrow(ask, parcels.SCHEMA)
+    return parcels.per_shard(questions, n_shards, answer, model.tables[-1])
 
 
 def _weigh_histories(counts: DataFrame, level: Level, model: KatzModel) -> DataFrame:
@@ -229,28 +235,28 @@ def _weigh_histories(counts: DataFrame, level: Level, model: KatzModel) -> DataF
     def lower_probabilities(grams: ngrams.Grams, answers: list[np.ndarray]) -> np.ndarray:
         if lower is None:
             return np.zeros(len(grams[0]))
-        seen, totals = answers
+        seen, totals, answerers = answers
         shorter, which = ngrams.distinct(grams[1:])
         asked = parcels.dealing_order(lower.layout.shard_of(*ngrams.keys_of(shorter)))
         probabilities = np.empty(len(asked))
-        probabilities[asked] = lower.discounted(seen) / totals
+        probabilities[asked] = (lower.discounted(seen) / totals)[parcels.dealing_order(answerers)]
         return probabilities[which]
 
-    def weigh(received: Iterator[Parcel]) -> Iterator[Parcel]:
-        for shard, _, _, (*grams, seen) in itertools.islice(received, 1):
-            which, histories = pd.factorize(ngrams.keys_of(grams)[0])
-            answers = parcels.joined(received)
-            terms = (seen, seen - level.discounted(seen), lower_probabilities(grams, answers))
-            sums = [ngrams.add_up(which, term) for term in terms]
-            totals, backoffs = _normalise(*sums)
-            # Inverted, a double is a negative number, which a parcel keeps in one piece.
-            yield Parcel(shard, BACKOFFS, 0, [totals, ~backoffs.view(np.int64)])
-            is_split = level.layout.split.get_indexer(histories) >= 0
-            parts = [column[is_split].view(np.int64) for column in (histories, *sums)]
-            yield Parcel(shard, SPLIT_SUMS, 0, parts)
-
-    needed = counts if lower is None else counts.union(_lower_counts(counts, model))
-    return parcels.per_shard(needed, model.n_shards, weigh)
+    def weigh(shard: int, received: Iterator[Parcel]) -> Iterator[Parcel]:
+        *grams, seen = next(received).columns
+        backed_off = lower_probabilities(grams, parcels.joined(received))
+        which, histories = pd.factorize(ngrams.keys_of(grams)[0])
+        terms = (seen, seen - level.discounted(seen), backed_off)
+        sums = [ngrams.add_up(which, term) for term in terms]
+        totals, backoffs = _normalise(*sums)
+        # Inverted, a double is a negative number, which a parcel keeps in one piece.
+        yield Parcel(shard, BACKOFFS, [totals, ~backoffs.view(np.int64)])
+        is_split = level.layout.split.get_indexer(histories) >= 0
+        parts = [column[is_split].view(np.int64) for column in (histories, *sums)]
+        yield Parcel(shard, SPLIT_SUMS, parts)
+
+    answers = counts.where(F.lit(False)) if lower is None else _lower_counts(counts, model)
+    return parcels.per_shard(answers, model.n_shards, weigh, counts)
 
 
 def _stored(model: KatzModel, location: str, step: str, kind: int) -> DataFrame:

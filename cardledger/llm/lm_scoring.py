@@ -8,6 +8,7 @@ most frequent n-grams do not travel at all, so no key can make a shard hot.
 
 import functools
 import itertools
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -27,7 +28,7 @@ _COSTS = 11  # documents, and parts of their cost
 
 # Costs are whole numbers of this fraction of a decade, so sums agree in whatever order they meet.
 _UNIT = 2.0**-32
-_BUNDLE = 1 << 18
+_BUNDLE = 1 << 20
 
 
 def _costs(doc_ids: np.ndarray, probabilities: np.ndarray) -> list[np.ndarray]:
@@ -38,70 +39,82 @@ def _costs(doc_ids: np.ndarray, probabilities: np.ndarray) -> list[np.ndarray]:
 
 
 def _send_costs(costs: Sequence[np.ndarray], n_shards: int) -> Iterator[Parcel]:
-    return parcels.deal(batches.scramble(costs[0]) % n_shards, _COSTS, costs)
+    homes = (batches.scramble(costs[0]) % n_shards).view(np.int64)
+    return parcels.deal(homes, n_shards, _COSTS, costs)
 
 
-def _send_tokens(level: Level, grams: ngrams.Grams, doc_ids: np.ndarray) -> Iterator[Parcel]:
-    """Score the frequent n-grams on the spot, and send the others to their shards."""
+def _route(
+    level: Level, grams: ngrams.Grams, doc_ids: np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The shard of each n-gram, and the costs of the frequent ones, which need not go there."""
     layout, (histories, keys) = level.layout, ngrams.keys_of(grams)
-    (counts,) = ngrams.look_up(level.frequent, keys, level.frequent_counts)
-    stays, leaves = np.flatnonzero(counts), counts == 0
+    stays = np.flatnonzero(level.frequent.get_indexer(keys) >= 0)
+    (counts,) = ngrams.look_up(level.frequent, keys[stays], level.frequent_counts)
     (totals,) = ngrams.look_up(layout.split, histories[stays], level.split_totals)
-    costs = _costs(doc_ids[stays], level.discounted(counts[stays]) / totals)
-    yield from _send_costs(costs, layout.n_shards)
-    shards = layout.shard_of(histories[leaves], keys[leaves])
-    yield from parcels.deal(shards, _TOKENS, [column[leaves] for column in (*grams, doc_ids)])
+    shards = layout.shard_of(histories, keys)
+    shards[stays] = parcels.NOWHERE
+    return shards, _costs(doc_ids[stays], level.discounted(counts) / totals)
 
 
-def _score_order(levels: Sequence[Level], received: Iterator[Parcel]) -> Iterator[Parcel]:
+def _score_order(
+    levels: Sequence[Level], shard: int, received: Iterator[Parcel]
+) -> Iterator[Parcel]:
     """One step of the recursion, at one shard of the last of ``levels``."""
-    level, table = levels[-1], Shard(levels[-1])
-    for (shard, kind), group in itertools.groupby(received, lambda parcel: parcel[:2]):
+    level, table, n_shards = levels[-1], Shard(levels[-1]), levels[-1].layout.n_shards
+    for kind, group in itertools.groupby(received, lambda parcel: parcel.kind):
         if kind == _TOKENS:
             for *grams, doc_ids in parcels.in_bundles(group, _BUNDLE):
                 counts, totals, backoffs = table.find(grams)
                 is_unseen = counts == 0
                 seen = level.discounted(counts) / np.maximum(totals, 1)
                 costs = _costs(doc_ids, np.where(is_unseen, backoffs, seen))
-                yield from _send_costs(costs, level.layout.n_shards)
                 if len(levels) > 1:
-                    shorter = [column[is_unseen] for column in grams[1:]]
-                    yield from _send_tokens(levels[-2], shorter, doc_ids[is_unseen])
+                    *shorter, doc_ids = (column[is_unseen] for column in (*grams[1:], doc_ids))
+                    shards, settled = _route(levels[-2], shorter, doc_ids)
+                    yield from parcels.deal(shards, n_shards, _TOKENS, [*shorter, doc_ids])
+                    costs = list(map(np.append, costs, settled))
+                yield from _send_costs(costs, n_shards)
         elif kind == _COSTS:
             for costs in parcels.in_bundles(group, _BUNDLE):
-                yield Parcel(shard, _COSTS, 0, ngrams.tally(costs))
+                yield Parcel(shard, _COSTS, ngrams.tally(costs))
         else:
             table.load(*group)
 
 
 def _log_probabilities(texts: DataFrame, model: KatzModel, passes: int) -> DataFrame:
     """``(doc_id, score)``."""
-    levels, codebook, passes = model.levels, model.codebook, min(passes, model.n_shards)
+    levels, codebook, n_shards = model.levels, model.codebook, model.n_shards
+    per_turn = math.ceil(n_shards / passes)
 
     def send(turn: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, tokens, offsets in ngrams.token_chunks(rows):
             grams = ngrams.grams_of(codebook.encode(tokens), offsets, len(levels))
             doc_ids = np.repeat(chunk["doc_id"].to_numpy(), np.diff(offsets))
-            sent = _send_tokens(levels[-1], grams, doc_ids)
-            yield from parcels.to_batches(p for p in sent if p.shard % passes == turn)
-
-    def scored_at(order: int, arriving: DataFrame) -> DataFrame:
+            shards, settled = _route(levels[-1], grams, doc_ids)
+            shards[shards // per_turn != turn] = parcels.NOWHERE
+            sent = parcels.deal(shards, n_shards, _TOKENS, [*grams, doc_ids])
+            yield from parcels.to_batches(sent)
+            if turn == 0:
+                yield from parcels.to_batches(_send_costs(settled, n_shards))
+
+    def scored_at(order: int, arriving: DataFrame, table: DataFrame) -> DataFrame:
         step = functools.partial(_score_order, levels[:order])
-        return parcels.per_shard(arriving, model.n_shards, step)
+        return parcels.per_shard(arriving, n_shards, step, table)
 
     def highest_order(turn: int) -> DataFrame:
         tokens = texts.mapInArrow(functools.partial(send, turn), parcels.SCHEMA)
-        table = model.tables[-1].where(F.col("shard") % passes == turn)
-        return materialize(scored_at(len(levels), tokens.union(table)))
+        table = model.tables[-1].where(F.floor(F.col("shard") / per_turn) == turn)
+        return materialize(scored_at(len(levels), tokens, table))
 
     def unpack(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for costs in parcels.in_bundles(parcels.from_batches(rows), _BUNDLE):
             yield pa.record_batch(ngrams.tally(costs), ["doc_id", "cost"])
 
-    flow = functools.reduce(DataFrame.union, map(highest_order, range(passes)))
+    turns = range(math.ceil(n_shards / per_turn))
+    flow = functools.reduce(DataFrame.union, map(highest_order, turns))
     for order in range(len(levels) - 1, 0, -1):
-        flow = scored_at(order, flow.union(model.tables[order - 1]))
-    costs = flow.repartition("shard").sortWithinPartitions("shard")
+        flow = scored_at(order, flow, model.tables[order - 1])
+    costs = flow.repartition("shard")
     score = (-F.sum("cost") * _UNIT).alias("score")
     return costs.mapInArrow(unpack, "doc_id long, cost long").groupBy("doc_id").agg(score)
 
@@ -132,9 +145,13 @@ def _word_statistics(texts: DataFrame, model: KatzModel) -> DataFrame:
         .join(model.words, "word")
         .select("doc_id", F.lit(0), F.lit(1), F.log10(F.col("count") + 1))
     )
-    base_score = F.sum("logs") - F.sum("n_tokens") * F.log10(F.lit(model.n_tokens + model.n_words + 1))
+    base_score = F.sum("logs") - F.sum("n_tokens") * F.log10(
+        F.lit(model.n_tokens + model.n_words + 1)
+    )
     sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known"))
-    return common.drop("rare").union(rare).groupBy("doc_id").agg(*sums, base_score.alias("base_score"))
+    return common.drop("rare").union(rare).groupBy("doc_id").agg(
+        *sums, base_score.alias("base_score")
+    )
 
 
 def score_documents(docs: DataFrame, model: KatzModel, passes: int = 2) -> DataFrame:
@@ -153,4 +170,6 @@ def score_documents(docs: DataFrame, model: KatzModel, passes: int = 2) -> DataF
     with releasing_shuffles(docs.sparkSession):
         scores = materialize(_log_probabilities(texts, model, passes))
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
-    return _word_statistics(texts, model).join(scores, "doc_id").withColumn("perplexity", perplexity)
+    return _word_statistics(texts, model).join(scores, "doc_id").withColumn(
+        "perplexity", perplexity
+    )

@@ -25,7 +25,7 @@ _CHUNK_BYTES = 1 << 22
 def token_chunks(
     rows: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Chunks of rows, the hashes of the words of their ``text`` with END after each, and offsets."""
+    """Chunks of rows, the word hashes of each ``text`` with END after them, and offsets."""
     for batch in rows:
         for chunk in (batch[part] for part in batches.text_slices(batch["text"], _CHUNK_BYTES)):
             hashes, offsets = batches.word_hashes(chunk["text"])
@@ -105,9 +105,11 @@ class Layout:
     def shard_of(self, histories: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The shards of n-grams, given as by ``keys_of``."""
         places = self.split.get_indexer(histories)
-        shards, is_split = (histories >> 32).view(np.int64), places >= 0
-        shards[is_split] += (keys[is_split] >> 32).view(np.int64) % self.spans[places[is_split]]
-        return shards % self.n_shards
+        shards = ((histories >> 32) * self.n_shards >> 32).view(np.int64)
+        split = np.flatnonzero(places >= 0)
+        steps = (keys[split] >> 32).view(np.int64) % self.spans[places[split]]
+        shards[split] = (shards[split] + steps) % self.n_shards
+        return shards
 
 
 def good_turing(n_with_count: Sequence[int]) -> np.ndarray:

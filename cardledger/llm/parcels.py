@@ -2,9 +2,14 @@
 
 A Spark row costs some thirty bytes and a microsecond, which is too much for every token of a
 corpus. A parcel is one row that holds all that a chunk of work has for one shard.
+
+With very many shards that would be next to nothing. So a chunk is cut into at most ``FAN_OUT``
+parcels, each for a span of shards, and relays gather those and cut them finer. Parcels thus stay
+large at any scale, and the number of relays grows with the logarithm of the number of shards.
 """
 
 import itertools
+import math
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -16,57 +21,76 @@ from pyspark.sql import functions as F
 
 from cardledger.llm import batches
 
-SCHEMA = "shard long, kind long, origin long, columns array<binary>"
+SCHEMA = "shard long, kind long, columns array<binary>, span long"
+
+FAN_OUT = 256
+# Elements with this in place of a shard are not sent.
+NOWHERE = -1
 
 _HEADER = "<qqq"
+_RELAY_BUNDLE = 1 << 20
 
 
 class Parcel(NamedTuple):
-    """Columns of 64-bit integers for a shard, which gets them in order of kind and origin."""
+    """Columns of 64-bit integers for a shard, which gets its parcels in the order of their kinds.
+
+    On its way to a ``span`` of several shards, a last column says to which of them, from 0.
+    """
 
     shard: int
     kind: int
-    origin: int
     columns: Sequence[np.ndarray]
+    span: int = 1
 
 
 def _compress(values: np.ndarray) -> bytes:
     """Negative values, such as hashes, are kept whole; the others byte plane by byte plane."""
-    is_whole = values < 0
-    small = np.maximum(values, -1).view(np.uint64) + np.uint64(1)
-    width = (int(small.max(initial=0)).bit_length() + 7) // 8
-    parts = [values[is_whole], *(small.view(np.uint8)[plane::8].copy() for plane in range(width))]
-    codec = pa.Codec("zstd", 1)
-    frames = (codec.compress(part, asbytes=True) for part in parts)
-    return b"".join([struct.pack(_HEADER, len(values), len(parts[0]), width), *frames])
+    highest = int(values.max(initial=0)) + 1
+    small = np.maximum(values, -1).astype(np.min_scalar_type(highest)) + 1
+    planes = [(small >> bits).astype(np.uint8) for bits in range(0, highest.bit_length(), 8)]
+    whole, codec = values[small == 0], pa.Codec("zstd", 1)
+    frames = (codec.compress(part, asbytes=True) for part in (whole, *planes))
+    return b"".join([struct.pack(_HEADER, len(values), len(whole), len(planes)), *frames])
 
 
 def _expand(packed: bytes) -> np.ndarray:
     size, n_whole, width = struct.unpack_from(_HEADER, packed)
     raw = pa.decompress(packed[struct.calcsize(_HEADER) :], 8 * n_whole + size * width, "zstd")
-    planes = np.frombuffer(raw, np.uint8)[8 * n_whole :].reshape(width, size)
-    values = np.zeros(size, np.int64)
-    for number, plane in enumerate(planes):
-        values.view(np.uint8)[number::8] = plane
-    values -= 1
+    *lower_planes, top = np.frombuffer(raw, np.uint8)[8 * n_whole :].reshape(width, size)
+    small = top.astype(np.min_scalar_type(256**width - 1))
+    for plane in reversed(lower_planes):
+        small <<= 8
+        small |= plane
+    values = small.astype(np.int64) - 1
     if n_whole:
-        values[values < 0] = np.frombuffer(raw, np.int64, n_whole)
+        values[np.flatnonzero(small == 0)] = np.frombuffer(raw, np.int64, n_whole)
     return values
 
 
 def dealing_order(shards: np.ndarray) -> np.ndarray:
-    """The order in which ``deal`` sends elements out."""
-    return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    """The elements that are sent, by shard, and otherwise in their order. They arrive in it too."""
+    sent = np.flatnonzero(shards != NOWHERE)
+    smallest_type = np.min_scalar_type(shards.max(initial=0))
+    return sent[np.argsort(shards[sent].astype(smallest_type), kind="stable")]
+
+
+def _first_span(n_shards: int) -> int:
+    span = 1
+    while span * FAN_OUT < n_shards:
+        span *= FAN_OUT
+    return span
 
 
 def deal(
-    shards: np.ndarray, kind: int, columns: Sequence[np.ndarray], origin: int = 0
+    shards: np.ndarray, n_shards: int, kind: int, columns: Sequence[np.ndarray]
 ) -> Iterator[Parcel]:
-    """One parcel per shard, with the elements of the columns that are addressed to it."""
+    """Parcels that take each element of the columns to its shard."""
+    span = _first_span(n_shards)
+    if span > 1:
+        shards, columns = shards // span, [*columns, shards % span]
     order = dealing_order(shards)
-    shards, columns = shards[order], [column[order] for column in columns]
-    for start, stop in itertools.pairwise([*batches.run_starts(shards), len(shards)]):
-        yield Parcel(int(shards[start]), kind, origin, [column[start:stop] for column in columns])
+    for own in np.split(order, batches.run_starts(shards.take(order)))[1:]:
+        yield Parcel(int(shards[own[0]]) * span, kind, [part.take(own) for part in columns], span)
 
 
 def joined(parcels: Iterable[Parcel]) -> list[np.ndarray]:
@@ -103,19 +127,49 @@ def to_batches(parcels: Iterable[Parcel]) -> Iterator[pa.RecordBatch]:
 def from_batches(rows: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
     """The parcels in rows of ``SCHEMA``."""
     for batch in rows:
-        for shard, kind, origin, columns in zip(*batch.columns):
-            columns = list(map(_expand, columns.as_py()))
-            yield Parcel(shard.as_py(), kind.as_py(), origin.as_py(), columns)
+        addresses = (batch[name].to_pylist() for name in ("shard", "kind", "span"))
+        for shard, kind, span, columns in zip(*addresses, batch["columns"]):
+            yield Parcel(shard, kind, list(map(_expand, columns.as_py())), span)
+
+
+def _relay(received: Iterator[Parcel]) -> Iterator[Parcel]:
+    for (first, kind, span), group in itertools.groupby(received, lambda p: (*p[:2], p.span)):
+        if span == 1:
+            yield from group
+            continue
+        for *columns, shards in in_bundles(group, _RELAY_BUNDLE):
+            for parcel in deal(shards, span, kind, columns):
+                yield parcel._replace(shard=first + parcel.shard)
 
 
 def per_shard(
-    parcels: DataFrame, n_shards: int, work: Callable[[Iterator[Parcel]], Iterable[Parcel]]
+    sent: DataFrame,
+    n_shards: int,
+    work: Callable[[int, Iterator[Parcel]], Iterable[Parcel]],
+    stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Give the parcels of each shard to a task of its own, which answers with parcels."""
-    dealt = parcels.repartitionById(n_shards, F.col("shard").cast("int"))
-    return dealt.sortWithinPartitions("kind", "origin").mapInArrow(
-        lambda rows: to_batches(work(from_batches(rows))), SCHEMA
+    """Call ``work`` with each shard and its parcels, one shard at a time. It answers in parcels.
+
+    ``sent`` may come from ``deal``. Those ``stored`` are each for one shard, and need no relay.
+    """
+
+    def relay(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return to_batches(_relay(from_batches(rows)))
+
+    def serve(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, received in itertools.groupby(from_batches(rows), lambda parcel: parcel.shard):
+            yield from to_batches(work(shard, received))
+
+    span = n_shards
+    while (span := _first_span(span)) > 1:
+        # Rebalancing splits the parcels of one span among as many tasks as their size calls for.
+        gathered = sent.hint("rebalance", "shard").sortWithinPartitions("shard", "kind", "span")
+        sent = gathered.mapInArrow(relay, SCHEMA)
+    per_task = math.ceil(n_shards / int(sent.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = (sent if stored is None else sent.union(stored)).repartitionById(
+        math.ceil(n_shards / per_task), F.floor(F.col("shard") / per_task).cast("int")
     )
+    return dealt.sortWithinPartitions("shard", "kind").mapInArrow(serve, SCHEMA)
 
 
 def write_parcels(parcels: DataFrame, path: str) -> None:

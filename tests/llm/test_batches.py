@@ -37,6 +37,6 @@ def test_slices_cover_everything_and_cut_no_item():
 
 @given(st.lists(INTEGERS, max_size=50))
 def test_parcels_give_back_any_integers(values):
-    sent = parcels.Parcel(3, 1, 2, [np.array(values, np.int64)])
+    sent = parcels.Parcel(3, 1, [np.array(values, np.int64)])
     (received,) = parcels.from_batches(parcels.to_batches([sent]))
-    assert received[:3] == (3, 1, 2) and received.columns[0].tolist() == values
+    assert received[:2] == (3, 1) and received.columns[0].tolist() == values

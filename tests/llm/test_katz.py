@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from cardledger.llm import katz
+from cardledger.llm import katz, parcels
 from cardledger.llm.lm_scoring import score_documents
 from tests.llm.texts import ODD_TEXTS, documents, with_clashes, words_of
 from tests.support import bag, tuples
@@ -71,9 +71,10 @@ def test_the_recursion_that_the_tables_must_match_is_normalised():
         assert total == pytest.approx(1, abs=1e-12)
 
 
-@pytest.mark.parametrize("order, tokens_per_shard", [(1, 1 << 20), (3, 1500)])
+@pytest.mark.parametrize("order, tokens_per_shard", [(1, 1 << 20), (2, 3000), (3, 1000)])
 def test_scores_match_the_plain_recursion(spark, monkeypatch, order, tokens_per_shard):
     monkeypatch.setattr(katz, "MAX_COMMON_WORDS", 50)
+    monkeypatch.setattr(parcels, "FAN_OUT", 2)
     training = with_clashes(documents(spark, [(None, text) for text in TRAINING]), "word", "count")
     model = katz.fit_katz_model(training.coalesce(2), order, tokens_per_shard=tokens_per_shard)
     docs = with_clashes(documents(spark, enumerate(SCORED)), "score", "shard", "kind").coalesce(2)
