@@ -21,12 +21,13 @@ _PLACE_BITS = 33
 _HALVINGS_PER_STAGE = 5
 
 
-def _is_file_scan(rows: DataFrame) -> bool:
+def _is_plain_scan(rows: DataFrame) -> bool:
     """Whether every run over the rows sees the same partitions in the same order."""
     plan = rows._jdf.queryExecution().optimizedPlan()
     while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
         plan = plan.child()
-    return plan.nodeName() == "LogicalRelation" and bool(rows.inputFiles())
+    is_files = plan.nodeName() == "LogicalRelation" and bool(rows.inputFiles())
+    return is_files or plan.nodeName() == "Range"
 
 
 def hypergeometric(population: Column, marked: Column, drawn: Column, seed: Column) -> Column:
@@ -41,7 +42,9 @@ def hypergeometric(population: Column, marked: Column, drawn: Column, seed: Colu
     most = F.least(marked, drawn, F.ceil(mean + reach))
 
     def state(log_weight: Column, best: Column, outcome: Column) -> Column:
-        return F.struct(log_weight.alias("log_weight"), best.alias("best"), outcome.alias("outcome"))
+        return F.struct(
+            log_weight.alias("log_weight"), best.alias("best"), outcome.alias("outcome")
+        )
 
     def visit(so_far: Column, k: Column) -> Column:
         noisy = so_far["log_weight"] - F.log(-F.log(uniform(seed, k)))
@@ -60,7 +63,9 @@ def _spread_sample(sizes: Column, population: Column, drawn: Column, seed: Colum
     """How many items of each of the groups of these ``sizes`` are among those drawn."""
 
     def state(population: Column, drawn: Column, shares: Column) -> Column:
-        return F.struct(population.alias("population"), drawn.alias("drawn"), shares.alias("shares"))
+        return F.struct(
+            population.alias("population"), drawn.alias("drawn"), shares.alias("shares")
+        )
 
     def take(left: Column, size: Column) -> Column:
         def after(share: Column) -> Column:
@@ -88,7 +93,9 @@ def communication_matrix(sizes: DataFrame, n_rows: int, n_segments: int, seed: i
     """
     first, stop, senders = F.col("first"), F.col("stop"), F.col("senders")
     middle = F.shiftright(first + stop + 1, 1)
-    at_first, at_middle, at_stop = (_rows_before(s, n_rows, n_segments) for s in (first, middle, stop))
+    at_first, at_middle, at_stop = (
+        _rows_before(s, n_rows, n_segments) for s in (first, middle, stop)
+    )
     shares = _spread_sample(
         senders["count"],
         at_stop - at_first,
@@ -117,9 +124,11 @@ def communication_matrix(sizes: DataFrame, n_rows: int, n_segments: int, seed: i
 
 
 def _runs(matrix: DataFrame, stride: int) -> DataFrame:
-    """The places ``start`` to ``stop`` that a part sends to a segment, under each stride they touch."""
+    """The places ``start`` to ``stop`` that a part sends to a segment, once per stride in them."""
     stop = F.sum("count").over(Window.partitionBy("part").orderBy("segment"))
-    runs = matrix.select("part", "segment", (stop - F.col("count")).alias("start"), stop.alias("stop"))
+    runs = matrix.select(
+        "part", "segment", (stop - F.col("count")).alias("start"), stop.alias("stop")
+    )
     strides = F.sequence(F.floor(F.col("start") / stride), F.floor((F.col("stop") - 1) / stride))
     return runs.withColumn("stride", F.explode(strides))
 
@@ -128,16 +137,20 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     """Add ``shard``, from 0, and ``slot``, which numbers a shard's rows from 0 without gaps.
 
     Shard sizes are at most one apart, and every arrangement is equally likely. The same files,
-    settings and seed give the same arrangement, also when a task is retried; an input that is
-    more than a scan of files is saved first to that end. No value is looked at, so nulls, ties and
-    repeated rows are rows like any other. Columns named ``shard`` or ``slot`` are replaced.
+    settings and seed give the same arrangement, also when a task is retried. An input that is
+    more than a scan is saved first, so that it cannot change between the passes.
+
+    No value is looked at, so nulls, ties and repeated rows are rows like any other. Columns
+    named ``shard`` or ``slot`` are replaced.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    rows = rows if _is_file_scan(rows) else materialize(rows)
+    rows = rows if _is_plain_scan(rows) else materialize(rows)
     sizes = materialize(rows.groupBy(F.spark_partition_id().alias("part")).count())
     n_parts, n_rows = sizes.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    per_shard = math.ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / n_shards)
+    per_shard = math.ceil(
+        int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / n_shards
+    )
     n_segments = n_shards * per_shard
     # A stride is about as long as a run, so that a row is compared with about two runs.
     stride = n_rows // max(n_parts * n_segments, 1) + 1
@@ -161,12 +174,15 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
         permuted.join(runs.select(F.struct("*").alias(run_name)), is_own_run)
         .withColumn(segment_name, run["segment"])
         .drop(run_name)
+        .repartitionById(n_segments, segment)
     )
     received = Window.partitionBy(segment).orderBy(
         F.xxhash64(F.lit(seed), F.lit("receive"), ticket), ticket
     )
     shard = F.floor(segment / per_shard).cast("int")
-    at_segment, at_shard = (_rows_before(s, n_rows, n_segments) for s in (segment, shard * per_shard))
+    at_segment, at_shard = (
+        _rows_before(s, n_rows, n_segments) for s in (segment, shard * per_shard)
+    )
     slot = at_segment - at_shard + F.row_number().over(received) - 1
     return addressed.withColumns({"shard": shard, "slot": slot}).drop(ticket_name, segment_name)
 

@@ -15,7 +15,9 @@ def assert_exact_shards(places, n_shards):
     sizes = Counter(shard for shard, _ in places)
     assert set(sizes) <= set(range(n_shards))
     assert max(sizes.values()) - min(sizes[shard] for shard in range(n_shards)) <= 1
-    assert sorted(places) == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert sorted(places) == [
+        (shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])
+    ]
 
 
 @pytest.mark.parametrize("population, marked, drawn", [(10, 7, 6), (5, 5, 2), (2000, 300, 900)])
@@ -50,7 +52,7 @@ def test_a_shuffle_is_exact_well_mixed_and_repeatable(spark):
     assert np.abs(np.corrcoef([ids, ids % 1000, shards, slots])[:2, 2:]).max() < 0.05
     assert np.mean(shards[1:] == shards[:-1]) == pytest.approx(1 / 3, abs=0.03)
     plan = final_plan(sharded)
-    assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan
+    assert plan.count(" Exchange ") == 1 and "Python" not in plan
     with settings(spark, NO_BROADCAST):
         assert sorted(tuples(sharding.shuffle_into_shards(rows, 3))) == result
     assert sorted(tuples(sharding.shuffle_into_shards(rows, 3, seed=1))) != result
