@@ -28,7 +28,7 @@ _COSTS = 11  # documents, and parts of their cost
 
 # Costs are whole numbers of this fraction of a decade, so sums agree in whatever order they meet.
 _UNIT = 2.0**-32
-_BUNDLE = 1 << 20
+_BUNDLE = 1 << 19
 
 
 def _costs(doc_ids: np.ndarray, probabilities: np.ndarray) -> list[np.ndarray]:

@@ -31,6 +31,7 @@ def token_chunks(
             hashes, offsets = batches.word_hashes(chunk["text"])
             tokens = np.insert((hashes | _SIGN_BIT).view(np.int64), offsets[1:], END)
             yield chunk, tokens, offsets + np.arange(len(offsets))
+    pa.default_memory_pool().release_unused()
 
 
 class Codebook:

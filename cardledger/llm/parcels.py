@@ -29,6 +29,8 @@ NOWHERE = -1
 
 _HEADER = "<qqq"
 _RELAY_BUNDLE = 1 << 20
+# Starting a Python task costs about half as much as serving a shard.
+_MAX_SHARDS_PER_TASK = 2
 
 
 class Parcel(NamedTuple):
@@ -159,13 +161,15 @@ def per_shard(
     def serve(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, received in itertools.groupby(from_batches(rows), lambda parcel: parcel.shard):
             yield from to_batches(work(shard, received))
+        pa.default_memory_pool().release_unused()
 
     span = n_shards
     while (span := _first_span(span)) > 1:
         # Rebalancing splits the parcels of one span among as many tasks as their size calls for.
         gathered = sent.hint("rebalance", "shard").sortWithinPartitions("shard", "kind", "span")
         sent = gathered.mapInArrow(relay, SCHEMA)
-    per_task = math.ceil(n_shards / int(sent.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(sent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_task = min(math.ceil(n_shards / partitions), _MAX_SHARDS_PER_TASK)
     dealt = (sent if stored is None else sent.union(stored)).repartitionById(
         math.ceil(n_shards / per_task), F.floor(F.col("shard") / per_task).cast("int")
     )
@@ -173,7 +177,7 @@ def per_shard(
 
 
 def write_parcels(parcels: DataFrame, path: str) -> None:
-    """Store parcels by kind. They are large and compressed already, so row groups are kept short."""
+    """Store parcels by kind. They are large and compressed already, so row groups stay short."""
     options = {
         "compression": "none",
         "parquet.enable.dictionary": "false",
