@@ -37,9 +37,12 @@ SECOND_PERSON = """
     ustedes vosotros
 """.split()
 
+# The lexicons are never pooled, so that a learned term cannot borrow the credit of a given one.
+# Each has a count beside its density, which a long text dilutes.
 FEATURES = (
-    "abusive_words",
-    "abusive_density",
+    "insults",
+    "learned_words",
+    "learned_stems",
     "insult_density",
     "learned_word_density",
     "learned_stem_density",
@@ -63,6 +66,8 @@ _DISGUISES, _DISGUISED = b"013457@$!", b"oieastasi"
 _DISGUISED_WORD = r"\pL[013457@$!*]+\pL|^[013457@$]\pL\pL"
 _SEPARATORS = (string.whitespace + string.punctuation).encode().translate(None, b"@$!*'")
 _QUOTES = "'*!¡¿«»‘’“”„…"
+# Among thousands of harmless terms, many reach fewer nats than this by chance.
+_MIN_EVIDENCE = 7.0
 _SAMPLE_PARTITIONS = 4
 
 
@@ -148,8 +153,8 @@ class Lexicon:
         data, offsets = batches.to_bytes(texts)
         classes = [string.ascii_uppercase, "!?", string.punctuation]
         columns = [
-            batches.sums(is_abusive, words.offsets),
-            *(rate(flags, words.offsets) for flags in (is_abusive, *hits)),
+            *(batches.sums(flags, words.offsets) for flags in hits),
+            *(rate(flags, words.offsets) for flags in hits),
             *evidence,
             *strongest,
             rate(is_you, words.offsets),
@@ -166,7 +171,7 @@ def _features(lexicon: Lexicon) -> Column:
 
 def _chunks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in rows:
-        yield from (batch[part] for part in batches.text_slices(batch["text"], 1 << 22))
+        yield from (batch[part] for part in batches.text_slices(batch["text"], 1 << 21))
 
 
 def _term_counts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,8 +189,13 @@ def _term_counts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([kinds, terms.dictionary, counts[::2], counts[1::2]], names)
 
 
+def _is_telling(clean: Column | int, toxic: Column | int, prior: float) -> Column | bool:
+    """Whether a term with these counts makes a text three times less likely to be clean."""
+    return 3 * clean <= (1 - prior) * (clean + toxic)
+
+
 def _suspects(examples: DataFrame, prior: float, max_terms: int, min_texts: int) -> list[Row]:
-    """``(kind, term, clean, toxic)`` for the terms that make a text three times less likely clean.
+    """``(kind, term, clean, toxic)`` for the terms that are telling, but for one text at most.
 
     Near copies of a toxic text would make its harmless rare words look guilty. So a term counts in
     no more toxic texts than it has different neighbours there, on the side that has fewer.
@@ -196,7 +206,7 @@ def _suspects(examples: DataFrame, prior: float, max_terms: int, min_texts: int)
         .dropna()
         .groupBy("kind", "term")
         .agg(F.sum(clean).alias("clean"), F.sum(toxic).alias("toxic"))
-        .where((toxic >= min_texts) & (3 * clean <= (1 - prior) * (clean + toxic)))
+        .where((toxic >= min_texts) & _is_telling(clean - 1, toxic, prior))
         .orderBy((toxic - clean).desc(), "kind", "term")
         .take(max_terms)
     )
@@ -244,9 +254,9 @@ def _weigh(
     for kind, term, clean, toxic in suspects:
         clean, toxic = max(clean - (left_out == 0), 0), toxic - (left_out == 1)
         purity = (toxic + prior) / (clean + toxic + 1)
-        if toxic >= min_texts and purity > prior:
-            for_toxic, for_clean = math.log(purity / prior), math.log((1 - purity) / (1 - prior))
-            weights[kind][term] = toxic * for_toxic + clean * for_clean
+        evidence = toxic * math.log(purity / prior) + clean * math.log((1 - purity) / (1 - prior))
+        if toxic >= min_texts and _is_telling(clean, toxic, prior) and evidence >= _MIN_EVIDENCE:
+            weights[kind][term] = evidence
     return list(weights.values())
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardledger.llm import sharding
 from tests.llm.texts import ODD_TEXTS, documents, with_clashes
 from tests.support import NO_BROADCAST, bag, final_plan, settings, tuples
+from tests.test_lost_executors import lose_half_of_the_executor_data
 
 
 def assert_exact_shards(places, n_shards):
@@ -53,6 +54,7 @@ def test_a_shuffle_is_exact_well_mixed_and_repeatable(spark):
     assert np.mean(shards[1:] == shards[:-1]) == pytest.approx(1 / 3, abs=0.03)
     plan = final_plan(sharded)
     assert plan.count(" Exchange ") == 1 and "Python" not in plan
+    assert lose_half_of_the_executor_data(spark) and sorted(tuples(sharded)) == result
     with settings(spark, NO_BROADCAST):
         assert sorted(tuples(sharding.shuffle_into_shards(rows, 3))) == result
     assert sorted(tuples(sharding.shuffle_into_shards(rows, 3, seed=1))) != result

@@ -39,8 +39,7 @@ def test_features_of_a_sentence():
     assert found == pytest.approx(
         dict.fromkeys(toxicity.FEATURES, 0)
         | {
-            "abusive_words": 2,
-            "abusive_density": 2 / 6,
+            "insults": 2,
             "insult_density": 2 / 6,
             "second_person_density": 1 / 6,
             "second_person_proximity": 1 / 3,
