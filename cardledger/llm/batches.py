@@ -38,6 +38,8 @@ def per_text(
         for texts in batches:
             for rows in text_slices(texts, **chunking):
                 yield function(texts[rows])
+        # A worker outlives its task, and would otherwise hold on to its largest batches.
+        pa.default_memory_pool().release_unused()
 
     # Declared thus, the function is not evaluated a second time for a filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(F.make_valid_utf8(text))

@@ -122,19 +122,20 @@ def _fit_machine(examples: pa.Table, dimensions: int, cost: float) -> np.ndarray
     This is the dual coordinate descent of Hsieh et al., "A Dual Coordinate Descent Method for
     Large-scale Linear SVM" (2008). The problem is strongly convex, so it always converges.
     """
-    examples = examples.sort_by([("lang", "ascending"), ("place", "ascending")])
+    rows = pc.sort_indices(examples, [("lang", "ascending"), ("place", "ascending")]).to_numpy()
     signs = examples["sign"].to_pylist()
-    cells = [row.values.to_numpy().astype(np.intp) for row in examples["cells"]]
+    cells = [row.values.to_numpy() for row in examples["cells"]]
     values = [row.values.to_numpy() for row in examples["values"]]
     weights, duals, ridge = np.zeros(dimensions), np.zeros(len(signs)), 1 / (2 * cost)
     random, largest_step = np.random.default_rng(0), np.inf
     while largest_step > 0.01:
         largest_step = 0.0
-        for i in random.permutation(len(signs)):
-            slope = signs[i] * (weights[cells[i]] @ values[i]) - 1 + ridge * duals[i]
+        for i in random.permutation(rows):
+            own = cells[i].astype(np.intp)
+            slope = signs[i] * (weights[own] @ values[i]) - 1 + ridge * duals[i]
             if step := max(-duals[i], -slope / (1 + ridge)):
                 duals[i] += step
-                weights[cells[i]] += step * signs[i] * values[i]
+                weights[own] += step * signs[i] * values[i]
                 largest_step = max(largest_step, abs(step))
     return weights.astype(np.float32)
 

@@ -30,7 +30,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 # A character that falls back to bytes scores this much less than the rarest piece.
 _FALLBACK_PENALTY = 10.0
-_CHUNK_BYTES = 1 << 22
+_CHUNK_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
