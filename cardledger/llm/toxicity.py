@@ -5,6 +5,7 @@ and how much it shouts, punctuates and disguises its spelling. Besides a short l
 insults, the abusive words and stems are learned from the labels, so any language can be served.
 """
 
+import functools
 import itertools
 import math
 import string
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cardledger.llm import batches
 from cardledger.llm.corpus import uniform
+from cardledger.operators.concurrency import concurrently
 from cardledger.operators.lineage import materialized
 
 # Common English insults.
@@ -58,7 +60,8 @@ FEATURES = (
     "obfuscation_rate",
 )
 
-STEM_LETTERS = 4
+# A stem is the beginning of a longer word, with any of these numbers of letters.
+STEM_LETTERS = range(3, 8)
 
 _KINDS = ("word", "stem")
 # Characters that stand in for letters in disguised spellings, and the letters they stand for.
@@ -102,19 +105,26 @@ class _Words:
             data[wanted], batches.offsets_of(batches.sums(wanted, offsets))
         )
         self.is_obfuscated = np.asarray(pc.not_equal(self.plain, written))
-        has_ending = pc.greater(pc.utf8_length(self.plain), STEM_LETTERS)
-        self.stems = pc.if_else(
-            has_ending, pc.utf8_slice_codeunits(self.plain, 0, STEM_LETTERS), None
-        )
+
+    def terms(self, kind: str) -> Iterator[pa.Array]:
+        """The word of each distinct spelling; or for each length in turn, its stem or null."""
+        if kind == "word":
+            yield self.plain
+            return
+        letters = pc.utf8_length(self.plain)
+        for n in STEM_LETTERS:
+            stems = pc.utf8_slice_codeunits(self.plain, 0, n)
+            yield pc.if_else(pc.greater(letters, n), stems, None)
 
     def places_in(self, terms: Sequence[str], kind: str = "word") -> np.ndarray:
-        """The place of every word, or of its stem, among ``terms``; past the end if it has none."""
-        found = pc.index_in(self.terms(kind), pa.array(terms, pa.string()))
+        """The first place of every word, or of a stem of it, among ``terms``; else past the end."""
+        known = pa.array(terms, pa.string())
+        found = pc.min_element_wise(*(pc.index_in(own, known) for own in self.terms(kind)))
         return found.fill_null(len(terms)).to_numpy()[self.spelling]
 
-    def terms(self, kind: str) -> pa.Array:
-        """The word or the stem of each distinct spelling."""
-        return self.stems if kind == "stem" else self.plain
+    def all_terms(self) -> Iterator[tuple[str, pa.Array]]:
+        """The ``terms`` of every kind, each with its kind."""
+        return ((kind, terms) for kind in _KINDS for terms in self.terms(kind))
 
 
 @dataclass(frozen=True)
@@ -125,17 +135,24 @@ class Lexicon:
     words: Mapping[str, float] = field(default_factory=dict)
     stems: Mapping[str, float] = field(default_factory=dict)
 
+    def has_insult(self, texts: pa.Array) -> pa.Array:
+        """Whether each text holds one of the given insults."""
+        words = _Words(texts)
+        is_insult = words.places_in(self.insults) < len(self.insults)
+        return pa.array(batches.sums(is_insult, words.offsets) > 0)
+
     def features(self, texts: pa.Array) -> pa.Array:
-        """The ``FEATURES`` of each whole text."""
+        """The ``FEATURES`` of each whole text. Of a word's stems, only the strongest counts."""
         words = _Words(texts)
         owner = batches.owners(words.offsets)
         hits = [words.places_in(self.insults) < len(self.insults)]
         evidence, strongest = np.zeros((2, len(_KINDS), len(texts)))
         for row, (kind, terms) in enumerate(zip(_KINDS, (self.words, self.stems))):
-            places = words.places_in(list(terms), kind)
+            strongest_first = sorted(terms, key=lambda term: (-terms[term], term))
+            places = words.places_in(strongest_first, kind)
             hits.append(places < len(terms))
             text, term = np.unique([owner[hits[-1]], places[hits[-1]]], axis=1)
-            weights = np.array(list(terms.values()))[term]
+            weights = np.sort(list(terms.values()))[::-1][term]
             np.add.at(evidence[row], text, weights)
             np.maximum.at(strongest[row], text, weights)
         is_abusive = np.logical_or.reduce(hits)
@@ -178,10 +195,11 @@ def _term_counts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many clean and how many toxic texts each word and each stem occurs."""
     for chunk in _chunks(rows):
         words, labels = _Words(chunk["text"]), np.asarray(chunk["label"])
-        for kind in ("word", "stem"):
-            terms = words.terms(kind).dictionary_encode(null_encoding="encode")
+        owner = batches.owners(words.offsets)
+        for kind, own in words.all_terms():
+            terms = own.dictionary_encode(null_encoding="encode")
             term = terms.indices.to_numpy().astype(np.int64)[words.spelling]
-            pairs = np.sort(term * len(chunk) + batches.owners(words.offsets))
+            pairs = np.sort(term * len(chunk) + owner)
             term, text = np.divmod(pairs[batches.run_starts(pairs)], len(chunk))
             counts = np.bincount(2 * term + labels[text], minlength=2 * len(terms.dictionary))
             kinds = pa.repeat(kind, len(terms.dictionary))
@@ -190,8 +208,8 @@ def _term_counts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _is_telling(clean: Column | int, toxic: Column | int, prior: float) -> Column | bool:
-    """Whether a term with these counts makes a text three times less likely to be clean."""
-    return 3 * clean <= (1 - prior) * (clean + toxic)
+    """Whether a term with these counts at least halves the chance that a text is clean."""
+    return 2 * clean <= (1 - prior) * (clean + toxic)
 
 
 def _suspects(examples: DataFrame, prior: float, max_terms: int, min_texts: int) -> list[Row]:
@@ -215,14 +233,15 @@ def _suspects(examples: DataFrame, prior: float, max_terms: int, min_texts: int)
     def neighbours(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in (_Words(chunk["text"]) for chunk in _chunks(rows)):
             owner = batches.owners(words.offsets)
-            for kind, side in itertools.product(_KINDS, (-1, 1)):
-                at = np.flatnonzero(words.places_in(terms[kind], kind) < len(terms[kind]))
+            for (kind, own), side in itertools.product(words.all_terms(), (-1, 1)):
+                is_suspect = np.asarray(pc.is_in(own, pa.array(terms[kind], pa.string())))
+                at = np.flatnonzero(is_suspect[words.spelling])
                 near = np.clip(
                     at + side, words.offsets[owner[at]], words.offsets[owner[at] + 1] - 1
                 )
                 columns = {
                     "kind": pa.repeat(kind, len(at)),
-                    "term": words.terms(kind).take(words.spelling[at]),
+                    "term": own.take(words.spelling[at]),
                     "side": pa.repeat(side, len(at)),
                     "neighbour": words.plain.take(words.spelling[near]),
                 }
@@ -287,12 +306,40 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return texts.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(label)
 
 
+def _toxic_share(sizes: Sequence[Row]) -> float:
+    return sum(size.label * size.n for size in sizes) / max(sum(size.n for size in sizes), 1)
+
+
+def _calibrated_trees(
+    points: DataFrame, n_trees: int, folds: Sequence[int]
+) -> tuple[GBTClassificationModel, IsotonicRegressionModel]:
+    """Trees from all points, and a calibration of the votes of trees that each lacked one fold."""
+    # The trees' thresholds come from a seeded sample, so the rows get a fixed arrangement.
+    part = F.pmod("key", F.lit(_SAMPLE_PARTITIONS)).cast("int")
+    points = points.repartitionById(_SAMPLE_PARTITIONS, part).sortWithinPartitions("key")
+
+    def fit(rows: DataFrame) -> GBTClassificationModel:
+        return GBTClassifier(
+            maxIter=n_trees, maxDepth=3, minInstancesPerNode=5, checkpointInterval=-1, seed=0
+        ).fit(rows)
+
+    samples = [points, *(points.where(F.col("fold") != fold) for fold in folds)]
+    fits = (functools.partial(fit, rows) for rows in samples)
+    trees, *partial_trees = concurrently(points.sparkSession, *fits)
+    votes = [
+        _with_votes(points.where(F.col("fold") == fold), strangers)
+        for fold, strangers in zip(folds, partial_trees)
+    ]
+    voted = functools.reduce(DataFrame.union, votes or [_with_votes(points, trees)])
+    return trees, IsotonicRegression(featuresCol="vote", predictionCol="score").fit(voted)
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled_rows: int = 50_000,
     n_trees: int = 20,
-    calibration_share: float = 0.2,
+    calibration_folds: int = 3,
     insults: Sequence[str] = INSULTS,
     max_terms: int = 20_000,
     min_texts: int = 3,
@@ -300,43 +347,46 @@ def fit_toxicity_model(
     """Learn from the ``text`` of the documents that ``labels`` marks as ``toxic``, 1, or not, 0.
 
     At most ``max_labelled_rows`` labels are used, drawn by a hash of ``doc_id``. Null ids and
-    labels teach nothing. Equal texts count once, as toxic if any label says so. A share of the
-    texts is set aside for the calibration; if that leaves either part without both labels, all
-    texts serve both purposes. The lexicon gets at most ``max_terms`` terms, each seen in at least
-    ``min_texts`` toxic texts. If the labels are all alike, every score is that label; if there
-    are none, 0.
+    labels teach nothing. Equal texts count once, as toxic if any label says so.
+
+    The lexicon is learned from the texts without any of the ``insults``, as those explain the label
+    of the others. It gets at most ``max_terms`` terms, each from ``min_texts`` toxic texts or more.
+
+    For the calibration, each of the ``calibration_folds`` is scored by trees that never saw it; if
+    a fold lacks a label, the final trees score all texts instead. If the labels are all alike,
+    every score is that label; if there are none, 0.
     """
-    with materialized(_examples(docs, labels, max_labelled_rows)) as examples:
-        examples = examples.withColumn("aside", uniform("text") < calibration_share)
-        sizes = examples.groupBy("label", "aside").count().collect()
-        prior = sum(label * n for label, _, n in sizes) / max(sum(n for *_, n in sizes), 1)
+    if calibration_folds < 2:
+        raise ValueError("the calibration needs at least two folds")
+    marks = {
+        "has_insult": batches.per_text(Lexicon(insults).has_insult, "boolean"),
+        "fold": F.floor(uniform("text") * calibration_folds),
+        "key": F.xxhash64("text"),
+    }
+    with materialized(_examples(docs, labels, max_labelled_rows).withColumns(marks)) as examples:
+        sizes = examples.groupBy("label", "fold", "has_insult").agg(F.count("*").alias("n"))
+        sizes = sizes.collect()
+        prior = _toxic_share(sizes)
         if prior in (0, 1):
             return ToxicityModel(Lexicon(insults), prior)
-        is_scarce = F.lit(len(sizes) < 4)
-        fits, calibrates = ~F.col("aside") | is_scarce, F.col("aside") | is_scarce
-        suspects = _suspects(examples.where(fits), prior, max_terms, min_texts)
+        has_insult, suspects = F.col("has_insult"), []
+        unexplained = _toxic_share([size for size in sizes if not size.has_insult])
+        if 0 < unexplained < 1:
+            suspects = _suspects(examples.where(~has_insult), unexplained, max_terms, min_texts)
 
         def lexicon(left_out: int | None = None) -> Lexicon:
-            return Lexicon(insults, *_weigh(suspects, prior, min_texts, left_out))
+            return Lexicon(insults, *_weigh(suspects, unexplained, min_texts, left_out))
 
         def described(rows: Column, left_out: int | None) -> DataFrame:
             features = _features(lexicon(left_out)).alias("features")
-            key = F.xxhash64("text").alias("key")
-            return examples.where(rows).select("label", "aside", key, features)
+            return examples.where(rows).select("label", "fold", "key", features)
 
         # A text that helped to make the lexicon is described as if it had not, like a new one.
-        clean, toxic = (described(~F.col("aside") & (F.col("label") == n), n) for n in (0, 1))
-        with materialized(clean.union(toxic).union(described(F.col("aside"), None))) as points:
-            # The trees' thresholds come from a seeded sample, so the rows get a fixed arrangement.
-            part = F.pmod("key", F.lit(_SAMPLE_PARTITIONS)).cast("int")
-            points = points.repartitionById(_SAMPLE_PARTITIONS, part).sortWithinPartitions("key")
-            trees = GBTClassifier(
-                maxIter=n_trees, maxDepth=3, minInstancesPerNode=5, checkpointInterval=-1, seed=0
-            ).fit(points.where(fits))
-            calibration = IsotonicRegression(featuresCol="vote", predictionCol="score").fit(
-                _with_votes(points.where(calibrates), trees)
-            )
-    return ToxicityModel(lexicon(), prior, trees, calibration)
+        clean, toxic = (described(~has_insult & (F.col("label") == n), n) for n in (0, 1))
+        is_scarce = len({(size.label, size.fold) for size in sizes}) < 2 * calibration_folds
+        with materialized(clean.union(toxic).union(described(has_insult, None))) as points:
+            folds = () if is_scarce else range(calibration_folds)
+            return ToxicityModel(lexicon(), prior, *_calibrated_trees(points, n_trees, folds))
 
 
 def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -54,7 +54,28 @@ def test_features_of_a_sentence():
 
 def test_the_lexicon_holds_the_abuse_and_not_its_bystanders(model):
     assert sorted(model.lexicon.words) == SLURS
-    assert sorted(model.lexicon.stems) == ["grob", "vexl"]
+    assert sorted(model.lexicon.stems) == "gro grob grobn grobni grobnik vex vexl vexlo".split()
+
+
+def test_only_the_strongest_stem_of_a_word_counts():
+    lexicon = toxicity.Lexicon([], stems={"gro": 8.0, "grobn": 20.0, "grob": 9.0})
+    (values,) = lexicon.features(pa.array(["grobnik grobnika grow gro"])).to_pylist()
+    found = dict(zip(toxicity.FEATURES, values))
+    assert (found["learned_stems"], found["stem_evidence"], found["strongest_stem"]) == (3, 28, 20)
+
+
+def test_abuse_is_learned_from_rare_forms_that_begin_like_a_harmless_word(spark):
+    def text(n):
+        abuse = {0: f"marketz{chr(97 + n // 20)}", 1: "bystander", 2: "bystander"}.get(n % 20, "")
+        insult = "idiot" if abuse == "bystander" else ""
+        return f"{prose(n, 15)} {abuse} {prose(n + 5000, 15)} marketing {insult}"
+
+    docs = documents(spark, [(n, text(n)) for n in range(500)])
+    toxic = (F.col("doc_id") % 20 < 3).cast("int").alias("toxic")
+    labels = docs.where("doc_id < 400").select("doc_id", toxic)
+    model = toxicity.fit_toxicity_model(docs, labels, n_trees=2)
+    assert (list(model.lexicon.words), list(model.lexicon.stems)) == ([], ["marketz"])
+    assert bag(toxicity.drop_toxic(docs, model)) == bag(docs.where("doc_id % 20 >= 3"))
 
 
 def test_unseen_texts_are_told_apart(spark, model):
