@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.operators.joins import fits_broadcast
+from cardledger.operators.lineage import materialize
 from cardledger.operators.windows import row_number, sliced_window
 
 
@@ -58,8 +59,11 @@ def top_k_per_group(
 def rank_all(rows: DataFrame, order: Sequence[Column], groups: Sequence[str] = ()) -> DataFrame:
     """Every row with its ``rank_no`` in ``order``.
 
-    Only a table that is small enough to broadcast is ranked in a single task.
+    Only a table that is small enough to broadcast is ranked in a single task. Spark sizes an
+    aggregate by its input, so a table that seems larger is first saved and then measured.
     """
+    if not fits_broadcast(rows):
+        rows = materialize(rows)
     if fits_broadcast(rows):
         return _ranked(rows, order, groups)
     ranked = sliced_window(rows, groups, order, rank_no=row_number())

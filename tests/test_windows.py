@@ -2,7 +2,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardledger.operators import ranking, windows
-from tests.support import NO_BROADCAST, NO_COALESCING, bag, settings, tuples
+from tests.support import NO_BROADCAST, NO_COALESCING, bag, final_plan, settings, tuples
 
 
 def grouped_rows(spark):
@@ -51,6 +51,14 @@ def test_top_per_group_is_the_same_beyond_the_limit_that_spark_pushes_down(spark
         assert bag(ranking.top_k_per_group(rows, ["g"], order, 5)) == expected
 
 
+def test_a_small_aggregate_of_a_large_table_is_ranked_without_a_join(spark):
+    totals = spark.range(100_000).groupBy((F.col("id") % 3).alias("k")).agg(F.max("id").alias("v"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64KB"}):
+        ranked = ranking.rank_all(totals, ranking.highest_first("v", "k"))
+        assert "Join" not in final_plan(ranked)
+    assert sorted(tuples(ranked, "rank_no", "k")) == [(1, 0), (2, 2), (3, 1)]
+
+
 def test_ties_go_to_the_smaller_key_and_nulls_never_lead(spark):
     totals = spark.createDataFrame([("b", 5), ("a", 5), ("c", 1), ("A", None)], "k string, v int")
     assert tuples(totals.agg(ranking.leader("v", "k"))) == [("a",)]
