@@ -6,7 +6,8 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -18,23 +19,33 @@ from pyspark.sql import functions as F
 # ``OSError``, of which ``TimeoutError`` is one, when no answer comes.
 Transport = Callable[[str, float], tuple[int, str | None]]
 
-# A task holds no more bodies than this in memory.
-_URLS_PER_CHUNK = 64
+MAX_BODY_BYTES = 1 << 28
+
+# A task hands its answers on as soon as it has this many, or bodies of this many characters.
+_ANSWERS_PER_BATCH = 1024
+_CHARACTERS_PER_BATCH = 1 << 23
+# So many answers per connection may wait behind a slow one.
+_WAITING_PER_CONNECTION = 8
 _READ_BYTES = 1 << 16
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class BodyTooLarge(RuntimeError):
+    """An answer would not fit a task. This fails the job, so that no page is lost unnoticed."""
+
+
 def is_success(status_code: Column) -> Column:
     """Whether a status code is 2xx. No answer is no success."""
     return F.coalesce(status_code.between(200, 299), F.lit(False))
 
 
-def http_get(url: str, timeout: float) -> tuple[int, str]:
+def http_get(url: str, timeout: float, max_bytes: int = MAX_BODY_BYTES) -> tuple[int, str]:
     """The standard transport. The timeout also ends a body that only trickles in.
 
-    A body in an unknown character set is read as UTF-8.
+    A body in an unknown character set is read as UTF-8. One of more than ``max_bytes`` is never
+    cut, but raises ``BodyTooLarge``.
     """
     if urllib.parse.urlsplit(url).scheme not in ("http", "https"):
         raise ValueError("only http and https URLs are fetched")
@@ -49,6 +60,8 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
             if time.monotonic() > deadline:
                 raise TimeoutError(f"no whole answer within {timeout} seconds")
             body += chunk
+            if len(body) > max_bytes:
+                raise BodyTooLarge(f"the answer of {url} has more than {max_bytes} bytes")
         try:
             text = body.decode(response.headers.get_content_charset("utf-8"), errors="replace")
         except (LookupError, ValueError):
@@ -56,6 +69,30 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
         return response.status, text
 
 
+def _in_turn(answer: Callable[[str], dict], urls: Iterable[str], threads: int) -> Iterator[dict]:
+    """The answers in the order of their URLs, fetched only a little ahead of their reader."""
+    with ThreadPoolExecutor(threads) as pool:
+        waiting = deque()
+        for url in urls:
+            waiting.append(pool.submit(answer, url))
+            if len(waiting) == threads * _WAITING_PER_CONNECTION:
+                yield waiting.popleft().result()
+        yield from (future.result() for future in waiting)
+
+
+def _in_batches(answers: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"url": pa.string(), "status_code": pa.int32(), "body": pa.string()})
+    held, size = [], 0
+    for answer in answers:
+        held.append(answer)
+        size += len(answer["body"] or "")
+        if len(held) == _ANSWERS_PER_BATCH or size >= _CHARACTERS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
 def fetch_urls(
     urls: DataFrame,
     transport: Transport = http_get,
@@ -78,12 +115,8 @@ def fetch_urls(
         return {"url": url, "status_code": status_code, "body": body}
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"url": pa.string(), "status_code": pa.int32(), "body": pa.string()})
-        with ThreadPoolExecutor(connections_per_task) as pool:
-            for batch in batches:
-                for start in range(0, batch.num_rows, _URLS_PER_CHUNK):
-                    chunk = batch["url"].slice(start, _URLS_PER_CHUNK).to_pylist()
-                    yield pa.RecordBatch.from_pylist(list(pool.map(answer, chunk)), schema)
+        own_urls = (url for batch in batches for url in batch["url"].to_pylist())
+        return _in_batches(_in_turn(answer, own_urls, connections_per_task))
 
     # URLs are small and slow, so the number of tasks is fixed instead of following their size.
     tasks = tasks or urls.sparkSession.sparkContext.defaultParallelism

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardledger import tables
 from cardledger.jobs.loading import load_loans_from_endpoint
-from cardledger.sources.http import fetch_urls, http_get
+from cardledger.sources.http import BodyTooLarge, fetch_urls, http_get
 from tests.support import tuples
 
 URL = "https://loans.example/page"
@@ -46,6 +46,15 @@ def test_urls_from_one_small_file_are_fetched_by_many_tasks(spark):
     assert len(tasks) == 400 and len(set(tasks)) == 4
 
 
+def test_large_and_many_bodies_arrive_whole(spark):
+    def transport(url, timeout):
+        return 200, "x" * (5_000_000 if int(url) % 500 == 0 else int(url))
+
+    urls = spark.range(2500).select(F.col("id").cast("string").alias("url"))
+    sizes = dict(tuples(fetch_urls(urls, transport, tasks=1), "url", F.length("body")))
+    assert sizes == {str(n): len(transport(n, 1)[1]) for n in range(2500)}
+
+
 def test_the_loan_table_is_loaded_from_a_list_of_urls(spark, store, location, tmp_path):
     url_list = tmp_path / "urls.txt"
     url_list.write_text("200\n\n500\nslow\n")
@@ -89,6 +98,13 @@ def test_the_standard_transport_gives_up_at_the_deadline(answer_with):
         http_get(URL, -1)
 
 
+def test_an_oversized_body_is_refused_and_not_cut(answer_with):
+    answer_with(200, b"x" * 200_000)
+    assert len(http_get(URL, 5, max_bytes=200_000)[1]) == 200_000
+    with pytest.raises(BodyTooLarge, match="loans.example"):
+        http_get(URL, 5, max_bytes=199_999)
+
+
 def test_a_url_cannot_read_local_files():
     with pytest.raises(ValueError):
         http_get("file:///made/up/secret", 5)
