@@ -5,7 +5,6 @@ and how much it shouts, punctuates and disguises its spelling. Besides a short l
 insults, the abusive words and stems are learned from the labels, so any language can be served.
 """
 
-import functools
 import itertools
 import math
 import string
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 
 from cardledger.llm import batches
 from cardledger.llm.corpus import uniform
-from cardledger.operators.concurrency import concurrently
 from cardledger.operators.lineage import materialized
 
 # Common English insults.
@@ -311,26 +309,16 @@ def _toxic_share(sizes: Sequence[Row]) -> float:
 
 
 def _calibrated_trees(
-    points: DataFrame, n_trees: int, folds: Sequence[int]
+    points: DataFrame, n_trees: int, is_scarce: bool
 ) -> tuple[GBTClassificationModel, IsotonicRegressionModel]:
-    """Trees from all points, and a calibration of the votes of trees that each lacked one fold."""
+    """Trees, and their calibration on the points that are ``aside``. Scarce points serve both."""
     # The trees' thresholds come from a seeded sample, so the rows get a fixed arrangement.
     part = F.pmod("key", F.lit(_SAMPLE_PARTITIONS)).cast("int")
     points = points.repartitionById(_SAMPLE_PARTITIONS, part).sortWithinPartitions("key")
-
-    def fit(rows: DataFrame) -> GBTClassificationModel:
-        return GBTClassifier(
-            maxIter=n_trees, maxDepth=3, minInstancesPerNode=5, checkpointInterval=-1, seed=0
-        ).fit(rows)
-
-    samples = [points, *(points.where(F.col("fold") != fold) for fold in folds)]
-    fits = (functools.partial(fit, rows) for rows in samples)
-    trees, *partial_trees = concurrently(points.sparkSession, *fits)
-    votes = [
-        _with_votes(points.where(F.col("fold") == fold), strangers)
-        for fold, strangers in zip(folds, partial_trees)
-    ]
-    voted = functools.reduce(DataFrame.union, votes or [_with_votes(points, trees)])
+    trees = GBTClassifier(
+        maxIter=n_trees, maxDepth=3, minInstancesPerNode=5, checkpointInterval=-1, seed=0
+    ).fit(points.where(~F.col("aside") | is_scarce))
+    voted = _with_votes(points.where(F.col("aside") | is_scarce), trees)
     return trees, IsotonicRegression(featuresCol="vote", predictionCol="score").fit(voted)
 
 
@@ -339,7 +327,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_labelled_rows: int = 50_000,
     n_trees: int = 20,
-    calibration_folds: int = 3,
+    calibration_share: float = 0.2,
     insults: Sequence[str] = INSULTS,
     max_terms: int = 20_000,
     min_texts: int = 3,
@@ -352,19 +340,17 @@ def fit_toxicity_model(
     The lexicon is learned from the texts without any of the ``insults``, as those explain the label
     of the others. It gets at most ``max_terms`` terms, each from ``min_texts`` toxic texts or more.
 
-    For the calibration, each of the ``calibration_folds`` is scored by trees that never saw it; if
-    a fold lacks a label, the final trees score all texts instead. If the labels are all alike,
-    every score is that label; if there are none, 0.
+    A share of the texts is kept from the trees, for the calibration; if that leaves either part
+    without both labels, all texts serve both purposes. If the labels are all alike, every score is
+    that label; if there are none, 0.
     """
-    if calibration_folds < 2:
-        raise ValueError("the calibration needs at least two folds")
     marks = {
         "has_insult": batches.per_text(Lexicon(insults).has_insult, "boolean"),
-        "fold": F.floor(uniform("text") * calibration_folds),
+        "aside": uniform("text") < calibration_share,
         "key": F.xxhash64("text"),
     }
     with materialized(_examples(docs, labels, max_labelled_rows).withColumns(marks)) as examples:
-        sizes = examples.groupBy("label", "fold", "has_insult").agg(F.count("*").alias("n"))
+        sizes = examples.groupBy("label", "aside", "has_insult").agg(F.count("*").alias("n"))
         sizes = sizes.collect()
         prior = _toxic_share(sizes)
         if prior in (0, 1):
@@ -379,14 +365,13 @@ def fit_toxicity_model(
 
         def described(rows: Column, left_out: int | None) -> DataFrame:
             features = _features(lexicon(left_out)).alias("features")
-            return examples.where(rows).select("label", "fold", "key", features)
+            return examples.where(rows).select("label", "aside", "key", features)
 
         # A text that helped to make the lexicon is described as if it had not, like a new one.
         clean, toxic = (described(~has_insult & (F.col("label") == n), n) for n in (0, 1))
-        is_scarce = len({(size.label, size.fold) for size in sizes}) < 2 * calibration_folds
+        is_scarce = len({(size.label, size.aside) for size in sizes}) < 4
         with materialized(clean.union(toxic).union(described(has_insult, None))) as points:
-            folds = () if is_scarce else range(calibration_folds)
-            return ToxicityModel(lexicon(), prior, *_calibrated_trees(points, n_trees, folds))
+            return ToxicityModel(lexicon(), prior, *_calibrated_trees(points, n_trees, is_scarce))
 
 
 def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:

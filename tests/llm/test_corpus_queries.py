@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from cardledger.llm import queries
+from cardledger.llm import queries, toxicity
 from cardledger.llm.corpus import read_table
 from cardledger.operators.lineage import materialize
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashes, words_of
@@ -43,6 +43,15 @@ def test_toxicity_of_held_out_documents(spark, large_bank):
     assert share(row.predicted for row in known if not labels[row.doc_id]["toxic"]) < 0.01
 
 
+def test_a_few_hundred_labels_teach_abuse_beyond_the_given_insults(spark, medium_bank, large_bank):
+    tables = ("documents", "labels")
+    model = toxicity.fit_toxicity_model(*(read_table(spark, medium_bank, t) for t in tables))
+    docs, labels = (read_table(spark, large_bank, table) for table in tables)
+    scored = toxicity.score_toxicity(docs.join(labels, "doc_id"), model).drop("text").collect()
+    assert share(row.score >= 0.5 for row in scored if row.toxic and row.lang != "en") > 0.2
+    assert share(row.score >= 0.5 for row in scored if not row.toxic) < 0.01
+
+
 def test_quality_verdicts_agree_with_the_labels(spark, medium_bank):
     labels, result = by_id(medium_bank, "labels"), queries.quality_verdicts(spark, medium_bank)
     known = [row for row in result.where("NOT base_failed").collect() if row.doc_id in labels]
