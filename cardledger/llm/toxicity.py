@@ -69,6 +69,8 @@ _SEPARATORS = (string.whitespace + string.punctuation).encode().translate(None,
 _QUOTES = "'*!¡¿«»‘’“”„…"
 # Among thousands of harmless terms, many reach fewer nats than this by chance.
 _MIN_EVIDENCE = 7.0
+# Of all splits on features that mean nothing, the best saves about this much squared error.
+_CHANCE_GAIN = 20.0
 _SAMPLE_PARTITIONS = 4
 
 
@@ -210,6 +212,12 @@ def _is_telling(clean: Column | int, toxic: Column | int, prior: float) -> Colum
     return 2 * clean <= (1 - prior) * (clean + toxic)
 
 
+def _most_specific(suspects: Sequence[Row]) -> list[Row]:
+    """Drop each stem that is in no more toxic texts than a longer one. It adds only bystanders."""
+    covered = {(row.kind, row.term[:-1], row.toxic) for row in suspects if row.kind == "stem"}
+    return [row for row in suspects if (row.kind, row.term, row.toxic) not in covered]
+
+
 def _suspects(examples: DataFrame, prior: float, max_terms: int, min_texts: int) -> list[Row]:
     """``(kind, term, clean, toxic)`` for the terms that are telling, but for one text at most.
 
@@ -217,7 +225,7 @@ def _suspects(examples: DataFrame, prior: float, max_terms: int, min_texts: int)
     no more toxic texts than it has different neighbours there, on the side that has fewer.
     """
     clean, toxic = F.col("clean"), F.col("toxic")
-    suspects = (
+    suspects = _most_specific(
         examples.mapInArrow(_term_counts, "kind string, term string, clean long, toxic long")
         .dropna()
         .groupBy("kind", "term")
@@ -309,14 +317,22 @@ def _toxic_share(sizes: Sequence[Row]) -> float:
 
 
 def _calibrated_trees(
-    points: DataFrame, n_trees: int, is_scarce: bool
+    points: DataFrame, sizes: Sequence[Row], n_trees: int
 ) -> tuple[GBTClassificationModel, IsotonicRegressionModel]:
     """Trees, and their calibration on the points that are ``aside``. Scarce points serve both."""
+    is_scarce = len({(size.label, size.aside) for size in sizes}) < 4
+    n_fitted = sum(size.n for size in sizes if is_scarce or not size.aside)
     # The trees' thresholds come from a seeded sample, so the rows get a fixed arrangement.
     part = F.pmod("key", F.lit(_SAMPLE_PARTITIONS)).cast("int")
     points = points.repartitionById(_SAMPLE_PARTITIONS, part).sortWithinPartitions("key")
     trees = GBTClassifier(
-        maxIter=n_trees, maxDepth=3, minInstancesPerNode=5, checkpointInterval=-1, seed=0
+        maxIter=n_trees,
+        maxDepth=3,
+        stepSize=0.3,
+        minInstancesPerNode=2,
+        minInfoGain=_CHANCE_GAIN / n_fitted,
+        checkpointInterval=-1,
+        seed=0,
     ).fit(points.where(~F.col("aside") | is_scarce))
     voted = _with_votes(points.where(F.col("aside") | is_scarce), trees)
     return trees, IsotonicRegression(featuresCol="vote", predictionCol="score").fit(voted)
@@ -369,9 +385,8 @@ def fit_toxicity_model(
 
         # A text that helped to make the lexicon is described as if it had not, like a new one.
         clean, toxic = (described(~has_insult & (F.col("label") == n), n) for n in (0, 1))
-        is_scarce = len({(size.label, size.aside) for size in sizes}) < 4
         with materialized(clean.union(toxic).union(described(has_insult, None))) as points:
-            return ToxicityModel(lexicon(), prior, *_calibrated_trees(points, n_trees, is_scarce))
+            return ToxicityModel(lexicon(), prior, *_calibrated_trees(points, sizes, n_trees))
 
 
 def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -49,7 +49,7 @@ def test_a_few_hundred_labels_teach_abuse_beyond_the_given_insults(spark, medium
     docs, labels = (read_table(spark, large_bank, table) for table in tables)
     scored = toxicity.score_toxicity(docs.join(labels, "doc_id"), model).drop("text").collect()
     assert share(row.score >= 0.5 for row in scored if row.toxic and row.lang != "en") > 0.2
-    assert share(row.score >= 0.5 for row in scored if not row.toxic) < 0.01
+    assert share(row.score >= 0.5 for row in scored if not row.toxic) < 0.002
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, medium_bank):

@@ -54,7 +54,23 @@ def test_features_of_a_sentence():
 
 def test_the_lexicon_holds_the_abuse_and_not_its_bystanders(model):
     assert sorted(model.lexicon.words) == SLURS
-    assert sorted(model.lexicon.stems) == "gro grob grobn grobni grobnik vex vexl vexlo".split()
+    assert sorted(model.lexicon.stems) == ["grobni", "grobnik", "vexlo"]
+
+
+def test_an_unseen_word_that_only_begins_like_abuse_is_left_alone(spark, model):
+    texts = [f"{prose(n, 25)} {word}, {prose(-n, 9)}" for n, word in enumerate(["group", "vexed"])]
+    stems = toxicity.FEATURES.index("learned_stems")
+    assert [row[stems] for row in model.lexicon.features(pa.array(texts)).to_pylist()] == [0, 0]
+    assert toxicity.drop_toxic(documents(spark, list(enumerate(texts))), model).count() == 2
+
+
+def test_labels_that_nothing_explains_do_not_make_style_look_toxic(spark):
+    texts = [prose(n, 20 + n % 37) + "!" * (n % 11) + " idiot" * (n % 8 == 0) for n in range(400)]
+    docs = documents(spark, list(enumerate(texts)))
+    toxic = ((F.col("doc_id") % 8 == 0) | (F.col("doc_id") % 19 == 0)).cast("int").alias("toxic")
+    model = toxicity.fit_toxicity_model(docs, docs.select("doc_id", toxic), n_trees=4)
+    used = {toxicity.FEATURES[n] for n in model.trees.featureImportances.indices}
+    assert used <= {"insults", "insult_density"}
 
 
 def test_only_the_strongest_stem_of_a_word_counts():
