@@ -21,13 +21,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.llm import ngrams, parcels
-from cardledger.llm.corpus import releasing_shuffles
+from cardledger.llm.keys import KeyIndex, first_places, numbered
 from cardledger.llm.ngrams import Codebook, Layout
 from cardledger.llm.parcels import Parcel
 from cardledger.operators.lineage import scratch_folder
@@ -53,14 +52,14 @@ class Level:
 
     layout: Layout
     discounts: np.ndarray
-    frequent: pd.Index
+    frequent: KeyIndex
     frequent_counts: np.ndarray
     split_totals: np.ndarray | None = None
     split_backoffs: np.ndarray | None = None
 
     def discounted(self, counts: np.ndarray) -> np.ndarray:
         """d(c) * c."""
-        return counts * self.discounts[np.minimum(counts, len(self.discounts) - 1)]
+        return counts * self.discounts.take(counts, mode="clip")
 
 
 @dataclass(frozen=True)
@@ -92,7 +91,7 @@ class Shard:
 
     def __init__(self, level: Level) -> None:
         self.level = level
-        self.grams, self.counts = pd.Index([], np.uint64), np.empty(0, np.int64)
+        self.grams, self.counts = KeyIndex(np.empty(0, np.uint64)), np.empty(0, np.int64)
         self.histories = level.layout.split
         self.totals, self.backoffs = level.split_totals, level.split_backoffs
 
@@ -100,13 +99,13 @@ class Shard:
         """Take in the shard's COUNTS, or after them its BACKOFFS."""
         if parcel.kind == COUNTS:
             histories, keys = ngrams.keys_of(parcel.columns[:-1])
-            self.grams, self.counts = pd.Index(keys), parcel.columns[-1]
-            self.histories = pd.Index(pd.unique(histories))
+            self.grams, self.counts = KeyIndex(keys), parcel.columns[-1]
+            self.histories = KeyIndex(histories.take(numbered(histories)[1]))
             return
         # What a shard stores of a split history is only its own part, and it may have none.
-        level, is_whole = self.level, ~self.histories.isin(self.level.layout.split)
+        level, is_whole = self.level, self.level.layout.split.find(self.histories.keys) < 0
         totals, backoffs = (column[is_whole] for column in parcel.columns)
-        self.histories = self.histories[is_whole].append(level.layout.split)
+        self.histories = KeyIndex(np.append(self.histories.keys[is_whole], level.layout.split.keys))
         self.totals = np.append(totals, level.split_totals)
         self.backoffs = np.append((~backoffs).view(float), level.split_backoffs)
 
@@ -128,7 +127,8 @@ def _count_words(texts: DataFrame) -> DataFrame:
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         all_chunks = (tokens for _, tokens, _ in ngrams.token_chunks(rows))
         while chunks := list(itertools.islice(all_chunks, 8)):
-            yield pa.record_batch(pa.chunked_array(chunks).value_counts().flatten(), ["word", "n"])
+            words, counts = np.unique(np.concatenate(chunks), return_counts=True)
+            yield pa.record_batch([words, counts], ["word", "n"])
 
     counted = texts.mapInArrow(count, "word long, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("count"))
@@ -155,12 +155,12 @@ def _next_layout(model: KatzModel) -> Layout:
     opening, _ = ngrams.keys_of([np.array([ngrams.START])] * (len(model.levels) + 1))
     if model.levels:
         last = model.levels[-1]
-        keys = np.append(last.frequent, opening)
+        keys = np.append(last.frequent.keys, opening)
         counts = np.append(last.frequent_counts, model.common_counts[ngrams.END])
     else:
         keys, counts = opening, np.array([model.n_tokens])
     spans = np.minimum(counts // model.frequent_count + 1, model.n_shards)
-    return Layout(model.n_shards, pd.Index(keys), spans)
+    return Layout(model.n_shards, KeyIndex(keys), spans)
 
 
 def _count_grams(texts: DataFrame, model: KatzModel, max_discounted: int) -> DataFrame:
@@ -168,19 +168,22 @@ def _count_grams(texts: DataFrame, model: KatzModel, max_discounted: int) -> Dat
     order, layout, codebook = len(model.levels) + 1, _next_layout(model), model.codebook
     bundle, frequent_count = model.tokens_per_shard, model.frequent_count
 
-    def partial_counts(rows: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-        if order == 1:
-            for batch in rows:
-                yield [codebook.encode(batch["word"].to_numpy()), batch["count"].to_numpy()]
-            return
+    def word_counts(rows: Iterator[pa.RecordBatch]) -> Iterator[Parcel]:
+        for batch in rows:
+            columns = [codebook.encode(batch["word"].to_numpy()), batch["count"].to_numpy()]
+            shards = layout.shard_of(*ngrams.keys_of(columns[:-1]))
+            yield from parcels.deal(shards, layout.n_shards, COUNTS, columns)
+
+    def partial_counts(rows: Iterator[pa.RecordBatch]) -> Iterator[Parcel]:
         for _, tokens, offsets in ngrams.token_chunks(rows):
             grams = ngrams.grams_of(codebook.encode(tokens), offsets, order)
-            yield ngrams.tally([*grams, np.ones_like(tokens)])
+            histories, keys = ngrams.keys_of(grams)
+            counts = np.bincount(first_places(keys), minlength=len(keys))
+            shards = np.where(counts > 0, layout.shard_of(histories, keys), parcels.NOWHERE)
+            yield from parcels.deal(shards, layout.n_shards, COUNTS, [*grams, counts])
 
     def send(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in partial_counts(rows):
-            shards = layout.shard_of(*ngrams.keys_of(columns[:-1]))
-            yield from parcels.to_batches(parcels.deal(shards, layout.n_shards, COUNTS, columns))
+        return parcels.to_batches(word_counts(rows) if order == 1 else partial_counts(rows))
 
     def merge(shard: int, received: Iterator[Parcel]) -> Iterator[Parcel]:
         merged = None
@@ -200,19 +203,19 @@ def _count_grams(texts: DataFrame, model: KatzModel, max_discounted: int) -> Dat
         yield Parcel(shard, SPECTRUM, [np.arange(len(spectrum)), spectrum])
 
     sent = (model.words if order == 1 else texts).mapInArrow(send, parcels.SCHEMA)
-    return parcels.per_shard(sent, model.n_shards, merge)
+    return parcels.per_shard(sent, model.n_shards, merge, light=order == 1)
 
 
 def _lower_counts(counts: DataFrame, model: KatzModel) -> DataFrame:
     """ANSWER parcels for each shard of ``counts``, about its n-grams less their first word."""
     lower, n_shards, bundle = model.levels[-1], model.n_shards, model.tokens_per_shard
 
-    def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[Parcel]:
         for parcel in parcels.from_batches(rows):
             shorter, _ = ngrams.distinct(parcel.columns[1:-1])
             shards = lower.layout.shard_of(*ngrams.keys_of(shorter))
             columns = [*shorter, np.full_like(shards, parcel.shard)]
-            yield from parcels.to_batches(parcels.deal(shards, n_shards, QUESTION, columns))
+            yield from parcels.deal(shards, n_shards, QUESTION, columns)
 
     def answer(shard: int, received: Iterator[Parcel]) -> Iterator[Parcel]:
         table = Shard(lower)
@@ -224,8 +227,9 @@ def _lower_counts(counts: DataFrame, model: KatzModel) -> DataFrame:
                 columns = [*table.find(grams)[:2], np.full_like(askers, shard)]
                 yield from parcels.deal(askers, n_shards, ANSWER, columns)
 
-    questions = counts.mapInArrow(ask, parcels.SCHEMA)
-    return parcels.per_shard(questions, n_shards, answer, model.tables[-1])
+    questions = counts.mapInArrow(lambda rows: parcels.to_batches(ask(rows)), parcels.SCHEMA)
+    about_words = len(model.levels) == 1
+    return parcels.per_shard(questions, n_shards, answer, model.tables[-1], light=about_words)
 
 
 def _weigh_histories(counts: DataFrame, level: Level, model: KatzModel) -> DataFrame:
@@ -245,18 +249,20 @@ def _weigh_histories(counts: DataFrame, level: Level, model: KatzModel) -> DataF
     def weigh(shard: int, received: Iterator[Parcel]) -> Iterator[Parcel]:
         *grams, seen = next(received).columns
         backed_off = lower_probabilities(grams, parcels.joined(received))
-        which, histories = pd.factorize(ngrams.keys_of(grams)[0])
+        histories, _ = ngrams.keys_of(grams)
+        which, firsts = numbered(histories)
+        histories = histories.take(firsts)
         terms = (seen, seen - level.discounted(seen), backed_off)
         sums = [ngrams.add_up(which, term) for term in terms]
         totals, backoffs = _normalise(*sums)
         # Inverted, a double is a negative number, which a parcel keeps in one piece.
         yield Parcel(shard, BACKOFFS, [totals, ~backoffs.view(np.int64)])
-        is_split = level.layout.split.get_indexer(histories) >= 0
+        is_split = level.layout.split.find(histories) >= 0
         parts = [column[is_split].view(np.int64) for column in (histories, *sums)]
         yield Parcel(shard, SPLIT_SUMS, parts)
 
     answers = counts.where(F.lit(False)) if lower is None else _lower_counts(counts, model)
-    return parcels.per_shard(answers, model.n_shards, weigh, counts)
+    return parcels.per_shard(answers, model.n_shards, weigh, counts, light=lower is None)
 
 
 def _stored(model: KatzModel, location: str, step: str, kind: int) -> DataFrame:
@@ -278,7 +284,8 @@ def _summed(stored: DataFrame, *types: str) -> list[np.ndarray]:
         for columns in parcels.in_bundles(parcels.from_batches(rows), 1 << 16):
             yield pa.record_batch([column.view(t) for column, t in zip(columns, types)], names)
 
-    rows = stored.mapInArrow(unpack, ", ".join(map(" ".join, zip(names, types))))
+    few_tasks = stored.coalesce(stored.sparkSession.sparkContext.defaultParallelism)
+    rows = few_tasks.mapInArrow(unpack, ", ".join(map(" ".join, zip(names, types))))
     return [column.to_numpy() for column in rows.groupBy(names[0]).sum(*names[1:]).toArrow()]
 
 
@@ -286,14 +293,14 @@ def _open_counts(model: KatzModel, location: str, max_discounted: int) -> Level:
     counts, n_grams = _summed(_stored(model, location, "counts", SPECTRUM), "long")
     discounts = ngrams.good_turing(np.bincount(counts, n_grams, max_discounted + 2))
     keys, counts = _summed(_stored(model, location, "counts", FREQUENT), "long")
-    return Level(_next_layout(model), discounts, pd.Index(keys.view(np.uint64)), counts)
+    return Level(_next_layout(model), discounts, KeyIndex(keys.view(np.uint64)), counts)
 
 
 def _with_level(model: KatzModel, location: str, level: Level) -> KatzModel:
     parts = _stored(model, location, "weights", SPLIT_SUMS)
     keys, *sums = _summed(parts, "long", "double", "double")
-    index = pd.Index(keys.view(np.uint64))
-    totals, backoffs = ngrams.look_up(index, level.layout.split, *_normalise(*sums))
+    index = KeyIndex(keys.view(np.uint64))
+    totals, backoffs = ngrams.look_up(index, level.layout.split.keys, *_normalise(*sums))
     level = dataclasses.replace(level, split_totals=totals, split_backoffs=backoffs)
     table = _stored(model, location, "counts", COUNTS).union(
         _stored(model, location, "weights", BACKOFFS)
@@ -322,7 +329,7 @@ def fit_katz_model(
         raise ValueError("order, max_discounted and tokens_per_shard must be positive")
     spark, texts = docs.sparkSession, docs.select("text")
     location = location or scratch_folder(spark, "katz")
-    with releasing_shuffles(spark):
+    with parcels.exchanging(spark):
         _count_words(texts).write.parquet(f"{location}/words")
         model = _open_words(spark, location, tokens_per_shard)
         for _ in range(order):

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.llm import batches, ngrams, parcels
-from cardledger.llm.corpus import releasing_shuffles
 from cardledger.llm.katz import KatzModel, Level, Shard
 from cardledger.llm.parcels import Parcel
 from cardledger.operators.lineage import materialize
@@ -29,6 +28,8 @@ _COSTS = 11  # documents, and parts of their cost
 # Costs are whole numbers of this fraction of a decade, so sums agree in whatever order they meet.
 _UNIT = 2.0**-32
 _BUNDLE = 1 << 19
+# The costs of a document meet at its home. With fewer homes than shards, parcels are fuller.
+_SHARDS_PER_HOME = 4
 
 
 def _costs(doc_ids: np.ndarray, probabilities: np.ndarray) -> list[np.ndarray]:
@@ -39,16 +40,23 @@ def _costs(doc_ids: np.ndarray, probabilities: np.ndarray) -> list[np.ndarray]:
 
 
 def _send_costs(costs: Sequence[np.ndarray], n_shards: int) -> Iterator[Parcel]:
-    homes = (batches.scramble(costs[0]) % n_shards).view(np.int64)
+    homes = (batches.scramble(costs[0]) % math.ceil(n_shards / _SHARDS_PER_HOME)).view(np.int64)
     return parcels.deal(homes, n_shards, _COSTS, costs)
 
 
+def _add_costs(shard: int, received: Iterator[Parcel]) -> Iterator[Parcel]:
+    """Add up the costs of the documents whose home this is. Other parcels pass."""
+    for kind, group in itertools.groupby(received, lambda parcel: parcel.kind):
+        for columns in parcels.in_bundles(group, _BUNDLE):
+            yield Parcel(shard, kind, ngrams.tally(columns) if kind == _COSTS else columns)
+
+
 def _route(
     level: Level, grams: ngrams.Grams, doc_ids: np.ndarray
 ) -> tuple[np.ndarray, list[np.ndarray]]:
     """The shard of each n-gram, and the costs of the frequent ones, which need not go there."""
     layout, (histories, keys) = level.layout, ngrams.keys_of(grams)
-    stays = np.flatnonzero(level.frequent.get_indexer(keys) >= 0)
+    stays = np.flatnonzero(level.frequent.find(keys) >= 0)
     (counts,) = ngrams.look_up(level.frequent, keys[stays], level.frequent_counts)
     (totals,) = ngrams.look_up(layout.split, histories[stays], level.split_totals)
     shards = layout.shard_of(histories, keys)
@@ -69,14 +77,14 @@ def _score_order(
                 seen = level.discounted(counts) / np.maximum(totals, 1)
                 costs = _costs(doc_ids, np.where(is_unseen, backoffs, seen))
                 if len(levels) > 1:
-                    *shorter, doc_ids = (column[is_unseen] for column in (*grams[1:], doc_ids))
+                    unseen = np.flatnonzero(is_unseen)
+                    *shorter, doc_ids = (column.take(unseen) for column in (*grams[1:], doc_ids))
                     shards, settled = _route(levels[-2], shorter, doc_ids)
                     yield from parcels.deal(shards, n_shards, _TOKENS, [*shorter, doc_ids])
                     costs = list(map(np.append, costs, settled))
                 yield from _send_costs(costs, n_shards)
         elif kind == _COSTS:
-            for costs in parcels.in_bundles(group, _BUNDLE):
-                yield Parcel(shard, _COSTS, ngrams.tally(costs))
+            yield from _add_costs(shard, group)
         else:
             table.load(*group)
 
@@ -86,25 +94,28 @@ def _log_probabilities(texts: DataFrame, model: KatzModel, passes: int) -> DataF
     levels, codebook, n_shards = model.levels, model.codebook, model.n_shards
     per_turn = math.ceil(n_shards / passes)
 
-    def send(turn: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(turn: int, rows: Iterator[pa.RecordBatch]) -> Iterator[Parcel]:
         for chunk, tokens, offsets in ngrams.token_chunks(rows):
             grams = ngrams.grams_of(codebook.encode(tokens), offsets, len(levels))
             doc_ids = np.repeat(chunk["doc_id"].to_numpy(), np.diff(offsets))
             shards, settled = _route(levels[-1], grams, doc_ids)
-            shards[shards // per_turn != turn] = parcels.NOWHERE
-            sent = parcels.deal(shards, n_shards, _TOKENS, [*grams, doc_ids])
-            yield from parcels.to_batches(sent)
+            shards = np.where(shards // per_turn == turn, shards, parcels.NOWHERE)
+            yield from parcels.deal(shards, n_shards, _TOKENS, [*grams, doc_ids])
             if turn == 0:
-                yield from parcels.to_batches(_send_costs(settled, n_shards))
+                yield from _send_costs(settled, n_shards)
 
-    def scored_at(order: int, arriving: DataFrame, table: DataFrame) -> DataFrame:
+    def scored_at(order: int, arriving: DataFrame, table: DataFrame, n_served: int) -> DataFrame:
         step = functools.partial(_score_order, levels[:order])
-        return parcels.per_shard(arriving, n_shards, step, table)
+        return parcels.per_shard(arriving, n_shards, step, table, order < len(levels), n_served)
+
+    def added_up(flow: DataFrame) -> DataFrame:
+        return parcels.per_shard(flow, n_shards, _add_costs, light=True)
 
     def highest_order(turn: int) -> DataFrame:
-        tokens = texts.mapInArrow(functools.partial(send, turn), parcels.SCHEMA)
+        tokens = texts.mapInArrow(lambda rows: parcels.to_batches(deal(turn, rows)), parcels.SCHEMA)
         table = model.tables[-1].where(F.floor(F.col("shard") / per_turn) == turn)
-        return materialize(scored_at(len(levels), tokens, table))
+        # Over many shards, nearly every token leaves a cost of its own, which is too much to save.
+        return materialize(added_up(scored_at(len(levels), tokens, table, per_turn)))
 
     def unpack(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for costs in parcels.in_bundles(parcels.from_batches(rows), _BUNDLE):
@@ -113,8 +124,8 @@ def _log_probabilities(texts: DataFrame, model: KatzModel, passes: int) -> DataF
     turns = range(math.ceil(n_shards / per_turn))
     flow = functools.reduce(DataFrame.union, map(highest_order, turns))
     for order in range(len(levels) - 1, 0, -1):
-        flow = scored_at(order, flow, model.tables[order - 1])
-    costs = flow.repartition("shard")
+        flow = scored_at(order, flow, model.tables[order - 1], n_shards)
+    costs = added_up(flow).repartition("shard")
     score = (-F.sum("cost") * _UNIT).alias("score")
     return costs.mapInArrow(unpack, "doc_id long, cost long").groupBy("doc_id").agg(score)
 
@@ -154,7 +165,7 @@ def _word_statistics(texts: DataFrame, model: KatzModel) -> DataFrame:
     )
 
 
-def score_documents(docs: DataFrame, model: KatzModel, passes: int = 2) -> DataFrame:
+def score_documents(docs: DataFrame, model: KatzModel, passes: int | None = None) -> DataFrame:
     """``(doc_id, n_tokens, n_known, base_score, score, perplexity)`` for each whole ``text``.
 
     ``score`` is the log10 probability of the text under the model. For comparison, ``base_score``
@@ -162,14 +173,15 @@ def score_documents(docs: DataFrame, model: KatzModel, passes: int = 2) -> DataF
 
     The shards of the highest order are served in ``passes`` turns. Each turn reads the texts again,
     and needs only its share of the disk for the shuffle. The result is the same for any number.
+    By default there are two, a third from 256 shards on, and one more for each eightfold of that.
 
     A null text is empty, and so has one token, its end. Rows with a null id are left out, rows that
     share an id add up to one document, and other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-    with releasing_shuffles(docs.sparkSession):
+    passes = passes or max(2, model.n_shards.bit_length() // 3)
+    with parcels.exchanging(docs.sparkSession):
         scores = materialize(_log_probabilities(texts, model, passes))
+        statistics = _word_statistics(texts, model)
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
-    return _word_statistics(texts, model).join(scores, "doc_id").withColumn(
-        "perplexity", perplexity
-    )
+    return statistics.join(scores, "doc_id").withColumn("perplexity", perplexity)

@@ -8,10 +8,10 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from cardledger.llm import batches
+from cardledger.llm.keys import KeyIndex, numbered
 
 # The codes of the padding before a text and of the token after it. Word hashes are negative.
 START, END = 0, 1
@@ -41,11 +41,11 @@ class Codebook:
     """
 
     def __init__(self, common_words: np.ndarray) -> None:
-        self._index = pd.Index(np.concatenate([[START, END], common_words]))
+        self._index = KeyIndex(np.concatenate([[START, END], common_words]))
 
     def encode(self, tokens: np.ndarray) -> np.ndarray:
         """The codes of tokens."""
-        places = self._index.get_indexer(tokens)
+        places = self._index.find(tokens)
         return np.where(places < 0, tokens, places)
 
 
@@ -68,10 +68,8 @@ def keys_of(grams: Grams) -> tuple[np.ndarray, np.ndarray]:
 
 def distinct(grams: Grams) -> tuple[Grams, np.ndarray]:
     """The distinct n-grams, and which of them each given one is."""
-    which, keys = pd.factorize(keys_of(grams)[1])
-    example = np.empty(len(keys), np.intp)
-    example[which] = np.arange(len(which))
-    return [column[example] for column in grams], which
+    which, firsts = numbered(keys_of(grams)[1])
+    return [column.take(firsts) for column in grams], which
 
 
 def add_up(which: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -87,12 +85,12 @@ def tally(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
     return [*keys, add_up(which, columns[-1])]
 
 
-def look_up(index: pd.Index, wanted: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+def look_up(index: KeyIndex, wanted: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     """The values of columns that are aligned with ``index``, or 0 where a key is not in it."""
-    if index.empty:
+    if not len(index):
         return [np.zeros(len(wanted), column.dtype) for column in columns]
-    places = index.get_indexer(wanted)
-    return [np.where(places < 0, 0, column[places]) for column in columns]
+    places = index.find(wanted)
+    return [np.where(places < 0, 0, column.take(places)) for column in columns]
 
 
 @dataclass(frozen=True)
@@ -100,12 +98,12 @@ class Layout:
     """The n-grams of a history share one shard, unless the history is ``split`` over several."""
 
     n_shards: int
-    split: pd.Index
+    split: KeyIndex
     spans: np.ndarray
 
     def shard_of(self, histories: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The shards of n-grams, given as by ``keys_of``."""
-        places = self.split.get_indexer(histories)
+        places = self.split.find(histories)
         shards = ((histories >> 32) * self.n_shards >> 32).view(np.int64)
         split = np.flatnonzero(places >= 0)
         steps = (keys[split] >> 32).view(np.int64) % self.spans[places[split]]

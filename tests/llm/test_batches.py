@@ -3,11 +3,14 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cardledger.llm import batches, parcels
+from cardledger.llm import batches, keys, parcels
 from tests.llm.texts import words_of
 
 INTEGERS = st.integers(-(2**63), 2**63 - 1) | st.integers(0, 300)
 
+# Arrow imports pandas for its first array, which must not count as the time of an example.
+pa.array([])
+
 
 @given(st.lists(st.none() | st.text("aAb\x00é \n\x0b\x1c", max_size=40), min_size=1, max_size=8))
 def test_words_hash_alike_exactly_when_they_are_alike(texts):
@@ -40,3 +43,24 @@ def test_parcels_give_back_any_integers(values):
     sent = parcels.Parcel(3, 1, [np.array(values, np.int64)])
     (received,) = parcels.from_batches(parcels.to_batches([sent]))
     assert received[:2] == (3, 1) and received.columns[0].tolist() == values
+
+
+def test_a_task_sends_one_row_to_a_shard_however_many_chunks_it_deals():
+    chunks = np.split(np.arange(6000), 10)
+    dealt = (parcel for chunk in chunks for parcel in parcels.deal(chunk % 200, 200, 0, [chunk]))
+    received = parcels.from_batches(parcels.to_batches(dealt))
+    assert sorted((parcel.shard, parcel.columns[0].tolist()) for parcel in received) == [
+        (shard, list(range(shard, 6000, 200))) for shard in range(200)
+    ]
+
+
+def test_keys_that_compete_for_slots_are_all_found_and_numbered():
+    rng = np.random.default_rng(0)
+    regular = [np.arange(30_000) << bits for bits in (0, 20, 48)]
+    pool = np.concatenate([rng.integers(-(2**63), 2**63, 90_000), *regular])
+    for drawn in (rng.choice(pool, size) for size in (0, 1, 200_000)):
+        numbers = {key: n for n, key in enumerate(dict.fromkeys(drawn.tolist()))}
+        which, firsts = keys.numbered(drawn)
+        assert which.tolist() == [numbers[key] for key in drawn.tolist()]
+        found = keys.KeyIndex(drawn[firsts]).find(pool)
+        assert found.tolist() == [numbers.get(key, -1) for key in pool.tolist()]

@@ -1,10 +1,11 @@
 import math
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 
-from cardledger.llm import katz, parcels
+from cardledger.llm import katz, lm_scoring, parcels
 from cardledger.llm.lm_scoring import score_documents
 from tests.llm.texts import ODD_TEXTS, documents, with_clashes, words_of
 from tests.support import bag, tuples
@@ -96,6 +97,38 @@ def test_scores_match_the_plain_recursion(spark, monkeypatch, order, tokens_per_
         assert model.levels[-1].layout.spans.max() > 1 and len(model.levels[-1].frequent)
 
 
+@pytest.fixture
+def relaying(spark, monkeypatch):
+    """The relays and the many bundles of a large corpus, in the tasks as well as in the plan."""
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def patched(rows, function, schema):
+        def in_task(batches):
+            with mock.patch.object(parcels, "FAN_OUT", 2):
+                yield from function(batches)
+
+        return map_in_arrow(rows, in_task, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", patched)
+    monkeypatch.setattr(parcels, "FAN_OUT", 2)
+    monkeypatch.setattr(lm_scoring, "_BUNDLE", 1)
+
+
+def test_scores_are_right_when_parcels_pass_relays(spark, relaying):
+    training = documents(spark, enumerate(TRAINING)).coalesce(2)
+    model = katz.fit_katz_model(training, 2, tokens_per_shard=1200)
+    assert model.n_shards > parcels.FAN_OUT**2
+    result = score_documents(documents(spark, enumerate(SCORED)).coalesce(2), model)
+
+    plain = PlainKatz(TRAINING, 2)
+    expected = {
+        doc_id: sum(math.log10(plain.probability(gram[:-1], gram[-1])) for gram in grams(text, 2))
+        for doc_id, text in enumerate(SCORED)
+    }
+    assert dict(tuples(result, "doc_id", "score")) == pytest.approx(expected, rel=1e-8)
+
+
 def test_a_stored_model_scores_alike_and_ids_name_the_documents(spark, tmp_path):
     location = str(tmp_path / "model")
     rows = [(1, "a b"), (2, "a b"), (2, "a b"), (None, "c"), (-3, "a c")]
