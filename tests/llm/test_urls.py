@@ -107,6 +107,20 @@ def test_a_small_model_keeps_the_best_supported_contexts(spark):
     assert 30 < len(model.grams) <= 300
 
 
+@pytest.mark.parametrize("max_grams", [0, 300])
+def test_contexts_that_do_not_fit_in_memory_count_all_the_same(spark, model, max_grams):
+    small = fit_url_model(pages(spark, labelled(range(600))), max_grams=max_grams)
+    assert len(small.grams) <= max_grams < len(model.grams)
+    urls = [url for url, _ in labelled(range(590, 630))] + ODD_TEXTS * 2
+    rows = spark.createDataFrame(list(enumerate(urls)), "id long, url string").coalesce(2)
+    rows = with_clashes(rows, "log_ratio", "shift", "grams")
+    found, expected = (judge_urls(rows, [], m).toArrow().sort_by("id") for m in (small, model))
+    scores = ["log_ratio", "block_probability"]
+    assert found.drop_columns(scores).to_pylist() == expected.drop_columns(scores).to_pylist()
+    for name in scores:
+        assert found[name].to_pylist() == pytest.approx(expected[name].to_pylist(), rel=1e-9)
+
+
 @pytest.mark.parametrize("rows", [[], labelled([1, 2] * 9)])
 def test_without_both_verdicts_everything_ties_and_is_allowed(spark, rows):
     model = fit_url_model(pages(spark, rows))
